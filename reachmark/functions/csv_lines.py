@@ -36,6 +36,7 @@ MISSING_TOKENS = (
 # RFC 4180: a quote inside a field is doubled, and white space belongs to the field.
 CSV_DIALECT = {
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -51,7 +52,7 @@ def is_record(line: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """A struct of the five fields as untrimmed text; null unless the line is exactly five fields."""
+    """A struct of the five fields as untrimmed text; null unless the line has exactly five."""
     fields = F.from_csv(line, EVENT_AS_TEXT.simpleString(), CSV_DIALECT)
     return F.when(line.rlike(_RECORD), fields)
 

@@ -5,11 +5,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reachmark.functions.values import ColumnOrName
-from reachmark.schemas import EVENT_FIELDS, schema
+from reachmark.schemas import EVENT_FIELDS, TEXT, schema
 
 # A null is usually the reason for the rejection, so it has to show.
 _WRITE_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "_corrupt_record",
+}
 
 # Everything up to the next NaN that stands outside a string.
 _BARE_NAN = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"N]++)*+)NaN'
@@ -17,7 +21,8 @@ _BARE_NAN = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"N]++)*+)NaN'
 # Spark stops reading at an object's closing brace. To notice text after it, the payload is parsed
 # as the first element of an array whose second element has to be this marker.
 _END_MARKER = "_end_of_payload"
-_ELEMENTS = T.ArrayType(schema(**dict.fromkeys([*EVENT_FIELDS, _END_MARKER], T.VariantType())))
+_ELEMENT = schema(**dict.fromkeys([*EVENT_FIELDS, _END_MARKER], T.VariantType()))
+_WRAPPER = schema(elements=T.ArrayType(_ELEMENT), _corrupt_record=TEXT)
 
 
 def to_payload(*members: ColumnOrName) -> Column:
@@ -32,14 +37,14 @@ def from_payload(payload: ColumnOrName) -> Column:
     for a missing value, is read as ``null``.
     """
     valid_json = F.regexp_replace(payload, _BARE_NAN, "$1null")
-    wrapped = F.concat(F.lit("["), valid_json, F.lit(f',{{"{_END_MARKER}":true}}]'))
-    parsed_once = F.array(F.from_json(wrapped, _ELEMENTS, _STRICT_JSON))
+    wrapped = F.concat(F.lit('{"elements":['), valid_json, F.lit(f',{{"{_END_MARKER}":true}}]}}'))
+    parsed_once = F.array(F.from_json(wrapped, _WRAPPER, _STRICT_JSON))
     return F.transform(parsed_once, _event_members)[0]
 
 
-def _event_members(elements: Column) -> Column:
-    event, marker = F.get(elements, 0), F.get(elements, 1)
-    whole = (F.size(elements) == 2) & event.isNotNull() & marker[_END_MARKER].isNotNull()
+def _event_members(wrapper: Column) -> Column:
+    event, marker = F.get(wrapper["elements"], 0), F.get(wrapper["elements"], 1)[_END_MARKER]
+    whole = wrapper["_corrupt_record"].isNull() & event.isNotNull() & marker.isNotNull()
     return F.when(whole, F.struct(*[_string(event[name]).alias(name) for name in EVENT_FIELDS]))
 
 

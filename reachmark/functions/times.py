@@ -4,7 +4,8 @@
 zone and so bend it around daylight-saving changes. These helpers do not.
 """
 
-from datetime import datetime, timedelta, timezone
+from collections.abc import Iterable
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,16 +19,19 @@ END_OF_TIME = datetime(9999, 12, 31, 23, 59, 59)
 _TIME_LAYOUT = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d{1,6})?\z"
 
 
+def as_utc(moment: datetime) -> datetime:
+    """The moment as a zone-less UTC time. One without a zone is taken to be that already."""
+    return moment.astimezone(timezone.utc).replace(tzinfo=None) if moment.tzinfo else moment
+
+
 def utc_now() -> datetime:
     """The present moment as a zone-less UTC time."""
-    return datetime.now(timezone.utc).replace(tzinfo=None)
+    return as_utc(datetime.now(timezone.utc))
 
 
 def instant(moment: datetime) -> Column:
-    """A literal time. One that carries a zone is converted to UTC."""
-    if moment.tzinfo is not None:
-        moment = moment.astimezone(timezone.utc).replace(tzinfo=None)
-    return F.lit(moment.isoformat(" ")).cast("timestamp_ntz")
+    """A literal time."""
+    return F.lit(as_utc(moment).isoformat(" ")).cast("timestamp_ntz")
 
 
 def parse_time(text: ColumnOrName) -> Column:
@@ -66,6 +70,12 @@ def day_of(time: ColumnOrName) -> Column:
     return column(time).cast("date")
 
 
+def is_on(time: str, days: Iterable[date]) -> Column:
+    """Whether the named column falls on one of the days."""
+    literals = ", ".join(f"DATE '{day}'" for day in sorted(days))
+    return F.expr(f"CAST({time} AS DATE) IN ({literals})") if literals else F.lit(False)
+
+
 def week_of(time: ColumnOrName) -> Column:
     """The Monday on or before the time."""
     return F.trunc(day_of(time), "week")

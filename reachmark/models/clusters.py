@@ -1,8 +1,10 @@
 """Peer groups of accounts that send and convert alike."""
 
+from operator import itemgetter
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reachmark.functions.events import COUNTS
@@ -16,7 +18,8 @@ _SEEDS = range(20)
 
 def behavior_profiles(fact: DataFrame) -> DataFrame:
     """Each inviting agent's pace, and its acceptances and replies per invite, capped at 1."""
-    totals = daily_counts(fact, ["agent_sk"]).groupBy("agent_sk").agg(
+    days = daily_counts(fact, ["agent_sk"])
+    totals = days.groupBy("agent_sk").agg(
         *[F.sum(name).alias(name) for name in COUNTS],
         F.count_if(F.col("invites") > 0).alias("inviting_days"),
     )
@@ -36,15 +39,15 @@ def behavior_clusters(fact: DataFrame, clusters: int = 4) -> DataFrame:
     """
     agents = _standardised(materialize(behavior_profiles(fact)))
     assigned = _assigned(agents, agents.select(_AXES).distinct().limit(clusters).count())
-    means = (
-        assigned.groupBy("cluster")
-        .agg(F.min("agent_sk").alias("least"), *[F.avg(axis).alias(f"{axis}_mean") for axis in _AXES])
-        .withColumn("cluster_no", F.row_number().over(Window.orderBy("least")))
-    )
-    distance = F.sqrt(sum((F.col(axis) - F.col(f"{axis}_mean")) ** 2 for axis in _AXES))
-    # The broadcast has one row per cluster.
-    return assigned.join(F.broadcast(means), "cluster").select(
-        "agent_sk", *FEATURES, "cluster_no", distance.alias("distance")
+    summaries = assigned.groupBy("cluster").agg(F.min("agent_sk"), F.array(*map(F.avg, _AXES)))
+
+    number, distance = F.lit(None).cast("int"), F.lit(None).cast("double")
+    for place, (cluster, _, mean) in enumerate(sorted(summaries.collect(), key=itemgetter(1)), 1):
+        squares = [(F.col(axis) - centre) ** 2 for axis, centre in zip(_AXES, mean)]
+        number = F.when(F.col("cluster") == cluster, place).otherwise(number)
+        distance = F.when(F.col("cluster") == cluster, F.sqrt(sum(squares))).otherwise(distance)
+    return assigned.select(
+        "agent_sk", *FEATURES, number.alias("cluster_no"), distance.alias("distance")
     )
 
 

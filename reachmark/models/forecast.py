@@ -1,8 +1,8 @@
 """A week's forecast of each campaign's acceptances.
 
 A forecast is the campaign's exponentially weighted daily level times a weekday factor. Most
-campaigns are too small to show a weekly rhythm or a speed of change of their own, so the factors and
-the half-life are fitted over all campaigns together.
+campaigns are too small to show a weekly rhythm or a speed of change of their own, so the factors
+and the half-life are fitted over all campaigns together.
 """
 
 from datetime import date

@@ -42,7 +42,7 @@ def safe_limits(fact: DataFrame, agents: DataFrame, tolerance: float = 0.1) -> D
 
 
 def _slump_follows() -> Column:
-    """Whether the next days' acceptances, taken as Poisson, are critically low; null if none are due."""
+    """Whether the next days' acceptances are too low for a Poisson count, if any are due."""
     own = Window.partitionBy(*AGENT)
     after = own.orderBy(F.unix_date("event_date")).rangeBetween(1, SLUMP_DAYS)
     usual_rate = ratio(F.sum("accepts").over(own), F.sum("invites").over(own))
@@ -52,7 +52,7 @@ def _slump_follows() -> Column:
 
 
 def _evidence(action: str) -> Column:
-    """The day's ``volume`` with the ``days`` and ``risk`` of at least that much; null if it is 0."""
+    """The day's ``volume`` with the ``days`` and ``risk`` of at least that much; null for 0."""
     volume = F.least(F.col(f"{action}s"), F.lit(_BOUNDS[action][1])).cast("int")
     at_least = Window.partitionBy(*AGENT).orderBy(volume.desc())
     days = F.count("slump").over(at_least)

@@ -20,7 +20,7 @@ def activity_vectors(fact: DataFrame) -> DataFrame:
 
 
 def fit_activity(vectors: DataFrame) -> DataFrame:
-    """The model, as one row: the vectors' ``mean`` and their ``covariance`` with the ridge added."""
+    """The model, as one row: the vectors' ``mean`` and ``covariance``, with the ridge added."""
     covariance = [
         F.array(*[F.zeroifnull(F.covar_pop(row, col)) + RIDGE * (row == col) for col in COUNTS])
         for row in COUNTS

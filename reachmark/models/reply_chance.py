@@ -43,7 +43,7 @@ def reply_chances(fact: DataFrame, leads: DataFrame) -> DataFrame:
         replied, ended = _flow(state, _REPLIED), _flow(state, _END)
         return "1D" if state == _REPLIED else f"try_divide({replied}, {replied} + {ended})"
 
-    rows = ", ".join(f"'{name}', visits_{state}, {chance(state)}" for state, name in _STATES.items())
+    rows = ", ".join(f"'{name}', visits_{no}, {chance(no)}" for no, name in _STATES.items())
     return campaigns.selectExpr(
         "campaign_sk", f"stack({len(_STATES)}, {rows}) AS (lead_state, visits, reply_chance)"
     ).where("visits > 0")

@@ -1,24 +1,31 @@
 """Rows of the star schema, derived from staged events."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachmark import schemas
 from reachmark.functions.times import END_OF_TIME, date_key, day_of, instant, weekday_name
-from reachmark.operators.keyed import lookup, surrogate_keys
+from reachmark.operators.keyed import absent_from, lookup, surrogate_keys
 from reachmark.sources.literals import literal_rows
 
 UNKNOWN_SEGMENT = "Unknown"
 NEW_CAMPAIGN_STATUS = "ACTIVE"
 
+
+class Agent(NamedTuple):
+    """An account and its daily limits: a row of the agent dimension."""
+
+    agent_sk: int
+    agent_name: str
+    account_age_tier: str
+    daily_invite_limit: int
+    daily_message_limit: int
+
+
 # The account that events are booked to, as the feed names none.
-DEFAULT_AGENT = {
-    "agent_sk": 1,
-    "agent_name": "Primary_Agent",
-    "account_age_tier": "1+ Year",
-    "daily_invite_limit": 30,
-    "daily_message_limit": 60,
-}
+DEFAULT_AGENT = Agent(1, "Primary_Agent", "1+ Year", 30, 60)
 
 
 def dim_date(events: DataFrame) -> DataFrame:
@@ -34,9 +41,9 @@ def dim_date(events: DataFrame) -> DataFrame:
     )
 
 
-def dim_agent(spark: SparkSession, agent: dict = DEFAULT_AGENT) -> DataFrame:
+def dim_agent(spark: SparkSession, agent: Agent = DEFAULT_AGENT) -> DataFrame:
     """The row of the account that a load books its events to."""
-    return literal_rows(spark, schemas.DIM_AGENT, agent)
+    return literal_rows(spark, schemas.DIM_AGENT, agent._asdict())
 
 
 def dim_campaign(events: DataFrame, stored: DataFrame, after: int) -> DataFrame:
@@ -57,7 +64,7 @@ def dim_lead(events: DataFrame, stored: DataFrame, after: int) -> DataFrame:
     A known lead gets none, so an old event that arrives late opens no second current version.
     """
     seen = events.groupBy("lead_id").agg(F.min("event_timestamp").alias("valid_from"))
-    new = seen.where("lead_id IS NOT NULL").join(stored, "lead_id", "left_anti")
+    new = absent_from(stored, seen.where("lead_id IS NOT NULL"), ["lead_id"])
     return surrogate_keys(new, "lead_sk", ["lead_id"], after).select(
         "lead_sk",
         "lead_id",
@@ -73,7 +80,7 @@ def load_fact(
     leads: DataFrame,
     campaigns: DataFrame,
     after: int,
-    agent_sk: int = DEFAULT_AGENT["agent_sk"],
+    agent: Agent = DEFAULT_AGENT,
 ) -> DataFrame:
     """One fact per event, keyed above ``after``, with surrogate keys in place of natural ones.
 
@@ -85,8 +92,7 @@ def load_fact(
     resolved = lookup(lookup(events, current, ["lead_id"]), known, ["campaign_id"])
     return (
         surrogate_keys(resolved, "event_sk", ["event_id"], after)
-        .withColumns(
-            {"date_sk": date_key("event_timestamp"), "agent_sk": F.lit(agent_sk).cast("long")}
-        )
+        .withColumn("date_sk", date_key("event_timestamp"))
+        .withColumn("agent_sk", F.lit(agent.agent_sk).cast("long"))
         .select(schemas.FACT.names)
     )

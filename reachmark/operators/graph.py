@@ -8,7 +8,7 @@ from reachmark.sources.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """One row per node of the undirected ``edges`` (``source``, ``target``): ``node``, ``component``.
+    """The ``component`` of each ``node`` of the undirected edges from ``source`` to ``target``.
 
     A component is named after one of its nodes, and a loop declares a node without links. In each
     pass every node merges into its neighbour with the lowest hash, which shrinks the graph by a

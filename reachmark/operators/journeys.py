@@ -65,7 +65,7 @@ def last_before_touch(event_type: str) -> Column:
 def around_touch(touches: DataFrame, events: DataFrame, **aggregates: Column) -> DataFrame:
     """Add to each ``first_touch`` aggregates of its lead's events, which may use ``touched_at``."""
     own = events.select("lead_id", "event_type", "event_timestamp")
-    # The touches are stacked on, not outer-joined: only an inner join can split a hot lead's events.
+    # Stacked on, not outer-joined: an outer join could not split a hot lead's events.
     paired = stack(lookup(own, touches, ["lead_id"], "inner"), touches)
     return paired.groupBy(*touches.columns).agg(
         *[aggregate.alias(name) for name, aggregate in aggregates.items()]
@@ -80,8 +80,8 @@ def within(time: str, limit: timedelta = RESPONSE_TIME) -> Column:
 def funnel_steps(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per lead and funnel stage reached: ``stage_no``, ``reached_at``, ``previous_at``.
 
-    A stage is reached by the earliest event of its type at or after the stage before, so a lead that
-    skips a stage reaches no later one. With ``by``, a lead is followed apart in each group.
+    A stage is reached by the earliest event of its type at or after the stage before, so a lead
+    that skips a stage reaches no later one. With ``by``, each group follows the lead apart.
     """
     keys = [*by, "lead_id"]
     steps = []
@@ -89,8 +89,8 @@ def funnel_steps(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         candidates = events.where(is_type(event_type)).select(*keys, "event_timestamp")
         if steps:
             before = steps[-1].select(*keys, F.col("reached_at").alias("previous_at"))
-            candidates = lookup(candidates, before, keys, "inner")
-            groups = candidates.where("event_timestamp >= previous_at").groupBy(*keys, "previous_at")
+            paired = lookup(candidates, before, keys, "inner")
+            groups = paired.where("event_timestamp >= previous_at").groupBy(*keys, "previous_at")
         else:
             groups = candidates.groupBy(*keys)
         reached = groups.agg(F.min("event_timestamp").alias("reached_at"))

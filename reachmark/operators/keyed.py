@@ -9,7 +9,11 @@ from pyspark.sql import functions as F
 from reachmark.functions.values import ColumnOrName
 
 # More lanes than tasks, so that hashing lanes to tasks evens out.
-_LANES_PER_PARTITION = 8
+_LANES_PER_PARTITION = 32
+
+# ``narrowed`` starts to pay at this size of stored keys, and broadcasts up to this many hashes.
+NARROW_FROM_BYTES = 256 * 2**20
+MAX_BROADCAST_KEYS = 4_000_000
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -25,6 +29,24 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def narrowed(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All stored rows that share a key with the batch, and perhaps others.
+
+    It keeps a join with a small batch from shuffling a long history: the batch's keys are counted
+    and, if few enough, broadcast as 8-byte hashes that filter the scan. Otherwise it does nothing.
+    """
+    plan = stored.select(*keys)._jdf.queryExecution().optimizedPlan()
+    if plan.stats().sizeInBytes() < NARROW_FROM_BYTES or batch.count() > MAX_BROADCAST_KEYS:
+        return stored
+    hashes = batch.select(F.xxhash64(*keys).alias("_hash"))
+    return stored.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_hash"), "left_semi")
+
+
+def absent_from(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of the batch whose key is not stored."""
+    return batch.join(narrowed(stored, batch, keys), list(keys), "left_anti")
+
+
 def _one_per_key(
     rows: DataFrame,
     keys: Sequence[str],
@@ -32,8 +54,8 @@ def _one_per_key(
     pick: Callable[[Column, Column], Column],
 ) -> DataFrame:
     rest = F.struct(*[name for name in rows.columns if name not in keys])
-    picked = rows.groupBy(*keys).agg(pick(rest, F.struct(*order_by)).alias("_picked"))
-    return picked.selectExpr(*[name if name in keys else f"_picked.{name}" for name in rows.columns])
+    picked = rows.groupBy(*keys).agg(pick(rest, F.struct(*order_by)).alias("_row"))
+    return picked.selectExpr(*[name if name in keys else f"_row.{name}" for name in rows.columns])
 
 
 def dedupe_first(

@@ -1,12 +1,9 @@
 """Window functions for keys that may be too large for one task.
 
-A plain window sends all of a key's rows to one task. Here each key's rows are cut into *slices*
-that follow one another in the order. The window runs inside each slice, and only a row or two per
-slice meet in a second window that connects the slices. The results are exact.
-
-``slice_by`` is an expression that never falls along the order. It suits rows that are distinct in
-it, where it bounds a slice by construction: a minute holds only so many microseconds. Without it,
-Spark's range partitioning cuts the slices, which costs one more shuffle and copes with any ties.
+A plain window sends all of a key's rows to one task. Here range partitioning first cuts the rows,
+in key and then row order, into *slices* of about equal size, so a hot key spans many of them. The
+window runs inside each slice, and only a row or two per slice meet again to connect the slices.
+The results are exact, however the rows are spread over keys and time.
 """
 
 from collections.abc import Callable, Sequence
@@ -15,39 +12,80 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reachmark.functions.values import ColumnOrName, column
+from reachmark.operators.keyed import lookup
 from reachmark.sources.scratch import materialize
 
 SLICE = "_slice"
 
+Keys = Sequence[str]
+Order = Sequence[ColumnOrName]
 
-def sliced(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order_by: Sequence[ColumnOrName],
-    slice_by: Column | None = None,
-) -> DataFrame:
-    """The rows with their slice in column ``SLICE``.
 
-    Range bounds are sampled anew in every evaluation, so a plan may use such a frame only once
-    unless it is materialized.
+def sliced(rows: DataFrame, keys: Keys, order_by: Order) -> DataFrame:
+    """The rows with the number of their slice in column ``SLICE``.
+
+    The bounds are sampled anew in every evaluation, so a plan may use this frame only once unless
+    it is materialized.
     """
-    if slice_by is not None:
-        return rows.withColumn(SLICE, slice_by)
     return rows.repartitionByRange(*keys, *order_by).withColumn(SLICE, F.spark_partition_id())
 
 
+def with_previous(
+    rows: DataFrame, name: str, value: ColumnOrName, keys: Keys, order_by: Order
+) -> DataFrame:
+    """Add ``value`` of the key's row before, null for its first row."""
+    return _with_neighbour(rows, name, value, keys, order_by, F.lag)
+
+
+def with_next(
+    rows: DataFrame, name: str, value: ColumnOrName, keys: Keys, order_by: Order
+) -> DataFrame:
+    """Add ``value`` of the key's row after, null for its last row."""
+    return _with_neighbour(rows, name, value, keys, order_by, F.lead)
+
+
+def with_running_total(
+    rows: DataFrame, name: str, value: ColumnOrName, keys: Keys, order_by: Order
+) -> DataFrame:
+    """Add the sum of ``value`` over the key's rows up to this one."""
+
+    def plus(carried: Column, inside: Column) -> Column:
+        return F.coalesce(carried + inside, carried, inside)
+
+    return _with_running(rows, name, value, keys, order_by, F.sum, plus)
+
+
+def with_running_max(
+    rows: DataFrame, name: str, value: ColumnOrName, keys: Keys, order_by: Order
+) -> DataFrame:
+    """Add the greatest ``value`` over the key's rows up to this one."""
+    return _with_running(rows, name, value, keys, order_by, F.max, F.greatest)
+
+
+def with_running_min(
+    rows: DataFrame, name: str, value: ColumnOrName, keys: Keys, order_by: Order
+) -> DataFrame:
+    """Add the least ``value`` over the key's rows up to this one."""
+    return _with_running(rows, name, value, keys, order_by, F.min, F.least)
+
+
+def with_row_number(rows: DataFrame, name: str, keys: Keys, order_by: Order) -> DataFrame:
+    """Number each key's rows from 1, as 64-bit integers."""
+    return with_running_total(rows, name, F.lit(1), keys, order_by)
+
+
 def _with_neighbour(
     rows: DataFrame,
     name: str,
     value: ColumnOrName,
-    keys: Sequence[str],
-    order_by: Sequence[ColumnOrName],
+    keys: Keys,
+    order_by: Order,
     step: Callable[[Column], Column],
 ) -> DataFrame:
     inside = Window.partitionBy(*keys, SLICE).orderBy(*order_by)
     # The struct tells a neighbour whose value is null from no neighbour.
     boxed = F.struct(column(value).alias("value"))
-    placed = rows.withColumns(
+    placed = sliced(rows, keys, order_by).withColumns(
         {
             "_place": F.row_number().over(inside),
             "_is_last": F.lead(F.lit(0)).over(inside).isNull(),
@@ -61,110 +99,32 @@ def _with_neighbour(
     return placed.withColumn(name, neighbour).drop(SLICE, "_place", "_is_last", "_inside")
 
 
-def with_previous(
-    rows: DataFrame,
-    name: str,
-    value: ColumnOrName,
-    keys: Sequence[str],
-    order_by: Sequence[ColumnOrName],
-    slice_by: Column | None = None,
-) -> DataFrame:
-    """Add ``value`` of the key's row before, null for its first row."""
-    rows = sliced(rows, keys, order_by, slice_by)
-    return _with_neighbour(rows, name, value, keys, order_by, F.lag)
-
-
-def with_next(
-    rows: DataFrame,
-    name: str,
-    value: ColumnOrName,
-    keys: Sequence[str],
-    order_by: Sequence[ColumnOrName],
-    slice_by: Column | None = None,
-) -> DataFrame:
-    """Add ``value`` of the key's row after, null for its last row."""
-    rows = sliced(rows, keys, order_by, slice_by)
-    return _with_neighbour(rows, name, value, keys, order_by, F.lead)
-
-
 def _with_running(
     rows: DataFrame,
     name: str,
     value: ColumnOrName,
-    keys: Sequence[str],
-    order_by: Sequence[ColumnOrName],
-    slice_by: Column | None,
+    keys: Keys,
+    order_by: Order,
     aggregate: Callable[[ColumnOrName], Column],
     combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
-    rows = sliced(rows, keys, order_by, slice_by)
-    if slice_by is None:
-        rows = materialize(rows)
+    rows = materialize(sliced(rows, keys, order_by))
+    # Only a slice's first key can continue an earlier one, so one row per slice is broadcast.
     earlier = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         rows.groupBy(*keys, SLICE)
         .agg(aggregate(value).alias("_whole"))
         .select(*keys, SLICE, aggregate("_whole").over(earlier).alias("_carried"))
+        .where("_carried IS NOT NULL")
     )
     so_far = (
         Window.partitionBy(*keys, SLICE)
         .orderBy(*order_by)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
+    running = rows.withColumn("_inside", aggregate(value).over(so_far))
     return (
-        rows.withColumn("_inside", aggregate(value).over(so_far))
-        .join(carried, [*keys, SLICE])
+        lookup(running, F.broadcast(carried), [*keys, SLICE])
         .withColumn(name, combine(F.col("_carried"), F.col("_inside")))
         .drop(SLICE, "_carried", "_inside")
     )
-
-
-def with_running_total(
-    rows: DataFrame,
-    name: str,
-    value: ColumnOrName,
-    keys: Sequence[str],
-    order_by: Sequence[ColumnOrName],
-    slice_by: Column | None = None,
-) -> DataFrame:
-    """Add the sum of ``value`` over the key's rows up to this one. Keys must not be null."""
-
-    def plus(carried: Column, inside: Column) -> Column:
-        return F.zeroifnull(carried) + F.zeroifnull(inside)
-
-    return _with_running(rows, name, value, keys, order_by, slice_by, F.sum, plus)
-
-
-def with_running_max(
-    rows: DataFrame,
-    name: str,
-    value: ColumnOrName,
-    keys: Sequence[str],
-    order_by: Sequence[ColumnOrName],
-    slice_by: Column | None = None,
-) -> DataFrame:
-    """Add the greatest ``value`` over the key's rows up to this one. Keys must not be null."""
-    return _with_running(rows, name, value, keys, order_by, slice_by, F.max, F.greatest)
-
-
-def with_running_min(
-    rows: DataFrame,
-    name: str,
-    value: ColumnOrName,
-    keys: Sequence[str],
-    order_by: Sequence[ColumnOrName],
-    slice_by: Column | None = None,
-) -> DataFrame:
-    """Add the least ``value`` over the key's rows up to this one. Keys must not be null."""
-    return _with_running(rows, name, value, keys, order_by, slice_by, F.min, F.least)
-
-
-def with_row_number(
-    rows: DataFrame,
-    name: str,
-    keys: Sequence[str],
-    order_by: Sequence[ColumnOrName],
-    slice_by: Column | None = None,
-) -> DataFrame:
-    """Number each key's rows from 1, as 64-bit integers. Keys must not be null."""
-    return with_running_total(rows, name, F.lit(1), keys, order_by, slice_by)

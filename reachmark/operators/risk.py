@@ -79,7 +79,7 @@ def zscore_fixed(
 
 
 def risk_tiers(severity: Column, tiers: Sequence[Tier] = ACCEPTANCE_TIERS) -> dict[str, Column]:
-    """Score, limits and status of the first tier that ``severity`` exceeds, else of the last one."""
+    """Score, limits and status of the first tier that ``severity`` exceeds, else of the last."""
 
     def pick(attribute: str) -> Column:
         picked = F.lit(getattr(tiers[-1], attribute))
@@ -112,10 +112,11 @@ def as_risk_table(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     Undefined rates become 0 only here, after scoring, so a day without invites is no collapse.
     """
+    rates = ["acceptance_rate", "reply_rate", "ghosting_rate", "rolling_7d_acceptance_avg"]
     return (
         scored.withColumnsRenamed({"invites": "total_invites", "messages": "total_messages"})
         .withColumn("rolling_7d_acceptance_std", F.lit(ACCEPTANCE_DEVIATION))
-        .fillna(0.0, ["acceptance_rate", "reply_rate", "ghosting_rate", "rolling_7d_acceptance_avg"])
+        .fillna(0.0, rates)
         .select(*by, *DAILY_RISK.names)
     )
 
@@ -134,9 +135,9 @@ def zscore_trailing(
 ) -> DataFrame:
     """Score ``value`` against its measured mean and deviation over the calendar days before.
 
-    Adds ``baseline_days``, ``baseline_mean``, ``baseline_std`` and ``z_score``, which is null if the
-    baseline is too short or does not vary. The day itself stays out of its baseline, since a value
-    can never lie far from a small sample that contains it.
+    Adds ``baseline_days``, ``baseline_mean``, ``baseline_std`` and ``z_score``, which is null if
+    the baseline is too short or does not vary. The day itself stays out of its baseline, since a
+    value can never lie far from a small sample that contains it.
     """
     before = Window.partitionBy(*by).orderBy(F.unix_date("event_date")).rangeBetween(-span, -1)
     measured = days.withColumns(

@@ -40,7 +40,7 @@ def reach_sketches(feed: DataFrame) -> DataFrame:
 
 
 def lead_reach(sketches: DataFrame) -> DataFrame:
-    """Each campaign's distinct leads by DAY, by MONTH and over ALL time, from ``reach_sketches``."""
+    """Each campaign's distinct leads by DAY, MONTH and ALL time, from ``reach_sketches``."""
     periods = F.create_map(
         *(F.lit("DAY"), F.col("event_date")),
         *(F.lit("MONTH"), month_of("event_date")),
@@ -113,9 +113,9 @@ def frequent_keys(
         F.sum("feed_rows").alias("feed_rows"),
         F.expr(f"approx_top_k_combine(sketch, {_ITEMS_TRACKED})").alias("sketch"),
     )
-    tracked = F.expr(f"approx_top_k_estimate(sketch, {_ITEMS_TRACKED})")
+    tracked = F.inline(F.expr(f"approx_top_k_estimate(sketch, {_ITEMS_TRACKED})"))
     return (
-        merged.select("field_name", "feed_rows", F.inline(tracked).alias("field_value", "approx_rows"))
+        merged.select("field_name", "feed_rows", tracked.alias("field_value", "approx_rows"))
         .where(is_present("field_value") & (F.col("approx_rows") >= share * F.col("feed_rows")))
         .drop("feed_rows")
     )

@@ -6,7 +6,7 @@ A version is valid from ``valid_from`` up to, but not at, ``valid_to``.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reachmark.functions.times import END_OF_TIME, instant, minute_of
+from reachmark.functions.times import END_OF_TIME, instant
 from reachmark.functions.values import is_present
 from reachmark.operators.dimensions import UNKNOWN_SEGMENT
 from reachmark.operators.keyed import dedupe_last, lookup, stack, surrogate_keys
@@ -20,7 +20,7 @@ SHORT_HISTORY = 64
 
 
 def usable_changes(changes: DataFrame) -> DataFrame:
-    """One change per lead and instant: ``lead_id``, ``valid_from``, ``target_segment``, ``change_id``.
+    """One change per lead and instant, with that instant as ``valid_from``.
 
     Changes without a lead or time are dropped, and at one instant the highest ``change_id`` counts.
     """
@@ -33,22 +33,15 @@ def usable_changes(changes: DataFrame) -> DataFrame:
     return dedupe_last(complete, ["lead_id", "valid_from"], ["change_id"])
 
 
-def _with_next_start(versions: DataFrame, *tie_breakers: str) -> DataFrame:
-    order = ["valid_from", *tie_breakers]
-    return with_next(versions, "next_start", "valid_from", LEAD, order, minute_of("valid_from"))
-
-
 def versions_from_changes(changes: DataFrame, initial_segment: Column | None = None) -> DataFrame:
     """The versions opened by those ``usable_changes`` that differ from the segment before them.
 
     ``initial_segment`` is the lead's segment before its first change, if it had one.
     """
-    compared = with_previous(
-        changes, "segment_before", "target_segment", LEAD, ["valid_from"], minute_of("valid_from")
-    )
+    compared = with_previous(changes, "segment_before", "target_segment", LEAD, ["valid_from"])
     before = F.coalesce("segment_before", F.lit(initial_segment))
     opening = compared.where(~before.eqNullSafe(F.col("target_segment")))
-    return _with_next_start(opening).select(
+    return with_next(opening, "next_start", "valid_from", LEAD, ["valid_from"]).select(
         "lead_id",
         "target_segment",
         "valid_from",
@@ -104,7 +97,8 @@ def mended_versions(leads: DataFrame) -> DataFrame:
         "valid_to": F.coalesce(following, instant(END_OF_TIME)),
         "is_current": following.isNull(),
     }
-    return _with_next_start(leads, "lead_sk").withColumns(mended).drop("next_start")
+    chained = with_next(leads, "next_start", "valid_from", LEAD, ["valid_from", "lead_sk"])
+    return chained.withColumns(mended).drop("next_start")
 
 
 def lookup_as_of(
@@ -159,7 +153,7 @@ def _pick_from_timeline(events: DataFrame, versions: DataFrame) -> DataFrame:
 
 
 def _timeline(versions: DataFrame) -> DataFrame:
-    """For each instant ``at`` which a version begins or ends, the ``version`` that counts from then.
+    """For each instant ``at`` which a version begins or ends, the ``version`` valid from then.
 
     The instants are numbered, so a version covers a range of numbers. That range is the union of at
     most two aligned blocks of each power-of-two size. Each block keeps its best version, and each
@@ -170,7 +164,7 @@ def _timeline(versions: DataFrame) -> DataFrame:
         versions.selectExpr("lead_id", "version.valid_from AS at"),
         proper.selectExpr("lead_id", "version.valid_to AS at"),
     ).distinct()
-    numbered = materialize(with_row_number(instants, "number", LEAD, ["at"], minute_of("at")))
+    numbered = materialize(with_row_number(instants, "number", LEAD, ["at"]))
 
     ends = proper.withColumn("at", F.explode(F.array("version.valid_from", "version.valid_to")))
     ranges = (

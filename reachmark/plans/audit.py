@@ -59,8 +59,10 @@ def audited_run(warehouse: Warehouse, feed_name: str, run_id: str | None = None)
 
 
 def _record(warehouse: Warehouse, run: Run) -> DataFrame:
-    level = logging.ERROR if run.error_msg else logging.INFO
-    log.log(level, "%s", run, extra={"correlation_id": run.run_id})
     row = literal_rows(warehouse.spark, LOAD_RUNS, asdict(run))
     warehouse.runs.append(row)
+    level = logging.ERROR if run.error_msg else logging.INFO
+    counts = ("rows_read", "rows_inserted", "rows_rejected", "error_msg")
+    context = {"correlation_id": run.run_id, "details": {key: getattr(run, key) for key in counts}}
+    log.log(level, "Load of %s: %s", run.feed_name, run.status, extra=context)
     return row

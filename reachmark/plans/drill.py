@@ -1,17 +1,18 @@
 """A recovery drill: break a load on purpose and watch the following loads repair it."""
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator
 from contextlib import suppress
 from dataclasses import replace
+from datetime import datetime
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Row, SparkSession
 from pyspark.sql import functions as F
 
 from reachmark.plans.ingest import ingest
+from reachmark.sources.cursors import CursorTable
 from reachmark.sources.feeds import Feed
 from reachmark.sources.scratch import scratch_folder
-from reachmark.sources.tables import UpsertTable
 from reachmark.sources.warehouse import Warehouse
 
 
@@ -19,8 +20,8 @@ class PlannedStop(RuntimeError):
     """The error with which the drill stops a load."""
 
 
-class _UnwritableTable(UpsertTable):
-    def append_values(self, rows: Sequence[Mapping]) -> None:
+class _StuckCursors(CursorTable):
+    def advance_watermark(self, feed_name: str, cursor: datetime, latest: datetime | None) -> None:
         raise PlannedStop("stopped after the data was written, before the cursor")
 
 
@@ -32,12 +33,13 @@ def recovery_drill(spark: SparkSession, feed: Feed) -> Iterator[Row]:
     """
     location = scratch_folder(spark, "drill").path
 
+    missing = replace(feed, path=scratch_folder(spark, "no-source").path)
     with suppress(AnalysisException):
-        ingest(Warehouse(spark, location), replace(feed, path=scratch_folder(spark, "no-source").path))
+        ingest(Warehouse(spark, location), missing)
     yield _stored_state(Warehouse(spark, location))
 
     broken = Warehouse(spark, location)
-    broken.cursors = _UnwritableTable(**vars(broken.cursors))
+    broken.cursors = _StuckCursors(broken.cursors.folder)
     with suppress(PlannedStop):
         ingest(broken, feed)
     yield _stored_state(Warehouse(spark, location))

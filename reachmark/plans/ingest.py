@@ -11,7 +11,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reachmark.functions.times import EPOCH, instant, utc_now
+from reachmark.functions.times import instant
 from reachmark.operators.keyed import dedupe_first
 from reachmark.operators.validation import dead_letter, ingest_stats, mended_events, split_required
 from reachmark.plans.audit import Run, audited_run
@@ -38,10 +38,10 @@ def ingest(
     """
     warehouse.create_tables()
     with audited_run(warehouse, feed_name) as run:
-        cursor = read_cursor(warehouse, feed_name)
+        cursor = warehouse.cursors.watermark(feed_name)
         batch = feed.read(warehouse.spark, cursor, lookback)
         latest = load_batch(warehouse, batch, feed.precedence, run)
-        advance_watermark(warehouse, feed_name, cursor, latest)
+        warehouse.cursors.advance_watermark(feed_name, cursor, latest)
     return run
 
 
@@ -80,21 +80,6 @@ def staged_by(warehouse: Warehouse, run: Run) -> DataFrame:
     return warehouse.staging.read().where(F.col("run_id") == run.run_id)
 
 
-def read_cursor(warehouse: Warehouse, feed_name: str = DEFAULT_FEED) -> datetime:
-    """The latest event time that the feed's loads accepted; the epoch before the first."""
-    own = warehouse.cursors.changes().where(F.col("feed_name") == feed_name)
-    latest = own.orderBy(F.desc("last_watermark")).first()
-    return EPOCH if latest is None else latest.last_watermark
-
-
-def advance_watermark(
-    warehouse: Warehouse, feed_name: str, cursor: datetime, latest: datetime | None
-) -> None:
-    """Move one feed's cursor to the latest accepted time, if there is one and it lies ahead."""
-    moved = {"feed_name": feed_name, "last_watermark": latest, "updated_at": utc_now()}
-    warehouse.cursors.append_values([moved] if latest is not None and latest > cursor else [])
-
-
 def backfill_by_month(
     warehouse: Warehouse, feed: ParquetFeed, feed_name: str = DEFAULT_FEED
 ) -> Iterator[tuple[date, Run]]:
@@ -107,7 +92,7 @@ def backfill_by_month(
 def replay_dead_letters(warehouse: Warehouse) -> DataFrame:
     """Stage the events of mended dead letters, as an audited run of its own.
 
-    Letters and cursors stay as they are. Returns the new staging rows with their letter's ``dlq_id``.
+    Letters and cursors stay as they are. Returns the new staging rows with their ``dlq_id``.
     """
     warehouse.create_tables()
     with audited_run(warehouse, REPLAY_FEED) as run:

@@ -9,6 +9,7 @@ from reachmark.operators.journeys import (
     lead_events,
     merged_summaries,
 )
+from reachmark.operators.keyed import absent_from
 from reachmark.operators.versions import mended_versions, scd2_apply
 from reachmark.plans.star import highest_keys
 from reachmark.schemas import EVENT, LONG, TEXT, TIME, schema
@@ -19,8 +20,9 @@ from reachmark.sources.warehouse import Warehouse
 
 def merge_lead_changes(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
     """Apply segment changes to the stored lead dimension and return the new one."""
-    after = highest_keys(warehouse, "lead_sk").lead_sk
-    return warehouse.dim_lead.replace(scd2_apply(warehouse.dim_lead.read(), changes, after))
+    leads = warehouse.dim_lead.read()
+    after = highest_keys(["lead_sk"], leads, warehouse.fact.read()).lead_sk
+    return warehouse.dim_lead.replace(scd2_apply(leads, changes, after))
 
 
 def repair_lead_versions(warehouse: Warehouse) -> DataFrame:
@@ -75,7 +77,7 @@ class JourneyTable:
             self._store(merged_summaries(self.read(), journey_summaries(pending)), merge_no)
 
     def _not_in_fact(self, events: DataFrame) -> DataFrame:
-        return events.join(self.warehouse.fact.read(), "event_id", "left_anti")
+        return absent_from(self.warehouse.fact.read(), events, ["event_id"])
 
     def _store(self, journeys: DataFrame, merge_no: int) -> None:
         self.rows.replace(journeys.withColumn("merge_no", F.lit(merge_no)))

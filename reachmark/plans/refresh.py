@@ -1,13 +1,13 @@
 """The whole way from feed to risk table. A stage that fails raises, so no later stage runs."""
 
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Row
 
 from reachmark.operators.quality import PASS
 from reachmark.plans.audit import Run
-from reachmark.plans.ingest import ingest
+from reachmark.plans.ingest import DEFAULT_FEED, ingest
 from reachmark.plans.quality import check_quality
 from reachmark.plans.risk import publish_risk_scores
 from reachmark.plans.star import build_star
@@ -24,19 +24,30 @@ class Refresh:
     published: bool
 
 
-def full_refresh(warehouse: Warehouse, feed: Feed) -> DataFrame:
+def full_refresh(
+    warehouse: Warehouse,
+    feed: Feed,
+    feed_name: str = DEFAULT_FEED,
+    lookback: timedelta = timedelta(0),
+) -> DataFrame:
     """Load the feed, extend the star schema and publish risk scores; returns the risk table."""
-    ingest(warehouse, feed)
+    ingest(warehouse, feed, feed_name, lookback)
     build_star(warehouse)
     return publish_risk_scores(warehouse)
 
 
-def gated_refresh(warehouse: Warehouse, feed: Feed, as_of: datetime) -> Refresh:
+def gated_refresh(
+    warehouse: Warehouse,
+    feed: Feed,
+    as_of: datetime,
+    feed_name: str = DEFAULT_FEED,
+    lookback: timedelta = timedelta(0),
+) -> Refresh:
     """The refresh for a scheduler to call: it publishes only if the facts pass the quality check.
 
     On FAIL an alert is written, and readers of the risk table keep the last scores that passed.
     """
-    load = ingest(warehouse, feed)
+    load = ingest(warehouse, feed, feed_name, lookback)
     build_star(warehouse)
     quality = check_quality(warehouse, as_of, rounded=True)
     passed = quality is not None and quality.status == PASS

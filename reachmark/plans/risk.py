@@ -1,10 +1,12 @@
 """Publishing risk scores, and lowering the accounts' limits to what they recommend."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reachmark.functions.times import date_key
-from reachmark.operators.keyed import add_up, dedupe_last, upsert_columns
+from reachmark.operators.keyed import absent_from, add_up, dedupe_last, upsert_columns
 from reachmark.operators.risk import (
     as_risk_table,
     daily_counts,
@@ -14,13 +16,17 @@ from reachmark.operators.risk import (
 )
 from reachmark.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 AGENT = ["agent_sk"]
 
 
 def publish_risk_scores(warehouse: Warehouse) -> DataFrame:
     """Score the fact's days and replace them in the daily risk table; returns the whole table."""
     warehouse.daily_risk.create()
-    return warehouse.daily_risk.replace_by_key(risk_scores(warehouse.fact.read()))
+    published = warehouse.daily_risk.replace_by_key(risk_scores(warehouse.fact.read()))
+    log.info("Published the daily risk scores")
+    return published
 
 
 def publish_agent_risk_scores(warehouse: Warehouse) -> DataFrame:
@@ -35,7 +41,7 @@ def rescore_with_staged(warehouse: Warehouse) -> DataFrame:
     Only the days whose rolling window holds such an event are replaced.
     """
     fact = warehouse.fact.read()
-    pending = warehouse.staging.read().join(fact, "event_id", "left_anti")
+    pending = absent_from(fact, warehouse.staging.read(), ["event_id"])
     pending_counts = daily_counts(pending.withColumn("date_sk", date_key("event_timestamp")))
     counts = add_up(["date_sk"], daily_counts(fact), pending_counts.withColumn("changed", F.lit(1)))
     scored = score_days(counts).withColumn("affected", F.max("changed").over(recent_days()) > 0)
@@ -50,7 +56,9 @@ def throttle_agents(warehouse: Warehouse, through_date_sk: int) -> DataFrame:
     """
     fact = warehouse.fact.read().where(F.col("date_sk") <= through_date_sk)
     rated = score_days(daily_counts(fact, AGENT), AGENT).where("invites > 0")
-    advice = rated.select(*AGENT, "date_sk", "recommended_invite_limit", "recommended_message_limit")
+    advice = rated.select(
+        "agent_sk", "date_sk", "recommended_invite_limit", "recommended_message_limit"
+    )
 
     before = warehouse.dim_agent.read()
     lowered = (

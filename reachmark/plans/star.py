@@ -1,6 +1,6 @@
 """Building and extending the star schema.
 
-Dimensions are written before the fact. A stop in between leaves dimension rows that the next run
+Dimensions are written before the fact. A stop in between leaves dimension rows that the next build
 uses, and never a fact that points to nothing.
 """
 
@@ -11,54 +11,76 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from reachmark.operators import dimensions
-from reachmark.operators.keyed import stack
+from reachmark.operators.dimensions import DEFAULT_AGENT, Agent
+from reachmark.operators.keyed import absent_from, narrowed, stack
 from reachmark.session import concurrently
+from reachmark.sources.scratch import materialize
 from reachmark.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+_MAX_BROADCAST_RUNS = 500_000
+
 
 @dataclass(frozen=True)
-class StarLoad:
-    """What a build did. Every row that it added has a key above those in ``keys_before``."""
+class StarBuild:
+    """What a build added, and how large the fact table is now."""
 
     facts_added: int
     total_facts: int
-    keys_before: Row
 
 
-def build_star(warehouse: Warehouse, agent: dict = dimensions.DEFAULT_AGENT) -> StarLoad:
-    """Bring the star schema up to date with staging, creating its tables if they are missing."""
+def build_star(warehouse: Warehouse, agent: Agent = DEFAULT_AGENT) -> StarBuild:
+    """Bring the star schema up to date with staging, creating its tables if they are missing.
+
+    Only load runs that no build has seen are modelled. A run is remembered together with its number
+    of rows, so one that was still writing during the last build is taken up again.
+    """
     warehouse.create_tables()
-    return extend_star(warehouse, warehouse.staging.read(), agent)
-
-
-def extend_star(
-    warehouse: Warehouse, events: DataFrame, agent: dict = dimensions.DEFAULT_AGENT
-) -> StarLoad:
-    """Add what the star schema lacks of the staged events; stored rows and keys never change."""
-    spark, leads, campaigns = warehouse.spark, warehouse.dim_lead, warehouse.dim_campaign
-    top = highest_keys(warehouse, "event_sk", "lead_sk", "campaign_sk")
-    stored_facts, *_ = concurrently(
-        spark,
-        lambda: warehouse.fact.read().count(),
-        lambda: warehouse.dim_agent.insert_if_absent(dimensions.dim_agent(spark, agent)),
-        lambda: warehouse.dim_date.insert_if_absent(dimensions.dim_date(events)),
-        lambda: campaigns.append(dimensions.dim_campaign(events, campaigns.read(), top.campaign_sk)),
+    staging, modelled = warehouse.staging.read(), warehouse.modelled_runs
+    runs = staging.groupBy("run_id").agg(F.count("*").alias("staged_rows"))
+    unseen = runs.join(modelled.read(), list(modelled.key), "left_anti")
+    pending, stored = concurrently(
+        warehouse.spark, lambda: materialize(unseen), lambda: warehouse.fact.read().count()
+    )
+    added, pending_runs = 0, pending.count()
+    if pending_runs or not stored:
+        ids = pending.select("run_id")
+        ids = F.broadcast(ids) if pending_runs <= _MAX_BROADCAST_RUNS else ids
+        added = extend_star(warehouse, staging.join(ids, "run_id", "left_semi"), agent)
+        modelled.append(pending)
+    log.info("Added %d facts, for a total of %d", added, stored + added)
+    return StarBuild(added, stored + added)
+
+
+def extend_star(warehouse: Warehouse, events: DataFrame, agent: Agent = DEFAULT_AGENT) -> int:
+    """Add what the star schema lacks of the staged events, and return the number of new facts.
+
+    Stored rows and keys never change.
+    """
+    leads, campaigns, fact = warehouse.dim_lead, warehouse.dim_campaign, warehouse.fact.read()
+    top = highest_keys(["event_sk", "lead_sk", "campaign_sk"], fact, leads.read(), campaigns.read())
+    concurrently(
+        warehouse.spark,
         lambda: leads.append(dimensions.dim_lead(events, leads.read(), top.lead_sk)),
+        lambda: campaigns.append(
+            dimensions.dim_campaign(events, campaigns.read(), top.campaign_sk)
+        ),
+        lambda: warehouse.dim_date.insert_if_absent(dimensions.dim_date(events)),
+        lambda: warehouse.dim_agent.insert_if_absent(dimensions.dim_agent(warehouse.spark, agent)),
+    )
+    new = absent_from(fact, events, ["event_id"])
+    return warehouse.fact.append(
+        dimensions.load_fact(
+            new, narrowed(leads.read(), events, ["lead_id"]), campaigns.read(), top.event_sk, agent
+        )
     )
-    new = events.join(warehouse.fact.read(), "event_id", "left_anti")
-    facts = dimensions.load_fact(new, leads.read(), campaigns.read(), top.event_sk, agent["agent_sk"])
-    added = warehouse.fact.append(facts)
-    log.info("Added %d facts, for a total of %d", added, stored_facts + added)
-    return StarLoad(added, stored_facts + added, top)
 
 
-def highest_keys(warehouse: Warehouse, *keys: str) -> Row:
-    """The highest value in use of each surrogate key, at least 0.
+def highest_keys(keys: list[str], *tables: DataFrame) -> Row:
+    """The highest value of each surrogate key in any of the tables, at least 0.
 
-    The fact counts as well: a new row must not take a key that an orphaned fact still holds.
+    Pass the fact along with a dimension: a new row must not take the key of an orphaned fact.
     """
-    tables = (warehouse.fact, warehouse.dim_lead, warehouse.dim_campaign)
-    used = stack(*[table.read() for table in tables])
-    return used.agg(*[F.greatest(F.max(key), F.lit(0)).alias(key) for key in keys]).first()
+    highest = [f"greatest(max({key}), 0) AS {key}" for key in keys]
+    return stack(*tables).selectExpr(*highest).first()

@@ -4,5 +4,5 @@ The folder is a warehouse or holds ``NAME.parquet`` datasets, and it is only rea
 writes does so for real, in scratch space, and returns what it reads back.
 
 Where SQL can state a result, the constant ``<NAME>_SQL`` beside the query does so in DuckDB's
-dialect, and the tests compare the two. It leaves out columns whose values are open, such as run ids.
+dialect, and the tests compare the two. It leaves out columns with open values, such as run ids.
 """

@@ -62,7 +62,8 @@ episodes AS (
         sum(invites)::BIGINT AS invites
     FROM runs WHERE z < -1 GROUP BY series, run
 )
-SELECT *, (SELECT min(day) FROM scored WHERE series = agent_sk AND day > end_date_sk) AS next_date_sk
+SELECT *,
+    (SELECT min(day) FROM scored WHERE series = agent_sk AND day > end_date_sk) AS next_date_sk
 FROM episodes
 """
 
@@ -104,7 +105,9 @@ reach AS (
     SELECT * FROM links
     UNION SELECT reach.agent_sk, links.other FROM reach JOIN links ON links.agent_sk = reach.other
 ),
-members AS (SELECT agent_sk, min(other) AS group_id, count(*) AS group_agents FROM reach GROUP BY 1),
+members AS (
+    SELECT agent_sk, min(other) AS group_id, count(*) AS group_agents FROM reach GROUP BY agent_sk
+),
 totals AS (
     SELECT group_id, count(DISTINCT lead_id) AS group_leads
     FROM members JOIN invited USING (agent_sk) GROUP BY group_id

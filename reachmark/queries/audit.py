@@ -52,7 +52,7 @@ FROM judged GROUP BY delivery_date, cursor_before
 
 
 def reused_event_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed's repeated event ids, telling harmless redeliveries from ids that hide other events."""
+    """The feed's repeated event ids, telling harmless redeliveries from real conflicts."""
     return loads.reused_event_ids(read_table(spark, data_dir, "event_feed"))
 
 

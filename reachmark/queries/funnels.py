@@ -26,6 +26,15 @@ answered AS (
     WHERE event_timestamp >= invited_at GROUP BY ALL
 )"""
 
+_STAGES = """
+    unnest([1, 2, 3, 4]) AS stage_no,
+    unnest(['INVITED', 'ACCEPTED', 'MESSAGED', 'REPLIED']) AS stage,
+    unnest([count(t1), count(t2), count(t3), count(t4)]) AS leads"""
+
+_CONVERSION = """
+    leads / nullif(lag(leads) OVER steps, 0) AS step_rate,
+    leads / nullif(first_value(leads) OVER steps, 0) AS overall_rate"""
+
 
 def _reached(keys: str) -> str:
     """Common table expressions up to ``reached``: the four stage times per ``keys``."""
@@ -46,16 +55,21 @@ def lead_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LEAD_FUNNEL_SQL = f"""
-WITH {sql.LEAD_EVENTS}, {_reached("lead_id")},
-stages AS (
-    SELECT unnest([1, 2, 3, 4]) AS stage_no,
-        unnest(['INVITED', 'ACCEPTED', 'MESSAGED', 'REPLIED']) AS stage,
-        unnest([count(t1), count(t2), count(t3), count(t4)]) AS leads
-    FROM reached
-)
-SELECT *, leads / nullif(lag(leads) OVER (ORDER BY stage_no), 0) AS step_rate,
-    leads / nullif(first_value(leads) OVER (ORDER BY stage_no), 0) AS overall_rate
-FROM stages
+WITH {sql.LEAD_EVENTS}, {_reached("lead_id")}
+SELECT *, {_CONVERSION} FROM (SELECT {_STAGES} FROM reached) WINDOW steps AS (ORDER BY stage_no)
+"""
+
+
+def campaign_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The funnel of each campaign that invited anyone, to see at which step it loses its leads."""
+    return funnels.lead_funnel(*read_tables(spark, data_dir, *_LEAD_TABLES), by=["campaign_sk"])
+
+
+CAMPAIGN_FUNNEL_SQL = f"""
+WITH {sql.LEAD_EVENTS}, {_reached("campaign_sk, lead_id")}
+SELECT *, {_CONVERSION}
+FROM (SELECT campaign_sk, {_STAGES} FROM reached WHERE t1 IS NOT NULL GROUP BY campaign_sk)
+WINDOW steps AS (PARTITION BY campaign_sk ORDER BY stage_no)
 """
 
 
@@ -94,8 +108,8 @@ stages AS (
     FROM waits WHERE wait IS NOT NULL GROUP BY stage
 )
 SELECT stage, leads, mean_seconds, sorted[(50 * leads + 99) // 100] AS p50_seconds,
-    sorted[(90 * leads + 99) // 100] AS p90_seconds, sorted[(99 * leads + 99) // 100] AS p99_seconds,
-    sorted[leads] AS max_seconds
+    sorted[(90 * leads + 99) // 100] AS p90_seconds,
+    sorted[(99 * leads + 99) // 100] AS p99_seconds, sorted[leads] AS max_seconds
 FROM stages
 """
 
@@ -126,7 +140,8 @@ def invite_timing(spark: SparkSession, data_dir: str) -> DataFrame:
 INVITE_TIMING_SQL = f"""
 WITH {sql.LEAD_EVENTS}, {_FIRST_INVITES}
 SELECT isodow(invited_at)::INT AS weekday_no, hour(invited_at)::INT AS hour_of_day,
-    count(*) AS invited, count(*) FILTER (accepted_at <= invited_at + INTERVAL 168 HOUR) AS accepted,
+    count(*) AS invited,
+    count(*) FILTER (accepted_at <= invited_at + INTERVAL 168 HOUR) AS accepted,
     accepted / invited AS acceptance_rate
 FROM answered GROUP BY 1, 2
 """

@@ -133,7 +133,7 @@ FROM events GROUP BY lead_id
 
 
 def message_queue(spark: SparkSession, data_dir: str, start: date = QUEUE_START) -> DataFrame:
-    """Each agent's accepted leads in line for a first message, spread over days within its limit."""
+    """Each agent's accepted leads in line for a first message, dated within its daily limit."""
     return lifecycle.message_queue(*read_tables(spark, data_dir, *_LEAD_TABLES, "dim_agent"), start)
 
 

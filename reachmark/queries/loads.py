@@ -14,13 +14,12 @@ from reachmark.plans.ingest import (
     DEFAULT_FEED,
     backfill_by_month,
     ingest,
-    read_cursor,
     replay_dead_letters,
     staged_by,
     store_rejects,
 )
 from reachmark.queries import shared_sql as sql
-from reachmark.reports.loads import file_validation, load_account
+from reachmark.reports.loads import file_validation, load_account, load_preview
 from reachmark.schemas import DATE, EVENT_FIELDS, INT, LONG, TEXT, TIME, schema
 from reachmark.sources.exports import export_sorted_csv, read_export
 from reachmark.sources.feeds import ParquetFeed, land_lines
@@ -51,9 +50,9 @@ parsed AS (
     FROM split
 )"""
 
-_STORED_CURSOR = f"""
-    coalesce((SELECT last_watermark FROM load_cursors WHERE feed_name = '{DEFAULT_FEED}'), {sql.EPOCH})
-"""
+_STORED_CURSOR = f"""coalesce(
+    (SELECT last_watermark FROM load_cursors WHERE feed_name = '{DEFAULT_FEED}'), {sql.EPOCH}
+)"""
 
 
 def _feed(data_dir: str) -> ParquetFeed:
@@ -66,8 +65,7 @@ def ingest_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     Bad lines become dead letters, and each event id keeps its earliest row.
     """
     warehouse = empty_warehouse(spark)
-    lines = read_table(spark, data_dir, "landing_lines")
-    ingest(warehouse, land_lines(lines, scratch_folder(spark, "landing").path))
+    ingest(warehouse, land_lines(read_table(spark, data_dir, "landing_lines")))
     return warehouse.staging.read().select(*EVENT_FIELDS)
 
 
@@ -102,8 +100,51 @@ FROM parsed GROUP BY file_name
 """
 
 
+def scan_events_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record of the landed CSV files as the load parses it, with any reason to reject it."""
+    feed = land_lines(read_table(spark, data_dir, "landing_lines"))
+    return feed.scan(spark).select(*EVENT_FIELDS, "reason")
+
+
+SCAN_EVENTS_CSV_SQL = f"""
+WITH {_PARSED_LINES}
+SELECT IF(outcome = 'malformed', NULL, COLUMNS({list(EVENT_FIELDS)})) AS '\\0',
+    CASE outcome WHEN 'malformed' THEN 'Malformed row' WHEN 'missing_lead' THEN 'Missing lead_id'
+        WHEN 'missing_event_id' THEN 'Missing event_id'
+        WHEN 'invalid_time' THEN 'Invalid event_timestamp' END AS reason
+FROM (SELECT {sql.FIELDS}, outcome FROM parsed) WHERE outcome <> 'skipped'
+"""
+
+
+def ingest_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the routine load would do, without writing: above all, where its cursor would jump."""
+    warehouse = trial_warehouse(spark, data_dir, "stg_events", "load_cursors")
+    cursor = warehouse.cursors.watermark(DEFAULT_FEED)
+    return load_preview(_feed(data_dir).read(spark, cursor), warehouse.staging.read(), cursor)
+
+
+INGEST_DRY_RUN_SQL = f"""
+WITH batch AS (
+    SELECT *, {sql.ACCEPTED} IS TRUE AS accepted FROM event_feed
+    WHERE coalesce(event_timestamp > {_STORED_CURSOR}, true)
+),
+totals AS (
+    SELECT count(*) AS rows_read, count(*) FILTER (NOT accepted) AS rows_rejected,
+        count(DISTINCT event_id) FILTER (
+            accepted AND event_id NOT IN (SELECT event_id FROM stg_events)
+        ) AS rows_inserted,
+        max(event_timestamp) FILTER (accepted) AS latest
+    FROM batch
+)
+SELECT {_STORED_CURSOR} AS cursor_before, rows_read, rows_rejected,
+    rows_read - rows_rejected - rows_inserted AS rows_duplicate, rows_inserted,
+    greatest(latest, {_STORED_CURSOR}) AS cursor_after
+FROM totals
+"""
+
+
 def ingest_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The events that the routine load adds to stored staging, reading on from the stored cursor."""
+    """The events that the routine load adds to stored staging, reading on from its cursor."""
     warehouse = trial_warehouse(spark, data_dir, "stg_events", "load_cursors")
     return staged_by(warehouse, ingest(warehouse, _feed(data_dir)))
 
@@ -119,8 +160,8 @@ def ingest_lookback_reload(
     spark: SparkSession, data_dir: str, lookback: timedelta = timedelta(hours=96)
 ) -> DataFrame:
     """Load from four days behind the cursor to recover late events, and account for each day."""
-    warehouse, feed = trial_warehouse(spark, data_dir, "stg_events", "load_cursors"), _feed(data_dir)
-    cursor = read_cursor(warehouse)
+    warehouse = trial_warehouse(spark, data_dir, "stg_events", "load_cursors")
+    feed, cursor = _feed(data_dir), warehouse.cursors.watermark(DEFAULT_FEED)
     run = ingest(warehouse, feed, lookback=lookback)
     return load_account(feed.read(spark, cursor, lookback), staged_by(warehouse, run), cursor)
 
@@ -145,21 +186,19 @@ FROM judged GROUP BY 1
 
 
 def ingest_successive_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The audit trail of loading the feed month by month, each run resuming from the last cursor."""
+    """The audit trail of loading the feed month by month, each run resuming from the last."""
     warehouse = empty_warehouse(spark)
     trail = [
         {
             "delivery_month": month,
             **asdict(run),
             "rows_duplicate": run.rows_duplicate,
-            "cursor_after": read_cursor(warehouse),
+            "cursor_after": warehouse.cursors.watermark(DEFAULT_FEED),
         }
         for month, run in backfill_by_month(warehouse, _feed(data_dir))
     ]
-    layout = schema(
-        schema(delivery_month=DATE), _RUN_COUNTS, rows_duplicate=LONG, cursor_after=TIME, status=TEXT
-    )
-    return literal_rows(spark, layout, *trail)
+    outcome = schema(rows_duplicate=LONG, cursor_after=TIME, status=TEXT)
+    return literal_rows(spark, schema(schema(delivery_month=DATE), _RUN_COUNTS, outcome), *trail)
 
 
 INGEST_SUCCESSIVE_RUNS_SQL = f"""
@@ -228,7 +267,7 @@ UNION ALL SELECT 4, 'SUCCESS', again, 0, again, staged, letters, 2, latest FROM
 
 
 def feed_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dead-letter the whole feed's invalid rows; each stored letter with its row and its repeats."""
+    """Dead-letter the whole feed's invalid rows; each stored letter with its row and repeats."""
     warehouse = empty_warehouse(spark)
     _, rejected = split_required(classify(read_table(spark, data_dir, "event_feed")))
     store_rejects(warehouse, rejected, Run(DEFAULT_FEED))
@@ -250,7 +289,7 @@ FROM event_feed WHERE {sql.ACCEPTED} IS NOT TRUE GROUP BY {sql.FIELDS}
 
 
 def dead_letter_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The events that reach staging when stored dead letters, some since mended, are tried again."""
+    """The events that reach staging when dead letters, some since mended, are tried again."""
     warehouse = trial_warehouse(spark, data_dir, "dead_letters", "stg_events")
     return replay_dead_letters(warehouse).select(*EVENT_FIELDS, "dlq_id")
 

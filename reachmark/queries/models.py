@@ -47,7 +47,7 @@ GROUP BY 1, 2
 
 
 def acceptance_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Held-out invitations with their chance of acceptance, to spend the daily limit on the best."""
+    """Held-out invitations with their chance of acceptance, to spend the limit on the best."""
     examples = conversion.invite_examples(*read_tables(spark, data_dir, _FACT, "dim_lead"))
     return _trained_and_scored(examples).toDF("lead_id", "invited_at", "accepted", "probability")
 
@@ -114,7 +114,8 @@ steps AS (
         (sum(accepts) OVER own + 1) / (1 + rate * sum(invites * factor) OVER own)
     FROM steps WHERE step < 20 WINDOW own AS (PARTITION BY IF(step % 2 = 0, agent_sk, campaign_sk))
 )
-SELECT IF(step = 19, 'AGENT', 'CAMPAIGN') AS kind, IF(step = 19, agent_sk, campaign_sk) AS entity_sk,
+SELECT IF(step = 19, 'AGENT', 'CAMPAIGN') AS kind,
+    IF(step = 19, agent_sk, campaign_sk) AS entity_sk,
     sum(invites)::BIGINT AS invites, sum(accepts)::BIGINT AS accepts, any_value(factor) AS factor
 FROM steps WHERE step >= 19 GROUP BY 1, 2
 """

@@ -4,9 +4,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reachmark.operators.quality import run_quality
 from reachmark.plans import quality
 from reachmark.queries import shared_sql as sql
-from reachmark.sources.warehouse import trial_warehouse
+from reachmark.sources.warehouse import read_tables, trial_warehouse
 
 AS_OF = datetime(2024, 3, 1, 2)
 
@@ -14,7 +15,8 @@ _CHECKED = ("fct_agent_events", "dim_lead")
 
 _FLAGGED = f"""
 flagged AS (
-    SELECT event_sk, event_id, date_sk, lead_sk IS NULL OR campaign_sk IS NULL AS incomplete,
+    SELECT event_sk, event_id, date_sk, agent_sk,
+        lead_sk IS NULL OR campaign_sk IS NULL AS incomplete,
         (event_type NOT IN {sql.VALID_TYPES}) IS TRUE AS invalid_type,
         event_timestamp > TIMESTAMP '{AS_OF}' AS future_dated,
         (lead_sk IN (SELECT lead_sk FROM dim_lead)) IS NOT TRUE AS orphan_lead
@@ -56,6 +58,18 @@ SELECT *, lag(composite_score) OVER (ORDER BY date_sk) AS previous_composite FRO
 """
 
 
+def quality_by_agent(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The scores of each account's facts, to trace a low score to the account that causes it."""
+    return run_quality(*read_tables(spark, data_dir, *_CHECKED), as_of, by=["agent_sk"])
+
+
+QUALITY_BY_AGENT_SQL = f"""
+WITH {_FLAGGED}
+SELECT agent_sk, {sql.quality_scores(rounded=True)}
+FROM (SELECT agent_sk, {_FAULTS} FROM flagged GROUP BY agent_sk)
+"""
+
+
 def quality_quarantine(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The facts behind a low score, set aside in a table, each with the checks that it fails."""
     quarantined = quality.quarantine_facts(trial_warehouse(spark, data_dir, *_CHECKED), as_of)
@@ -65,7 +79,8 @@ def quality_quarantine(spark: SparkSession, data_dir: str, as_of: datetime = AS_
 
 QUALITY_QUARANTINE_SQL = f"""
 WITH {_FLAGGED}
-SELECT * FROM flagged WHERE incomplete OR invalid_type OR future_dated OR orphan_lead
+SELECT * EXCLUDE (agent_sk) FROM flagged
+WHERE incomplete OR invalid_type OR future_dated OR orphan_lead
 """
 
 

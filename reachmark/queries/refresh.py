@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from reachmark.plans import refresh
 from reachmark.queries import shared_sql as sql
+from reachmark.queries.loads import INGEST_CSV_FILES_SQL
 from reachmark.schemas import DOUBLE, LONG, TEXT, TIME, schema
-from reachmark.sources.feeds import ParquetFeed
+from reachmark.sources.feeds import ParquetFeed, land_lines
 from reachmark.sources.literals import literal_rows
-from reachmark.sources.warehouse import Warehouse, dataset_path, empty_warehouse
+from reachmark.sources.warehouse import Warehouse, dataset_path, empty_warehouse, read_table
 
 REFRESH_TIMES = (datetime(2024, 3, 20, 2), datetime(2024, 6, 7, 2))
 
@@ -51,6 +52,19 @@ FROM scored
 """
 
 
+def full_refresh_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same refresh from landed CSV files, with every column of the risk table."""
+    feed = land_lines(read_table(spark, data_dir, "landing_lines"))
+    return refresh.full_refresh(empty_warehouse(spark), feed)
+
+
+FULL_REFRESH_CSV_SQL = f"""
+WITH loaded AS (SELECT *, {sql.DATE_KEY} AS date_sk FROM ({INGEST_CSV_FILES_SQL})),
+{sql.scored_days("loaded")}
+SELECT {sql.RISK_COLUMNS} FROM scored
+"""
+
+
 def gated_refresh(
     spark: SparkSession, data_dir: str, times: Sequence[datetime] = REFRESH_TIMES
 ) -> DataFrame:

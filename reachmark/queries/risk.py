@@ -16,13 +16,6 @@ from reachmark.sources.warehouse import read_table, trial_warehouse
 _FACT = "fct_agent_events"
 _AGENT = ["agent_sk"]
 
-_RISK_COLUMNS = """
-    day AS date_sk, invites AS total_invites, messages AS total_messages,
-    coalesce(acceptance_rate, 0) AS acceptance_rate, coalesce(reply_rate, 0) AS reply_rate,
-    coalesce(ghosting_rate, 0) AS ghosting_rate, coalesce(mean, 0) AS rolling_7d_acceptance_avg,
-    0.15::DOUBLE AS rolling_7d_acceptance_std, z AS z_score_acceptance, composite_risk_score,
-    recommended_invite_limit, recommended_message_limit, risk_status"""
-
 _WEEK_BEFORE = """
     PARTITION BY agent_sk ORDER BY event_date
     RANGE BETWEEN INTERVAL 7 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING"""
@@ -40,7 +33,7 @@ def risk_scores_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_risk_scores(trial_warehouse(spark, data_dir, _FACT))
 
 
-RISK_SCORES_DAILY_SQL = f"WITH {sql.scored_days()} SELECT {_RISK_COLUMNS} FROM scored"
+RISK_SCORES_DAILY_SQL = f"WITH {sql.scored_days()} SELECT {sql.RISK_COLUMNS} FROM scored"
 
 
 def risk_scores_by_agent(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +43,7 @@ def risk_scores_by_agent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 RISK_SCORES_BY_AGENT_SQL = f"""
 WITH {sql.scored_days(series="agent_sk")}
-SELECT series AS agent_sk, {_RISK_COLUMNS} FROM scored
+SELECT series AS agent_sk, {sql.RISK_COLUMNS} FROM scored
 """
 
 

@@ -44,7 +44,7 @@ def approx_frequent_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_staged_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Screen the feed's ids with a stored Bloom filter of staging; only hits need an exact lookup."""
+    """Screen the feed's ids with a stored Bloom filter of staging; only hits need a lookup."""
     feed, staging = read_tables(spark, data_dir, "event_feed", "stg_events")
     stored = empty_warehouse(spark).publish("staged_id_filter", sketches.id_filter(staging))
     incoming = feed.where(is_present("event_id")).select("feed_seq", "event_id")
@@ -61,7 +61,8 @@ def approx_feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 APPROX_FEED_PROFILE_SQL = """
 WITH fields AS (
-    SELECT delivery_date, unnest(['event_id', 'lead_id', 'campaign_id', 'event_type']) AS field_name,
+    SELECT delivery_date,
+        unnest(['event_id', 'lead_id', 'campaign_id', 'event_type']) AS field_name,
         unnest([event_id, lead_id, campaign_id, event_type]) AS content
     FROM event_feed
 )

@@ -7,10 +7,16 @@ from reachmark.functions.times import format_time
 from reachmark.operators.dimensions import dim_date
 from reachmark.operators.versions import lookup_as_of
 from reachmark.plans.leads import merge_lead_changes, repair_lead_versions
-from reachmark.plans.star import build_star
+from reachmark.plans.star import build_star, highest_keys
 from reachmark.queries import shared_sql as sql
 from reachmark.reports import integrity
-from reachmark.sources.warehouse import Warehouse, read_table, read_tables, trial_warehouse
+from reachmark.sources.warehouse import (
+    Warehouse,
+    empty_warehouse,
+    read_table,
+    read_tables,
+    trial_warehouse,
+)
 
 
 def _with_lead_and_campaign(facts: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -57,7 +63,9 @@ def star_schema_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = ("stg_events", "fct_agent_events", "dim_lead", "dim_campaign", "dim_agent")
     warehouse = trial_warehouse(spark, data_dir, *stored)
     warehouse.dim_date.seed = dim_date(warehouse.fact.read())
-    before = build_star(warehouse).keys_before
+    keyed = (warehouse.fact.read(), warehouse.dim_lead.read(), warehouse.dim_campaign.read())
+    before = highest_keys(["event_sk", "lead_sk", "campaign_sk"], *keyed)
+    build_star(warehouse)
 
     added = warehouse.fact.read().where(F.col("event_sk") > before.event_sk)
     return _with_lead_and_campaign(added, warehouse).select(
@@ -90,6 +98,22 @@ LEFT JOIN dim_campaign USING (campaign_id)
 """
 
 
+def date_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The date dimension of the stored facts and of staging, for a warehouse that lacks one."""
+    warehouse = empty_warehouse(spark)
+    for events in read_tables(spark, data_dir, "fct_agent_events", "stg_events"):
+        warehouse.dim_date.insert_if_absent(dim_date(events))
+    return warehouse.dim_date.read()
+
+
+DATE_DIMENSION_SQL = f"""
+SELECT DISTINCT {sql.DATE_KEY} AS date_sk, event_timestamp::DATE AS full_date,
+    year(full_date)::INT AS year, month(full_date)::INT AS month, day(full_date)::INT AS day,
+    dayname(full_date) AS day_of_week
+FROM (SELECT event_timestamp FROM fct_agent_events UNION SELECT event_timestamp FROM stg_events)
+"""
+
+
 def lead_scd2_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lead dimension after pending segment changes have closed and opened versions.
 
@@ -214,7 +238,8 @@ def foreign_key_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lead, campaign and agent keys that facts hold and no dimension row has."""
     tables = {"lead_sk": "dim_lead", "campaign_sk": "dim_campaign", "agent_sk": "dim_agent"}
     dimensions = {key: read_table(spark, data_dir, name) for key, name in tables.items()}
-    return integrity.foreign_key_orphans(read_table(spark, data_dir, "fct_agent_events"), dimensions)
+    fact = read_table(spark, data_dir, "fct_agent_events")
+    return integrity.foreign_key_orphans(fact, dimensions)
 
 
 FOREIGN_KEY_ORPHANS_SQL = """

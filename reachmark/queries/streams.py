@@ -55,7 +55,7 @@ SELECT DISTINCT {sql.FIELDS} FROM event_feed WHERE event_id <> '' AND event_time
 
 
 def stream_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed counted per campaign and day. Rows over four days late go to a table of their own."""
+    """The feed counted per campaign and day. Rows over four days late are set aside."""
     folder = scratch_folder(spark, "daily-counts")
     counts, late = DailyCountsStream(folder / "on-time"), LateRowsStream(folder / "too-late")
     replay(read_table(spark, data_dir, "event_feed"), "delivery_date", counts, late)
@@ -69,7 +69,7 @@ FROM event_feed WHERE {sql.ACCEPTED} AND delivery_date - event_date <= 4 GROUP B
 
 
 def stream_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a star schema current from staged events; each lead row with the facts pointing to it."""
+    """Keep a star schema current from staged events; each lead row with its facts summed up."""
     warehouse = empty_warehouse(spark)
     facts = _replayed(StarStream(warehouse), data_dir, "stg_events", "ingested_at")
     per_lead = facts.groupBy("lead_sk").agg(
@@ -161,7 +161,7 @@ FROM event_feed WHERE {sql.ACCEPTED} AND event_type IN {sql.VALID_TYPES} GROUP B
 
 
 def stream_invite_acceptance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Invitations matched to their acceptance within seven days, whichever of the two came first."""
+    """Invitations matched to their acceptance within seven days, whichever arrived first."""
     job = InviteAcceptanceStream(scratch_folder(spark, "invite-acceptance"))
     return _replayed(job, data_dir, "event_feed", "feed_seq")
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reachmark.functions.events import INVITE, is_type
-from reachmark.functions.times import minute_of, shifted
+from reachmark.functions.times import shifted
 from reachmark.functions.values import ratio
 from reachmark.operators.graph import connected_components
 from reachmark.operators.journeys import lead_events
@@ -60,11 +60,11 @@ def invite_bursts(
     """
     changes = (
         fact.where(is_type(INVITE))
-        .withColumn("expiry", shifted("event_timestamp", span))
-        .selectExpr("agent_sk", "stack(2, event_timestamp, 1, 1, expiry, 0, -1) AS (at, sent, change)")
+        .withColumns({"start": F.col("event_timestamp"), "end": shifted("event_timestamp", span)})
+        .selectExpr("agent_sk", "stack(2, start, 1, 1, end, 0, -1) AS (at, sent, change)")
     )
     instants = add_up(["agent_sk", "at"], changes)
-    loads = with_running_total(instants, "load", "change", AGENT, ["at"], minute_of("at"))
+    loads = with_running_total(instants, "load", "change", AGENT, ["at"])
     limit = F.col("daily_invite_limit")
     return (
         loads.where("sent > 0")
@@ -137,8 +137,8 @@ def overlap_groups(fact: DataFrame, leads: DataFrame) -> DataFrame:
     The inviters of a lead are each linked to the least of them rather than to one another. That
     connects the same agents with one link per inviter.
     """
-    invites = lead_events(fact.where(is_type(INVITE)), leads)
-    invited = invites.select("lead_id", "agent_sk").distinct()
+    versions = fact.where(is_type(INVITE)).select("lead_sk", "agent_sk").distinct()
+    invited = lead_events(versions, leads).select("lead_id", "agent_sk").distinct()
     inviters = invited.groupBy("lead_id").agg(
         F.min("agent_sk").alias("least_inviter"), (F.count("*") > 1).alias("shared")
     )

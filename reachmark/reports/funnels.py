@@ -20,17 +20,20 @@ from reachmark.operators.journeys import (
 )
 from reachmark.operators.keyed import add_up
 from reachmark.operators.ordered import with_running_total
-from reachmark.sources.scratch import materialize
 
 STAGES = tuple(STATE_AFTER[event_type].lower() for event_type in FUNNEL)
 
 
 def _leads_per_stage(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    counts = [F.count_if(F.col("stage_no") == no).alias(name) for no, name in enumerate(STAGES, 1)]
+    # Counting the times, not the rows, lets a stage's count share its work with the next stage.
+    counts = [
+        F.count(F.when(F.col("stage_no") == stage_no, F.col("reached_at"))).alias(name)
+        for stage_no, name in enumerate(STAGES, start=1)
+    ]
     return funnel_steps(events, by).groupBy(*by).agg(*counts)
 
 
-def lead_funnel(fact: DataFrame, leads: DataFrame) -> DataFrame:
+def lead_funnel(fact: DataFrame, leads: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per stage: the leads reaching it, as a share of the stage before and of the first."""
 
     def row(place: int) -> Column:
@@ -44,8 +47,8 @@ def lead_funnel(fact: DataFrame, leads: DataFrame) -> DataFrame:
             ratio(stage, STAGES[0]).alias("overall_rate"),
         )
 
-    totals = _leads_per_stage(lead_events(fact, leads))
-    return totals.select(F.inline(F.array(*map(row, range(len(STAGES))))))
+    totals = _leads_per_stage(lead_events(fact, leads), by)
+    return totals.select(*by, F.inline(F.array(*map(row, range(len(STAGES))))))
 
 
 def account_health_funnel(fact: DataFrame, leads: DataFrame, agents: DataFrame) -> DataFrame:
@@ -68,14 +71,14 @@ def stage_wait_percentiles(
 ) -> DataFrame:
     """Exact nearest-rank percentiles of the seconds that leads take to reach each stage."""
     wait = F.col("wait")
-    waits = materialize(
+    waits = (
         funnel_steps(lead_events(fact, leads))
         .where("stage_no > 1")
         .groupBy("stage_no", seconds_between("previous_at", "reached_at").alias("wait"))
         .agg(F.count("*").alias("ties"))
     )
-    stages = waits.groupBy("stage_no").agg(F.sum("ties").alias("leads"))
-    ranked = with_running_total(waits, "rank", "ties", ["stage_no"], [wait], F.floor(wait / 60))
+    ranked = with_running_total(waits, "rank", "ties", ["stage_no"], [wait])
+    stages = ranked.groupBy("stage_no").agg(F.sum("ties").alias("leads"))
 
     def percentile(percent: int) -> Column:
         reached = F.col("rank") * 100 >= F.col("leads") * percent

@@ -1,4 +1,4 @@
-"""Checks that Parquet cannot enforce: foreign keys, and that the star schema agrees with staging."""
+"""What Parquet cannot enforce: foreign keys, and that the star schema agrees with staging."""
 
 from collections.abc import Mapping
 

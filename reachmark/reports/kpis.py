@@ -35,7 +35,8 @@ def _volumes() -> list[Column]:
 
 def _with_campaign(rows: DataFrame, campaigns: DataFrame) -> DataFrame:
     named = rows.join(campaigns, "campaign_sk", "left")
-    return named.select(*dict.fromkeys(["campaign_sk", "campaign_id", "campaign_name", *rows.columns]))
+    figures = [name for name in rows.columns if name != "campaign_sk"]
+    return named.select("campaign_sk", "campaign_id", "campaign_name", *figures)
 
 
 def core_kpis(fact: DataFrame, leads: DataFrame, by: Sequence[str] = ()) -> DataFrame:

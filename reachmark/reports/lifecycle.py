@@ -20,7 +20,7 @@ from reachmark.functions.events import (
 from reachmark.functions.times import day_of, instant, seconds_between
 from reachmark.operators.dimensions import DEFAULT_AGENT
 from reachmark.operators.journeys import EVENT_ORDER, lead_events, state_events
-from reachmark.operators.keyed import add_up, dedupe_last, lookup
+from reachmark.operators.keyed import add_up, dedupe_last
 from reachmark.operators.ordered import SLICE, sliced, with_previous, with_row_number
 from reachmark.sources.scratch import materialize
 
@@ -59,21 +59,19 @@ def lead_transitions(fact: DataFrame, leads: DataFrame) -> DataFrame:
         for journey in LEGAL_JOURNEYS
         for move in pairwise((INITIAL_STATE, *journey))
     }
+    seconds = seconds_between("before.event_timestamp", "event_timestamp")
     return (
         moves.groupBy(
             F.coalesce(state_name(F.col("before.state")), F.lit(INITIAL_STATE)).alias("from_state"),
             state_name(F.col("state")).alias("to_state"),
         )
-        .agg(
-            F.count("*").alias("transitions"),
-            F.avg(seconds_between("before.event_timestamp", "event_timestamp")).alias("mean_seconds"),
-        )
+        .agg(F.count("*").alias("transitions"), F.avg(seconds).alias("mean_seconds"))
         .withColumn("legal", F.concat_ws(PATH_SEPARATOR, "from_state", "to_state").isin(*legal))
     )
 
 
 def journey_paths(fact: DataFrame, leads: DataFrame) -> DataFrame:
-    """The whole sequences of states that leads go through, without immediate repeats, and how often.
+    """How many leads go through each whole sequence of states, immediate repeats aside.
 
     A path is spelled one digit per state and slice by slice. All that is ever gathered of a whole
     lead is therefore its finished path, not its events.
@@ -166,7 +164,7 @@ def message_queue(fact: DataFrame, leads: DataFrame, agents: DataFrame, start: d
         .select("lead_id", "agent_sk", F.col("state_since").alias("accepted_at"))
     )
     queue = with_row_number(waiting, "queue_no", ["agent_sk"], ["accepted_at", "lead_id"])
-    limit = F.coalesce("daily_message_limit", F.lit(DEFAULT_AGENT["daily_message_limit"]))
+    limit = F.coalesce("daily_message_limit", F.lit(DEFAULT_AGENT.daily_message_limit))
     delay = F.when(limit > 0, F.floor((F.col("queue_no") - 1) / limit).cast("int"))
     return queue.join(agents, "agent_sk", "left").select(
         *waiting.columns, "queue_no", F.date_add(F.lit(start), delay).alias("send_date")
@@ -175,12 +173,13 @@ def message_queue(fact: DataFrame, leads: DataFrame, agents: DataFrame, start: d
 
 def repeat_invites(fact: DataFrame, leads: DataFrame) -> DataFrame:
     """The leads invited more than once, with who invited them and how close together."""
-    invites = lead_events(fact.where(is_type(INVITE)), leads).select(
-        "lead_id", "event_timestamp", "event_sk", "agent_sk", "campaign_sk"
-    )
-    repeated = invites.groupBy("lead_id").count().where("count > 1")
+    invites = fact.where(is_type(INVITE))
+    per_lead = lead_events(invites.groupBy("lead_sk").count(), leads).groupBy("lead_id")
+    repeated = per_lead.agg(F.sum("count").alias("invites")).where("invites > 1")
     order = ["event_timestamp", "event_sk"]
-    suspects = lookup(invites, repeated, ["lead_id"], "left_semi")
+    suspects = lead_events(invites, leads.join(repeated, "lead_id", "left_semi")).select(
+        "lead_id", "agent_sk", "campaign_sk", *order
+    )
     return (
         with_previous(suspects, "previous_at", "event_timestamp", ["lead_id"], order)
         .groupBy("lead_id")

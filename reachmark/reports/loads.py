@@ -10,7 +10,7 @@ from reachmark.functions.payloads import from_payload
 from reachmark.functions.times import EPOCH, day_of, instant, seconds_between
 from reachmark.functions.values import evaluated_once, is_present, null_if_empty, ratio
 from reachmark.operators import validation
-from reachmark.operators.keyed import add_up
+from reachmark.operators.keyed import absent_from, add_up, narrowed
 from reachmark.schemas import EVENT_FIELDS
 
 
@@ -37,6 +37,24 @@ def file_validation(lines: DataFrame) -> DataFrame:
     )
 
 
+def load_preview(batch: DataFrame, staging: DataFrame, cursor: datetime) -> DataFrame:
+    """One row: the counts that loading the classified rows would audit, and its cursor move."""
+    accepted, _ = validation.split_required(batch)
+    new_ids = absent_from(staging, accepted.select("event_id").distinct(), ["event_id"])
+    return (
+        validation.ingest_stats(batch)
+        .withColumn("rows_inserted", new_ids.agg(F.count("*")).scalar())
+        .select(
+            instant(cursor).alias("cursor_before"),
+            "rows_read",
+            "rows_rejected",
+            _duplicates(),
+            "rows_inserted",
+            F.greatest("latest_accepted", instant(cursor)).alias("cursor_after"),
+        )
+    )
+
+
 def load_account(batch: DataFrame, inserted: DataFrame, cursor: datetime) -> DataFrame:
     """Per event day: what became of the classified rows that a load read.
 
@@ -62,7 +80,7 @@ def _duplicates() -> Column:
 def cursor_losses(feed: DataFrame) -> DataFrame:
     """Per delivery: the valid rows that daily loads with a strict time cursor would never read.
 
-    An event is lost if none of its rows is read in any delivery. ``ahead_rows`` are the usual cause:
+    An event is lost if none of its rows is ever read. ``ahead_rows`` are the usual cause:
     one future-dated row pushes the cursor past everything that follows.
     """
     valid, time = feed.where(validation.has_required_fields()), F.col("event_timestamp")
@@ -86,7 +104,8 @@ def cursor_losses(feed: DataFrame) -> DataFrame:
     never_read = F.every(F.expr("skipped_rows = valid_rows")).over(Window.partitionBy("event_id"))
     delivery = ["delivery_date", "cursor_before"]
     lost = never_read.cast("long").alias("lost_events")
-    return add_up(delivery, sightings.select(*delivery, "valid_rows", "skipped_rows", lost, "ahead_rows"))
+    counts = sightings.select(*delivery, "valid_rows", "skipped_rows", lost, "ahead_rows")
+    return add_up(delivery, counts)
 
 
 def reused_event_ids(feed: DataFrame) -> DataFrame:
@@ -116,7 +135,7 @@ def reused_event_ids(feed: DataFrame) -> DataFrame:
 
 
 def dead_letter_triage(dead_letters: DataFrame, staging: DataFrame) -> DataFrame:
-    """Each distinct reject: how often it recurred, and whether it is UNREADABLE, RESOLVED or OPEN."""
+    """Each distinct reject with its recurrences, as UNREADABLE, RESOLVED or OPEN."""
     rejects = dead_letters.groupBy("payload", "reason").agg(
         F.min("dlq_id").alias("first_dlq_id"),
         F.count("*").alias("rejections"),
@@ -131,7 +150,7 @@ def dead_letter_triage(dead_letters: DataFrame, staging: DataFrame) -> DataFrame
             "campaign_id": null_if_empty("event.campaign_id"),
         }
     )
-    staged = staging.select("event_id", F.lit(True).alias("staged"))
+    staged = narrowed(staging, opened, ["event_id"]).select("event_id", F.lit(True).alias("staged"))
     return opened.join(staged, "event_id", "left").selectExpr(
         "first_dlq_id",
         "reason",
@@ -141,7 +160,7 @@ def dead_letter_triage(dead_letters: DataFrame, staging: DataFrame) -> DataFrame
         "runs",
         "first_seen",
         "last_seen",
-        "CASE WHEN unreadable THEN 'UNREADABLE' WHEN staged THEN 'RESOLVED' ELSE 'OPEN' END AS outcome",
+        "IF(unreadable, 'UNREADABLE', IF(staged, 'RESOLVED', 'OPEN')) AS outcome",
     )
 
 
@@ -166,7 +185,10 @@ def run_health(runs: DataFrame) -> DataFrame:
 
 
 def run_reconciliation(runs: DataFrame, staging: DataFrame, dead_letters: DataFrame) -> DataFrame:
-    """Compare each run's audited counts with the rows that carry its id."""
+    """Compare each run's audited counts with the rows that carry its id.
+
+    A reject that was stored before is counted but not stored again, which also shows as MISMATCH.
+    """
     stored = add_up(
         ["run_id"],
         staging.groupBy("run_id").agg(F.count("*").alias("staged_rows")),

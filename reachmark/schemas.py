@@ -5,7 +5,6 @@ Every time is a ``TIMESTAMP_NTZ`` that means UTC, so no result depends on the se
 
 from pyspark.sql import types as T
 
-BINARY = T.BinaryType()
 BOOLEAN = T.BooleanType()
 DATE = T.DateType()
 DOUBLE = T.DoubleType()
@@ -77,6 +76,7 @@ FACT = schema(
     event_type=TEXT,
     event_timestamp=TIME,
 )
+MODELLED_RUNS = schema(run_id=TEXT, staged_rows=LONG)
 
 # What is published from it
 

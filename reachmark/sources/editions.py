@@ -6,7 +6,6 @@ folder that nobody reads, and a job may read the edition that it is replacing. S
 are left to the storage's retention rules.
 """
 
-import re
 from collections.abc import Callable
 
 from reachmark.sources.folders import Folder
@@ -19,7 +18,7 @@ def _name(number: int) -> str:
 
 
 def _numbers(folder: Folder) -> list[int]:
-    return [int(name[1:]) for name in folder.names() if re.fullmatch(r"v\d{8}", name)]
+    return [int(name[1:]) for name in folder.names("v" + "[0-9]" * 8)]
 
 
 def current_edition(folder: Folder) -> Folder:

@@ -2,15 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reachmark.functions.csv_lines import CSV_DIALECT
 from reachmark.functions.values import null_if_empty
-from reachmark.operators.ordered import with_row_number
 from reachmark.schemas import EVENT, EVENT_FIELDS, TEXT
 from reachmark.sources.editions import current_edition, publish_edition
 from reachmark.sources.folders import Folder
+from reachmark.sources.scratch import materialize
 
 _FORMAT = {
     **CSV_DIALECT,
@@ -20,8 +20,7 @@ _FORMAT = {
 }
 
 # File names carry a five-digit task number, so beyond this they would not sort in record order.
-_MAX_TASKS = 100_000
-_RECORDS_PER_FILE = 5_000_000
+_MAX_FILES = 100_000
 
 
 def export_sorted_csv(
@@ -32,22 +31,26 @@ def export_sorted_csv(
     Each file has the header, and files taken in name order continue one another. Returns the
     edition that holds them.
     """
-    tasks = min(int(folder.spark.conf.get("spark.sql.shuffle.partitions")), _MAX_TASKS)
+    files = min(int(folder.spark.conf.get("spark.sql.shuffle.partitions")), _MAX_FILES)
     order = [F.asc_nulls_last("event_timestamp"), *tie_breakers]
     text = {field.name: null_if_empty(field.name) for field in EVENT if field.dataType == TEXT}
-    ordered = events.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+    ordered = events.repartitionByRange(files, *order).sortWithinPartitions(*order)
     writer = ordered.withColumns(text).select(*EVENT_FIELDS).write
-    return publish_edition(
-        folder, writer.options(**_FORMAT, maxRecordsPerFile=_RECORDS_PER_FILE).csv
-    )
+    return publish_edition(folder, writer.options(**_FORMAT).csv)
 
 
 def read_export(folder: Folder) -> DataFrame:
     """The folder's current export, with each record's place across all files as ``record_no``."""
     reader = folder.spark.read.schema(EVENT).options(**_FORMAT, multiLine="true")
-    # A multi-line file is read from start to end by one task, so the ids rise within it.
-    records = reader.csv(current_edition(folder).path).withColumns(
-        {"file_name": F.col("_metadata.file_name"), "place": F.monotonically_increasing_id()}
+    # One task reads a multi-line file from start to end, so the ids count up within each file.
+    records = materialize(
+        reader.csv(current_edition(folder).path).withColumns(
+            {"file_name": F.col("_metadata.file_name"), "place": F.monotonically_increasing_id()}
+        )
+    )
+    records_so_far = F.sum(F.count("*")).over(Window.orderBy("file_name"))
+    offsets = records.groupBy("file_name").agg((records_so_far - F.max("place")).alias("offset"))
+    # The window and the broadcast hold one row per file, so at most ``_MAX_FILES``.
+    return records.join(F.broadcast(offsets), "file_name").select(
+        (F.col("place") + F.col("offset")).alias("record_no"), *EVENT_FIELDS
     )
-    numbered = with_row_number(records, "record_no", [], ["place"], slice_by=F.col("file_name"))
-    return numbered.select("record_no", *EVENT_FIELDS)

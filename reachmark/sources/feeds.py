@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from reachmark.functions.csv_lines import MISSING_TOKENS, is_record
 from reachmark.operators.validation import after_watermark, classify, classify_lines
 from reachmark.schemas import EVENT_FEED, TEXT, schema
-from reachmark.sources.scratch import materialize
+from reachmark.sources.scratch import materialize, scratch_folder
 
 # A stream works off a backlog in batches of about this size.
 MAX_BATCH_BYTES = 256 * 2**30
@@ -80,38 +80,34 @@ class CsvFeed:
         "event_type",
     )
 
+    def scan(self, spark: SparkSession) -> DataFrame:
+        """Every record of the files, parsed with the declared five-column schema."""
+        return self._parsed(spark.read.schema(_LINE).text(self.path, recursiveFileLookup=True))
+
     def read(
         self, spark: SparkSession, cursor: datetime, lookback: timedelta = timedelta(0)
     ) -> DataFrame:
         """The rows after the cursor, materialized so that a load parses the text only once."""
-        rows = scan_events_csv(spark, self.path, self.missing_tokens)
-        return materialize(after_watermark(rows, cursor, lookback))
+        return materialize(after_watermark(self.scan(spark), cursor, lookback))
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The rows of arriving files."""
-        return _parsed(arriving_files(spark, self.path, _LINE, "text"), self.missing_tokens)
-
+        return self._parsed(arriving_files(spark, self.path, _LINE, "text"))
 
-Feed = CsvFeed | ParquetFeed
+    def _parsed(self, lines: DataFrame) -> DataFrame:
+        records = lines.where(is_record(F.col("line_text")))
+        return classify_lines(records, self.missing_tokens).drop("line_text")
 
 
-def scan_events_csv(
-    spark: SparkSession, path: str, missing_tokens: tuple[str, ...] = MISSING_TOKENS
-) -> DataFrame:
-    """Every record of the CSV files, parsed with the declared five-column schema and classified."""
-    return _parsed(spark.read.schema(_LINE).text(path, recursiveFileLookup=True), missing_tokens)
-
-
-def _parsed(lines: DataFrame, missing_tokens: tuple[str, ...]) -> DataFrame:
-    records = lines.where(is_record(F.col("line_text")))
-    return classify_lines(records, missing_tokens).drop("line_text")
+Feed = CsvFeed | ParquetFeed
 
 
-def land_lines(lines: DataFrame, path: str) -> CsvFeed:
-    """Write a table of ``file_name`` and ``line_text`` back to CSV text, as a feed.
+def land_lines(lines: DataFrame) -> CsvFeed:
+    """Write a table of ``file_name`` and ``line_text`` to scratch space as a CSV feed.
 
     Each file becomes a folder of parts, so one huge file is written and read by many tasks.
     """
+    landing = scratch_folder(lines.sparkSession, "landing").path
     by_file = lines.select("file_name", "line_text").hint("rebalance", "file_name")
-    by_file.write.partitionBy("file_name").text(path)
-    return CsvFeed(path)
+    by_file.write.partitionBy("file_name").text(landing)
+    return CsvFeed(landing)

@@ -3,6 +3,9 @@
 There is deliberately no way to delete: the library only ever adds files.
 """
 
+from functools import cached_property
+
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -16,34 +19,40 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
-    def _hadoop(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        settings = self.spark._jsparkSession.sessionState().newHadoopConf()
-        return path.getFileSystem(settings), path
+    def _hadoop(self, class_name: str) -> JavaClass:
+        return getattr(self.spark._jvm, f"org.apache.hadoop.fs.{class_name}")
+
+    @cached_property
+    def _path(self) -> JavaObject:
+        return self._hadoop("Path")(self.path)
+
+    @cached_property
+    def _file_system(self) -> JavaObject:
+        return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def uri(self) -> str:
+        """The absolute path, with its file system."""
+        return self._file_system.makeQualified(self._path).toString()
 
     def exists(self) -> bool:
         """Whether there is a file or folder at the path."""
-        file_system, path = self._hadoop()
-        return file_system.exists(path)
+        return self._file_system.exists(self._path)
 
     def is_empty(self) -> bool:
         """Whether the folder is missing or has nothing in it."""
-        file_system, path = self._hadoop()
-        return not (file_system.exists(path) and file_system.listStatusIterator(path).hasNext())
+        return not (self.exists() and self._file_system.listStatusIterator(self._path).hasNext())
 
     def create(self) -> None:
         """Create the folder and its parents, unless it exists."""
-        file_system, path = self._hadoop()
-        file_system.mkdirs(path)
+        self._file_system.mkdirs(self._path)
 
-    def names(self) -> list[str]:
-        """The sorted names of what lies directly inside."""
-        file_system, path = self._hadoop()
-        if not file_system.exists(path):
+    def names(self, pattern: str = "*") -> list[str]:
+        """The sorted names of what lies directly inside and matches the glob pattern."""
+        if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in file_system.listStatus(path))
+        entries = self._file_system.listStatus(self._path, self._hadoop("GlobFilter")(pattern))
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def touch(self, name: str) -> None:
         """Create an empty file inside."""
-        file_system, path = (self / name)._hadoop()
-        file_system.create(path, False).close()
+        self._file_system.create((self / name)._path, False).close()

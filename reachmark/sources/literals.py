@@ -1,19 +1,14 @@
 """Tiny DataFrames, such as one audit row, built from literals so that no Python worker starts."""
 
+import json
 from collections.abc import Mapping
-from datetime import datetime
+from datetime import date, datetime
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from reachmark.functions.times import instant
-
-
-def _literal(value: Any, field: StructField) -> Column:
-    literal = instant(value) if isinstance(value, datetime) else F.lit(value)
-    return literal.cast(field.dataType.simpleString()).alias(field.name)
+from reachmark.functions.times import as_utc
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -24,7 +19,9 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 def literal_rows(spark: SparkSession, schema: StructType, *rows: Mapping[str, Any]) -> DataFrame:
     """A frame of the given rows; a column that a row leaves out is null."""
-    if not rows:
-        return no_rows(spark, schema)
-    structs = [F.struct(*[_literal(row.get(field.name), field) for field in schema]) for row in rows]
-    return spark.range(1, numPartitions=1).select(F.inline(F.array(*structs)))
+    parsed = f"from_json(:rows, 'array<{schema.simpleString()}>', map('mode', 'FAILFAST'))"
+    return spark.sql(f"SELECT inline({parsed})", {"rows": json.dumps(rows, default=_iso_text)})
+
+
+def _iso_text(value: date) -> str:
+    return (as_utc(value) if isinstance(value, datetime) else value).isoformat()

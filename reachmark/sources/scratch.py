@@ -1,6 +1,5 @@
 """Working space that outlives any executor: the shared folder named in ``spark.checkpoint.dir``."""
 
-import re
 import tempfile
 import uuid
 
@@ -11,23 +10,22 @@ from reachmark.sources.folders import Folder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
-def _checkpoint_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a single-machine session may go without the setting."""
-    context = spark.sparkContext
+def _shared_folder(spark: SparkSession) -> str:
+    """The configured folder. Only a session on a single machine may go without the setting."""
+    context, configured = spark.sparkContext, spark.conf.get(CHECKPOINT_SETTING, None)
     if context.getCheckpointDir() is None:
-        shared = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not shared and not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not configured and not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="reachmark-"))
-    return context.getCheckpointDir()
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="reachmark-"))
+    return configured or context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> Folder:
     """A place in the shared folder that nothing has used before."""
-    return Folder(spark, _checkpoint_folder(spark)) / f"{label}-{uuid.uuid4().hex}"
+    return Folder(spark, _shared_folder(spark)) / f"{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and continue from a reliable checkpoint of them."""
-    _checkpoint_folder(rows.sparkSession)
+    _shared_folder(rows.sparkSession)
     return rows.checkpoint()

@@ -3,23 +3,24 @@
 Parquet enforces no keys and cannot update a row, so each way of writing is spelled out:
 
 * ``Table`` only grows; ``insert_if_absent`` is an anti-join and an append.
+* ``BucketableTable`` can be stored so that this anti-join does not shuffle it.
 * ``SnapshotTable`` can also be rewritten whole, safely.
 * ``UpsertTable`` appends changed rows and resolves them on reading, so that a write costs as much
   as the change and not as much as the table.
 """
 
-from collections.abc import Mapping, Sequence
+import hashlib
+from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reachmark.operators.keyed import dedupe_last, lookup, replace_by_key
+from reachmark.operators.keyed import absent_from, dedupe_last, lookup, replace_by_key
 from reachmark.sources.editions import current_edition, publish_edition
 from reachmark.sources.folders import Folder
-from reachmark.sources.literals import literal_rows, no_rows
+from reachmark.sources.literals import no_rows
 
 
 @dataclass
@@ -35,55 +36,106 @@ class Table:
     partition_by: Sequence[str] = ()
     seed: DataFrame | None = None
 
-    def _location(self) -> Folder:
-        return self.folder
-
     def create(self) -> None:
         """Create the table if it is missing; an existing one is left alone."""
         self.folder.create()
 
     def read(self) -> DataFrame:
-        """The rows stored at this moment. Later writes do not show in the frame."""
+        """The rows stored at this moment."""
         location = self._location()
         if location.is_empty():
-            rows = no_rows(location.spark, self.schema)
-        else:
-            files = location.spark.read.schema(self.schema).parquet(location.path)
-            rows = files.select(self.schema.names) if self.partition_by else files
+            return no_rows(location.spark, self.schema) if self.seed is None else self.seed
+        rows = self._scan(location)
         return rows if self.seed is None else rows.unionByName(self.seed)
 
     def append(self, rows: DataFrame) -> int:
         """Add the rows and return their number."""
         return self._write(rows, self._location().path)
 
-    def append_values(self, rows: Sequence[Mapping[str, Any]]) -> None:
-        """Add a few rows that are at hand as Python values."""
-        if rows:
-            self.append(literal_rows(self.folder.spark, self.schema, *rows))
-
     def insert_if_absent(self, rows: DataFrame) -> int:
         """Add the rows, themselves unique by key, whose key is new. Returns their number."""
-        return self.append(rows.join(self.read(), list(self.key), "left_anti"))
+        return self.append(absent_from(self.read(), rows, self.key))
+
+    def _location(self) -> Folder:
+        return self.folder
+
+    def _scan(self, location: Folder) -> DataFrame:
+        rows = location.spark.read.schema(self.schema).parquet(location.path)
+        return rows.to(self.schema) if self.partition_by else rows
 
     def _write(self, rows: DataFrame, path: str) -> int:
-        rows = rows.selectExpr(*self.schema.names).to(self.schema)
-        if self.partition_by:
-            # Few files per partition, while a hot partition is still split between tasks.
-            rows = rows.hint("rebalance", *self.partition_by)
         # Counted in the writing stage, where Spark takes each partition's count exactly once.
         written = Observation()
-        counted = rows.observe(written, F.count(F.lit(1)).alias("rows"))
-        counted.write.mode("append").partitionBy(*self.partition_by).parquet(path)
+        arranged = self._arrange(rows.selectExpr(*self.schema.names).to(self.schema))
+        self._save(arranged.observe(written, F.expr("count(1) AS rows")), path)
         return written.get["rows"]
 
+    def _arrange(self, rows: DataFrame) -> DataFrame:
+        """Few files per partition, while a hot partition is still split between tasks."""
+        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+
+    def _save(self, rows: DataFrame, path: str) -> None:
+        rows.write.parquet(path, "append", list(self.partition_by) or None)
+
+
+@dataclass
+class BucketableTable(Table):
+    """A ``Table`` that may be bucketed by its key, which is decided while it is still empty.
+
+    Looking for stored keys then shuffles only the new rows, however long the history. The price is
+    one file per bucket, partition and write, so it suits large loads. The number of buckets is kept
+    in the folder, as the session's catalog may not outlive the session.
+    """
+
+    _MARKER = "_BUCKETS_"
+
+    def use_buckets(self, buckets: int) -> None:
+        """Bucket the table from now on."""
+        if self._buckets() != buckets:
+            if not self.folder.is_empty():
+                raise ValueError(f"{self.folder.path} already has another layout")
+            self.folder.touch(f"{self._MARKER}{buckets}")
+
+    def _buckets(self) -> int | None:
+        markers = self.folder.names(f"{self._MARKER}*")
+        return int(markers[0].removeprefix(self._MARKER)) if markers else None
+
+    def _registered(self, buckets: int) -> str:
+        """The table's name in the catalog, which is where Spark learns of buckets."""
+        name = f"reachmark_{hashlib.sha256(self.folder.path.encode()).hexdigest()[:24]}"
+        partitions = f"PARTITIONED BY ({', '.join(self.partition_by)})" if self.partition_by else ""
+        self.folder.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} ({self.schema.toDDL()}) USING parquet {partitions} "
+            f"CLUSTERED BY ({', '.join(self.key)}) INTO {buckets} BUCKETS LOCATION :location",
+            {"location": self.folder.uri()},
+        )
+        return name
+
+    def _scan(self, location: Folder) -> DataFrame:
+        if (buckets := self._buckets()) is None:
+            return super()._scan(location)
+        name, catalog = self._registered(buckets), location.spark.catalog
+        if self.partition_by:
+            catalog.recoverPartitions(name)
+        catalog.refreshTable(name)
+        return location.spark.table(name).select(self.schema.names)
+
+    def _arrange(self, rows: DataFrame) -> DataFrame:
+        buckets = self._buckets()
+        return super()._arrange(rows) if buckets is None else rows.repartition(buckets, *self.key)
+
+    def _save(self, rows: DataFrame, path: str) -> None:
+        if (buckets := self._buckets()) is None:
+            super()._save(rows, path)
+        else:
+            name = self._registered(buckets)
+            rows.select(rows.sparkSession.table(name).columns).write.insertInto(name)
+
 
 @dataclass
 class SnapshotTable(Table):
     """A table that can be replaced, also by rows computed from itself."""
 
-    def _location(self) -> Folder:
-        return current_edition(self.folder)
-
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make the rows the table's contents and return them as stored."""
         publish_edition(self.folder, lambda path: self._write(rows, path))
@@ -94,6 +146,9 @@ class SnapshotTable(Table):
         """Replace the stored rows that share a key with ``rows``, keep the rest, return all."""
         return self.replace(replace_by_key(self.read(), rows, self.key))
 
+    def _location(self) -> Folder:
+        return current_edition(self.folder)
+
 
 @dataclass(kw_only=True)
 class UpsertTable(SnapshotTable):
@@ -121,6 +176,6 @@ class UpsertTable(SnapshotTable):
             rows = lookup(rows, among, among.columns, "left_semi")
         return dedupe_last(rows, self.key, [F.expr(self.rank)])
 
-    def compact(self, where: Column | None = None) -> None:
+    def compact(self) -> None:
         """Rewrite the table without its superseded rows."""
-        self.replace(self.read(where))
+        self.replace(self.read())

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reachmark import schemas
+from reachmark.sources.cursors import CursorTable
 from reachmark.sources.folders import Folder
 from reachmark.sources.scratch import scratch_folder
-from reachmark.sources.tables import SnapshotTable, Table, UpsertTable
+from reachmark.sources.tables import BucketableTable, SnapshotTable, Table, UpsertTable
 
 # A run's outcome outranks its start, and a retry that succeeds outranks the failure before it.
 _RUN_PROGRESS = "CASE status WHEN 'RUNNING' THEN 0 WHEN 'SUCCESS' THEN 2 ELSE 1 END"
@@ -24,21 +25,24 @@ class Warehouse:
         self.spark = spark
         self.root = root = Folder(spark, location)
 
-        self.staging = Table(root / "stg_events", schemas.STAGING, ["event_id"])
+        self.staging = BucketableTable(root / "stg_events", schemas.STAGING, ["event_id"])
         self.dead_letters = Table(root / "dead_letters", schemas.DEAD_LETTERS, ["dlq_id"])
         self.alerts = Table(root / "alerts", schemas.ALERTS, ["alert_type", "run_id"])
         self.runs = UpsertTable(
             root / "load_runs", schemas.LOAD_RUNS, ["run_id"], rank=_RUN_PROGRESS
         )
-        self.cursors = UpsertTable(
-            root / "load_cursors", schemas.LOAD_CURSORS, ["feed_name"], rank="last_watermark"
-        )
+        self.cursors = CursorTable(root / "load_cursors")
 
         self.dim_date = Table(root / "dim_date", schemas.DIM_DATE, ["date_sk"])
         self.dim_agent = SnapshotTable(root / "dim_agent", schemas.DIM_AGENT, ["agent_sk"])
         self.dim_campaign = Table(root / "dim_campaign", schemas.DIM_CAMPAIGN, ["campaign_id"])
         self.dim_lead = SnapshotTable(root / "dim_lead", schemas.DIM_LEAD, ["lead_sk"])
-        self.fact = Table(root / "fct_agent_events", schemas.FACT, ["event_id"], ["date_sk"])
+        self.fact = BucketableTable(
+            root / "fct_agent_events", schemas.FACT, ["event_id"], partition_by=["date_sk"]
+        )
+        self.modelled_runs = Table(
+            root / "modelled_runs", schemas.MODELLED_RUNS, ["run_id", "staged_rows"]
+        )
 
         self.quality_history = Table(
             root / "dq_results_history", schemas.QUALITY_HISTORY, ["dq_run_id"]
@@ -56,12 +60,18 @@ class Warehouse:
         tables = [value for value in vars(self).values() if isinstance(value, Table)]
         return {table.folder.path.rpartition("/")[2]: table for table in tables}
 
-    def create_tables(self) -> None:
-        """Create the tables that are missing and leave the others alone."""
+    def create_tables(self, id_buckets: int | None = None) -> None:
+        """Create the tables that are missing and leave the others alone.
+
+        ``id_buckets`` makes a new warehouse bucket staging and the fact by event id.
+        """
         existing = self.root.names()
         for name, table in self.tables.items():
             if name not in existing:
                 table.create()
+        if id_buckets:
+            self.staging.use_buckets(id_buckets)
+            self.fact.use_buckets(id_buckets)
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the derived table of that name with the rows, and return them as stored."""

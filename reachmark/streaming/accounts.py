@@ -86,19 +86,19 @@ class CapAlertStream(StreamJob):
 
         breached = self.tallies.written_by(batch_id).where("breach_no > sent_before")
         suspects = lookup(batch, breached, key, "inner")
-        # Keys are unique, so a slice holds a million facts at most.
-        million = F.shiftright("event_sk", 20)
-        numbered = with_row_number(suspects, "place", key, ["event_sk"], slice_by=million)
+        numbered = with_row_number(suspects, "place", key, ["event_sk"])
         self.alerts.write(numbered.where("sent_before + place = breach_no"), batch_id)
 
     def _tallied(self, batch: DataFrame, batch_id: int) -> DataFrame:
         key = self._TALLY.names
         relevant = (F.col("batch_id") < batch_id) & F.col("date_sk").isin(days_in(batch, "date_sk"))
-        before = self.tallies.versions(relevant).selectExpr(*key, "sent AS sent_before", "breach_no")
+        stored = self.tallies.versions(relevant)
+        before = stored.selectExpr(*key, "sent AS sent_before", "breach_no")
         limit = F.when(is_type(INVITE), F.col("daily_invite_limit")).otherwise(
             F.col("daily_message_limit")
         )
-        breach = "IF(daily_limit BETWEEN 0 AND sent - 1, greatest(daily_limit, sent_before) + 1, NULL)"
+        exceeded = F.expr("0 <= daily_limit AND daily_limit < sent")
+        breach = F.when(exceeded, F.greatest("daily_limit", "sent_before") + 1)
         return (
             batch.groupBy(*key)
             .count()
@@ -106,7 +106,7 @@ class CapAlertStream(StreamJob):
             .join(self.agents.read(), AGENT, "left")
             .fillna(0, ["sent_before"])
             .withColumns({"sent": F.col("sent_before") + F.col("count"), "daily_limit": limit})
-            .withColumn("breach_no", F.coalesce("breach_no", F.expr(breach)))
+            .withColumn("breach_no", F.coalesce("breach_no", breach))
         )
 
     def result(self) -> DataFrame:

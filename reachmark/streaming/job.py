@@ -1,5 +1,6 @@
 """What all stream jobs share: how they start, and how they work off what has arrived."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
@@ -7,6 +8,7 @@ from contextlib import ExitStack, contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from reachmark.functions.values import ColumnOrName
 from reachmark.sources.folders import Folder
 
 # These jobs forget no key however late its rows come, so their state belongs on disk, not on the
@@ -16,7 +18,9 @@ _STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING = threading.Lock()
 
 
 class StreamJob(ABC):
@@ -53,7 +57,7 @@ class StreamJob(ABC):
             .trigger(**trigger)
             .foreachBatch(self.apply)
         )
-        with _state_defaults(source.sparkSession):
+        with _STARTING, _state_defaults(source.sparkSession):
             return writer.start()
 
 
@@ -68,7 +72,7 @@ def drain(source: DataFrame, *jobs: StreamJob) -> None:
             query.awaitTermination()
 
 
-def days_in(batch: DataFrame, day: str) -> list:
+def days_in(batch: DataFrame, day: ColumnOrName) -> list:
     """The batch's distinct days, which the calendar bounds, to skip stored files of other days."""
     return [value for (value,) in batch.select(day).distinct().collect()]
 

@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reachmark.functions.events import (
@@ -17,16 +17,17 @@ from reachmark.functions.events import (
     state_name,
     state_number,
 )
-from reachmark.functions.times import day_of, instant, minute_of, seconds_between, shifted, utc_now
+from reachmark.functions.times import day_of, instant, is_on, seconds_between, shifted, utc_now
 from reachmark.operators.journeys import RESPONSE_TIME
 from reachmark.operators.keyed import lookup, stack
 from reachmark.operators.ordered import with_running_min
 from reachmark.operators.validation import has_required_fields
 from reachmark.operators.versions import LEAD, usable_changes, versions_from_changes
-from reachmark.schemas import BOOLEAN, DATE, DOUBLE, LEAD_CHANGES, TEXT, TIME, schema
+from reachmark.schemas import BOOLEAN, DOUBLE, LEAD_CHANGES, TEXT, TIME, schema
 from reachmark.sources.folders import Folder
+from reachmark.sources.tables import Table
 from reachmark.streaming.job import StreamJob, days_in
-from reachmark.streaming.sinks import AppendSink, UpsertSink
+from reachmark.streaming.sinks import UpsertSink, WeeklyTable
 
 REPLY_DUE = timedelta(hours=72)
 
@@ -115,36 +116,33 @@ class InviteAcceptanceStream(StreamJob):
 
     def __init__(self, folder: Folder) -> None:
         super().__init__(folder)
-        signal = schema(lead_id=TEXT, at=TIME, day=DATE, invited=BOOLEAN, accepted=BOOLEAN)
+        signal = schema(lead_id=TEXT, event_timestamp=TIME, is_acceptance=BOOLEAN)
         match = schema(lead_id=TEXT, invited_at=TIME, accepted_at=TIME, wait_seconds=DOUBLE)
-        self.signals = AppendSink(folder / "signals", signal, ["lead_id", "at"])
+        self.signals = WeeklyTable(folder / "signals", signal)
         self.matches = UpsertSink(folder / "matches", match, ["lead_id", "invited_at"])
 
     def plan(self, source: DataFrame) -> DataFrame:
-        return source.where(has_required_fields() & is_type(INVITE, ACCEPT)).select(
-            "lead_id",
-            F.col("event_timestamp").alias("at"),
-            day_of("event_timestamp").alias("day"),
-            is_type(INVITE).alias("invited"),
-            is_type(ACCEPT).alias("accepted"),
-        )
+        signals = source.where(has_required_fields() & is_type(INVITE, ACCEPT))
+        return signals.select("lead_id", "event_timestamp", is_type(ACCEPT).alias("is_acceptance"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.signals.write(_one_per_instant(batch), batch_id)
+        # A signal that is stored twice only yields the same match twice.
+        self.signals.append(batch)
 
         # The batch can affect invitations up to a week before it; they need a week after them.
-        days, week = days_in(batch, "day"), RESPONSE_TIME.days
-        nearby = self.signals.read().where(_day_is_near(days, -week, week))
+        days, week = days_in(batch, day_of("event_timestamp")), RESPONSE_TIME.days
+        nearby = self.signals.read(_around(days, -week, week))
         own = lookup(nearby, batch.select("lead_id").distinct(), LEAD, "left_semi")
-        acceptance = F.when(F.col("accepted"), F.col("at"))
+
+        time, is_acceptance = F.col("event_timestamp"), F.col("is_acceptance")
+        backwards = [time.desc(), is_acceptance.desc()]
         walked = with_running_min(
-            _one_per_instant(own), "accepted_at", acceptance, LEAD, [F.desc("at")], -minute_of("at")
+            own.distinct(), "accepted_at", F.when(is_acceptance, time), LEAD, backwards
         )
         matches = (
-            walked.where(F.col("invited") & _day_is_near(days, -week, 0))
-            .where(F.col("accepted_at") <= shifted("at", RESPONSE_TIME))
-            .withColumn("wait_seconds", seconds_between("at", "accepted_at"))
-            .withColumnRenamed("at", "invited_at")
+            walked.where(~is_acceptance & is_on("event_timestamp", _around(days, -week, 0)))
+            .where(F.col("accepted_at") <= shifted(time, RESPONSE_TIME))
+            .withColumns({"invited_at": time, "wait_seconds": seconds_between(time, "accepted_at")})
         )
         self.matches.write(matches, batch_id)
 
@@ -152,23 +150,17 @@ class InviteAcceptanceStream(StreamJob):
         return self.matches.read()
 
 
-def _one_per_instant(signals: DataFrame) -> DataFrame:
-    flags = [F.bool_or(name).alias(name) for name in ("invited", "accepted")]
-    return signals.groupBy("lead_id", "at", "day").agg(*flags)
-
-
-def _day_is_near(days: Iterable[date], first: int, last: int) -> Column:
-    """Whether ``day`` lies from ``first`` to ``last`` days after one of the days."""
+def _around(days: Iterable[date], first: int, last: int) -> set[date]:
+    """The days that lie from ``first`` to ``last`` days after one of the given ones."""
     near = {day.toordinal() + offset for day in days for offset in range(first, last + 1)}
-    calendar = range(date.min.toordinal(), date.max.toordinal() + 1)
-    return F.col("day").isin([date.fromordinal(day) for day in sorted(near) if day in calendar])
+    return {date.fromordinal(day) for day in near if 1 <= day <= date.max.toordinal()}
 
 
 class LeadHistoryStream(StreamJob):
     """Build lead versions from segment changes, putting a late change where it belongs in time.
 
-    All changes are kept, since one that changed nothing may matter once an earlier one arrives. Each
-    batch rebuilds the history of its own leads from them.
+    All changes are kept, since one that changed nothing may matter once an earlier one arrives.
+    Each batch rebuilds the history of its own leads from them.
     """
 
     def __init__(self, folder: Folder) -> None:
@@ -176,11 +168,12 @@ class LeadHistoryStream(StreamJob):
         version = schema(
             lead_id=TEXT, valid_from=TIME, target_segment=TEXT, valid_to=TIME, is_current=BOOLEAN
         )
-        self.changes = AppendSink(folder / "changes", LEAD_CHANGES, ["change_id"])
+        self.changes = Table(folder / "changes", LEAD_CHANGES, ["change_id"])
         self.history = UpsertSink(folder / "history", version, ["lead_id", "valid_from"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.changes.write(batch.distinct(), batch_id)
+        # A change that is stored twice counts once.
+        self.changes.append(batch)
 
         touched = batch.select("lead_id").distinct()
         own = lookup(self.changes.read(), touched, LEAD, "left_semi")

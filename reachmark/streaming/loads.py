@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reachmark.functions.times import day_of
 from reachmark.functions.values import is_present
+from reachmark.operators.keyed import lookup
 from reachmark.operators.validation import classify
 from reachmark.plans.audit import audited_run
 from reachmark.plans.ingest import load_batch, staged_by
@@ -14,8 +16,8 @@ from reachmark.schemas import EVENT, EVENT_FIELDS
 from reachmark.sources.feeds import ParquetFeed
 from reachmark.sources.folders import Folder
 from reachmark.sources.warehouse import Warehouse
-from reachmark.streaming.job import StreamJob
-from reachmark.streaming.sinks import AppendSink
+from reachmark.streaming.job import StreamJob, days_in
+from reachmark.streaming.sinks import WeeklyTable
 
 
 class IngestStream(StreamJob):
@@ -72,27 +74,21 @@ class StarStream(StreamJob):
 class DedupeStream(StreamJob):
     """Pass on each distinct event once, however late a copy comes.
 
-    ``dropDuplicates`` would send every copy of an event to one task. An aggregate combines the
-    copies first, and an event is new while the first batch to see it is also the last.
+    ``dropDuplicates`` would have to keep every event ever seen in its state. But a copy has its
+    original's time, so it is enough to compare a batch with the output of the batch's own days.
     """
 
-    output_mode = "update"
-
     def __init__(self, folder: Folder) -> None:
         super().__init__(folder)
-        self.events = AppendSink(folder / "events", EVENT, EVENT_FIELDS)
+        self.events = WeeklyTable(folder / "events", EVENT)
 
     def plan(self, source: DataFrame) -> DataFrame:
-        # In a stream this is the batch's time, which the checkpoint keeps for a replay.
-        stamped = source.withColumn("batch_time", F.current_timestamp())
-        return (
-            stamped.where(is_present("event_id") & F.col("event_timestamp").isNotNull())
-            .groupBy(*EVENT_FIELDS)
-            .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        )
+        timed = source.where(is_present("event_id") & F.col("event_timestamp").isNotNull())
+        return timed.select(*EVENT_FIELDS)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.events.write(batch.where("is_new"), batch_id)
+        passed = self.events.read(days_in(batch, day_of("event_timestamp")))
+        self.events.append(lookup(batch.distinct(), passed, EVENT_FIELDS, "left_anti"))
 
     def result(self) -> DataFrame:
         return self.events.read()

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reachmark.functions.events import COUNTS, type_counts
-from reachmark.functions.times import day_of
+from reachmark.functions.times import day_of, is_on
 from reachmark.functions.values import is_present, null_if_empty
 from reachmark.operators import quality
 from reachmark.operators.alerts import breach_alert_columns
@@ -85,14 +85,15 @@ class DeliveryQualityStream(StreamJob):
         delivery = schema(delivery_date=DATE)
         counts = dict.fromkeys(["total_records", *self._FAULTS], LONG)
         tally = schema(delivery, event_id=TEXT, **counts)
+        scored = schema(delivery, QUALITY_SCORES)
         self.tallies = AppendSink(folder / "tallies", tally, ["delivery_date", "event_id"])
-        self.scores = UpsertSink(folder / "scores", schema(delivery, QUALITY_SCORES), delivery.names)
+        self.scores = UpsertSink(folder / "scores", scored, delivery.names)
         self.alerts = UpsertSink(folder / "alerts", ALERTS, ["alert_type", "run_id"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.tallies.write(self._tallied(batch), batch_id)
 
-        touched = F.col("delivery_date").isin(days_in(batch, "delivery_date"))
+        touched = is_on("delivery_date", days_in(batch, "delivery_date"))
         per_id = add_up(["delivery_date", "event_id"], self.tallies.read().where(touched))
         surplus = F.expr("IF(event_id IS NULL, 0, total_records - 1)")
         faults = add_up(
@@ -100,8 +101,8 @@ class DeliveryQualityStream(StreamJob):
         )
         self.scores.write(quality.dq_composite(faults, ["delivery_date"]), batch_id)
 
-        delivery = F.col("delivery_date")
-        alert = breach_alert_columns(F.concat(F.lit("dq-"), delivery), delivery.cast("timestamp_ntz"))
+        day = F.col("delivery_date")
+        alert = breach_alert_columns(F.concat(F.lit("dq-"), day), day.cast("timestamp_ntz"))
         verdicts = self.scores.written_by(batch_id).select("status", *alert)
         self.alerts.write(verdicts, batch_id, withdraw=F.col("status") == quality.PASS)
 

@@ -18,12 +18,12 @@ def replay(rows: DataFrame, arrival: str, *jobs: StreamJob, waves: int = 3) -> N
     """
     spark = rows.sparkSession
     landing = scratch_folder(spark, "landing").path
-    for wave in _waves(rows, arrival, waves):
+    for wave in waves_of(rows, arrival, waves):
         wave.write.mode("append").parquet(landing)
         drain(arriving_files(spark, landing, rows.schema), *jobs)
 
 
-def _waves(rows: DataFrame, arrival: str, count: int) -> list[DataFrame]:
+def waves_of(rows: DataFrame, arrival: str, count: int) -> list[DataFrame]:
     """Consecutive parts of about equal size. Rows with the same ``arrival`` stay together."""
     place = F.col(arrival)
     if rows.schema[arrival].dataType in (DATE, TIME):

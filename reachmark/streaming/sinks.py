@@ -1,13 +1,16 @@
-"""Tables for stream jobs, to which writing a batch again makes no difference."""
+"""The tables that stream jobs keep. Writing a batch to a sink again makes no difference."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from dataclasses import replace
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reachmark.functions.times import is_on, week_of
 from reachmark.operators.keyed import lookup
-from reachmark.schemas import BOOLEAN, LONG, schema
+from reachmark.schemas import BOOLEAN, DATE, LONG, schema
 from reachmark.sources.folders import Folder
 from reachmark.sources.tables import Table, UpsertTable
 
@@ -16,20 +19,38 @@ class AppendSink:
     """Rows that are written once and never change, in one partition per batch."""
 
     def __init__(self, folder: Folder, columns: StructType, key: Sequence[str]) -> None:
-        self.table = Table(folder, schema(columns, batch_id=LONG), key, ["batch_id"])
+        self.table = Table(folder, columns, key)
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Append the batch's rows, but for those that an earlier attempt at it has written."""
-        if (self.table.folder / f"batch_id={batch_id}").exists():
-            written = self.table.read().where(F.col("batch_id") == batch_id)
-            rows = lookup(rows, written.select(*self.table.key), self.table.key, "left_anti")
-        self.table.append(rows.withColumn("batch_id", F.lit(batch_id)))
+        partition = replace(self.table, folder=self.table.folder / f"batch_id={batch_id}")
+        written = partition.read().select(*partition.key)
+        partition.append(lookup(rows, written, partition.key, "left_anti"))
 
     def read(self) -> DataFrame:
         """All rows."""
         return self.table.read().drop("batch_id")
 
 
+class WeeklyTable:
+    """Events partitioned by week, so that a batch can look at its own days and skip the history."""
+
+    def __init__(self, folder: Folder, columns: StructType) -> None:
+        self.table = Table(folder, schema(columns, week=DATE), key=(), partition_by=["week"])
+
+    def append(self, events: DataFrame) -> None:
+        """Add the events."""
+        self.table.append(events.withColumn("week", week_of("event_timestamp")))
+
+    def read(self, days: Collection[date] | None = None) -> DataFrame:
+        """The events of the given days, or all."""
+        events = self.table.read()
+        if days is not None:
+            weeks = {day - timedelta(days=day.weekday()) for day in days}
+            events = events.where(is_on("week", weeks) & is_on("event_timestamp", days))
+        return events.drop("week")
+
+
 class UpsertSink:
     """One row per key: that of the latest batch to write it, unless that batch withdrew it."""
 
@@ -46,7 +67,7 @@ class UpsertSink:
         Where one batch does both to a key, the row stays.
         """
         if batch_id and batch_id % self.compact_every == 0:
-            self.table.compact(F.col("batch_id") < batch_id)
+            self.table.replace(self.table.read(F.col("batch_id") < batch_id).where("NOT withdrawn"))
         marks = {"batch_id": F.lit(batch_id), "withdrawn": F.lit(withdraw)}
         self.table.append(rows.withColumns(marks))
 

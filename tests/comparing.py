@@ -30,6 +30,11 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def physical_plan(frame: DataFrame) -> str:
+    """The frame's physical plan as text."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The frame's rows, or some of their columns, as sorted tuples."""
     return _sorted(map(tuple, (frame.select(*columns) if columns else frame).collect()))
