@@ -10,8 +10,9 @@ from reachmark.functions.payloads import from_payload
 from reachmark.functions.times import EPOCH, day_of, instant, seconds_between
 from reachmark.functions.values import evaluated_once, is_present, null_if_empty, ratio
 from reachmark.operators import validation
-from reachmark.operators.keyed import absent_from, add_up, narrowed
+from reachmark.operators.keyed import absent_from, add_up, lookup, narrowed
 from reachmark.schemas import EVENT_FIELDS
+from reachmark.sources.scratch import materialize
 
 
 def file_validation(lines: DataFrame) -> DataFrame:
@@ -109,28 +110,38 @@ def cursor_losses(feed: DataFrame) -> DataFrame:
 
 
 def reused_event_ids(feed: DataFrame) -> DataFrame:
-    """The ids that several feed rows carry: REDELIVERED if the rows agree, else CONFLICT."""
-    variants = (
+    """The ids that several feed rows carry: REDELIVERED if the rows agree, else CONFLICT.
+
+    Most ids occur once, so contents are compared only for those that a count of the ids turns up.
+    """
+    repeated = materialize(
         feed.where(is_present("event_id"))
-        .groupBy(*EVENT_FIELDS)
+        .groupBy("event_id")
         .agg(
             F.count("*").alias("copies"),
             F.min("delivery_date").alias("first_delivery"),
             F.max("delivery_date").alias("last_delivery"),
         )
+        .where("copies > 1")
     )
+    suspects = narrowed(feed, repeated, ["event_id"]).select(*EVENT_FIELDS).distinct()
     return (
-        variants.groupBy("event_id")
+        lookup(suspects, repeated, ["event_id"], "inner")
+        .groupBy(*repeated.columns)
         .agg(
-            F.sum("copies").alias("copies"),
-            (F.sum("copies") - 1).alias("surplus"),
             F.count("*").alias("variants"),
             F.count_distinct(null_if_empty("lead_id")).alias("leads"),
-            F.min("first_delivery").alias("first_delivery"),
-            F.max("last_delivery").alias("last_delivery"),
         )
-        .where("surplus > 0")
-        .withColumn("kind", F.expr("IF(variants = 1, 'REDELIVERED', 'CONFLICT')"))
+        .selectExpr(
+            "event_id",
+            "copies",
+            "copies - 1 AS surplus",
+            "variants",
+            "leads",
+            "first_delivery",
+            "last_delivery",
+            "IF(variants = 1, 'REDELIVERED', 'CONFLICT') AS kind",
+        )
     )
 
 

@@ -9,6 +9,7 @@ from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from reachmark.functions.csv_lines import MISSING_TOKENS, is_record
@@ -22,12 +23,8 @@ MAX_BATCH_BYTES = 256 * 2**30
 _LINE = schema(line_text=TEXT)
 
 
-def arriving_files(
-    spark: SparkSession, path: str, row_schema: StructType, file_format: str = "parquet"
-) -> DataFrame:
-    """The rows of the files that arrive in a folder, oldest file first, as a stream."""
-    reader = spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=MAX_BATCH_BYTES)
-    return reader.load(path, file_format, row_schema)
+def _arriving(spark: SparkSession, row_schema: StructType) -> DataStreamReader:
+    return spark.readStream.schema(row_schema).option("maxBytesPerTrigger", MAX_BATCH_BYTES)
 
 
 @dataclass(frozen=True)
@@ -51,8 +48,8 @@ class ParquetFeed:
         return self._classified(after_watermark(rows, cursor, lookback))
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        """The rows of arriving files."""
-        return self._classified(arriving_files(spark, self.path, EVENT_FEED))
+        """The rows of arriving files, oldest file first."""
+        return self._classified(_arriving(spark, EVENT_FEED).parquet(self.path))
 
     def delivery_month_ends(self, spark: SparkSession) -> list[date]:
         """The last day of each month with deliveries, in order."""
@@ -91,8 +88,8 @@ class CsvFeed:
         return materialize(after_watermark(self.scan(spark), cursor, lookback))
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        """The rows of arriving files."""
-        return self._parsed(arriving_files(spark, self.path, _LINE, "text"))
+        """The rows of arriving files, oldest file first."""
+        return self._parsed(_arriving(spark, _LINE).text(self.path, recursiveFileLookup=True))
 
     def _parsed(self, lines: DataFrame) -> DataFrame:
         records = lines.where(is_record(F.col("line_text")))

@@ -10,6 +10,7 @@ Parquet enforces no keys and cannot update a row, so each way of writing is spel
 """
 
 import hashlib
+import secrets
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -23,6 +24,15 @@ from reachmark.sources.folders import Folder
 from reachmark.sources.literals import no_rows
 
 
+def _own_attempt() -> tuple[str, str]:
+    """The write option, and a value for it, that gives a write a working folder of its own.
+
+    By default all writes to a folder keep their files in ``_temporary/0``, and a commit publishes
+    whatever it finds there, including what a killed job left behind.
+    """
+    return "mapreduce.job.application.attempt.id", str(secrets.randbits(31))
+
+
 @dataclass
 class Table:
     """A table whose stored rows never change.
@@ -75,7 +85,7 @@ class Table:
         return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
 
     def _save(self, rows: DataFrame, path: str) -> None:
-        rows.write.parquet(path, "append", list(self.partition_by) or None)
+        rows.write.option(*_own_attempt()).parquet(path, "append", list(self.partition_by) or None)
 
 
 @dataclass
@@ -128,8 +138,11 @@ class BucketableTable(Table):
         if (buckets := self._buckets()) is None:
             super()._save(rows, path)
         else:
-            name = self._registered(buckets)
-            rows.select(rows.sparkSession.table(name).columns).write.insertInto(name)
+            name, spark = self._registered(buckets), rows.sparkSession
+            option, value = _own_attempt()
+            spark.sql(f"ALTER TABLE {name} SET SERDEPROPERTIES ('{option}' = '{value}')")
+            spark.catalog.refreshTable(name)
+            rows.select(spark.table(name).columns).write.insertInto(name)
 
 
 @dataclass

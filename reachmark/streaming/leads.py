@@ -127,7 +127,7 @@ class InviteAcceptanceStream(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         # A signal that is stored twice only yields the same match twice.
-        self.signals.append(batch)
+        self.signals.append(batch.distinct())
 
         # The batch can affect invitations up to a week before it; they need a week after them.
         days, week = days_in(batch, day_of("event_timestamp")), RESPONSE_TIME.days
@@ -173,7 +173,7 @@ class LeadHistoryStream(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         # A change that is stored twice counts once.
-        self.changes.append(batch)
+        self.changes.append(batch.distinct())
 
         touched = batch.select("lead_id").distinct()
         own = lookup(self.changes.read(), touched, LEAD, "left_semi")

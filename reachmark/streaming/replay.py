@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from reachmark.functions.times import minute_of
 from reachmark.schemas import DATE, TIME
-from reachmark.sources.feeds import arriving_files
 from reachmark.sources.scratch import scratch_folder
 from reachmark.streaming.job import StreamJob, drain
 
@@ -13,14 +12,14 @@ from reachmark.streaming.job import StreamJob, drain
 def replay(rows: DataFrame, arrival: str, *jobs: StreamJob, waves: int = 3) -> None:
     """Land all rows as files, in waves along the column ``arrival``, and stream them.
 
-    The jobs stop after each wave and resume from their checkpoints for the next, as they would
-    under a scheduler.
+    A wave's files have no order among themselves, so each wave is exactly one batch. The jobs stop
+    after it and resume from their checkpoints for the next, as they would under a scheduler.
     """
     spark = rows.sparkSession
     landing = scratch_folder(spark, "landing").path
     for wave in waves_of(rows, arrival, waves):
         wave.write.mode("append").parquet(landing)
-        drain(arriving_files(spark, landing, rows.schema), *jobs)
+        drain(spark.readStream.schema(rows.schema).parquet(landing), *jobs)
 
 
 def waves_of(rows: DataFrame, arrival: str, count: int) -> list[DataFrame]:

@@ -15,7 +15,7 @@ from reachmark.sources.folders import Folder
 from reachmark.sources.scratch import scratch_folder
 from reachmark.sources.tables import BucketableTable, SnapshotTable, Table, UpsertTable
 from reachmark.sources.warehouse import read_table, trial_warehouse
-from tests.building import at, frame
+from tests.building import at, frame, write_parquet
 from tests.comparing import rows_of
 
 PAIR = schema(key=INT, value=TEXT)
@@ -47,6 +47,18 @@ def test_insert_if_absent_leaves_stored_rows_alone(spark, folder, partition_by):
     assert rows_of(table.read()) == [(1, "first"), (2, "new")]
 
 
+@pytest.mark.parametrize("buckets", [None, 4])
+def test_files_that_a_killed_write_left_behind_never_surface(spark, folder, buckets):
+    table = BucketableTable(folder, PAIR, ["key"])
+    if buckets:
+        table.use_buckets(buckets)
+    for key in (1, 2):
+        finished_task = Path(folder.path, "_temporary", "0", f"task_202401010000_000{key}_m_000000")
+        write_parquet(finished_task / f"part-{key}_00000.c000.parquet", PAIR, [(key, "killed")])
+        table.insert_if_absent(frame(spark, PAIR, [(key, "retried")]))
+    assert rows_of(table.read()) == [(1, "retried"), (2, "retried")]
+
+
 def test_rows_that_lack_a_column_are_refused(spark, folder):
     with pytest.raises(AnalysisException):
         Table(folder, PAIR, ["key"]).append(frame(spark, "key int", [(1,)]))

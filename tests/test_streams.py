@@ -10,7 +10,7 @@ from reachmark.queries import streams
 from reachmark.reports.integrity import foreign_key_orphans
 from reachmark.reports.loads import run_reconciliation
 from reachmark.schemas import DIM_AGENT, EVENT_FEED, FACT
-from reachmark.sources.feeds import CsvFeed, arriving_files
+from reachmark.sources.feeds import CsvFeed
 from reachmark.sources.warehouse import read_table, trial_warehouse
 from reachmark.streaming import accounts, leads, loads, monitors
 from reachmark.streaming.job import drain
@@ -30,7 +30,7 @@ def deliver(spark, tmp_path):
 
     def delivered(job, rows):
         rows.write.mode("append").parquet(landing)
-        drain(arriving_files(spark, landing, rows.schema), job)
+        drain(spark.readStream.schema(rows.schema).parquet(landing), job)
 
     return delivered
 
