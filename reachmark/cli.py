@@ -17,6 +17,7 @@ from reachmark.plans.risk import publish_agent_risk_scores, publish_risk_scores
 from reachmark.plans.star import build_star
 from reachmark.queries.catalog import QUERIES, Query
 from reachmark.session import build_session
+from reachmark.sources.editions import superseded_editions
 from reachmark.sources.feeds import CsvFeed, Feed, ParquetFeed
 from reachmark.sources.warehouse import Warehouse
 from reachmark.streaming.loads import IngestStream
@@ -102,6 +103,13 @@ def _compact(warehouse: Warehouse, options: Options) -> None:
     warehouse.cursors.compact()
 
 
+def _unused(warehouse: Warehouse, options: Options) -> None:
+    """List the superseded editions of replaced tables, which may be removed."""
+    for name in warehouse.root.names():
+        for edition in superseded_editions(warehouse.root / name):
+            print(edition.path)
+
+
 def _query(warehouse: Warehouse, options: Options) -> None:
     """Run a named query on a warehouse or a folder of NAME.parquet datasets, changing neither."""
     query = QUERIES[options.name]
@@ -143,10 +151,12 @@ def build_parser() -> argparse.ArgumentParser:
         added.set_defaults(action=action)
         return added
 
-    init, load, stream, _, _, quality, risk, refresh, _, query = map(
-        command,
-        (_init, _ingest, _stream, _replay, _model, _quality, _risk, _refresh, _compact, _query),
-    )
+    refresh, load, stream = command(_refresh), command(_ingest), command(_stream)
+    command(_model)
+    quality, risk, query, init = command(_quality), command(_risk), command(_query), command(_init)
+    for upkeep in (_replay, _compact, _unused):
+        command(upkeep)
+
     for reading in (load, stream, refresh):
         reading.add_argument("source", help="the feed's file or folder")
         reading.add_argument("--format", choices=_FEEDS, default="csv")

@@ -12,10 +12,9 @@ from reachmark.operators.risk import (
     daily_counts,
     score_days,
 )
+from reachmark.schemas import AGENT
 from reachmark.sources.scratch import materialize
 
-AGENT = ["agent_sk"]
-
 
 def robust_baseline(fact: DataFrame) -> DataFrame:
     """Each agent's daily sending after clipping spikes again and again until none is left.

@@ -9,36 +9,31 @@ from pyspark.sql import functions as F
 
 from reachmark.functions.values import ratio, settled
 from reachmark.operators.risk import CRITICAL, HEALTHY, calendar_counts
+from reachmark.schemas import AGENT
 
-AGENT = ["agent_sk"]
 SLUMP_DAYS = 3
 
-# Per action: the limit of an account without evidence, and the most that any account is allowed.
-_BOUNDS = {
-    "invite": (CRITICAL.invite_limit, HEALTHY.invite_limit),
-    "message": (CRITICAL.message_limit, HEALTHY.message_limit),
-}
+# Per action: a cautious limit, and the most that any account is raised to.
+_CAUTIOUS = {"invite": CRITICAL.invite_limit, "message": CRITICAL.message_limit}
+_CEILING = {"invite": HEALTHY.invite_limit, "message": HEALTHY.message_limit}
 
 
 def safe_limits(fact: DataFrame, agents: DataFrame, tolerance: float = 0.1) -> DataFrame:
     """Per account, the highest invite and message volumes whose risk of a slump is tolerable.
 
     A volume's risk is (slumps + 1/2) / (days + 1) over the days on which the account sent at least
-    that much, so a volume has to prove itself several times. Each limit has a ``basis``: LEARNED,
-    with its evidence; PAUSED, where the stored limit is 0 and stays so; or CAUTIOUS, where nothing
-    has proved safe and the limit is at most that of the critical tier.
+    that much, so a volume has to prove itself several times. Each limit has one of these bases:
+
+    * PAUSED: the stored limit is 0 and stays so.
+    * LEARNED: the proven volume, if it reaches the stored limit or a slump followed a higher one.
+    * CAUTIOUS: there were slumps and nothing is proven, so at most the critical tier's limit.
+    * STORED: nothing speaks against the stored limit. A missing one counts as the cautious limit.
     """
     days = calendar_counts(fact, AGENT).withColumn("slump", _slump_follows())
-    for action in _BOUNDS:
-        days = days.withColumn(action, _evidence(action))
-    proven = days.groupBy(*AGENT).agg(
-        *[
-            F.max(F.when(settled(f"{action}.risk") <= tolerance, F.col(action))).alias(action)
-            for action in _BOUNDS
-        ]
-    )
-    limits = [limit for action in _BOUNDS for limit in _limit_columns(action)]
-    return proven.join(agents, AGENT, "full").select(*AGENT, "account_age_tier", *limits)
+    trials = days.withColumns({action: _trial(action) for action in _CEILING})
+    findings = trials.groupBy(*AGENT).agg(*[_finding(action, tolerance) for action in _CEILING])
+    limits = [limit for action in _CEILING for limit in _limit_columns(action)]
+    return findings.join(agents, AGENT, "full").select(*AGENT, "account_age_tier", *limits)
 
 
 def _slump_follows() -> Column:
@@ -51,25 +46,42 @@ def _slump_follows() -> Column:
     return settled(shortfall) > CRITICAL.deviations
 
 
-def _evidence(action: str) -> Column:
+def _trial(action: str) -> Column:
     """The day's ``volume`` with the ``days`` and ``risk`` of at least that much; null for 0."""
-    volume = F.least(F.col(f"{action}s"), F.lit(_BOUNDS[action][1])).cast("int")
+    volume = F.least(F.col(f"{action}s"), F.lit(_CEILING[action])).cast("int")
     at_least = Window.partitionBy(*AGENT).orderBy(volume.desc())
     days = F.count("slump").over(at_least)
     risk = (F.count_if("slump").over(at_least) + 0.5) / (days + 1)
-    evidence = F.struct(volume.alias("volume"), days.alias("days"), risk.alias("risk"))
-    return F.when(volume > 0, evidence)
+    trial = F.struct(volume.alias("volume"), days.alias("days"), risk.alias("risk"))
+    return F.when(volume > 0, trial)
+
+
+def _finding(action: str, tolerance: float) -> Column:
+    """The aggregate of the highest ``proven`` trial and the highest volume that ``slumped``."""
+    trial = F.col(action)
+    proven = F.max(F.when(settled(trial["risk"]) <= tolerance, trial))
+    slumped = F.max(F.when(F.col("slump"), trial["volume"]))
+    return F.struct(proven.alias("proven"), slumped.alias("slumped")).alias(action)
 
 
 def _limit_columns(action: str) -> list[Column]:
-    stored, proven = F.col(f"daily_{action}_limit"), F.col(action)
-    cautious = F.least(stored, F.lit(_BOUNDS[action][0]))
-    limit = F.when(stored <= 0, 0).otherwise(F.coalesce(proven["volume"], cautious))
-    basis = F.when(stored <= 0, "PAUSED").when(proven.isNull(), "CAUTIOUS").otherwise("LEARNED")
+    stored, cautious = F.col(f"daily_{action}_limit"), F.lit(_CAUTIOUS[action])
+    proven, slumped = F.col(action)["proven"], F.col(action)["slumped"]
+    current, volume = F.coalesce(stored, cautious), proven["volume"]
+
+    def choice(limit: Column, basis: str) -> Column:
+        return F.struct(limit.alias("limit"), F.lit(basis).alias("basis"))
+
+    chosen = (
+        F.when(current <= 0, choice(F.lit(0), "PAUSED"))
+        .when((volume >= current) | (slumped > volume), choice(volume, "LEARNED"))
+        .when(volume.isNull() & slumped.isNotNull(), choice(F.least(current, cautious), "CAUTIOUS"))
+        .otherwise(choice(current, "STORED"))
+    )
     return [
         stored,
-        limit.alias(f"safe_{action}_limit"),
-        basis.alias(f"{action}_basis"),
+        chosen["limit"].alias(f"safe_{action}_limit"),
+        chosen["basis"].alias(f"{action}_basis"),
         proven["days"].alias(f"{action}_evidence_days"),
         proven["risk"].alias(f"{action}_slump_risk"),
     ]

@@ -11,8 +11,9 @@ from reachmark.functions.values import ColumnOrName
 # More lanes than tasks, so that hashing lanes to tasks evens out.
 _LANES_PER_PARTITION = 32
 
-# ``narrowed`` starts to pay at this size of stored keys, and broadcasts up to this many hashes.
-NARROW_FROM_BYTES = 256 * 2**20
+# The session setting for the size of stored keys, in bytes, from which ``narrowed`` is worth a try.
+NARROW_FROM_SETTING = "spark.reachmark.narrowFromBytes"
+_NARROW_FROM_DEFAULT = 256 * 2**20
 MAX_BROADCAST_KEYS = 4_000_000
 
 
@@ -35,13 +36,19 @@ def narrowed(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFr
     It keeps a join with a small batch from shuffling a long history: the batch's keys are counted
     and, if few enough, broadcast as 8-byte hashes that filter the scan. Otherwise it does nothing.
     """
-    plan = stored.select(*keys)._jdf.queryExecution().optimizedPlan()
-    if plan.stats().sizeInBytes() < NARROW_FROM_BYTES or batch.count() > MAX_BROADCAST_KEYS:
+    large = int(stored.sparkSession.conf.get(NARROW_FROM_SETTING, str(_NARROW_FROM_DEFAULT)))
+    estimate = stored.select(*keys)._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if estimate < large or batch.count() > MAX_BROADCAST_KEYS:
         return stored
     hashes = batch.select(F.xxhash64(*keys).alias("_hash"))
     return stored.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_hash"), "left_semi")
 
 
+def matching(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Exactly the stored rows that share a key with the batch."""
+    return lookup(narrowed(stored, batch, keys), batch.select(*keys).distinct(), keys, "left_semi")
+
+
 def absent_from(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of the batch whose key is not stored."""
     return batch.join(narrowed(stored, batch, keys), list(keys), "left_anti")

@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 from reachmark.functions.times import END_OF_TIME, instant
 from reachmark.functions.values import is_present
 from reachmark.operators.dimensions import UNKNOWN_SEGMENT
-from reachmark.operators.keyed import dedupe_last, lookup, stack, surrogate_keys
+from reachmark.operators.keyed import dedupe_last, lookup, narrowed, stack, surrogate_keys
 from reachmark.operators.ordered import with_next, with_previous, with_row_number, with_running_max
+from reachmark.schemas import LEAD
 from reachmark.sources.scratch import materialize
 
-LEAD = ["lead_id"]
-
 # A lead with up to this many versions carries them in one array during a lookup.
 SHORT_HISTORY = 64
 
@@ -57,7 +56,7 @@ def scd2_apply(leads: DataFrame, changes: DataFrame, after: int) -> DataFrame:
     lead's latest version. Hence applying the same changes again alters nothing.
     """
     latest = dedupe_last(
-        leads.select("lead_id", "valid_from", "lead_sk", "target_segment"),
+        narrowed(leads, changes, LEAD).select("lead_id", "valid_from", "lead_sk", "target_segment"),
         LEAD,
         ["valid_from", "lead_sk"],
     ).selectExpr("lead_id", "valid_from AS stored_from", "target_segment AS stored_segment")

@@ -14,12 +14,11 @@ from reachmark.operators.risk import (
     risk_scores,
     score_days,
 )
+from reachmark.schemas import AGENT
 from reachmark.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-AGENT = ["agent_sk"]
-
 
 def publish_risk_scores(warehouse: Warehouse) -> DataFrame:
     """Score the fact's days and replace them in the daily risk table; returns the whole table."""

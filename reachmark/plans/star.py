@@ -10,17 +10,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from reachmark.functions.times import instant
 from reachmark.operators import dimensions
 from reachmark.operators.dimensions import DEFAULT_AGENT, Agent
 from reachmark.operators.keyed import absent_from, narrowed, stack
 from reachmark.session import concurrently
-from reachmark.sources.scratch import materialize
 from reachmark.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-_MAX_BROADCAST_RUNS = 500_000
-
 
 @dataclass(frozen=True)
 class StarBuild:
@@ -33,22 +31,24 @@ class StarBuild:
 def build_star(warehouse: Warehouse, agent: Agent = DEFAULT_AGENT) -> StarBuild:
     """Bring the star schema up to date with staging, creating its tables if they are missing.
 
-    Only load runs that no build has seen are modelled. A run is remembered together with its number
-    of rows, so one that was still writing during the last build is taken up again.
+    Staging is read from the earliest load run that no build has seen, a filter that lets the scan
+    skip older files. A run is remembered with its number of rows, so one that was still writing
+    during the last build counts as unseen.
     """
     warehouse.create_tables()
     staging, modelled = warehouse.staging.read(), warehouse.modelled_runs
-    runs = staging.groupBy("run_id").agg(F.count("*").alias("staged_rows"))
+    runs = staging.groupBy("run_id").agg(
+        F.count("*").alias("staged_rows"), F.min("ingested_at").alias("since")
+    )
     unseen = runs.join(modelled.read(), list(modelled.key), "left_anti")
-    pending, stored = concurrently(
-        warehouse.spark, lambda: materialize(unseen), lambda: warehouse.fact.read().count()
+    (since,), stored = concurrently(
+        warehouse.spark, unseen.agg(F.min("since")).first, lambda: warehouse.fact.read().count()
     )
-    added, pending_runs = 0, pending.count()
-    if pending_runs or not stored:
-        ids = pending.select("run_id")
-        ids = F.broadcast(ids) if pending_runs <= _MAX_BROADCAST_RUNS else ids
-        added = extend_star(warehouse, staging.join(ids, "run_id", "left_semi"), agent)
-        modelled.append(pending)
+    added = 0
+    if since is not None or not stored:
+        events = staging.where(F.col("ingested_at") >= instant(since)) if stored else staging
+        added = extend_star(warehouse, events, agent)
+        modelled.append(unseen)
     log.info("Added %d facts, for a total of %d", added, stored + added)
     return StarBuild(added, stored + added)
 

@@ -11,10 +11,10 @@ from reachmark.plans.risk import (
 )
 from reachmark.queries import shared_sql as sql
 from reachmark.reports.accounts import risk_summary
+from reachmark.schemas import AGENT
 from reachmark.sources.warehouse import read_table, trial_warehouse
 
 _FACT = "fct_agent_events"
-_AGENT = ["agent_sk"]
 
 _WEEK_BEFORE = """
     PARTITION BY agent_sk ORDER BY event_date
@@ -99,9 +99,9 @@ FROM (SELECT campaign_sk, date_sk, {sql.COUNTS}, {sql.RATES} FROM fct_agent_even
 
 def acceptance_zscore_trailing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each agent's daily acceptance against the measured spread of its previous seven days."""
-    rates = risk.daily_rates(risk.calendar_counts(read_table(spark, data_dir, _FACT), _AGENT))
+    rates = risk.daily_rates(risk.calendar_counts(read_table(spark, data_dir, _FACT), AGENT))
     days = rates.select("agent_sk", "event_date", "acceptance_rate")
-    return risk.zscore_trailing(days, "acceptance_rate", _AGENT)
+    return risk.zscore_trailing(days, "acceptance_rate", AGENT)
 
 
 ACCEPTANCE_ZSCORE_TRAILING_SQL = f"""
@@ -120,8 +120,8 @@ FROM measured
 
 def agent_activity_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each agent day tiered by how far its sending jumped above the agent's own recent level."""
-    counts = risk.calendar_counts(read_table(spark, data_dir, _FACT), _AGENT)
-    return risk.throughput_spike(counts, _AGENT)
+    counts = risk.calendar_counts(read_table(spark, data_dir, _FACT), AGENT)
+    return risk.throughput_spike(counts, AGENT)
 
 
 AGENT_ACTIVITY_SPIKES_SQL = f"""

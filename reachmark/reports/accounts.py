@@ -13,10 +13,9 @@ from reachmark.operators.journeys import lead_events
 from reachmark.operators.keyed import add_up, lookup
 from reachmark.operators.ordered import with_running_total
 from reachmark.operators.risk import CRITICAL, HEALTHY, calendar_counts, daily_counts, score_days
+from reachmark.schemas import AGENT
 from reachmark.sources.scratch import materialize
 
-AGENT = ["agent_sk"]
-
 
 def risk_summary(risk: DataFrame) -> DataFrame:
     """Per status of a risk table: its days, their share, the lowest z-score, first and last day."""

@@ -78,6 +78,10 @@ FACT = schema(
 )
 MODELLED_RUNS = schema(run_id=TEXT, staged_rows=LONG)
 
+# What identifies an account, and a lead across its versions.
+AGENT = ["agent_sk"]
+LEAD = ["lead_id"]
+
 # What is published from it
 
 QUALITY_SCORES = schema(

@@ -2,8 +2,8 @@
 
 Each replacement is written to a subfolder of its own (``v00000001``, ``v00000002``, ...) and marked
 when it is whole. Readers take the newest marked one. A write that stops half-way leaves an unmarked
-folder that nobody reads, and a job may read the edition that it is replacing. Superseded editions
-are left to the storage's retention rules.
+folder that nobody reads, and a job may read the edition that it is replacing. Nothing is
+removed here; ``superseded_editions`` tells what may be.
 """
 
 from collections.abc import Callable
@@ -29,6 +29,13 @@ def current_edition(folder: Folder) -> Folder:
     return folder / _name(0)
 
 
+def superseded_editions(folder: Folder) -> list[Folder]:
+    """The editions older than the current one, which no job that starts now will read."""
+    editions = [folder / _name(number) for number in _numbers(folder)]
+    current = current_edition(folder)
+    return [edition for edition in editions if edition.path < current.path]
+
+
 def publish_edition(folder: Folder, write: Callable[[str], None]) -> Folder:
     """Call ``write`` with the path of a new edition, then make that edition the current one."""
     edition = folder / _name(max(_numbers(folder), default=0) + 1)

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reachmark.operators.keyed import absent_from, dedupe_last, lookup, replace_by_key
+from reachmark.operators.keyed import absent_from, dedupe_last, matching, replace_by_key
 from reachmark.sources.editions import current_edition, publish_edition
 from reachmark.sources.folders import Folder
 from reachmark.sources.literals import no_rows
@@ -186,7 +186,7 @@ class UpsertTable(SnapshotTable):
         if where is not None:
             rows = rows.where(where)
         if among is not None:
-            rows = lookup(rows, among, among.columns, "left_semi")
+            rows = matching(rows, among, among.columns)
         return dedupe_last(rows, self.key, [F.expr(self.rank)])
 
     def compact(self) -> None:

@@ -7,13 +7,12 @@ from reachmark.functions.events import COUNTS, INVITE, MESSAGE, is_type
 from reachmark.operators.keyed import lookup
 from reachmark.operators.ordered import with_row_number
 from reachmark.operators.risk import daily_counts, recent_days, score_days
-from reachmark.schemas import DOUBLE, INT, LONG, TEXT, TIME, schema
+from reachmark.schemas import AGENT, DOUBLE, INT, LONG, TEXT, TIME, schema
 from reachmark.sources.folders import Folder
 from reachmark.sources.tables import Table
 from reachmark.streaming.job import StreamJob, days_in
 from reachmark.streaming.sinks import AppendSink, UpsertSink
 
-AGENT = ["agent_sk"]
 AGENT_DAY = schema(agent_sk=LONG, date_sk=INT)
 
 
@@ -47,7 +46,7 @@ class RiskStream(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.counts.write(batch, batch_id)
-        touched = self.counts.written_by(batch_id).select(*AGENT).distinct()
+        touched = self.counts.written_by(batch_id).select(*AGENT)
         scored = score_days(self.counts.versions(among=touched), AGENT)
         changed = F.max("batch_id").over(recent_days(AGENT)) == batch_id
         affected = scored.withColumn("changed", changed).where("changed")

@@ -19,11 +19,11 @@ from reachmark.functions.events import (
 )
 from reachmark.functions.times import day_of, instant, is_on, seconds_between, shifted, utc_now
 from reachmark.operators.journeys import RESPONSE_TIME
-from reachmark.operators.keyed import lookup, stack
+from reachmark.operators.keyed import matching, stack
 from reachmark.operators.ordered import with_running_min
 from reachmark.operators.validation import has_required_fields
-from reachmark.operators.versions import LEAD, usable_changes, versions_from_changes
-from reachmark.schemas import BOOLEAN, DOUBLE, LEAD_CHANGES, TEXT, TIME, schema
+from reachmark.operators.versions import usable_changes, versions_from_changes
+from reachmark.schemas import BOOLEAN, DOUBLE, LEAD, LEAD_CHANGES, TEXT, TIME, schema
 from reachmark.sources.folders import Folder
 from reachmark.sources.tables import Table
 from reachmark.streaming.job import StreamJob, days_in
@@ -131,8 +131,7 @@ class InviteAcceptanceStream(StreamJob):
 
         # The batch can affect invitations up to a week before it; they need a week after them.
         days, week = days_in(batch, day_of("event_timestamp")), RESPONSE_TIME.days
-        nearby = self.signals.read(_around(days, -week, week))
-        own = lookup(nearby, batch.select("lead_id").distinct(), LEAD, "left_semi")
+        own = matching(self.signals.read(_around(days, -week, week)), batch, LEAD)
 
         time, is_acceptance = F.col("event_timestamp"), F.col("is_acceptance")
         backwards = [time.desc(), is_acceptance.desc()]
@@ -175,9 +174,8 @@ class LeadHistoryStream(StreamJob):
         # A change that is stored twice counts once.
         self.changes.append(batch.distinct())
 
-        touched = batch.select("lead_id").distinct()
-        own = lookup(self.changes.read(), touched, LEAD, "left_semi")
-        former = self.history.versions(F.col("batch_id") < batch_id, among=touched)
+        own = matching(self.changes.read(), batch, LEAD)
+        former = self.history.versions(F.col("batch_id") < batch_id, among=batch.select(*LEAD))
         rows = stack(
             versions_from_changes(usable_changes(own)), former.select("lead_id", "valid_from")
         )

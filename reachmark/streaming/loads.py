@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reachmark.functions.times import day_of
 from reachmark.functions.values import is_present
-from reachmark.operators.keyed import lookup
+from reachmark.operators.keyed import lookup, narrowed
 from reachmark.operators.validation import classify
 from reachmark.plans.audit import audited_run
 from reachmark.plans.ingest import load_batch, staged_by
@@ -87,7 +87,8 @@ class DedupeStream(StreamJob):
         return timed.select(*EVENT_FIELDS)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        passed = self.events.read(days_in(batch, day_of("event_timestamp")))
+        same_days = self.events.read(days_in(batch, day_of("event_timestamp")))
+        passed = narrowed(same_days, batch, EVENT_FIELDS)
         self.events.append(lookup(batch.distinct(), passed, EVENT_FIELDS, "left_anti"))
 
     def result(self) -> DataFrame:

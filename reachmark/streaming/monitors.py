@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from reachmark.functions.events import COUNTS, type_counts
 from reachmark.functions.times import day_of, is_on
-from reachmark.functions.values import is_present, null_if_empty
+from reachmark.functions.values import is_present
 from reachmark.operators import quality
 from reachmark.operators.alerts import breach_alert_columns
-from reachmark.operators.keyed import add_up
+from reachmark.operators.keyed import absent_from, add_up
 from reachmark.operators.validation import has_required_fields
 from reachmark.schemas import ALERTS, DATE, EVENT_FEED, LONG, QUALITY_SCORES, TEXT, schema
 from reachmark.sources.folders import Folder
@@ -18,6 +18,8 @@ from reachmark.streaming.sinks import AppendSink, UpsertSink
 # Ghosting is dated up to three days ahead, so a day's window stays open for one day more.
 ALLOWED_DELAY_DAYS = 4
 
+DELIVERY = ["delivery_date"]
+
 
 def _is_too_late(allowed_days: int) -> Column:
     """Lateness goes by the row's own delivery.
@@ -74,32 +76,32 @@ class LateRowsStream(StreamJob):
 class DeliveryQualityStream(StreamJob):
     """Score each raw delivery on the five quality checks, with one alert while it fails.
 
-    A delivery may span batches, so each batch stores a tally per event id and rescores just its own
-    deliveries from those. If the rest of a delivery lifts it to PASS, its alert is withdrawn.
+    A delivery may span batches, so its fault counts are stored with its scores and each batch adds
+    to them. If the rest of a delivery lifts it to PASS, its alert is withdrawn.
     """
 
-    _FAULTS = ("bad_completeness", "bad_validity", "bad_timeliness", "bad_referential_integrity")
+    _FAULTS = tuple(f"bad_{check}" for check in quality.WEIGHTS)
 
     def __init__(self, folder: Folder) -> None:
         super().__init__(folder)
-        delivery = schema(delivery_date=DATE)
-        counts = dict.fromkeys(["total_records", *self._FAULTS], LONG)
-        tally = schema(delivery, event_id=TEXT, **counts)
-        scored = schema(delivery, QUALITY_SCORES)
-        self.tallies = AppendSink(folder / "tallies", tally, ["delivery_date", "event_id"])
-        self.scores = UpsertSink(folder / "scores", scored, delivery.names)
+        seen = schema(delivery_date=DATE, event_id=TEXT)
+        counted = schema(delivery_date=DATE, **dict.fromkeys(self._FAULTS, LONG))
+        self.ids = AppendSink(folder / "ids", seen, seen.names)
+        self.scores = UpsertSink(folder / "scores", schema(counted, QUALITY_SCORES), DELIVERY)
         self.alerts = UpsertSink(folder / "alerts", ALERTS, ["alert_type", "run_id"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.tallies.write(self._tallied(batch), batch_id)
-
         touched = is_on("delivery_date", days_in(batch, "delivery_date"))
-        per_id = add_up(["delivery_date", "event_id"], self.tallies.read().where(touched))
-        surplus = F.expr("IF(event_id IS NULL, 0, total_records - 1)")
-        faults = add_up(
-            ["delivery_date"], per_id.withColumn("bad_uniqueness", surplus).drop("event_id")
-        )
-        self.scores.write(quality.dq_composite(faults, ["delivery_date"]), batch_id)
+        key = self.ids.table.key
+        ids = batch.where(is_present("event_id")).select(*key).distinct()
+        self.ids.write(absent_from(self.ids.read().where(touched), ids, key), batch_id)
+
+        # Every row with an id counts as a surplus copy, less one for each id that is new.
+        new_ids = self.ids.written_by(batch_id).selectExpr(*DELIVERY, "-1 AS bad_uniqueness")
+        earlier = self.scores.versions(touched & (F.col("batch_id") < batch_id))
+        faults = self._faults(batch)
+        totals = add_up(DELIVERY, faults, new_ids, earlier.select(faults.columns))
+        self.scores.write(quality.dq_composite(totals, [*DELIVERY, *self._FAULTS]), batch_id)
 
         day = F.col("delivery_date")
         alert = breach_alert_columns(F.concat(F.lit("dq-"), day), day.cast("timestamp_ntz"))
@@ -107,10 +109,11 @@ class DeliveryQualityStream(StreamJob):
         self.alerts.write(verdicts, batch_id, withdraw=F.col("status") == quality.PASS)
 
     @staticmethod
-    def _tallied(batch: DataFrame) -> DataFrame:
+    def _faults(batch: DataFrame) -> DataFrame:
         no_lead = ~is_present("lead_id")
-        return batch.groupBy("delivery_date", null_if_empty("event_id").alias("event_id")).agg(
+        return batch.groupBy(*DELIVERY).agg(
             quality.fact_count(),
+            F.count_if(is_present("event_id")).alias("bad_uniqueness"),
             F.count_if(no_lead | ~is_present("campaign_id")).alias("bad_completeness"),
             quality.dq_validity(),
             F.count_if(day_of("event_timestamp") > F.col("delivery_date")).alias("bad_timeliness"),
@@ -118,4 +121,4 @@ class DeliveryQualityStream(StreamJob):
         )
 
     def result(self) -> DataFrame:
-        return self.scores.read()
+        return self.scores.read().drop(*self._FAULTS)

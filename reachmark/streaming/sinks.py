@@ -23,14 +23,20 @@ class AppendSink:
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Append the batch's rows, but for those that an earlier attempt at it has written."""
-        partition = replace(self.table, folder=self.table.folder / f"batch_id={batch_id}")
-        written = partition.read().select(*partition.key)
-        partition.append(lookup(rows, written, partition.key, "left_anti"))
+        written = self.written_by(batch_id)
+        self._partition(batch_id).append(lookup(rows, written, self.table.key, "left_anti"))
+
+    def written_by(self, batch_id: int) -> DataFrame:
+        """The rows of one batch."""
+        return self._partition(batch_id).read()
 
     def read(self) -> DataFrame:
         """All rows."""
         return self.table.read().drop("batch_id")
 
+    def _partition(self, batch_id: int) -> Table:
+        return replace(self.table, folder=self.table.folder / f"batch_id={batch_id}")
+
 
 class WeeklyTable:
     """Events partitioned by week, so that a batch can look at its own days and skip the history."""

@@ -6,6 +6,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from reachmark.operators.keyed import NARROW_FROM_SETTING
 from reachmark.sources.folders import Folder
 from reachmark.sources.warehouse import Warehouse
 from tests.awkward import AwkwardTables
@@ -33,11 +34,12 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def spread_spark(spark) -> SparkSession:
-    """A session that treats small tables as large ones: no broadcasts, no merged partitions."""
+    """A session that treats small tables as large ones, so that the plans for those are run."""
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", "5")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set(NARROW_FROM_SETTING, "1")
     return session
 
 

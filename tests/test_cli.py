@@ -37,6 +37,11 @@ def test_the_stages_one_by_one(spark, command, warehouse, tmp_path):
         command("query", "core_kpis", "as_of=2024-01-02")
 
 
+def test_only_superseded_editions_are_listed_as_unused(command, warehouse, capsys):
+    assert command("init") == command("risk") == command("risk") == command("unused") == 0
+    assert capsys.readouterr().out.split() == [f"{warehouse.daily_risk.folder.path}/v00000001"]
+
+
 def test_a_mistyped_warehouse_is_not_created(command, warehouse):
     with pytest.raises(SystemExit, match="no warehouse"):
         command("risk")

@@ -13,9 +13,12 @@ from reachmark.functions.times import EPOCH
 from reachmark.plans.ingest import DEFAULT_FEED, ingest, replay_dead_letters
 from reachmark.queries import loads
 from reachmark.schemas import DEAD_LETTERS, EVENT_FEED, EVENT_FIELDS
-from reachmark.sources.feeds import CsvFeed, ParquetFeed
+from reachmark.sources.exports import export_sorted_csv
+from reachmark.sources.feeds import CsvFeed, ParquetFeed, land_lines
+from reachmark.sources.scratch import scratch_folder
+from reachmark.sources.warehouse import read_table
 from tests.building import WORKED_FEED, at, csv_feed, frame, write_parquet
-from tests.comparing import rows_of
+from tests.comparing import assert_matches_sql, rows_of
 from tests.crashing import MESSAGE, crash_at
 
 STAGED = [
@@ -69,6 +72,15 @@ def test_the_next_load_repairs_a_crashed_one(warehouse, tmp_path, table, after_w
     ]
 
 
+def test_a_feed_split_at_a_time_stages_the_same_events(spark, warehouse, awkward_dir):
+    feed = land_lines(read_table(spark, awkward_dir, "landing_lines"))
+    early = feed.scan(spark).where("reason IS NULL AND event_timestamp <= '2024-02-15'")
+    first_part = export_sorted_csv(early, scratch_folder(spark, "first-part"))
+    runs = [ingest(warehouse, CsvFeed(first_part.path)), ingest(warehouse, feed)]
+    assert all(run.rows_inserted > 50 for run in runs) and runs[0].rows_rejected == 0
+    assert_matches_sql(warehouse.staging.read(), loads.INGEST_CSV_FILES_SQL, awkward_dir)
+
+
 def test_a_missing_source_is_audited_and_raised(warehouse, tmp_path):
     with pytest.raises(AnalysisException):
         ingest(warehouse, CsvFeed(str(tmp_path / "nowhere")))

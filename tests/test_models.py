@@ -167,19 +167,22 @@ def test_a_large_spike_does_not_hide_a_smaller_one(spark):
     assert rows_of(baseline) == [(1, 12, 2, 2, 5.0, 5, 0.0)]
 
 
-def test_a_volume_that_is_followed_by_slumps_is_not_learned(spark):
+def test_a_limit_falls_only_on_harm_and_rises_only_on_proof(spark):
+    slump_days = {1: (11, 12, 13, 31, 32, 33), 2: (), 3: (), 4: (), 5: range(50)}
     events = []
     for number in range(100):
         invites = 28 if number % 10 == 0 else 12
-        for agent, slumps in {1: number in (11, 12, 13, 31, 32, 33), 2: False, 3: False}.items():
-            kinds = [INVITE] * invites + [ACCEPT] * (0 if slumps else invites // 4)
+        for agent, slumps in slump_days.items():
+            kinds = [INVITE] * invites + [ACCEPT] * (0 if number in slumps else invites // 4)
             events += [event(kind, day(number), agent_sk=agent) for kind in kinds]
-    agents = frame(spark, DIM_AGENT, [(1, "", "", 30, 60), (3, "", "", 0, 0), (4, "", "", 5, None)])
+    stored = {1: 30, 2: 20, 3: 0, 4: 30, 5: 30, 6: None}
+    agents = frame(spark, DIM_AGENT, [(agent, "", "", limit) for agent, limit in stored.items()])
     limits = safe_limits(frame(spark, FACT, facts(*events)), agents)
-    shown = ("agent_sk", "safe_invite_limit", "invite_basis", "safe_message_limit")
-    assert rows_of(limits, *shown) == [
-        (1, 12, "LEARNED", 25),
-        (2, 28, "LEARNED", 25),
-        (3, 0, "PAUSED", 0),
-        (4, 5, "CAUTIOUS", 25),
+    assert rows_of(limits, "agent_sk", "safe_invite_limit", "invite_basis") == [
+        (1, 12, "LEARNED"),
+        (2, 28, "LEARNED"),
+        (3, 0, "PAUSED"),
+        (4, 30, "STORED"),
+        (5, 15, "CAUTIOUS"),
+        (6, 15, "STORED"),
     ]

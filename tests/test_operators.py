@@ -49,12 +49,11 @@ def test_surrogate_keys_are_unique_compact_and_repeatable(spark):
 
 
 @pytest.mark.parametrize("most_keys, is_filtered", [(10, True), (9, False)])
-def test_only_a_small_batch_narrows_the_stored_rows(spark, monkeypatch, most_keys, is_filtered):
-    monkeypatch.setattr(keyed, "NARROW_FROM_BYTES", 0)
+def test_only_a_small_batch_narrows_stored_rows(spread_spark, monkeypatch, most_keys, is_filtered):
     monkeypatch.setattr(keyed, "MAX_BROADCAST_KEYS", most_keys)
-    stored, batch = spark.range(1000), spark.range(995, 1005)
+    stored, batch = spread_spark.range(1000), spread_spark.range(995, 1005)
     assert keyed.narrowed(stored, batch, ["id"]).count() == (5 if is_filtered else 1000)
-    assert rows_of(keyed.absent_from(stored, batch, ["id"])) == rows_of(spark.range(1000, 1005))
+    assert rows_of(keyed.absent_from(stored, batch, ["id"])) == list(zip(range(1000, 1005)))
 
 
 @pytest.fixture(scope="module")

@@ -13,17 +13,18 @@ from reachmark.operators.dimensions import Agent
 from reachmark.operators.versions import lookup_as_of
 from reachmark.plans.ingest import ingest
 from reachmark.plans.leads import JourneyTable, merge_lead_changes, repair_lead_versions
-from reachmark.plans.star import StarBuild, build_star
+from reachmark.plans.star import StarBuild, build_star, extend_star
 from reachmark.queries import star
 from reachmark.schemas import DIM_LEAD, FACT, STAGING
 from reachmark.sources.warehouse import read_table, trial_warehouse
 from tests.building import WORKED_FEED, at, csv_feed, event, facts, frame, open_leads
-from tests.comparing import rows_of
+from tests.comparing import physical_plan, rows_of
 from tests.crashing import crash_at
 
 
 def stage(warehouse, run_id, *events):
-    rows = [(key, at(time), lead, campaign, INVITE, run_id) for key, time, lead, campaign in events]
+    stamp = (run_id, at(f"2024-02-0{run_id[-1]}"))
+    rows = [(key, at(time), lead, campaign, INVITE, *stamp) for key, time, lead, campaign in events]
     warehouse.staging.append(frame(warehouse.spark, STAGING, rows))
 
 
@@ -49,12 +50,12 @@ def test_the_star_schema_of_the_worked_feed(warehouse, tmp_path, id_buckets):
 
 def test_a_later_build_keeps_stored_rows_and_opens_no_second_version(warehouse):
     tables = (warehouse.fact, warehouse.dim_lead, warehouse.dim_campaign)
-    stage(warehouse, "run", ("a", "2024-01-05", "L1", "C1"))
+    stage(warehouse, "run-1", ("a", "2024-01-05", "L1", "C1"))
     build_star(warehouse)
     before = [rows_of(table.read()) for table in tables]
 
     # More rows under the same run id: it had not finished writing.
-    stage(warehouse, "run", ("late", "2024-01-01", "L1", "C1"), ("b", "2024-01-06", "L2", "C2"))
+    stage(warehouse, "run-1", ("late", "2024-01-01", "L1", "C1"), ("b", "2024-01-06", "L2", "C2"))
     assert build_star(warehouse, Agent(2, "second", "<1 Month", 5, 10)) == StarBuild(2, 3)
     after = [rows_of(table.read()) for table in tables]
     assert [rows[:1] for rows in after] == before
@@ -62,6 +63,18 @@ def test_a_later_build_keeps_stored_rows_and_opens_no_second_version(warehouse):
     assert rows_of(warehouse.fact.read(), "agent_sk") == [(1,), (2,), (2,)]
 
 
+def test_a_build_reads_staging_from_the_earliest_unseen_run(warehouse):
+    for number in (1, 3):
+        stage(warehouse, f"run-{number}", (f"e{number}", "2024-01-05", "L", "C"))
+    build_star(warehouse)
+    stage(warehouse, "run-2", ("e2", "2024-01-05", "L", "C"))
+    with patch("reachmark.plans.star.extend_star", wraps=extend_star) as extend:
+        assert [build_star(warehouse).facts_added for _ in range(2)] == [1, 0]
+    (call,) = extend.call_args_list
+    assert rows_of(call.args[1], "event_id") == [("e2",), ("e3",)]
+    assert "GreaterThanOrEqual(ingested_at" in physical_plan(call.args[1])
+
+
 @pytest.mark.parametrize("table", ["dim_lead", "fact", "modelled_runs"])
 def test_a_crashed_build_ends_like_an_undisturbed_one(spark, awkward_dir, table):
     stored = ("stg_events", "fct_agent_events", "dim_lead", "dim_campaign")
@@ -151,7 +164,7 @@ def test_the_journey_table_counts_no_event_twice(spark, warehouse):
     warehouse.dim_lead.append(frame(spark, DIM_LEAD, open_leads(1)))
     stored = facts(event(INVITE, "2024-01-05", event_id="a"), event(ACCEPT, "2024-01-06"))
     warehouse.fact.append(frame(spark, FACT, stored))
-    stage(warehouse, "run", ("a", "2024-01-05", "L1", None), ("late", "2024-01-02", "L1", None))
+    stage(warehouse, "run-1", ("a", "2024-01-05", "L1", None), ("late", "2024-01-02", "L1", None))
     journeys = JourneyTable(warehouse)
 
     def journey():
