@@ -7,12 +7,17 @@ from reachmark.functions.events import ACCEPT, INVITE, is_type, type_counts
 from reachmark.operators.keyed import lookup, stack
 from reachmark.sources.scratch import materialize
 
+# Up to this many campaigns, their factors are broadcast and an agent's pairs fit into one task.
+FEW_CAMPAIGNS = 1_000_000
+
 
 def acceptance_effects(fact: DataFrame, sweeps: int = 10) -> DataFrame:
     """Fit accepts ≈ invites × overall rate × agent factor × campaign factor.
 
     Agents and campaigns are refitted in turn, each against the other's latest factors, starting
     from 1. One imagined acceptance, both seen and expected, pulls thin evidence towards 1.
+
+    With few campaigns the pairs stay partitioned by agent, and no sweep shuffles them again.
     """
     pairs = materialize(
         fact.where(is_type(INVITE, ACCEPT) & F.col("campaign_sk").isNotNull())
@@ -21,23 +26,30 @@ def acceptance_effects(fact: DataFrame, sweeps: int = 10) -> DataFrame:
         .where("invites > 0")
         .select("agent_sk", "campaign_sk", "invites", "accepts")
     )
-    overall_rate = pairs.agg(F.sum("accepts") / F.sum("invites")).first()[0] or 0.0
-    expected = F.expr("sum(invites * factor)") * overall_rate
-    fitted = [
-        F.sum("invites").alias("total_invites"),
-        F.sum("accepts").alias("total_accepts"),
-        ((F.sum("accepts") + 1) / (expected + 1)).alias("factor"),
-    ]
+    overall_rate, campaign_count = pairs.agg(
+        F.zeroifnull(F.sum("accepts") / F.sum("invites")), F.count_distinct("campaign_sk")
+    ).first()
+    if few := campaign_count <= FEW_CAMPAIGNS:
+        pairs = pairs.repartition("agent_sk").persist()
 
     def weighted_by(factors: DataFrame, key: str) -> DataFrame:
-        return lookup(pairs, factors.select(key, "factor"), [key], "inner")
-
-    weighted = pairs.withColumn("factor", F.lit(1.0))
-    for _ in range(sweeps):
-        agents = weighted.groupBy("agent_sk").agg(*fitted)
-        campaigns = materialize(weighted_by(agents, "agent_sk").groupBy("campaign_sk").agg(*fitted))
-        weighted = weighted_by(campaigns, "campaign_sk")
+        factors = factors.select(key, "factor")
+        return pairs.join(factors, key) if few else lookup(pairs, factors, [key], "inner")
+
+    def refitted(weighted: DataFrame, key: str) -> DataFrame:
+        expected = F.expr("sum(invites * factor)") * overall_rate
+        factor = ((F.sum("accepts") + 1) / (expected + 1)).alias("factor")
+        return weighted.groupBy(key).agg(F.sum("invites"), F.sum("accepts"), factor)
+
+    try:
+        weighted = pairs.withColumn("factor", F.lit(1.0))
+        for _ in range(sweeps):
+            agents = refitted(weighted, "agent_sk")
+            campaigns = materialize(refitted(weighted_by(agents, "agent_sk"), "campaign_sk"))
+            weighted = weighted_by(F.broadcast(campaigns) if few else campaigns, "campaign_sk")
+        sides = {"AGENT": materialize(agents), "CAMPAIGN": campaigns}
+    finally:
+        pairs.unpersist()
 
     layout = ("kind", "entity_sk", "invites", "accepts", "factor")
-    sides = {"AGENT": agents, "CAMPAIGN": campaigns}
     return stack(*[side.select(F.lit(kind), "*").toDF(*layout) for kind, side in sides.items()])

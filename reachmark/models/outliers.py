@@ -1,7 +1,7 @@
 """Agent days whose mix of activity does not fit the fleet's, by Mahalanobis distance."""
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reachmark.functions.events import COUNTS
@@ -21,10 +21,11 @@ def activity_vectors(fact: DataFrame) -> DataFrame:
 
 def fit_activity(vectors: DataFrame) -> DataFrame:
     """The model, as one row: the vectors' ``mean`` and ``covariance``, with the ridge added."""
-    covariance = [
-        F.array(*[F.zeroifnull(F.covar_pop(row, col)) + RIDGE * (row == col) for col in COUNTS])
-        for row in COUNTS
-    ]
+
+    def entry(row: str, col: str) -> Column:
+        return F.zeroifnull(F.covar_pop(*sorted([row, col]))) + (RIDGE if row == col else 0.0)
+
+    covariance = [F.array(*[entry(row, col) for col in COUNTS]) for row in COUNTS]
     return vectors.agg(
         F.array(*[F.zeroifnull(F.avg(name)) for name in COUNTS]).alias("mean"),
         F.array(*covariance).alias("covariance"),

@@ -15,6 +15,7 @@ from reachmark.operators.keyed import add_up
 from reachmark.operators.versions import lookup_as_of
 
 VOLUMES = ("total_events", *COUNTS)
+CUBE_FILTERS = ("event_month", "campaign_sk", "account_age_tier")
 
 
 @dataclass(frozen=True)
@@ -102,22 +103,31 @@ def kpi_cube(fact: DataFrame, leads: DataFrame, agents: DataFrame) -> DataFrame:
     """The figures for every subset of month, campaign and account tier.
 
     ``rolled_up`` has a bit for each column that is left out (4 month, 2 campaign, 1 tier), which
-    tells it from a real null. Volumes are summed before the cube multiplies the rows.
+    tells it from a real null. Rows are multiplied only after the large shuffles: volumes once they
+    are summed, and a lead's distinct cells once they lie together.
     """
-    filters = ["event_month", "campaign_sk", "account_age_tier"]
-    rolled_up = F.grouping_id().cast("int").alias("rolled_up")
     tiers = agents.select("agent_sk", "account_age_tier")
-    cell = [month_of("event_timestamp").alias("event_month"), "campaign_sk", "agent_sk"]
-
-    volumes = fact.groupBy(*cell).agg(*_volumes()).join(tiers, "agent_sk", "left")
-    versions = fact.select(*cell, "lead_sk").distinct().join(tiers, "agent_sk", "left")
-    return add_up(
-        ["rolled_up", *filters],
-        volumes.cube(*filters).agg(rolled_up, *[F.sum(name).alias(name) for name in VOLUMES]),
-        lead_events(versions, leads)
-        .cube(*filters)
-        .agg(rolled_up, F.count_distinct("lead_id").alias("leads")),
-    ).withColumns(conversion_rates())
+    origin = [month_of("event_timestamp").alias("event_month"), "campaign_sk", "agent_sk"]
+
+    volumes = fact.groupBy(*origin).agg(*_volumes()).join(tiers, "agent_sk", "left")
+    summed = add_up(CUBE_FILTERS, volumes.select(*CUBE_FILTERS, *VOLUMES))
+
+    versions = fact.select(*origin, "lead_sk").distinct().join(tiers, "agent_sk", "left")
+    cells = lead_events(versions, leads).select(*CUBE_FILTERS, "lead_id").distinct()
+    reached = _every_subset(cells.repartition("lead_id")).distinct().withColumn("leads", F.lit(1))
+
+    cube = add_up(["rolled_up", *CUBE_FILTERS], _every_subset(summed), reached.drop("lead_id"))
+    return cube.withColumns(conversion_rates())
+
+
+def _every_subset(rows: DataFrame) -> DataFrame:
+    """Each row once per value of ``rolled_up``. Unlike ``cube``, this keeps the partitioning."""
+    subsets = F.explode(F.sequence(F.lit(0), F.lit(2 ** len(CUBE_FILTERS) - 1)))
+    kept = {
+        name: F.expr(f"IF(getbit(rolled_up, {bit}) = 0, {name}, NULL)")
+        for bit, name in enumerate(reversed(CUBE_FILTERS))
+    }
+    return rows.withColumn("rolled_up", subsets).withColumns(kept)
 
 
 def top_campaigns_weekly(fact: DataFrame, campaigns: DataFrame, places: int = 10) -> DataFrame:

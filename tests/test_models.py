@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reachmark.functions.events import ACCEPT, EVENT_TYPES, INVITE, REPLY, STATES
-from reachmark.models import conversion
+from reachmark.models import conversion, effects
 from reachmark.models.baselines import robust_baseline
 from reachmark.models.clusters import FEATURES, behavior_clusters
 from reachmark.models.forecast import forecast_acceptances
@@ -18,7 +18,7 @@ from reachmark.queries import models
 from reachmark.schemas import DIM_AGENT, FACT
 from reachmark.sources.warehouse import read_table, read_tables
 from tests.building import at, event, facts, frame, write_tables
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 
 START = at("2024-01-01")
 
@@ -120,6 +120,12 @@ def test_a_reply_that_cannot_be_reached_has_exactly_no_chance(spark, sample_dir)
     assert all(0 <= row.reply_chance <= 1 for row in rows)
 
 
+def test_effects_are_the_same_with_too_many_campaigns_to_broadcast(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(effects, "FEW_CAMPAIGNS", 0)
+    result = models.agent_campaign_effects(spark, awkward_dir)
+    assert_matches_sql(result, models.AGENT_CAMPAIGN_EFFECTS_SQL, awkward_dir)
+
+
 def test_outlier_scores_are_mahalanobis_distances(spark, awkward_dir, awkward_rows):
     days = defaultdict(Counter)
     for fact in awkward_rows["fct_agent_events"]:

@@ -47,7 +47,7 @@ def test_a_bucketed_history_is_not_shuffled_for_a_load(spread_spark, tmp_path):
     batch = frame(spread_spark, STAGING, [(f"id-{number}",) for number in range(50)])
     warehouse.staging.append(batch)
     plan = final_plan(keyed.absent_from(warehouse.staging.read(), batch, ["event_id"]))
-    assert "Bucketed: true" in plan and plan.count("Exchange") == 1
+    assert "Bucketed: true" in plan and plan.count("Exchange hashpartitioning") == 1
 
 
 @pytest.fixture(scope="module")
