@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from reachmark import schemas
 from reachmark.functions.times import END_OF_TIME, date_key, day_of, instant, weekday_name
-from reachmark.operators.keyed import absent_from, lookup, surrogate_keys
+from reachmark.operators.keyed import absent_from, lookup
+from reachmark.operators.ordered import surrogate_keys
 from reachmark.sources.literals import literal_rows
 
 UNKNOWN_SEGMENT = "Unknown"
@@ -65,7 +66,7 @@ def dim_lead(events: DataFrame, stored: DataFrame, after: int) -> DataFrame:
     """
     seen = events.groupBy("lead_id").agg(F.min("event_timestamp").alias("valid_from"))
     new = absent_from(stored, seen.where("lead_id IS NOT NULL"), ["lead_id"])
-    return surrogate_keys(new, "lead_sk", ["lead_id"], after).select(
+    return surrogate_keys(new, "lead_sk", ["valid_from", "lead_id"], after).select(
         "lead_sk",
         "lead_id",
         F.lit(UNKNOWN_SEGMENT).alias("target_segment"),
@@ -75,6 +76,17 @@ def dim_lead(events: DataFrame, stored: DataFrame, after: int) -> DataFrame:
     )
 
 
+def with_dimension_keys(events: DataFrame, leads: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Swap ``lead_id`` and ``campaign_id`` for surrogate keys, null where nothing matches.
+
+    An event takes its lead's current version, the lowest key if a damaged dimension has several.
+    """
+    current = leads.where("is_current").groupBy("lead_id").agg(F.min("lead_sk").alias("lead_sk"))
+    known = campaigns.groupBy("campaign_id").agg(F.min("campaign_sk").alias("campaign_sk"))
+    resolved = lookup(lookup(events, known, ["campaign_id"]), current, ["lead_id"])
+    return resolved.drop("lead_id", "campaign_id")
+
+
 def load_fact(
     events: DataFrame,
     leads: DataFrame,
@@ -82,16 +94,10 @@ def load_fact(
     after: int,
     agent: Agent = DEFAULT_AGENT,
 ) -> DataFrame:
-    """One fact per event, keyed above ``after``, with surrogate keys in place of natural ones.
-
-    An event takes its lead's current version, the lowest key if a damaged dimension has several.
-    Where a dimension has no match the key is null and the fact is kept.
-    """
-    current = leads.where("is_current").groupBy("lead_id").agg(F.min("lead_sk").alias("lead_sk"))
-    known = campaigns.groupBy("campaign_id").agg(F.min("campaign_sk").alias("campaign_sk"))
-    resolved = lookup(lookup(events, current, ["lead_id"]), known, ["campaign_id"])
+    """One fact per event, in time order and keyed in that order above ``after``."""
+    facts = with_dimension_keys(events.select(*schemas.EVENT_FIELDS), leads, campaigns)
     return (
-        surrogate_keys(resolved, "event_sk", ["event_id"], after)
+        surrogate_keys(facts, "event_sk", ["event_timestamp", "event_id"], after)
         .withColumn("date_sk", date_key("event_timestamp"))
         .withColumn("agent_sk", F.lit(agent.agent_sk).cast("long"))
         .select(schemas.FACT.names)

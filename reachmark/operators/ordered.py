@@ -74,6 +74,28 @@ def with_row_number(rows: DataFrame, name: str, keys: Keys, order_by: Order) ->
     return with_running_total(rows, name, F.lit(1), keys, order_by)
 
 
+def surrogate_keys(rows: DataFrame, name: str, order_by: Order, after: int) -> DataFrame:
+    """Number all rows in order from ``after + 1``, without gaps. They come back in that order."""
+    in_order = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+    return numbered_as_read(in_order, name, F.spark_partition_id(), after)
+
+
+def numbered_as_read(rows: DataFrame, name: str, part: Column, after: int = 0) -> DataFrame:
+    """Number the rows from ``after + 1`` as they lie, without a shuffle.
+
+    A ``part`` is a partition or file that one task reads from start to end. Parts count in their
+    own order, and one offset for each is all that is broadcast.
+    """
+    placed = materialize(
+        rows.withColumns({"_part": part, "_place": F.monotonically_increasing_id()})
+    )
+    last_number = after + F.sum(F.count("*")).over(Window.orderBy("_part"))
+    offsets = placed.groupBy("_part").agg((last_number - F.max("_place")).alias("_offset"))
+    return placed.join(F.broadcast(offsets), "_part").select(
+        (F.col("_place") + F.col("_offset")).alias(name), *rows.columns
+    )
+
+
 def _with_neighbour(
     rows: DataFrame,
     name: str,

@@ -9,8 +9,14 @@ from pyspark.sql import functions as F
 from reachmark.functions.times import END_OF_TIME, instant
 from reachmark.functions.values import is_present
 from reachmark.operators.dimensions import UNKNOWN_SEGMENT
-from reachmark.operators.keyed import dedupe_last, lookup, narrowed, stack, surrogate_keys
-from reachmark.operators.ordered import with_next, with_previous, with_row_number, with_running_max
+from reachmark.operators.keyed import dedupe_last, lookup, narrowed, stack
+from reachmark.operators.ordered import (
+    surrogate_keys,
+    with_next,
+    with_previous,
+    with_row_number,
+    with_running_max,
+)
 from reachmark.schemas import LEAD
 from reachmark.sources.scratch import materialize
 
@@ -73,7 +79,7 @@ def scd2_apply(leads: DataFrame, changes: DataFrame, after: int) -> DataFrame:
             "is_current": F.col("is_current") & ~closes,
         }
     )
-    keyed = surrogate_keys(opened, "lead_sk", ["lead_id", "valid_from"], after)
+    keyed = surrogate_keys(opened, "lead_sk", ["valid_from", "lead_id"], after)
     return stored.select(leads.columns).unionByName(keyed)
 
 

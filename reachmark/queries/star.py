@@ -18,6 +18,11 @@ from reachmark.sources.warehouse import (
     trial_warehouse,
 )
 
+_STAGED = """
+staged AS (
+    SELECT *, min(event_timestamp) OVER (PARTITION BY lead_id) AS first_staged FROM stg_events
+)"""
+
 
 def _with_lead_and_campaign(facts: DataFrame, warehouse: Warehouse) -> DataFrame:
     return (
@@ -46,12 +51,15 @@ def star_schema_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STAR_SCHEMA_BUILD_SQL = f"""
-SELECT event_id, event_type, event_timestamp, {sql.DATE_KEY} AS date_sk,
-    event_timestamp::DATE AS full_date, dayname(event_timestamp) AS day_of_week,
-    1::BIGINT AS agent_sk, 'Primary_Agent' AS agent_name, lead_id, 'Unknown' AS target_segment,
-    min(event_timestamp) OVER (PARTITION BY lead_id) AS lead_valid_from,
+WITH {_STAGED}
+SELECT event_id, row_number() OVER (ORDER BY event_timestamp, event_id) AS event_sk, event_type,
+    event_timestamp, {sql.DATE_KEY} AS date_sk, event_timestamp::DATE AS full_date,
+    dayname(event_timestamp) AS day_of_week, 1::BIGINT AS agent_sk, 'Primary_Agent' AS agent_name,
+    dense_rank() OVER (ORDER BY first_staged, lead_id) AS lead_sk, lead_id,
+    'Unknown' AS target_segment, first_staged AS lead_valid_from,
+    IF(campaign_id IS NULL, NULL, dense_rank() OVER (ORDER BY campaign_id)) AS campaign_sk,
     campaign_id AS campaign_name, IF(campaign_id IS NULL, NULL, 'ACTIVE') AS campaign_status
-FROM stg_events
+FROM staged
 """
 
 
@@ -79,9 +87,7 @@ def star_schema_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STAR_SCHEMA_INCREMENTAL_SQL = f"""
-WITH staged AS (
-    SELECT *, min(event_timestamp) OVER (PARTITION BY lead_id) AS first_staged FROM stg_events
-),
+WITH {_STAGED},
 known AS (
     SELECT lead_id, min(lead_sk) FILTER (is_current) AS lead_sk,
         arg_min(valid_from, lead_sk) FILTER (is_current) AS valid_from

@@ -2,15 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reachmark.functions.csv_lines import CSV_DIALECT
 from reachmark.functions.values import null_if_empty
+from reachmark.operators.ordered import numbered_as_read
 from reachmark.schemas import EVENT, EVENT_FIELDS, TEXT
 from reachmark.sources.editions import current_edition, publish_edition
 from reachmark.sources.folders import Folder
-from reachmark.sources.scratch import materialize
 
 _FORMAT = {
     **CSV_DIALECT,
@@ -42,15 +42,5 @@ def export_sorted_csv(
 def read_export(folder: Folder) -> DataFrame:
     """The folder's current export, with each record's place across all files as ``record_no``."""
     reader = folder.spark.read.schema(EVENT).options(**_FORMAT, multiLine="true")
-    # One task reads a multi-line file from start to end, so the ids count up within each file.
-    records = materialize(
-        reader.csv(current_edition(folder).path).withColumns(
-            {"file_name": F.col("_metadata.file_name"), "place": F.monotonically_increasing_id()}
-        )
-    )
-    records_so_far = F.sum(F.count("*")).over(Window.orderBy("file_name"))
-    offsets = records.groupBy("file_name").agg((records_so_far - F.max("place")).alias("offset"))
-    # The window and the broadcast hold one row per file, so at most ``_MAX_FILES``.
-    return records.join(F.broadcast(offsets), "file_name").select(
-        (F.col("place") + F.col("offset")).alias("record_no"), *EVENT_FIELDS
-    )
+    records = reader.csv(current_edition(folder).path)
+    return numbered_as_read(records, "record_no", part=F.col("_metadata.file_name"))

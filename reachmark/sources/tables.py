@@ -59,7 +59,10 @@ class Table:
         return rows if self.seed is None else rows.unionByName(self.seed)
 
     def append(self, rows: DataFrame) -> int:
-        """Add the rows and return their number."""
+        """Add the rows and return their number.
+
+        Each task writes a file per partition that it holds, so pass rows that are clustered by it.
+        """
         return self._write(rows, self._location().path)
 
     def insert_if_absent(self, rows: DataFrame) -> int:
@@ -81,8 +84,7 @@ class Table:
         return written.get["rows"]
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
-        """Few files per partition, while a hot partition is still split between tasks."""
-        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+        return rows
 
     def _save(self, rows: DataFrame, path: str) -> None:
         rows.write.option(*_own_attempt()).parquet(path, "append", list(self.partition_by) or None)
@@ -132,7 +134,7 @@ class BucketableTable(Table):
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
         buckets = self._buckets()
-        return super()._arrange(rows) if buckets is None else rows.repartition(buckets, *self.key)
+        return rows if buckets is None else rows.repartition(buckets, *self.key)
 
     def _save(self, rows: DataFrame, path: str) -> None:
         if (buckets := self._buckets()) is None:

@@ -46,7 +46,8 @@ class WeeklyTable:
 
     def append(self, events: DataFrame) -> None:
         """Add the events."""
-        self.table.append(events.withColumn("week", week_of("event_timestamp")))
+        dated = events.withColumn("week", week_of("event_timestamp"))
+        self.table.append(dated.hint("rebalance", "week"))
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """The events of the given days, or all."""

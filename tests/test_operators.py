@@ -35,17 +35,11 @@ def test_upsert_touches_only_its_columns_and_replace_whole_rows(spark):
     assert rows_of(keyed.replace_by_key(target, whole, ["key"])) == replaced
 
 
-def test_surrogate_keys_are_unique_compact_and_repeatable(spark):
-    after = 2**40
-
-    def assigned(partitions):
-        rows = spark.range(50_000).repartition(partitions)
-        return dict(keyed.surrogate_keys(rows, "sk", ["id"], after).collect())
-
-    keys = assigned(3)
-    assert len(set(keys.values())) == 50_000
-    assert after < min(keys.values()) and max(keys.values()) < after + 75_000
-    assert assigned(7) == keys
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_surrogate_keys_count_on_in_order_without_gaps(spread_spark, partitions):
+    rows, after = spread_spark.range(5000).repartition(partitions), 2**40
+    keys = ordered.surrogate_keys(rows, "sk", [F.desc("id")], after)
+    assert list(map(tuple, keys.collect())) == [(after + no, 5000 - no) for no in range(1, 5001)]
 
 
 @pytest.mark.parametrize("most_keys, is_filtered", [(10, True), (9, False)])

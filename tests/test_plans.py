@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reachmark.functions.events import EVENT_TYPES
-from reachmark.operators import dimensions, keyed
+from reachmark.operators import keyed
+from reachmark.operators.dimensions import with_dimension_keys
 from reachmark.operators.risk import risk_scores
 from reachmark.operators.versions import lookup_as_of
 from reachmark.reports import funnels, lifecycle
@@ -97,5 +98,5 @@ def test_lookups_of_a_hot_lead_are_split(hot_tables):
         "event_id", "event_type", "event_timestamp", "hex(lead_sk) AS lead_id", "'' AS campaign_id"
     )
     campaigns = no_rows(fact.sparkSession, DIM_CAMPAIGN)
-    for rows in (lookup_as_of(events, leads), dimensions.load_fact(events, leads, campaigns, 0)):
+    for rows in (lookup_as_of(events, leads), with_dimension_keys(events, leads, campaigns)):
         assert "SortMergeJoin(skew=true)" in final_plan(rows.agg(F.max(F.xxhash64("*"))))
