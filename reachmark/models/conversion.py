@@ -13,16 +13,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reachmark.functions.events import ACCEPT, INVITE, MESSAGE, REPLY, is_type
+from reachmark.functions.events import ACCEPT, INVITE, MESSAGE, REPLY
 from reachmark.functions.times import day_of, seconds_between
-from reachmark.operators.journeys import (
-    around_touch,
-    first_since_touch,
-    first_touch,
-    last_before_touch,
-    lead_events,
-    within,
-)
+from reachmark.operators.journeys import first_since_touch, first_touches, last_before_touch, within
 from reachmark.operators.keyed import stack
 from reachmark.schemas import BOOLEAN, schema
 from reachmark.sources.editions import current_edition, publish_edition
@@ -43,10 +36,10 @@ _LEAST_PROBABILITY = 1e-6
 
 def invite_examples(fact: DataFrame, leads: DataFrame) -> DataFrame:
     """Each lead's first invite, and whether it ``succeeded`` in being accepted."""
-    events = lead_events(fact, leads, "target_segment")
-    invites = first_touch(events, INVITE, *_SHOWN_BY_TOUCH)
-    answers = events.where(is_type(ACCEPT))
-    return _as_examples(around_touch(invites, answers, answered_at=first_since_touch(ACCEPT)))
+    invites = first_touches(
+        fact, leads, INVITE, _SHOWN_BY_TOUCH, [ACCEPT], answered_at=first_since_touch(ACCEPT)
+    )
+    return _as_examples(invites)
 
 
 def message_examples(fact: DataFrame, leads: DataFrame) -> DataFrame:
@@ -54,13 +47,8 @@ def message_examples(fact: DataFrame, leads: DataFrame) -> DataFrame:
 
     A further feature is how long the lead had waited since accepting, in doubling bands of hours.
     """
-    events = lead_events(fact, leads, "target_segment")
-    messages = around_touch(
-        first_touch(events, MESSAGE, *_SHOWN_BY_TOUCH),
-        events.where(is_type(ACCEPT, REPLY)),
-        answered_at=first_since_touch(REPLY),
-        accepted_at=last_before_touch(ACCEPT),
-    )
+    times = {"answered_at": first_since_touch(REPLY), "accepted_at": last_before_touch(ACCEPT)}
+    messages = first_touches(fact, leads, MESSAGE, _SHOWN_BY_TOUCH, [ACCEPT, REPLY], **times)
     waited = F.floor(F.log2(1 + seconds_between("accepted_at", "touched_at") / 3600))
     return _as_examples(messages.withColumn("wait_band", waited).drop("accepted_at"))
 

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from reachmark import schemas
 from reachmark.functions.times import END_OF_TIME, date_key, day_of, instant, weekday_name
-from reachmark.operators.keyed import absent_from, lookup
+from reachmark.operators.keyed import absent_from, lookup, narrowed
 from reachmark.operators.ordered import surrogate_keys
+from reachmark.operators.skew import hot_keys
 from reachmark.sources.literals import literal_rows
 
 UNKNOWN_SEGMENT = "Unknown"
@@ -76,28 +77,25 @@ def dim_lead(events: DataFrame, stored: DataFrame, after: int) -> DataFrame:
     )
 
 
-def with_dimension_keys(events: DataFrame, leads: DataFrame, campaigns: DataFrame) -> DataFrame:
-    """Swap ``lead_id`` and ``campaign_id`` for surrogate keys, null where nothing matches.
+def resolve_new_events(
+    events: DataFrame, stored: DataFrame, leads: DataFrame, campaigns: DataFrame
+) -> DataFrame:
+    """The events that the ``stored`` fact lacks, with ``lead_sk`` and ``campaign_sk`` or nulls.
 
     An event takes its lead's current version, the lowest key if a damaged dimension has several.
     """
-    current = leads.where("is_current").groupBy("lead_id").agg(F.min("lead_sk").alias("lead_sk"))
+    own_leads = narrowed(leads.where("is_current"), events, ["lead_id"])
+    current = own_leads.groupBy("lead_id").agg(F.min("lead_sk").alias("lead_sk"))
     known = campaigns.groupBy("campaign_id").agg(F.min("campaign_sk").alias("campaign_sk"))
-    resolved = lookup(lookup(events, known, ["campaign_id"]), current, ["lead_id"])
-    return resolved.drop("lead_id", "campaign_id")
+    new = lookup(absent_from(stored, events, ["event_id"]), known, ["campaign_id"])
+    resolved = hot_keys(events, "lead_id").lookup(new, current, "event_id")
+    return resolved.select("event_id", "lead_sk", "campaign_sk", "event_type", "event_timestamp")
 
 
-def load_fact(
-    events: DataFrame,
-    leads: DataFrame,
-    campaigns: DataFrame,
-    after: int,
-    agent: Agent = DEFAULT_AGENT,
-) -> DataFrame:
-    """One fact per event, in time order and keyed in that order above ``after``."""
-    facts = with_dimension_keys(events.select(*schemas.EVENT_FIELDS), leads, campaigns)
+def load_fact(resolved: DataFrame, after: int, agent: Agent = DEFAULT_AGENT) -> DataFrame:
+    """One fact per resolved event, in time order and keyed in that order above ``after``."""
     return (
-        surrogate_keys(facts, "event_sk", ["event_timestamp", "event_id"], after)
+        surrogate_keys(resolved, "event_sk", ["event_timestamp", "event_id"], after)
         .withColumn("date_sk", date_key("event_timestamp"))
         .withColumn("agent_sk", F.lit(agent.agent_sk).cast("long"))
         .select(schemas.FACT.names)

@@ -1,7 +1,7 @@
 """Following leads through their events.
 
-Milestones are found with aggregates and lookups. Nothing gathers a lead's events in one place, so a
-test lead with a third of all events costs no more than its share.
+Milestones are found by aggregates and salted joins. Nothing gathers a lead's events in one place,
+so a test lead with a third of all events costs no more than its share.
 """
 
 from collections.abc import Sequence
@@ -21,7 +21,9 @@ from reachmark.functions.events import (
     state_number,
 )
 from reachmark.functions.times import shifted
-from reachmark.operators.keyed import dedupe_first, lookup, stack
+from reachmark.operators.keyed import dedupe_first, stack
+from reachmark.operators.skew import HotKeys, hot_keys
+from reachmark.schemas import LEAD
 
 EVENT_ORDER = ("event_timestamp", "event_id", "event_sk")
 FUNNEL = (INVITE, ACCEPT, MESSAGE, REPLY)
@@ -31,9 +33,27 @@ MILESTONES = {kind: f"{state.lower()}_at" for kind, state in STATE_AFTER.items()
 RESPONSE_TIME = timedelta(hours=168)
 
 
+def with_lead_id(rows: DataFrame, leads: DataFrame) -> DataFrame:
+    """The rows that have a lead, with its ``lead_id``. For rows without hot keys."""
+    return rows.join(leads.select("lead_sk", "lead_id"), "lead_sk")
+
+
+def join_versions(fact: DataFrame, versions: DataFrame, how: str) -> DataFrame:
+    """Join single facts to columns of the lead dimension by ``lead_sk``."""
+    hot = hot_keys(fact, "lead_sk")
+    if not hot.pieces:
+        return fact.join(versions, "lead_sk", how)
+    return hot.lookup(fact, versions, "event_sk", how)
+
+
 def lead_events(fact: DataFrame, leads: DataFrame, *attributes: str) -> DataFrame:
     """The facts that have a lead, with its ``lead_id`` and the given columns of its version."""
-    return fact.join(leads.select("lead_sk", "lead_id", *attributes), "lead_sk")
+    return join_versions(fact, leads.select("lead_sk", "lead_id", *attributes), "inner")
+
+
+def hot_leads(fact: DataFrame, leads: DataFrame) -> HotKeys:
+    """The leads with very many facts, over all their versions."""
+    return hot_keys(fact, "lead_id", resolve=lambda sample: with_lead_id(sample, leads))
 
 
 def state_events(fact: DataFrame, leads: DataFrame) -> DataFrame:
@@ -41,55 +61,66 @@ def state_events(fact: DataFrame, leads: DataFrame) -> DataFrame:
     return lead_events(fact.where(is_type(*EVENT_TYPES)).withColumn("state", state_number()), leads)
 
 
-def first_touch(events: DataFrame, event_type: str, *attributes: str) -> DataFrame:
-    """Each lead's earliest event of a type: ``lead_id``, ``touched_at`` and its attributes."""
+def first_touches(
+    fact: DataFrame,
+    leads: DataFrame,
+    event_type: str,
+    attributes: Sequence[str],
+    related: Sequence[str],
+    **aggregates: Column,
+) -> DataFrame:
+    """Each lead's earliest event of a type: ``lead_id``, ``touched_at`` and its ``attributes``.
+
+    The ``aggregates`` run over the lead's events of the ``related`` types, and see ``touched_at``.
+    """
+    events = lead_events(fact, leads, "target_segment")
     touches = events.where(is_type(event_type)).withColumnRenamed("event_timestamp", "touched_at")
-    if not attributes:
-        return touches.groupBy("lead_id").agg(F.min("touched_at").alias("touched_at"))
-    touches = touches.select("lead_id", "touched_at", "event_sk", *attributes)
-    return dedupe_first(touches, ["lead_id"], ["touched_at", "event_sk"]).drop("event_sk")
+    if attributes:
+        touches = touches.select("lead_id", "touched_at", "event_sk", *attributes)
+        touches = dedupe_first(touches, LEAD, ["touched_at", "event_sk"]).drop("event_sk")
+    else:
+        touches = touches.groupBy("lead_id").agg(F.min("touched_at").alias("touched_at"))
+
+    own = events.where(is_type(*related)).drop(*attributes)
+    paired = hot_leads(fact, leads).lookup(own, touches, "event_sk", "inner")
+    # Stacked on, not outer-joined: an outer join could not split a hot lead's events.
+    return (
+        stack(paired, touches)
+        .groupBy(*touches.columns)
+        .agg(*[aggregate.alias(name) for name, aggregate in aggregates.items()])
+    )
 
 
 def first_since_touch(event_type: str) -> Column:
-    """For ``around_touch``: the lead's earliest event of a type at or after the touch."""
+    """For ``first_touches``: the lead's earliest event of a type at or after the touch."""
     time = F.col("event_timestamp")
     return F.min(F.when(is_type(event_type) & (time >= F.col("touched_at")), time))
 
 
 def last_before_touch(event_type: str) -> Column:
-    """For ``around_touch``: the lead's latest event of a type strictly before the touch."""
+    """For ``first_touches``: the lead's latest event of a type strictly before the touch."""
     time = F.col("event_timestamp")
     return F.max(F.when(is_type(event_type) & (time < F.col("touched_at")), time))
 
 
-def around_touch(touches: DataFrame, events: DataFrame, **aggregates: Column) -> DataFrame:
-    """Add to each ``first_touch`` aggregates of its lead's events, which may use ``touched_at``."""
-    own = events.select("lead_id", "event_type", "event_timestamp")
-    # Stacked on, not outer-joined: an outer join could not split a hot lead's events.
-    paired = stack(lookup(own, touches, ["lead_id"], "inner"), touches)
-    return paired.groupBy(*touches.columns).agg(
-        *[aggregate.alias(name) for name, aggregate in aggregates.items()]
-    )
-
-
 def within(time: str, limit: timedelta = RESPONSE_TIME) -> Column:
     """Whether a ``first_since_touch`` time exists and is at most ``limit`` after the touch."""
     return F.coalesce(F.col(time) <= shifted("touched_at", limit), F.lit(False))
 
 
-def funnel_steps(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def funnel_steps(fact: DataFrame, leads: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per lead and funnel stage reached: ``stage_no``, ``reached_at``, ``previous_at``.
 
     A stage is reached by the earliest event of its type at or after the stage before, so a lead
     that skips a stage reaches no later one. With ``by``, each group follows the lead apart.
     """
-    keys = [*by, "lead_id"]
+    events, hot, keys = lead_events(fact, leads), hot_leads(fact, leads), [*by, "lead_id"]
     steps = []
     for stage_no, event_type in enumerate(FUNNEL, start=1):
-        candidates = events.where(is_type(event_type)).select(*keys, "event_timestamp")
+        candidates = events.where(is_type(event_type))
         if steps:
             before = steps[-1].select(*keys, F.col("reached_at").alias("previous_at"))
-            paired = lookup(candidates, before, keys, "inner")
+            paired = hot.lookup(candidates, before, "event_sk", "inner", also_on=by)
             groups = paired.where("event_timestamp >= previous_at").groupBy(*keys, "previous_at")
         else:
             groups = candidates.groupBy(*keys)

@@ -27,6 +27,11 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's guess at the size of the rows, which takes no job."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def narrowed(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """All stored rows that share a key with the batch, and perhaps others.
 
@@ -34,8 +39,7 @@ def narrowed(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFr
     and, if few enough, broadcast as 8-byte hashes that filter the scan. Otherwise it does nothing.
     """
     large = int(stored.sparkSession.conf.get(NARROW_FROM_SETTING, str(_NARROW_FROM_DEFAULT)))
-    estimate = stored.select(*keys)._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    if estimate < large or batch.count() > MAX_BROADCAST_KEYS:
+    if estimated_bytes(stored.select(*keys)) < large or batch.count() > MAX_BROADCAST_KEYS:
         return stored
     hashes = batch.select(F.xxhash64(*keys).alias("_hash"))
     return stored.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_hash"), "left_semi")

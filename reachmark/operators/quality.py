@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from reachmark.functions.events import EVENT_TYPES, is_type
 from reachmark.functions.times import instant
 from reachmark.functions.values import settled
+from reachmark.operators.journeys import join_versions
 from reachmark.operators.keyed import add_up
 from reachmark.schemas import QUALITY_SCORES
 
@@ -131,8 +132,8 @@ def failing_facts(fact: DataFrame, leads: DataFrame, as_of: datetime) -> DataFra
         "incomplete": is_incomplete(),
         "invalid_type": has_invalid_type(),
         "future_dated": is_future_dated(as_of),
-        "orphan_lead": F.col("known_sk").isNull(),
+        "orphan_lead": F.col("is_known").isNull(),
     }
-    known = leads.select(F.col("lead_sk").alias("known_sk"))
-    flagged = fact.join(known, F.col("lead_sk") == F.col("known_sk"), "left").withColumns(flags)
-    return flagged.where(" OR ".join(flags)).drop("known_sk")
+    known = leads.selectExpr("lead_sk", "true AS is_known")
+    flagged = join_versions(fact, known, "left").withColumns(flags)
+    return flagged.where(" OR ".join(flags)).drop("is_known")

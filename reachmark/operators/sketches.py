@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from reachmark.functions.times import day_of, month_of, seconds_between
 from reachmark.functions.values import is_present, null_if_empty
+from reachmark.operators.skew import hot_keys
 
 TEXT_FIELDS = ("event_id", "lead_id", "campaign_id", "event_type")
 KEY_FIELDS = ("event_id", "lead_id", "campaign_id")
@@ -145,10 +146,11 @@ def id_filter(events: DataFrame) -> DataFrame:
     )
 
 
-def probe_id_filter(events: DataFrame, bloom: DataFrame) -> DataFrame:
+def probe_id_filter(events: DataFrame, bloom: DataFrame, row_id: str = "feed_seq") -> DataFrame:
     """Add ``maybe_staged``: true for every id in the ``id_filter``, and for very few others."""
     (words,) = bloom.select("words").first() or (1,)
-    found = events.withColumn("word_no", _word_no(words)).join(bloom, "word_no", "left")
+    probes = events.withColumn("word_no", _word_no(words))
+    found = hot_keys(probes, "word_no").lookup(probes, bloom, row_id)
     wanted = _bits_of_id()
     return found.select(
         *events.columns, F.col("bits").bitwiseAND(wanted).eqNullSafe(wanted).alias("maybe_staged")

@@ -17,6 +17,7 @@ from reachmark.operators.ordered import (
     with_row_number,
     with_running_max,
 )
+from reachmark.operators.skew import HotKeys, hot_keys
 from reachmark.schemas import LEAD
 from reachmark.sources.scratch import materialize
 
@@ -66,14 +67,14 @@ def scd2_apply(leads: DataFrame, changes: DataFrame, after: int) -> DataFrame:
         LEAD,
         ["valid_from", "lead_sk"],
     ).selectExpr("lead_id", "valid_from AS stored_from", "target_segment AS stored_segment")
-    newer = lookup(usable_changes(changes), latest, LEAD).where(
-        "stored_from IS NULL OR valid_from > stored_from"
-    )
+    placed = hot_keys(changes, "lead_id").lookup(usable_changes(changes), latest, "change_id")
+    newer = placed.where("stored_from IS NULL OR valid_from > stored_from")
     opened = materialize(versions_from_changes(newer, F.col("stored_segment")))
 
     first_change = opened.groupBy("lead_id").agg(F.min("valid_from").alias("closed_at"))
     closes = F.col("is_current") & F.col("closed_at").isNotNull()
-    stored = lookup(leads, first_change, LEAD).withColumns(
+    affected = hot_keys(leads, "lead_id").lookup(leads, first_change, "lead_sk")
+    stored = affected.withColumns(
         {
             "valid_to": F.when(closes, F.col("closed_at")).otherwise(F.col("valid_to")),
             "is_current": F.col("is_current") & ~closes,
@@ -107,7 +108,11 @@ def mended_versions(leads: DataFrame) -> DataFrame:
 
 
 def lookup_as_of(
-    events: DataFrame, leads: DataFrame, short_history: int = SHORT_HISTORY
+    events: DataFrame,
+    leads: DataFrame,
+    row_id: str = "event_id",
+    hot: HotKeys | None = None,
+    short_history: int = SHORT_HISTORY,
 ) -> DataFrame:
     """Add ``version``, a struct of the lead's version that was valid at ``event_timestamp``.
 
@@ -115,30 +120,34 @@ def lookup_as_of(
     takes that version. An event in a gap, or of an unknown lead, gets null.
 
     Events are never paired with all versions of their lead. A short history joins as one array;
-    a longer one is laid out on a timeline that is merged with the events in time order.
+    a longer one is laid out on a timeline that is merged with the events in time order. Pass the
+    ``hot`` leads if the events are too costly to sample for them.
     """
+    hot = hot or hot_keys(events, "lead_id")
     versions = leads.select(
         "lead_id", F.struct("valid_from", "lead_sk", "valid_to", "target_segment").alias("version")
     )
     sizes = leads.groupBy("lead_id").count()
     busy = materialize(sizes.where(F.col("count") > short_history).select("lead_id"))
     if busy.isEmpty():
-        return _pick_from_array(events, versions)
+        return _pick_from_array(events, versions, row_id, hot)
     short = [lookup(rows, busy, LEAD, "left_anti") for rows in (events, versions)]
     long = [materialize(lookup(rows, busy, LEAD, "left_semi")) for rows in (events, versions)]
-    return _pick_from_array(*short).unionByName(_pick_from_timeline(*long))
+    return stack(_pick_from_array(*short, row_id, hot), _pick_from_timeline(*long, row_id))
 
 
-def _pick_from_array(events: DataFrame, versions: DataFrame) -> DataFrame:
+def _pick_from_array(
+    events: DataFrame, versions: DataFrame, row_id: str, hot: HotKeys
+) -> DataFrame:
     histories = versions.groupBy("lead_id").agg(F.collect_list("version").alias("history"))
     time = F.col("event_timestamp")
     valid = F.filter("history", lambda one: (one["valid_from"] <= time) & (time < one["valid_to"]))
     first = F.array_min("history")
     picked = F.when(time < first["valid_from"], first).otherwise(F.array_max(valid))
-    return lookup(events, histories, LEAD).withColumn("version", picked).drop("history")
+    return hot.lookup(events, histories, row_id).withColumn("version", picked).drop("history")
 
 
-def _pick_from_timeline(events: DataFrame, versions: DataFrame) -> DataFrame:
+def _pick_from_timeline(events: DataFrame, versions: DataFrame, row_id: str) -> DataFrame:
     turns = _timeline(versions).select(
         "lead_id", F.col("at").alias("event_timestamp"), F.struct("at", "version").alias("turn")
     )
@@ -147,8 +156,8 @@ def _pick_from_timeline(events: DataFrame, versions: DataFrame) -> DataFrame:
         "last_turn",
         "turn",
         LEAD,
-        # A turn precedes the events of its instant; the hash lets a pile of those span slices.
-        ["event_timestamp", F.col("turn").isNull(), F.xxhash64(*events.columns)],
+        # A turn precedes the events of its instant; the id lets a pile of those span slices.
+        ["event_timestamp", F.col("turn").isNull(), row_id],
     )
     first = versions.groupBy("lead_id").agg(F.min("version").alias("first_version"))
     picked = F.expr("IF(last_turn IS NULL, first_version, last_turn.version)")

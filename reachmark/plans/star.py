@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from reachmark.functions.times import instant
 from reachmark.operators import dimensions
 from reachmark.operators.dimensions import DEFAULT_AGENT, Agent
-from reachmark.operators.keyed import absent_from, narrowed, stack
+from reachmark.operators.keyed import stack
 from reachmark.session import concurrently
 from reachmark.sources.warehouse import Warehouse
 
@@ -69,12 +69,8 @@ def extend_star(warehouse: Warehouse, events: DataFrame, agent: Agent = DEFAULT_
         lambda: warehouse.dim_date.insert_if_absent(dimensions.dim_date(events)),
         lambda: warehouse.dim_agent.insert_if_absent(dimensions.dim_agent(warehouse.spark, agent)),
     )
-    new = absent_from(fact, events, ["event_id"])
-    return warehouse.fact.append(
-        dimensions.load_fact(
-            new, narrowed(leads.read(), events, ["lead_id"]), campaigns.read(), top.event_sk, agent
-        )
-    )
+    new = dimensions.resolve_new_events(events, fact, leads.read(), campaigns.read())
+    return warehouse.fact.append(dimensions.load_fact(new, top.event_sk, agent))
 
 
 def highest_keys(keys: list[str], *tables: DataFrame) -> Row:

@@ -9,7 +9,7 @@ from reachmark.functions.events import INVITE, is_type
 from reachmark.functions.times import shifted
 from reachmark.functions.values import ratio
 from reachmark.operators.graph import connected_components
-from reachmark.operators.journeys import lead_events
+from reachmark.operators.journeys import with_lead_id
 from reachmark.operators.keyed import add_up, lookup
 from reachmark.operators.ordered import with_running_total
 from reachmark.operators.risk import CRITICAL, HEALTHY, calendar_counts, daily_counts, score_days
@@ -137,7 +137,7 @@ def overlap_groups(fact: DataFrame, leads: DataFrame) -> DataFrame:
     connects the same agents with one link per inviter.
     """
     versions = fact.where(is_type(INVITE)).select("lead_sk", "agent_sk").distinct()
-    invited = lead_events(versions, leads).select("lead_id", "agent_sk").distinct()
+    invited = with_lead_id(versions, leads).select("lead_id", "agent_sk").distinct()
     inviters = invited.groupBy("lead_id").agg(
         F.min("agent_sk").alias("least_inviter"), (F.count("*") > 1).alias("shared")
     )

@@ -6,16 +6,14 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reachmark.functions.events import ACCEPT, INVITE, REPLY, STATE_AFTER, is_type, state_name
+from reachmark.functions.events import ACCEPT, INVITE, REPLY, STATE_AFTER, state_name
 from reachmark.functions.times import day_of, instant, seconds_between, week_of, whole_periods
 from reachmark.functions.values import ratio
 from reachmark.operators.journeys import (
     FUNNEL,
-    around_touch,
     first_since_touch,
-    first_touch,
+    first_touches,
     funnel_steps,
-    lead_events,
     within,
 )
 from reachmark.operators.keyed import add_up
@@ -24,13 +22,13 @@ from reachmark.operators.ordered import with_running_total
 STAGES = tuple(STATE_AFTER[event_type].lower() for event_type in FUNNEL)
 
 
-def _leads_per_stage(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def _leads_per_stage(fact: DataFrame, leads: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     # Counting the times, not the rows, lets a stage's count share its work with the next stage.
     counts = [
         F.count(F.when(F.col("stage_no") == stage_no, F.col("reached_at"))).alias(name)
         for stage_no, name in enumerate(STAGES, start=1)
     ]
-    return funnel_steps(events, by).groupBy(*by).agg(*counts)
+    return funnel_steps(fact, leads, by).groupBy(*by).agg(*counts)
 
 
 def lead_funnel(fact: DataFrame, leads: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -47,13 +45,13 @@ def lead_funnel(fact: DataFrame, leads: DataFrame, by: Sequence[str] = ()) -> Da
             ratio(stage, STAGES[0]).alias("overall_rate"),
         )
 
-    totals = _leads_per_stage(lead_events(fact, leads), by)
+    totals = _leads_per_stage(fact, leads, by)
     return totals.select(*by, F.inline(F.array(*map(row, range(len(STAGES))))))
 
 
 def account_health_funnel(fact: DataFrame, leads: DataFrame, agents: DataFrame) -> DataFrame:
     """Each agent's funnel over its own facts. Agents without leads or without a row show too."""
-    reached = _leads_per_stage(lead_events(fact, leads), ["agent_sk"])
+    reached = _leads_per_stage(fact, leads, ["agent_sk"])
     everyone = add_up(["agent_sk"], reached, fact.select("agent_sk"), agents.select("agent_sk"))
     return everyone.join(agents, "agent_sk", "left").select(
         "agent_sk",
@@ -72,7 +70,7 @@ def stage_wait_percentiles(
     """Exact nearest-rank percentiles of the seconds that leads take to reach each stage."""
     wait = F.col("wait")
     waits = (
-        funnel_steps(lead_events(fact, leads))
+        funnel_steps(fact, leads)
         .where("stage_no > 1")
         .groupBy("stage_no", seconds_between("previous_at", "reached_at").alias("wait"))
         .agg(F.count("*").alias("ties"))
@@ -96,13 +94,12 @@ def stage_wait_percentiles(
     )
 
 
-def _first_invites(events: DataFrame, *attributes: str, **answers: str) -> DataFrame:
+def _first_invites(
+    fact: DataFrame, leads: DataFrame, *attributes: str, **answers: str
+) -> DataFrame:
     """Each lead's first invite, with the time of the first event since of each type named."""
-    return around_touch(
-        first_touch(events, INVITE, *attributes),
-        events.where(is_type(*answers.values())),
-        **{name: first_since_touch(event_type) for name, event_type in answers.items()},
-    )
+    firsts = {name: first_since_touch(event_type) for name, event_type in answers.items()}
+    return first_touches(fact, leads, INVITE, attributes, list(answers.values()), **firsts)
 
 
 def invite_cohorts(fact: DataFrame, leads: DataFrame) -> DataFrame:
@@ -112,7 +109,7 @@ def invite_cohorts(fact: DataFrame, leads: DataFrame) -> DataFrame:
         return F.count_if(within(answer, timedelta(days=days))).alias(f"{answer}_{days}d")
 
     return (
-        _first_invites(lead_events(fact, leads), "campaign_sk", accepted=ACCEPT, replied=REPLY)
+        _first_invites(fact, leads, "campaign_sk", accepted=ACCEPT, replied=REPLY)
         .groupBy("campaign_sk", week_of("touched_at").alias("cohort_week"))
         .agg(
             F.count("*").alias("invited"),
@@ -126,7 +123,7 @@ def invite_cohorts(fact: DataFrame, leads: DataFrame) -> DataFrame:
 def invite_timing(fact: DataFrame, leads: DataFrame) -> DataFrame:
     """Acceptance within a week, by the weekday (1 is Monday) and hour of the first invite."""
     return (
-        _first_invites(lead_events(fact, leads), accepted_at=ACCEPT)
+        _first_invites(fact, leads, accepted_at=ACCEPT)
         .groupBy(
             (F.weekday(day_of("touched_at")) + 1).alias("weekday_no"),
             F.hour("touched_at").alias("hour_of_day"),
@@ -141,11 +138,11 @@ def acceptance_survival(fact: DataFrame, leads: DataFrame, until: datetime) -> D
 
     A lead that is still waiting at ``until`` counts for as long as it was observed.
     """
-    observed = lead_events(fact.where(F.col("event_timestamp") < instant(until)), leads)
+    observed = fact.where(F.col("event_timestamp") < instant(until))
     ended = F.coalesce("accepted_at", instant(until))
     wait_days = whole_periods("touched_at", ended, timedelta(days=1)).cast("int")
     endings = (
-        _first_invites(observed, "campaign_sk", accepted_at=ACCEPT)
+        _first_invites(observed, leads, "campaign_sk", accepted_at=ACCEPT)
         .groupBy("campaign_sk", wait_days.alias("wait_days"))
         .agg(F.count("*").alias("ended"), F.count("accepted_at").alias("accepted"))
     )

@@ -10,8 +10,9 @@ from reachmark.functions.events import COUNTS, REPLY, conversion_rates, is_type,
 from reachmark.functions.times import day_of, month_of, week_of, weekday_name
 from reachmark.functions.values import ratio
 from reachmark.operators.dimensions import UNKNOWN_SEGMENT
-from reachmark.operators.journeys import lead_events
+from reachmark.operators.journeys import hot_leads, join_versions, lead_events, with_lead_id
 from reachmark.operators.keyed import add_up
+from reachmark.operators.skew import hot_keys
 from reachmark.operators.versions import lookup_as_of
 
 VOLUMES = ("total_events", *COUNTS)
@@ -44,7 +45,7 @@ def core_kpis(fact: DataFrame, leads: DataFrame, by: Sequence[str] = ()) -> Data
     """Volumes, distinct leads, conversion and pace. A lead's versions count as one lead."""
     days = fact.groupBy(*by, "date_sk").agg(*_volumes(), F.lit(1).alias("active_days"))
     versions = fact.select(*by, "lead_sk").distinct()
-    reached = lead_events(versions, leads).groupBy(*by, "lead_id").agg(F.lit(1).alias("leads"))
+    reached = with_lead_id(versions, leads).groupBy(*by, "lead_id").agg(F.lit(1).alias("leads"))
     rates = conversion_rates()
     return (
         add_up(by, days.drop("date_sk"), reached.drop("lead_id"))
@@ -89,10 +90,12 @@ def segment_performance(fact: DataFrame, leads: DataFrame) -> DataFrame:
 
     A fact points to the version that was current at loading, so the right one is looked up by time.
     """
-    events = fact.join(leads.select("lead_sk", "lead_id"), "lead_sk", "left")
+    events = join_versions(fact, leads.select("lead_sk", "lead_id"), "left").select(
+        "event_sk", "lead_id", "event_timestamp", "event_type"
+    )
     segment = F.coalesce("version.target_segment", F.lit(UNKNOWN_SEGMENT))
     return (
-        lookup_as_of(events.select("event_sk", "lead_id", "event_timestamp", "event_type"), leads)
+        lookup_as_of(events, leads, "event_sk", hot_leads(fact, leads))
         .groupBy(month_of("event_timestamp").alias("event_month"), segment.alias("segment"))
         .agg(*_volumes())
         .withColumns(conversion_rates())
@@ -113,7 +116,7 @@ def kpi_cube(fact: DataFrame, leads: DataFrame, agents: DataFrame) -> DataFrame:
     summed = add_up(CUBE_FILTERS, volumes.select(*CUBE_FILTERS, *VOLUMES))
 
     versions = fact.select(*origin, "lead_sk").distinct().join(tiers, "agent_sk", "left")
-    cells = lead_events(versions, leads).select(*CUBE_FILTERS, "lead_id").distinct()
+    cells = with_lead_id(versions, leads).select(*CUBE_FILTERS, "lead_id").distinct()
     reached = _every_subset(cells.repartition("lead_id")).distinct().withColumn("leads", F.lit(1))
 
     cube = add_up(["rolled_up", *CUBE_FILTERS], _every_subset(summed), reached.drop("lead_id"))
@@ -202,24 +205,22 @@ def wide_events(
     fact: DataFrame, leads: DataFrame, campaigns: DataFrame, agents: DataFrame
 ) -> DataFrame:
     """Every fact with the attributes of its dimensions, null where a key matches nothing."""
-    return (
-        fact.join(campaigns, "campaign_sk", "left")
-        .join(agents, "agent_sk", "left")
-        .join(leads, "lead_sk", "left")
-        .select(
-            "event_sk",
-            "event_id",
-            "event_type",
-            "event_timestamp",
-            day_of("event_timestamp").alias("full_date"),
-            month_of("event_timestamp").alias("event_month"),
-            weekday_name("event_timestamp").alias("day_of_week"),
-            "lead_id",
-            "target_segment",
-            "campaign_id",
-            "campaign_name",
-            F.col("status").alias("campaign_status"),
-            "agent_name",
-            "account_age_tier",
-        )
+    events = fact
+    for key, dimension in {"campaign_sk": campaigns, "agent_sk": agents, "lead_sk": leads}.items():
+        events = hot_keys(fact, key).lookup(events, dimension, "event_sk")
+    return events.select(
+        "event_sk",
+        "event_id",
+        "event_type",
+        "event_timestamp",
+        day_of("event_timestamp").alias("full_date"),
+        month_of("event_timestamp").alias("event_month"),
+        weekday_name("event_timestamp").alias("day_of_week"),
+        "lead_id",
+        "target_segment",
+        "campaign_id",
+        "campaign_name",
+        F.col("status").alias("campaign_status"),
+        "agent_name",
+        "account_age_tier",
     )

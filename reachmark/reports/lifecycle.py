@@ -19,7 +19,7 @@ from reachmark.functions.events import (
 )
 from reachmark.functions.times import day_of, instant, seconds_between
 from reachmark.operators.dimensions import DEFAULT_AGENT
-from reachmark.operators.journeys import EVENT_ORDER, lead_events, state_events
+from reachmark.operators.journeys import EVENT_ORDER, lead_events, state_events, with_lead_id
 from reachmark.operators.keyed import add_up, dedupe_last
 from reachmark.operators.ordered import SLICE, sliced, with_previous, with_row_number
 from reachmark.sources.scratch import materialize
@@ -174,7 +174,7 @@ def message_queue(fact: DataFrame, leads: DataFrame, agents: DataFrame, start: d
 def repeat_invites(fact: DataFrame, leads: DataFrame) -> DataFrame:
     """The leads invited more than once, with who invited them and how close together."""
     invites = fact.where(is_type(INVITE))
-    per_lead = lead_events(invites.groupBy("lead_sk").count(), leads).groupBy("lead_id")
+    per_lead = with_lead_id(invites.groupBy("lead_sk").count(), leads).groupBy("lead_id")
     repeated = per_lead.agg(F.sum("count").alias("invites")).where("invites > 1")
     order = ["event_timestamp", "event_sk"]
     suspects = lead_events(invites, leads.join(repeated, "lead_id", "left_semi")).select(

@@ -10,7 +10,8 @@ from reachmark.functions.payloads import from_payload
 from reachmark.functions.times import EPOCH, day_of, instant, seconds_between
 from reachmark.functions.values import evaluated_once, is_present, null_if_empty, ratio
 from reachmark.operators import validation
-from reachmark.operators.keyed import absent_from, add_up, lookup, narrowed
+from reachmark.operators.keyed import absent_from, add_up, narrowed
+from reachmark.operators.skew import hot_keys
 from reachmark.schemas import EVENT_FIELDS
 from reachmark.sources.scratch import materialize
 
@@ -124,9 +125,10 @@ def reused_event_ids(feed: DataFrame) -> DataFrame:
         )
         .where("copies > 1")
     )
-    suspects = narrowed(feed, repeated, ["event_id"]).select(*EVENT_FIELDS).distinct()
+    suspects = narrowed(feed, repeated, ["event_id"])
+    copies = hot_keys(feed, "event_id").lookup(suspects, repeated, "feed_seq", "inner")
     return (
-        lookup(suspects, repeated, ["event_id"], "inner")
+        copies.dropDuplicates(list(EVENT_FIELDS))
         .groupBy(*repeated.columns)
         .agg(
             F.count("*").alias("variants"),

@@ -11,8 +11,8 @@ from pyspark.sql import SparkSession
 def build_session(app_name: str = "reachmark") -> SparkSession:
     """The session of the command line; master and sizing come from ``spark-submit``.
 
-    The library itself runs on any session that leaves adaptive execution on, which is what
-    splits the hot keys of its joins.
+    The library itself runs on any session. At scale it wants adaptive execution, which splits the
+    skewed joins that are not salted.
     """
     return (
         SparkSession.builder.appName(app_name)
@@ -20,6 +20,7 @@ def build_session(app_name: str = "reachmark") -> SparkSession:
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .getOrCreate()
     )

@@ -2,8 +2,8 @@
 
 Each replacement is written to a subfolder of its own (``v00000001``, ``v00000002``, ...) and marked
 when it is whole. Readers take the newest marked one. A write that stops half-way leaves an unmarked
-folder that nobody reads, and a job may read the edition that it is replacing. Nothing is
-removed here; ``superseded_editions`` tells what may be.
+folder that nobody reads, and a job may read the edition that it is replacing. Nothing is removed
+here; ``superseded_editions`` tells what may be.
 """
 
 from collections.abc import Callable

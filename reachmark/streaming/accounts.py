@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reachmark.functions.events import COUNTS, INVITE, MESSAGE, is_type
-from reachmark.operators.keyed import lookup
 from reachmark.operators.ordered import with_row_number
 from reachmark.operators.risk import daily_counts, recent_days, score_days
+from reachmark.operators.skew import hot_keys
 from reachmark.schemas import AGENT, DOUBLE, INT, LONG, TEXT, TIME, schema
 from reachmark.sources.folders import Folder
 from reachmark.sources.tables import Table
@@ -84,7 +84,8 @@ class CapAlertStream(StreamJob):
         self.tallies.write(self._tallied(batch, batch_id), batch_id)
 
         breached = self.tallies.written_by(batch_id).where("breach_no > sent_before")
-        suspects = lookup(batch, breached, key, "inner")
+        hot = hot_keys(batch, "agent_sk")
+        suspects = hot.lookup(batch, breached, "event_sk", "inner", ["date_sk", "event_type"])
         numbered = with_row_number(suspects, "place", key, ["event_sk"])
         self.alerts.write(numbered.where("sent_before + place = breach_no"), batch_id)
 

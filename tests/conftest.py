@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from reachmark.operators.keyed import NARROW_FROM_SETTING
+from reachmark.operators.skew import SALT_FROM_SETTING
 from reachmark.sources.folders import Folder
 from reachmark.sources.warehouse import Warehouse
 from tests.awkward import AwkwardTables
@@ -22,6 +23,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("scratch")))
@@ -40,6 +43,7 @@ def spread_spark(spark) -> SparkSession:
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set(NARROW_FROM_SETTING, "1")
+    session.conf.set(SALT_FROM_SETTING, "1")
     return session
 
 

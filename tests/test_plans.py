@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from reachmark.functions.events import EVENT_TYPES
 from reachmark.operators import keyed
-from reachmark.operators.dimensions import with_dimension_keys
+from reachmark.operators.dimensions import resolve_new_events
 from reachmark.operators.risk import risk_scores
+from reachmark.operators.skew import hot_keys
 from reachmark.operators.versions import lookup_as_of
 from reachmark.reports import funnels, lifecycle
 from reachmark.schemas import DIM_CAMPAIGN, STAGING
@@ -17,7 +18,7 @@ from reachmark.sources.feeds import ParquetFeed
 from reachmark.sources.literals import no_rows
 from reachmark.sources.warehouse import Warehouse, dataset_path, read_table
 from tests.building import at, csv_feed, frame
-from tests.comparing import physical_plan
+from tests.comparing import physical_plan, rows_of
 
 
 def final_plan(rows: DataFrame) -> str:
@@ -53,7 +54,7 @@ def test_a_bucketed_history_is_not_shuffled_for_a_load(spread_spark, tmp_path):
 
 @pytest.fixture(scope="module")
 def hot_tables(spark):
-    """Facts of which one lead has a third, in a session with scaled-down thresholds."""
+    """Facts of which one lead has a third, with only adaptive execution to split them."""
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", "64")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
@@ -98,5 +99,20 @@ def test_lookups_of_a_hot_lead_are_split(hot_tables):
         "event_id", "event_type", "event_timestamp", "hex(lead_sk) AS lead_id", "'' AS campaign_id"
     )
     campaigns = no_rows(fact.sparkSession, DIM_CAMPAIGN)
-    for rows in (lookup_as_of(events, leads), with_dimension_keys(events, leads, campaigns)):
+    resolved = resolve_new_events(events, fact.limit(0), leads, campaigns)
+    for rows in (lookup_as_of(events, leads), resolved):
         assert "SortMergeJoin(skew=true)" in final_plan(rows.agg(F.max(F.xxhash64("*"))))
+
+
+@pytest.mark.parametrize("hot_value", ["7", "NULL"])
+def test_salting_evens_out_a_join_and_keeps_its_rows(spread_spark, hot_value):
+    rows = spread_spark.range(60_000).selectExpr("id", f"IF(id % 3 = 0, {hot_value}, id) AS key")
+    table = spread_spark.range(0, 60_000, 7).selectExpr("id AS key", "-id AS value")
+    hot = hot_keys(rows, "key")
+    salted, plain = hot.lookup(rows, table, "id"), keyed.lookup(rows, table, ["key"])
+
+    def largest_task(joined: DataFrame) -> int:
+        return max(size for _, size in joined.groupBy(F.spark_partition_id()).count().collect())
+
+    assert len(hot.pieces) == 1 and rows_of(salted) == rows_of(plain)
+    assert largest_task(salted) < 16_000 and largest_task(plain) > 26_000

@@ -31,7 +31,7 @@ def checks(request) -> Iterator[dict[tuple[str, str], Future]]:
         if getattr(item, "function", None) is test_query
     ]
     fixture = request.getfixturevalue
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     yield {
         (name, tables): pool.submit(check, fixture(SESSION_FOR[tables]), name, fixture(tables))
         for name, tables in selected

@@ -153,7 +153,8 @@ def test_both_ways_of_looking_up_a_version_equal_brute_force(spread_spark, short
     found = lookup_as_of(
         frame(spread_spark, "lead_id string, event_timestamp timestamp_ntz", events),
         frame(spread_spark, DIM_LEAD, versions),
-        short_history,
+        row_id="event_timestamp",
+        short_history=short_history,
     )
     rows = rows_of(found, "lead_id", "event_timestamp", "version.lead_sk")
     assert len(rows) == len(events)
