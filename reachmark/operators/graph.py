@@ -1,6 +1,6 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reachmark.operators.keyed import lookup
@@ -11,8 +11,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """The ``component`` of each ``node`` of the undirected edges from ``source`` to ``target``.
 
     A component is named after one of its nodes, and a loop declares a node without links. In each
-    pass every node merges into its neighbour with the lowest hash, which shrinks the graph by a
-    constant factor. So the passes grow with the logarithm of the graph's size, not its diameter.
+    pass every node merges into its lowest neighbour. Going by name collapses clusters at once, and
+    every third pass goes by hash, which shrinks any graph by a constant factor. So the passes grow
+    with the logarithm of the graph's size, not its diameter.
     """
     ends = F.explode(F.array("source", "target")).alias("node")
     merges = [edges.select(ends).distinct().withColumn("component", F.col("node"))]
@@ -32,11 +33,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:
-    """For each node, the one with the lowest hash among itself and its neighbours."""
-    source, target = (
-        F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node"))
-        for end in ("source", "target")
-    )
+    """For each node, the lowest among itself and its neighbours."""
+
+    def rank(end: str) -> Column:
+        mixed = F.xxhash64(F.lit(seed), end) if seed % 3 == 0 else F.lit(0)
+        return F.struct(mixed.alias("hash"), F.col(end).alias("node"))
+
+    source, target = rank("source"), rank("target")
     offers = links.select(
         F.explode(F.array("source", "target")).alias("node"), F.least(source, target).alias("offer")
     )
