@@ -28,6 +28,10 @@ EVENT_AS_TEXT = schema(**dict.fromkeys(EVENT_FIELDS, TEXT))
 EVENT_FEED = schema(schema(feed_seq=LONG, delivery_date=DATE), EVENT)
 LANDING_LINES = schema(line_id=LONG, file_name=TEXT, line_text=TEXT)
 LEAD_CHANGES = schema(change_id=LONG, lead_id=TEXT, target_segment=TEXT, changed_at=TIME)
+CAMPAIGN_COSTS = schema(
+    cost_id=LONG, campaign_sk=LONG, cost_date=DATE, spend_cents=LONG, reply_value_cents=LONG
+)
+AGENT_RESTRICTIONS = schema(restriction_id=LONG, agent_sk=LONG, notice_type=TEXT, issued_at=TIME)
 
 # What a load writes
 
@@ -77,6 +81,16 @@ FACT = schema(
     event_timestamp=TIME,
 )
 MODELLED_RUNS = schema(run_id=TEXT, staged_rows=LONG)
+STAR_CHANGES = schema(
+    change_no=LONG,
+    finished=BOOLEAN,
+    days=T.ArrayType(INT),
+    event_sk=LONG,
+    lead_sk=LONG,
+    campaign_sk=LONG,
+    facts=LONG,
+    all_staged=BOOLEAN,
+)
 
 # What identifies an account, and a lead across its versions.
 AGENT = ["agent_sk"]
@@ -95,6 +109,15 @@ QUALITY_SCORES = schema(
     status=TEXT,
 )
 QUALITY_HISTORY = schema(schema(dq_run_id=TEXT, run_timestamp=TIME), QUALITY_SCORES)
+DAILY_COUNTS = schema(
+    date_sk=INT,
+    invites=LONG,
+    accepts=LONG,
+    messages=LONG,
+    replies=LONG,
+    ghosted=LONG,
+    change_no=LONG,
+)
 DAILY_RISK = schema(
     date_sk=INT,
     total_invites=LONG,

@@ -3,14 +3,17 @@
 Each replacement is written to a subfolder of its own (``v00000001``, ``v00000002``, ...) and marked
 when it is whole. Readers take the newest marked one. A write that stops half-way leaves an unmarked
 folder that nobody reads, and a job may read the edition that it is replacing. Nothing is removed
-here; ``superseded_editions`` tells what may be.
+here; ``unused_folders`` tells what may be.
 """
 
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Iterator
 
 from reachmark.sources.folders import Folder
+from reachmark.sources.publishing import REPLACED
 
 _COMPLETE = "_COMPLETE"
+_HOLDS_ONLY_DATA = re.compile(r"v\d{8}|.*=.*|_.*|checkpoint")
 
 
 def _name(number: int) -> str:
@@ -36,6 +39,16 @@ def superseded_editions(folder: Folder) -> list[Folder]:
     return [edition for edition in editions if edition.path < current.path]
 
 
+def unused_folders(folder: Folder) -> Iterator[Folder]:
+    """The superseded editions and the replaced contents at any depth below the folder."""
+    yield from superseded_editions(folder)
+    for name in folder.names(folders_only=True):
+        if name == REPLACED:
+            yield folder / name
+        elif not _HOLDS_ONLY_DATA.fullmatch(name):
+            yield from unused_folders(folder / name)
+
+
 def publish_edition(folder: Folder, write: Callable[[str], None]) -> Folder:
     """Call ``write`` with the path of a new edition, then make that edition the current one."""
     edition = folder / _name(max(_numbers(folder), default=0) + 1)

@@ -1,5 +1,6 @@
 """Exporting events as time-ordered CSV files in the format that the load reads."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -9,38 +10,41 @@ from reachmark.functions.csv_lines import CSV_DIALECT
 from reachmark.functions.values import null_if_empty
 from reachmark.operators.ordered import numbered_as_read
 from reachmark.schemas import EVENT, EVENT_FIELDS, TEXT
-from reachmark.sources.editions import current_edition, publish_edition
 from reachmark.sources.folders import Folder
+from reachmark.sources.publishing import publish_folders
 
-_FORMAT = {
+CSV_FORMAT = {
     **CSV_DIALECT,
     "header": "true",
     "lineSep": "\n",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 
-# File names carry a five-digit task number, so beyond this they would not sort in record order.
-_MAX_FILES = 100_000
+# File names carry a five-digit task number, so beyond this each task writes several files.
+_MAX_TASKS = 100_000
 
 
 def export_sorted_csv(
-    events: DataFrame, folder: Folder, tie_breakers: Sequence[str] = ("event_id",)
-) -> Folder:
+    events: DataFrame,
+    folder: Folder,
+    tie_breakers: Sequence[str] = ("event_id",),
+    records_per_file: int = 400_000,
+) -> None:
     """Replace the folder's export with the events in time order, untimed ones last.
 
-    Each file has the header, and files taken in name order continue one another. Returns the
-    edition that holds them.
+    Each file has the header and about ``records_per_file`` records, and files taken in name order
+    continue one another.
     """
-    files = min(int(folder.spark.conf.get("spark.sql.shuffle.partitions")), _MAX_FILES)
+    tasks = min(max(math.ceil(events.count() / records_per_file), 1), _MAX_TASKS)
     order = [F.asc_nulls_last("event_timestamp"), *tie_breakers]
     text = {field.name: null_if_empty(field.name) for field in EVENT if field.dataType == TEXT}
-    ordered = events.repartitionByRange(files, *order).sortWithinPartitions(*order)
-    writer = ordered.withColumns(text).select(*EVENT_FIELDS).write
-    return publish_edition(folder, writer.options(**_FORMAT).csv)
+    ordered = events.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+    writer = ordered.withColumns(text).select(*EVENT_FIELDS).write.options(**CSV_FORMAT)
+    publish_folders({folder: writer.option("maxRecordsPerFile", 2 * records_per_file).csv})
 
 
 def read_export(folder: Folder) -> DataFrame:
-    """The folder's current export, with each record's place across all files as ``record_no``."""
-    reader = folder.spark.read.schema(EVENT).options(**_FORMAT, multiLine="true")
-    records = reader.csv(current_edition(folder).path)
+    """The folder's export, with each record's place across all files as ``record_no``."""
+    reader = folder.spark.read.schema(EVENT).options(**CSV_FORMAT, multiLine="true")
+    records = reader.csv(folder.path)
     return numbered_as_read(records, "record_no", part=F.col("_metadata.file_name"))

@@ -1,6 +1,6 @@
 """Folder operations on whichever file system a path names (HDFS, an object store, local disk).
 
-There is deliberately no way to delete: the library only ever adds files.
+There is deliberately no way to delete: what the library replaces, it keeps.
 """
 
 from functools import cached_property
@@ -34,6 +34,16 @@ class Folder:
         """The absolute path, with its file system."""
         return self._file_system.makeQualified(self._path).toString()
 
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self._path.getName()
+
+    @property
+    def parent(self) -> "Folder":
+        """The folder that holds this one."""
+        return Folder(self.spark, self.uri().rpartition("/")[0])
+
     def exists(self) -> bool:
         """Whether there is a file or folder at the path."""
         return self._file_system.exists(self._path)
@@ -46,13 +56,20 @@ class Folder:
         """Create the folder and its parents, unless it exists."""
         self._file_system.mkdirs(self._path)
 
-    def names(self, pattern: str = "*") -> list[str]:
+    def names(self, pattern: str = "*", folders_only: bool = False) -> list[str]:
         """The sorted names of what lies directly inside and matches the glob pattern."""
         if not self.exists():
             return []
         entries = self._file_system.listStatus(self._path, self._hadoop("GlobFilter")(pattern))
-        return sorted(entry.getPath().getName() for entry in entries)
+        wanted = (entry for entry in entries if not folders_only or entry.isDirectory())
+        return sorted(entry.getPath().getName() for entry in wanted)
 
     def touch(self, name: str) -> None:
         """Create an empty file inside."""
         self._file_system.create((self / name)._path, False).close()
+
+    def move_to(self, target: "Folder") -> None:
+        """Rename the folder to a path on the same file system at which there is nothing yet."""
+        target.parent.create()
+        if target.exists() or not self._file_system.rename(self._path, target._path):
+            raise OSError(f"Could not move {self.path} to {target.path}")

@@ -4,6 +4,7 @@ Parquet enforces no keys and cannot update a row, so each way of writing is spel
 
 * ``Table`` only grows; ``insert_if_absent`` is an anti-join and an append.
 * ``BucketableTable`` can be stored so that this anti-join does not shuffle it.
+* ``PartitionedTable`` can have some of its partitions rewritten.
 * ``SnapshotTable`` can also be rewritten whole, safely.
 * ``UpsertTable`` appends changed rows and resolves them on reading, so that a write costs as much
   as the change and not as much as the table.
@@ -22,6 +23,7 @@ from reachmark.operators.keyed import absent_from, dedupe_last, matching, replac
 from reachmark.sources.editions import current_edition, publish_edition
 from reachmark.sources.folders import Folder
 from reachmark.sources.literals import no_rows
+from reachmark.sources.publishing import PENDING, REPLACED, new_name
 
 
 def _own_attempt() -> tuple[str, str]:
@@ -147,6 +149,48 @@ class BucketableTable(Table):
             rows.select(spark.table(name).columns).write.insertInto(name)
 
 
+@dataclass
+class PartitionedTable(Table):
+    """A table partitioned by one integer column, whose partitions can be rewritten.
+
+    The new partitions are written beside the table and then swapped in, and the old ones are kept
+    under ``_replaced``. If the swap stops half-way, reading fails until ``create`` has finished it.
+    """
+
+    _SWAPPING = "_swapping"
+
+    def create(self) -> None:
+        super().create()
+        self._finish_swap()
+
+    def read(self) -> DataFrame:
+        if (self.folder / self._SWAPPING).exists():
+            raise RuntimeError(f"{self.folder.path} is being rewritten; if that stopped, run init")
+        return super().read()
+
+    def replace_partitions(self, rows: DataFrame, values: Sequence[int]) -> None:
+        """Make the rows, which may come from the table, all that these partitions hold."""
+        (column,) = self.partition_by
+        draft = self.folder.parent / PENDING / self.folder.name / new_name()
+        self._write(rows, draft.path)
+        for value in values:
+            (draft / f"{column}={value}").create()
+        draft.move_to(self.folder / self._SWAPPING)
+        self._finish_swap()
+        if self.seed is not None:
+            self.seed = self.seed.where(~F.col(column).isin(values))
+
+    def _finish_swap(self) -> None:
+        incoming = self.folder / self._SWAPPING
+        if incoming.exists():
+            kept = self.folder.parent / REPLACED / self.folder.name / new_name()
+            for name in incoming.names("*=*"):
+                if (self.folder / name).exists():
+                    (self.folder / name).move_to(kept / name)
+                (incoming / name).move_to(self.folder / name)
+            incoming.move_to(kept / self._SWAPPING)
+
+
 @dataclass
 class SnapshotTable(Table):
     """A table that can be replaced, also by rows computed from itself."""

@@ -5,8 +5,15 @@ from pyspark.sql import DataFrame, SparkSession
 from reachmark import schemas
 from reachmark.sources.cursors import CursorTable
 from reachmark.sources.folders import Folder
+from reachmark.sources.publishing import publish_parquet
 from reachmark.sources.scratch import scratch_folder
-from reachmark.sources.tables import BucketableTable, SnapshotTable, Table, UpsertTable
+from reachmark.sources.tables import (
+    BucketableTable,
+    PartitionedTable,
+    SnapshotTable,
+    Table,
+    UpsertTable,
+)
 
 # A run's outcome outranks its start, and a retry that succeeds outranks the failure before it.
 _RUN_PROGRESS = "CASE status WHEN 'RUNNING' THEN 0 WHEN 'SUCCESS' THEN 2 ELSE 1 END"
@@ -37,16 +44,25 @@ class Warehouse:
         self.dim_agent = SnapshotTable(root / "dim_agent", schemas.DIM_AGENT, ["agent_sk"])
         self.dim_campaign = Table(root / "dim_campaign", schemas.DIM_CAMPAIGN, ["campaign_id"])
         self.dim_lead = SnapshotTable(root / "dim_lead", schemas.DIM_LEAD, ["lead_sk"])
-        self.fact = BucketableTable(
+        self.fact = PartitionedTable(
             root / "fct_agent_events", schemas.FACT, ["event_id"], partition_by=["date_sk"]
         )
         self.modelled_runs = Table(
             root / "modelled_runs", schemas.MODELLED_RUNS, ["run_id", "staged_rows"]
         )
+        self.star_changes = UpsertTable(
+            root / "star_changes", schemas.STAR_CHANGES, ["change_no"], rank="finished"
+        )
+
+        self.costs = Table(root / "campaign_costs", schemas.CAMPAIGN_COSTS, ["cost_id"])
+        self.restrictions = Table(
+            root / "agent_restrictions", schemas.AGENT_RESTRICTIONS, ["restriction_id"]
+        )
 
         self.quality_history = Table(
             root / "dq_results_history", schemas.QUALITY_HISTORY, ["dq_run_id"]
         )
+        self.daily_counts = SnapshotTable(root / "daily_counts", schemas.DAILY_COUNTS, ["date_sk"])
         self.daily_risk = SnapshotTable(
             root / "fct_daily_risk_scores", schemas.DAILY_RISK, ["date_sk"]
         )
@@ -63,19 +79,20 @@ class Warehouse:
     def create_tables(self, id_buckets: int | None = None) -> None:
         """Create the tables that are missing and leave the others alone.
 
-        ``id_buckets`` makes a new warehouse bucket staging and the fact by event id.
+        New staging is bucketed by event id, so that no load has to shuffle the stored ids. It has
+        as many buckets as the session has shuffle partitions, unless ``id_buckets`` says otherwise.
         """
         existing = self.root.names()
         for name, table in self.tables.items():
-            if name not in existing:
+            if name not in existing or table is self.fact:
                 table.create()
-        if id_buckets:
-            self.staging.use_buckets(id_buckets)
-            self.fact.use_buckets(id_buckets)
+        if id_buckets or self.staging.seed is None and self.staging.folder.is_empty():
+            usual = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            self.staging.use_buckets(id_buckets or usual)
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the derived table of that name with the rows, and return them as stored."""
-        return SnapshotTable(self.root / name, rows.schema.toNullable(), key=()).replace(rows)
+        return publish_parquet(rows, self.root / name)
 
 
 def dataset_path(data_dir: str, name: str) -> str:

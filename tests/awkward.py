@@ -54,6 +54,8 @@ class AwkwardTables:
                 (5, "negative", "1+ Year", -1, -1),
                 (9, "idle", "1+ Year", 30, 60),
             ],
+            "campaign_costs": self.campaign_costs(),
+            "agent_restrictions": self.agent_restrictions(),
         }
 
     def pick(self, *options):
@@ -157,6 +159,28 @@ class AwkwardTables:
             for run_id in RUNS[:-1]
         ]
 
+    def campaign_costs(self) -> list:
+        lines = [
+            (
+                number,
+                self.hot_or(1, self.pick(0, 2, 3, 88, None)),
+                self.pick(*[self.time().date()] * 10, None),
+                self.pick(250, 40, 0, -300, None),
+                self.pick(0, 90, 500, None, None, None),
+            )
+            for number in range(150)
+        ]
+        return self.with_copies(lines)
+
+    def agent_restrictions(self) -> list:
+        kinds = ("WARNED", "WARNED", "RESTRICTED", "BANNED", "LIFTED", "warned", "BANNED ", None)
+        notices = [
+            (self.hot_or(2, self.pick(1, 4, 6, 8, None)), self.pick(*kinds), self.time())
+            for _ in range(60)
+        ]
+        rows = self.with_copies([*notices, (1, "BANNED", None)])
+        return [(number, *notice) for number, notice in enumerate(rows)]
+
     def dim_lead(self) -> list:
         versions = []
         for lead in ["test-lead", *LEADS[5:]]:

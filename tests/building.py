@@ -19,6 +19,8 @@ TABLE_SCHEMAS = {
     "event_feed": schemas.EVENT_FEED,
     "landing_lines": schemas.LANDING_LINES,
     "lead_changes": schemas.LEAD_CHANGES,
+    "campaign_costs": schemas.CAMPAIGN_COSTS,
+    "agent_restrictions": schemas.AGENT_RESTRICTIONS,
     "stg_events": schemas.STAGING,
     "dead_letters": schemas.DEAD_LETTERS,
     "load_runs": schemas.LOAD_RUNS,

@@ -12,13 +12,13 @@ MESSAGE = "planned crash"
 
 
 @contextmanager
-def crash_at(table: Table, after_writing: bool = False) -> Iterator[None]:
-    """Make appending to the table raise, and require the body to fail for that reason."""
+def crash_at(table: Table | type[Table], after_writing: bool = False) -> Iterator[None]:
+    """Make appending to the table, or to any, raise, and require the body to fail of it."""
     append = table.append
 
-    def failing(rows):
+    def failing(*arguments):
         if after_writing:
-            append(rows)
+            append(*arguments)
         raise RuntimeError(MESSAGE)
 
     with patch.object(table, "append", failing), pytest.raises(Exception, match=MESSAGE):

@@ -5,13 +5,16 @@ import random
 from pathlib import Path
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from reachmark.schemas import EVENT, EVENT_FIELDS, INT, TEXT, schema
 from reachmark.sources.exports import export_sorted_csv, read_export
+from reachmark.sources.feeds import CsvFeed
 from reachmark.sources.folders import Folder
+from reachmark.sources.publishing import publish_parquet
 from reachmark.sources.scratch import scratch_folder
 from reachmark.sources.tables import BucketableTable, SnapshotTable, Table, UpsertTable
 from reachmark.sources.warehouse import read_table, trial_warehouse
@@ -136,18 +139,42 @@ def test_any_text_survives_an_export_in_order(spark, folder):
     events = [(text(), draw.choice(moments), text(), text(), text(), seq) for seq in range(2000)]
     events.append((*EVENT_FIELDS[:1], None, *EVENT_FIELDS[2:], 2000))
     export_sorted_csv(frame(spark, EVENT, [("from an earlier export",)]), folder)
-    edition = export_sorted_csv(frame(spark, schema(EVENT, seq=INT), events), folder, ["seq"])
+    export_sorted_csv(frame(spark, schema(EVENT, seq=INT), events), folder, ["seq"], 200)
 
     events.sort(key=lambda event: (event[1] or at("9999-01-01"), event[5]))
     expected = [tuple(value or None for value in event[:5]) for event in events]
     assert rows_of(read_export(folder)) == [(no, *event) for no, event in enumerate(expected, 1)]
 
-    records, files = [], sorted(Path(edition.path).glob("*.csv"))
+    records, files = [], sorted(Path(folder.path).rglob("*.csv"))
     for file in files:
         with file.open(newline="", encoding="utf-8") as lines:
             header, *rest = csv.reader(lines, strict=True)
         assert tuple(header) == EVENT_FIELDS
         records += rest
-    assert len(files) > 1
+    assert len(files) == 11
     assert records[0][1] == "1969-12-31 23:59:59.000000"
     assert [record[3] or None for record in records] == [event[3] for event in expected]
+
+
+def test_a_load_of_an_export_sees_only_the_latest(spark, folder):
+    for ids in (["removed", "kept"], ["kept", "new"]):
+        export_sorted_csv(frame(spark, EVENT, zip(ids)), folder)
+    assert rows_of(CsvFeed(folder.path).scan(spark), "event_id") == [("kept",), ("new",)]
+
+
+def test_any_reader_of_a_published_folder_sees_only_the_last_whole_write(spark, folder):
+    for value in ("first", "second"):
+        publish_parquet(frame(spark, PAIR, [(1, value), (2, value)]), folder)
+    with pytest.raises(Exception, match="lost machine"):
+        publish_parquet(spark.range(1).select(F.raise_error("lost machine").cast("int")), folder)
+    assert rows_of(spark.read.parquet(folder.path)) == [(1, "second"), (2, "second")]
+    assert pq.read_table(folder.path)["value"].to_pylist() == ["second"] * 2
+    (earlier,) = Path(folder.path).parent.glob("_replaced/folder/*")
+    assert pq.read_table(earlier)["value"].to_pylist() == ["first"] * 2
+
+
+def test_a_folder_of_other_files_is_not_published_over(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("someone else's")
+    with pytest.raises(ValueError, match="not published"):
+        publish_parquet(spark.range(1), Folder(spark, tmp_path))
+    assert [file.name for file in tmp_path.iterdir()] == ["notes.txt"]
