@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from reachmark import schemas
 from reachmark.functions.times import END_OF_TIME, date_key, day_of, instant, weekday_name
-from reachmark.operators.keyed import absent_from, lookup, narrowed
-from reachmark.operators.ordered import surrogate_keys
-from reachmark.operators.skew import hot_keys
+from reachmark.operators.keyed import absent_from, lookup
+from reachmark.operators.ordered import spaced_keys, surrogate_keys
+from reachmark.operators.skew import MOST_HOT_KEYS, HotKeys
+from reachmark.session import concurrently
 from reachmark.sources.literals import literal_rows
+from reachmark.sources.scratch import materialize
 
 UNKNOWN_SEGMENT = "Unknown"
 NEW_CAMPAIGN_STATUS = "ACTIVE"
@@ -30,6 +32,36 @@ class Agent(NamedTuple):
 DEFAULT_AGENT = Agent(1, "Primary_Agent", "1+ Year", 30, 60)
 
 
+class Members:
+    """The distinct ``leads``, ``campaigns`` and ``dates`` of some events, from one scan of them.
+
+    Each has the ``event_timestamp`` of its first event, so it can stand in for the events. The same
+    aggregate gives their number, their ``days`` as date keys and their ``hot_leads``.
+    """
+
+    def __init__(self, events: DataFrame) -> None:
+        spark, kinds = events.sparkSession, ["lead_id", "campaign_id", "date_sk"]
+        dated = events.withColumn("date_sk", date_key("event_timestamp"))
+        members = materialize(
+            dated.groupingSets([[kind] for kind in kinds], *kinds).agg(
+                F.min("event_timestamp").alias("event_timestamp"),
+                F.count("*").alias("events"),
+                F.coalesce(*[F.when(F.grouping(kind) == 0, kind) for kind in kinds]).alias("kind"),
+            )
+        )
+        self.leads, self.campaigns, self.dates = (
+            members.where(F.col("kind") == kind).select(kind, "events", "event_timestamp")
+            for kind in kinds
+        )
+        busiest = self.leads.select("lead_id", "events").orderBy(F.desc("events"))
+        per_day, common = concurrently(
+            spark, self.dates.collect, busiest.limit(MOST_HOT_KEYS).collect
+        )
+        self.days = sorted(day.date_sk for day in per_day)
+        self.events = sum(day.events for day in per_day)
+        self.hot_leads = HotKeys.among(spark, "lead_id", common, self.events)
+
+
 def dim_date(events: DataFrame) -> DataFrame:
     """One row for each day with events."""
     days = events.select(day_of("event_timestamp").alias("full_date")).distinct()
@@ -77,25 +109,25 @@ def dim_lead(events: DataFrame, stored: DataFrame, after: int) -> DataFrame:
     )
 
 
-def resolve_new_events(
-    events: DataFrame, stored: DataFrame, leads: DataFrame, campaigns: DataFrame
+def with_dimension_keys(
+    events: DataFrame, leads: DataFrame, campaigns: DataFrame, hot_leads: HotKeys
 ) -> DataFrame:
-    """The events that the ``stored`` fact lacks, with ``lead_sk`` and ``campaign_sk`` or nulls.
+    """The events with their ``lead_sk`` and ``campaign_sk``, or nulls.
 
     An event takes its lead's current version, the lowest key if a damaged dimension has several.
     """
-    own_leads = narrowed(leads.where("is_current"), events, ["lead_id"])
-    current = own_leads.groupBy("lead_id").agg(F.min("lead_sk").alias("lead_sk"))
+    current = leads.where("is_current").groupBy("lead_id").agg(F.min("lead_sk").alias("lead_sk"))
     known = campaigns.groupBy("campaign_id").agg(F.min("campaign_sk").alias("campaign_sk"))
-    new = lookup(absent_from(stored, events, ["event_id"]), known, ["campaign_id"])
-    resolved = hot_keys(events, "lead_id").lookup(new, current, "event_id")
-    return resolved.select("event_id", "lead_sk", "campaign_sk", "event_type", "event_timestamp")
+    return hot_leads.lookup(lookup(events, known, ["campaign_id"]), current, "event_id")
 
 
-def load_fact(resolved: DataFrame, after: int, agent: Agent = DEFAULT_AGENT) -> DataFrame:
-    """One fact per resolved event, in time order and keyed in that order above ``after``."""
+def load_fact(
+    resolved: DataFrame, after: int, at_most: int, agent: Agent = DEFAULT_AGENT
+) -> DataFrame:
+    """A fact for each of ``at_most`` so many events, keyed in time order above ``after``."""
+    needed = resolved.drop("lead_id", "campaign_id")
     return (
-        surrogate_keys(resolved, "event_sk", ["event_timestamp", "event_id"], after)
+        spaced_keys(needed, "event_sk", ["event_timestamp", "event_id"], after, at_most)
         .withColumn("date_sk", date_key("event_timestamp"))
         .withColumn("agent_sk", F.lit(agent.agent_sk).cast("long"))
         .select(schemas.FACT.names)

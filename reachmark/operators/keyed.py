@@ -32,14 +32,19 @@ def estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
-def narrowed(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+def narrowed(
+    stored: DataFrame, batch: DataFrame, keys: Sequence[str], at_most: int | None = None
+) -> DataFrame:
     """All stored rows that share a key with the batch, and perhaps others.
 
-    It keeps a join with a small batch from shuffling a long history: the batch's keys are counted
-    and, if few enough, broadcast as 8-byte hashes that filter the scan. Otherwise it does nothing.
+    It keeps a join with a small batch from shuffling a long history: the batch's keys, if few
+    enough, are broadcast as 8-byte hashes that filter the scan. Otherwise it does nothing. The
+    batch is counted, unless the caller knows that it has ``at_most`` so many rows.
     """
     large = int(stored.sparkSession.conf.get(NARROW_FROM_SETTING, str(_NARROW_FROM_DEFAULT)))
-    if estimated_bytes(stored.select(*keys)) < large or batch.count() > MAX_BROADCAST_KEYS:
+    if estimated_bytes(stored.select(*keys)) < large:
+        return stored
+    if (batch.count() if at_most is None else at_most) > MAX_BROADCAST_KEYS:
         return stored
     hashes = batch.select(F.xxhash64(*keys).alias("_hash"))
     return stored.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_hash"), "left_semi")
@@ -50,9 +55,11 @@ def matching(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFr
     return lookup(narrowed(stored, batch, keys), batch.select(*keys).distinct(), keys, "left_semi")
 
 
-def absent_from(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of the batch whose key is not stored."""
-    return batch.join(narrowed(stored, batch, keys), list(keys), "left_anti")
+def absent_from(
+    stored: DataFrame, batch: DataFrame, keys: Sequence[str], at_most: int | None = None
+) -> DataFrame:
+    """The rows of the batch whose key is not stored. For ``at_most``, see ``narrowed``."""
+    return batch.join(narrowed(stored, batch, keys, at_most), list(keys), "left_anti")
 
 
 def _one_per_key(

@@ -17,6 +17,9 @@ from reachmark.sources.scratch import materialize
 
 SLICE = "_slice"
 
+# ``monotonically_increasing_id`` counts a partition's rows in its low 33 bits.
+_ROWS_PER_PARTITION = 2**33
+
 Keys = Sequence[str]
 Order = Sequence[ColumnOrName]
 
@@ -80,6 +83,18 @@ def surrogate_keys(rows: DataFrame, name: str, order_by: Order, after: int) -> D
     return numbered_as_read(in_order, name, F.spark_partition_id(), after)
 
 
+def spaced_keys(rows: DataFrame, name: str, order_by: Order, after: int, at_most: int) -> DataFrame:
+    """Like ``surrogate_keys`` for ``at_most`` so many rows, but with gaps and without a checkpoint.
+
+    Every task has room for all the rows. The order must be total, so that a task that is run again
+    hands out the same keys.
+    """
+    in_order = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+    place = F.monotonically_increasing_id() % _ROWS_PER_PARTITION
+    key = F.spark_partition_id().cast("long") * at_most + place + after + 1
+    return in_order.select(key.alias(name), *rows.columns)
+
+
 def numbered_as_read(rows: DataFrame, name: str, part: Column, after: int = 0) -> DataFrame:
     """Number the rows from ``after + 1`` as they lie, without a shuffle.
 

@@ -9,7 +9,7 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachmark.operators.keyed import estimated_bytes, lookup
@@ -18,8 +18,9 @@ from reachmark.operators.keyed import estimated_bytes, lookup
 SALT_FROM_SETTING = "spark.reachmark.saltFromBytes"
 _SALT_FROM_DEFAULT = 8 * 2**20
 
+MOST_HOT_KEYS = 32
+
 _SAMPLE_BYTES = 2**20
-_MOST_HOT_KEYS = 32
 _LEAST_SIGHTINGS = 20
 # In average partitions: from what size a key is hot, and how large its pieces are.
 _HOT_SIZE = 1 / 4
@@ -33,6 +34,13 @@ class HotKeys:
     key: str
     pieces: dict[object, int]
 
+    @classmethod
+    def among(cls, spark: SparkSession, key: str, common: Sequence[tuple], total: int) -> "HotKeys":
+        """The hot ones of the commonest values, each given with its count out of ``total``."""
+        partition = total / int(spark.conf.get("spark.sql.shuffle.partitions"))
+        least, piece = max(_HOT_SIZE * partition, _LEAST_SIGHTINGS), _PIECE_SIZE * partition
+        return cls(key, {value: math.ceil(seen / piece) for value, seen in common if seen > least})
+
     def lookup(
         self,
         rows: DataFrame,
@@ -58,20 +66,24 @@ class HotKeys:
         return F.coalesce(*hot, F.lit(1))
 
 
-def hot_keys(
-    rows: DataFrame, key: str, resolve: Callable[[DataFrame], DataFrame] | None = None
-) -> HotKeys:
-    """Sample the rows, which should be cheap to read, for values too common for one task.
+def hot_keys(rows: DataFrame, key: str) -> HotKeys:
+    """Sample the rows, which should be cheap to read, for values too common for one task."""
+    return hot_keys_of(rows, [key])[0]
+
+
+def hot_keys_of(
+    rows: DataFrame, keys: Sequence[str], resolve: Callable[[DataFrame], DataFrame] | None = None
+) -> list[HotKeys]:
+    """The ``hot_keys`` of several columns from one sample.
 
-    Where the key lies in another table, ``resolve`` joins it to the sample.
+    Where a key lies in another table, ``resolve`` joins it to the sample.
     """
     settings, size = rows.sparkSession.conf, estimated_bytes(rows)
     if size <= int(settings.get(SALT_FROM_SETTING, str(_SALT_FROM_DEFAULT))):
-        return HotKeys(key, {})
+        return [HotKeys(key, {}) for key in keys]
     sample = rows.sample(min(1.0, _SAMPLE_BYTES / size), seed=0)
     if resolve is not None:
         sample = resolve(sample)
-    total, common = sample.selectExpr("count(*)", f"approx_top_k({key}, {_MOST_HOT_KEYS})").first()
-    partition = total / int(settings.get("spark.sql.shuffle.partitions"))
-    least, piece = max(_HOT_SIZE * partition, _LEAST_SIGHTINGS), _PIECE_SIZE * partition
-    return HotKeys(key, {value: math.ceil(seen / piece) for value, seen in common if seen > least})
+    tops = [f"approx_top_k({key}, {MOST_HOT_KEYS})" for key in keys]
+    total, *common = sample.selectExpr("count(*)", *tops).first()
+    return [HotKeys.among(rows.sparkSession, *found, total) for found in zip(keys, common)]

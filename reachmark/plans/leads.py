@@ -9,9 +9,9 @@ from reachmark.operators.journeys import (
     lead_events,
     merged_summaries,
 )
-from reachmark.operators.keyed import absent_from
+from reachmark.operators.keyed import absent_from, stack
 from reachmark.operators.versions import mended_versions, scd2_apply
-from reachmark.plans.star import highest_keys
+from reachmark.plans.changes import logged_change, star_state
 from reachmark.schemas import EVENT, LONG, TEXT, TIME, schema
 from reachmark.sources.scratch import materialize
 from reachmark.sources.tables import SnapshotTable, Table
@@ -20,9 +20,11 @@ from reachmark.sources.warehouse import Warehouse
 
 def merge_lead_changes(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
     """Apply segment changes to the stored lead dimension and return the new one."""
-    leads = warehouse.dim_lead.read()
-    after = highest_keys(["lead_sk"], leads, warehouse.fact.read()).lead_sk
-    return warehouse.dim_lead.replace(scd2_apply(leads, changes, after))
+    leads, state = warehouse.dim_lead, star_state(warehouse)
+    with logged_change(warehouse, state, days=[]):
+        merged = leads.replace(scd2_apply(leads.read(), changes, state.lead_sk))
+        (state.lead_sk,) = merged.agg(F.greatest(F.max("lead_sk"), F.lit(state.lead_sk))).first()
+    return merged
 
 
 def repair_lead_versions(warehouse: Warehouse) -> DataFrame:
@@ -37,7 +39,8 @@ class JourneyTable:
 
     A merge first enters its events in a ledger, under a merge number, and then folds in the entries
     newer than the table. So no event counts twice, whether a merge is repeated or was cut short.
-    Merge after each load and before the star build, which moves the events into the fact.
+    The table also knows the last fact that it has seen, so a merge catches up on events that went
+    from the feed into the fact with no merge in between.
     """
 
     _ROWS = schema(
@@ -46,6 +49,7 @@ class JourneyTable:
         event_count=LONG,
         last_event_at=TIME,
         merge_no=LONG,
+        last_fact=LONG,
     )
     _LEDGER = schema(EVENT, merge_no=LONG)
 
@@ -56,32 +60,38 @@ class JourneyTable:
 
     def read(self) -> DataFrame:
         """The journeys as stored."""
-        return self.rows.read().drop("merge_no")
+        return self.rows.read().drop("merge_no", "last_fact")
 
     def rebuild(self) -> None:
         """Compute the table from the fact and from the merged events that the fact still lacks."""
-        facts = lead_events(self.warehouse.fact.read(), self.warehouse.dim_lead.read())
-        merged = self._not_in_fact(self.ledger.read())
-        events = facts.unionByName(merged, allowMissingColumns=True)
-        self._store(journey_summaries(events), _last_merge(self.ledger))
+        fact, ledger = self.warehouse.fact.read(), self.ledger.read()
+        journeys = self._summaries(fact, absent_from(fact, ledger, ["event_id"]))
+        self._store(journeys, _highest(ledger, "merge_no") or 0, _highest(fact, "event_sk"))
 
     def merge(self, staged: DataFrame) -> None:
-        """Fold in the staged events that neither the fact nor an earlier merge holds."""
-        merge_no = _last_merge(self.ledger) + 1
-        entries = self._not_in_fact(staged).withColumn("merge_no", F.lit(merge_no))
-        if not self.ledger.insert_if_absent(entries):
-            merge_no -= 1
-        folded = _last_merge(self.rows)
-        if merge_no > folded:
-            pending = self.ledger.read().where(F.col("merge_no") > folded)
-            self._store(merged_summaries(self.read(), journey_summaries(pending)), merge_no)
-
-    def _not_in_fact(self, events: DataFrame) -> DataFrame:
-        return absent_from(self.warehouse.fact.read(), events, ["event_id"])
-
-    def _store(self, journeys: DataFrame, merge_no: int) -> None:
-        self.rows.replace(journeys.withColumn("merge_no", F.lit(merge_no)))
-
-
-def _last_merge(table: Table) -> int:
-    return table.read().agg(F.max("merge_no")).first()[0] or 0
+        """Fold in the staged events and the new facts that the table has not counted yet."""
+        fact, merge_no = self.warehouse.fact.read(), _highest(self.ledger.read(), "merge_no") or 0
+        entries = absent_from(fact, staged, ["event_id"])
+        if self.ledger.insert_if_absent(entries.withColumn("merge_no", F.lit(merge_no + 1))):
+            merge_no += 1
+
+        marks = self.rows.read().agg(F.zeroifnull(F.max("merge_no")), F.max("last_fact"))
+        folded, last_fact = marks.first()
+        later = fact if last_fact is None else fact.where(F.col("event_sk") > last_fact)
+        newest, ledger = _highest(later, "event_sk"), self.ledger.read()
+        if merge_no > folded or newest is not None:
+            unmerged = absent_from(ledger, later, ["event_id"])
+            news = self._summaries(unmerged, ledger.where(F.col("merge_no") > folded))
+            seen = last_fact if newest is None else newest
+            self._store(merged_summaries(self.read(), news), merge_no, seen)
+
+    def _summaries(self, facts: DataFrame, events: DataFrame) -> DataFrame:
+        return journey_summaries(stack(lead_events(facts, self.warehouse.dim_lead.read()), events))
+
+    def _store(self, journeys: DataFrame, merge_no: int, last_fact: int | None) -> None:
+        marks = {"merge_no": F.lit(merge_no), "last_fact": F.lit(last_fact)}
+        self.rows.replace(journeys.withColumns(marks))
+
+
+def _highest(rows: DataFrame, name: str) -> int | None:
+    return rows.agg(F.max(name)).first()[0]

@@ -5,16 +5,19 @@ uses, and never a fact that points to nothing.
 """
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from reachmark.functions.times import instant
 from reachmark.operators import dimensions
-from reachmark.operators.dimensions import DEFAULT_AGENT, Agent
-from reachmark.operators.keyed import stack
+from reachmark.operators.dimensions import DEFAULT_AGENT, Agent, Members
+from reachmark.operators.keyed import MAX_BROADCAST_KEYS, absent_from, narrowed
+from reachmark.plans.changes import StarState, logged_change, star_state
+from reachmark.schemas import EVENT_FIELDS, LEAD
 from reachmark.session import concurrently
+from reachmark.sources.scratch import materialize
 from reachmark.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -28,55 +31,98 @@ class StarBuild:
     total_facts: int
 
 
-def build_star(warehouse: Warehouse, agent: Agent = DEFAULT_AGENT) -> StarBuild:
+def build_star(
+    warehouse: Warehouse, agent: Agent = DEFAULT_AGENT, measure: bool = False
+) -> StarBuild:
     """Bring the star schema up to date with staging, creating its tables if they are missing.
 
     Staging is read from the earliest load run that no build has seen, a filter that lets the scan
     skip older files. A run is remembered with its number of rows, so one that was still writing
-    during the last build counts as unseen.
+    during the last build counts as unseen. Pass ``measure`` after changing the tables by other
+    means, so that the build relies on none of its records.
     """
     warehouse.create_tables()
     staging, modelled = warehouse.staging.read(), warehouse.modelled_runs
     runs = staging.groupBy("run_id").agg(
         F.count("*").alias("staged_rows"), F.min("ingested_at").alias("since")
     )
-    unseen = runs.join(modelled.read(), list(modelled.key), "left_anti")
-    (since,), stored = concurrently(
-        warehouse.spark, unseen.agg(F.min("since")).first, lambda: warehouse.fact.read().count()
+    unseen, state = concurrently(
+        warehouse.spark,
+        lambda: materialize(runs.join(modelled.read(), list(modelled.key), "left_anti")),
+        lambda: star_state(warehouse, measure),
     )
+    if state.facts and not measure:
+        (since,) = unseen.agg(F.min("since")).first()
+        staging = None if since is None else staging.where(F.col("ingested_at") >= instant(since))
     added = 0
-    if since is not None or not stored:
-        events = staging.where(F.col("ingested_at") >= instant(since)) if stored else staging
-        added = extend_star(warehouse, events, agent)
+    if staging is not None:
+        added = _add_events(warehouse, staging, state, agent)
         modelled.append(unseen)
-    log.info("Added %d facts, for a total of %d", added, stored + added)
-    return StarBuild(added, stored + added)
+    log.info("Added %d facts, for a total of %d", added, state.facts)
+    return StarBuild(added, state.facts)
 
 
 def extend_star(warehouse: Warehouse, events: DataFrame, agent: Agent = DEFAULT_AGENT) -> int:
-    """Add what the star schema lacks of the staged events, and return the number of new facts.
+    """Add what the star schema lacks of events from anywhere, and return the number of new facts.
 
     Stored rows and keys never change.
     """
-    leads, campaigns, fact = warehouse.dim_lead, warehouse.dim_campaign, warehouse.fact.read()
-    top = highest_keys(["event_sk", "lead_sk", "campaign_sk"], fact, leads.read(), campaigns.read())
-    concurrently(
+    return _add_events(warehouse, events, replace(star_state(warehouse), all_staged=False), agent)
+
+
+def add_members(warehouse: Warehouse, members: Members, state: StarState) -> None:
+    """Add the leads, campaigns and dates that the dimensions lack, during a logged change."""
+    leads, campaigns = warehouse.dim_lead, warehouse.dim_campaign
+    new_leads, new_campaigns, _ = concurrently(
         warehouse.spark,
-        lambda: leads.append(dimensions.dim_lead(events, leads.read(), top.lead_sk)),
+        lambda: leads.append(dimensions.dim_lead(members.leads, leads.read(), state.lead_sk)),
         lambda: campaigns.append(
-            dimensions.dim_campaign(events, campaigns.read(), top.campaign_sk)
+            dimensions.dim_campaign(members.campaigns, campaigns.read(), state.campaign_sk)
         ),
-        lambda: warehouse.dim_date.insert_if_absent(dimensions.dim_date(events)),
-        lambda: warehouse.dim_agent.insert_if_absent(dimensions.dim_agent(warehouse.spark, agent)),
+        lambda: warehouse.dim_date.insert_if_absent(dimensions.dim_date(members.dates)),
     )
-    new = dimensions.resolve_new_events(events, fact, leads.read(), campaigns.read())
-    return warehouse.fact.append(dimensions.load_fact(new, top.event_sk, agent))
-
-
-def highest_keys(keys: list[str], *tables: DataFrame) -> Row:
-    """The highest value of each surrogate key in any of the tables, at least 0.
-
-    Pass the fact along with a dimension: a new row must not take the key of an orphaned fact.
+    state.lead_sk += new_leads
+    state.campaign_sk += new_campaigns
+
+
+def with_stored_keys(warehouse: Warehouse, events: DataFrame, members: Members) -> DataFrame:
+    """The events with the keys that the dimensions hold for their ``members``."""
+    leads = narrowed(warehouse.dim_lead.read(), members.leads, LEAD, members.events)
+    campaigns = warehouse.dim_campaign.read()
+    return dimensions.with_dimension_keys(events, leads, campaigns, members.hot_leads)
+
+
+def _add_events(warehouse: Warehouse, events: DataFrame, state: StarState, agent: Agent) -> int:
+    members, highest = Members(events), Observation()
+    with logged_change(warehouse, state, members.days):
+        new, _, _ = concurrently(
+            warehouse.spark,
+            lambda: _not_yet_facts(warehouse, events.select(*EVENT_FIELDS), members, state),
+            lambda: add_members(warehouse, members, state),
+            lambda: warehouse.dim_agent.insert_if_absent(
+                dimensions.dim_agent(warehouse.spark, agent)
+            ),
+        )
+        resolved = with_stored_keys(warehouse, new, members)
+        facts = dimensions.load_fact(resolved, state.event_sk, members.events, agent)
+        added = warehouse.fact.append(facts.observe(highest, F.max("event_sk").alias("key")))
+        if added:
+            state.event_sk, state.facts = highest.get["key"], state.facts + added
+    return added
+
+
+def _not_yet_facts(
+    warehouse: Warehouse, events: DataFrame, members: Members, state: StarState
+) -> DataFrame:
+    """The events whose id the fact lacks.
+
+    Staging holds an id once, so a fact built from it can only lie on its staged row's own day.
     """
-    highest = [f"greatest(max({key}), 0) AS {key}" for key in keys]
-    return stack(*tables).selectExpr(*highest).first()
+    if not state.facts:
+        return events
+    stored = warehouse.fact.read()
+    if state.all_staged:
+        stored = stored.where(F.col("date_sk").isin(members.days))
+    if members.events <= MAX_BROADCAST_KEYS:
+        events = materialize(events)
+    return absent_from(stored, events, ["event_id"], members.events)

@@ -9,14 +9,16 @@ from pyspark.sql import functions as F
 
 from reachmark.functions.events import ACCEPT, INVITE
 from reachmark.functions.times import END_OF_TIME
-from reachmark.operators.dimensions import Agent
+from reachmark.operators.dimensions import Agent, Members
 from reachmark.operators.versions import lookup_as_of
+from reachmark.plans.changes import star_state
 from reachmark.plans.ingest import ingest
 from reachmark.plans.leads import JourneyTable, merge_lead_changes, repair_lead_versions
+from reachmark.plans.refresh import full_refresh
 from reachmark.plans.star import StarBuild, build_star, extend_star
 from reachmark.queries import star
-from reachmark.schemas import DIM_LEAD, FACT, STAGING
-from reachmark.sources.warehouse import read_table, trial_warehouse
+from reachmark.schemas import DIM_LEAD, FACT, LEAD_CHANGES, STAGING
+from reachmark.sources.warehouse import Warehouse, read_table, trial_warehouse
 from tests.building import WORKED_FEED, at, csv_feed, event, facts, frame, open_leads
 from tests.comparing import physical_plan, rows_of
 from tests.crashing import crash_at
@@ -68,11 +70,11 @@ def test_a_build_reads_staging_from_the_earliest_unseen_run(warehouse):
         stage(warehouse, f"run-{number}", (f"e{number}", "2024-01-05", "L", "C"))
     build_star(warehouse)
     stage(warehouse, "run-2", ("e2", "2024-01-05", "L", "C"))
-    with patch("reachmark.plans.star.extend_star", wraps=extend_star) as extend:
+    with patch("reachmark.plans.star.Members", wraps=Members) as scan:
         assert [build_star(warehouse).facts_added for _ in range(2)] == [1, 0]
-    (call,) = extend.call_args_list
-    assert rows_of(call.args[1], "event_id") == [("e2",), ("e3",)]
-    assert "GreaterThanOrEqual(ingested_at" in physical_plan(call.args[1])
+    (call,) = scan.call_args_list
+    assert rows_of(call.args[0], "event_id") == [("e2",), ("e3",)]
+    assert "GreaterThanOrEqual(ingested_at" in physical_plan(call.args[0])
 
 
 @pytest.mark.parametrize("table", ["dim_lead", "fact", "modelled_runs"])
@@ -95,6 +97,31 @@ def test_keys_of_a_first_build_stand_for_one_id_each(spark, awkward_dir):
         assert len(set(keys)) == len(set(names)) == len(keys) and min(keys) > 0
 
 
+def test_event_keys_follow_time_across_tasks(spread_spark, awkward_dir):
+    built = star.star_schema_build(spread_spark, awkward_dir)
+    keys = [key for *_, key in rows_of(built, "event_timestamp", "event_id", "event_sk")]
+    assert keys == sorted(set(keys))
+
+
+def test_keys_stay_apart_through_builds_merges_streams_and_crashes(spread_spark, tmp_path):
+    warehouse = Warehouse(spread_spark, str(tmp_path))
+    stage(warehouse, "run-1", *[(f"a{n}", "2024-01-05", f"L{n}", "C1") for n in range(20)])
+    build_star(warehouse)
+    change = frame(spread_spark, LEAD_CHANGES, [(1, "L1", "Sales", at("2024-02-01"))])
+    merge_lead_changes(warehouse, change)
+    extend_star(warehouse, frame(spread_spark, STAGING, [("b0", at("2024-01-01"), "streamed")]))
+    stage(warehouse, "run-2", *[(f"b{n}", "2024-01-06", f"M{n}", "C2") for n in range(20)])
+    with crash_at(warehouse.fact, after_writing=True):
+        build_star(warehouse)
+    stage(warehouse, "run-3", ("c", "2024-01-07", "N", "C3"))
+
+    assert build_star(warehouse) == StarBuild(facts_added=1, total_facts=41)
+    assert star_state(warehouse) == star_state(warehouse, measure=True)
+    sizes = {"event_sk": (warehouse.fact, 41), "lead_sk": (warehouse.dim_lead, 43)}
+    for key, (table, size) in sizes.items():
+        assert table.read().select(key).distinct().count() == table.read().count() == size
+
+
 def test_new_keys_lie_above_those_of_orphaned_facts(spark, awkward_dir):
     added = star.star_schema_incremental(spark, awkward_dir)
     fact = read_table(spark, awkward_dir, "fct_agent_events")
@@ -182,3 +209,17 @@ def test_the_journey_table_counts_no_event_twice(spark, warehouse):
     journeys.rebuild()
     journeys.merge(warehouse.staging.read())
     assert journey() == [(at("2024-01-02"), 3)]
+
+
+def test_a_merge_catches_up_on_events_that_a_refresh_moved_into_the_fact(warehouse, tmp_path):
+    journeys = JourneyTable(warehouse)
+    full_refresh(warehouse, csv_feed(tmp_path / "1.csv", f"a,2024-01-01 09:00:00,L,C,{INVITE}"))
+    journeys.rebuild()
+    ingest(warehouse, csv_feed(tmp_path / "2.csv", f"b,2024-01-02 09:00:00,L,C,{INVITE}"))
+    journeys.merge(warehouse.staging.read())
+    full_refresh(warehouse, csv_feed(tmp_path / "3.csv", f"c,2024-01-03 09:00:00,L,C,{ACCEPT}"))
+    for _ in range(2):
+        journeys.merge(warehouse.staging.read())
+        assert rows_of(
+            journeys.read(), "accepted_at", "event_count"
+        ) == [(at("2024-01-03 09:00"), 3)]
