@@ -44,6 +44,45 @@ CSV_DIALECT = {
 # Possessive quantifiers keep matching linear, and off the stack, however long a field is.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD}){{{len(EVENT_FIELDS) - 1}}}\z"
+_ANY_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_NAME = rf'(?<![^,])"?(?:{"|".join(EVENT_FIELDS)})"?(?![^,])'
+
+
+def names_columns(line: Column) -> Column:
+    """Whether the line looks like a header: at least two of its fields name event fields."""
+    hinted = line.contains("_id") | line.contains("event_")
+    return hinted & (F.regexp_count(line, F.lit(_NAME)) >= 2)
+
+
+def layout_of(header: Column) -> Column:
+    """A struct of the header's ``width`` and the place of each event field, from 1, or else 0."""
+    names = F.transform(_written_fields(header), _unquoted)
+    places = [F.array_position(names, name).cast("int").alias(name) for name in EVENT_FIELDS]
+    return F.struct(F.size(names).alias("width"), *places)
+
+
+def split_by_layout(line: Column, layout: Column) -> Column:
+    """Like ``split_fields`` for a line in that layout. A field that the layout lacks is null."""
+
+    def picked(fields: Column) -> Column:
+        found = [_unquoted(F.get(fields, layout[name] - 1)).alias(name) for name in EVENT_FIELDS]
+        return F.when(F.size(fields) == layout["width"], F.struct(*found))
+
+    return F.when(line.rlike(_ANY_RECORD), F.transform(F.array(_written_fields(line)), picked)[0])
+
+
+def split_records(text: Column) -> Column:
+    """The records of a whole file, in which a line break between quotes belongs to its field."""
+    return F.regexp_extract_all(text, F.lit(r'(?:"[^"]*+"|[^"\r\n]++|")++'), 0)
+
+
+def _written_fields(line: Column) -> Column:
+    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+
+
+def _unquoted(field: Column) -> Column:
+    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inner).otherwise(field)
 
 
 def is_record(line: Column) -> Column:

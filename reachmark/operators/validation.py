@@ -1,6 +1,6 @@
 """Deciding which feed rows a load reads and accepts, and what becomes of the others."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -51,13 +51,17 @@ def classify(
     )
 
 
-def classify_lines(lines: DataFrame, missing_tokens: tuple[str, ...] = MISSING_TOKENS) -> DataFrame:
+def classify_lines(
+    lines: DataFrame, missing_tokens: tuple[str, ...] = MISSING_TOKENS, parse: Column | None = None
+) -> DataFrame:
     """Parse ``line_text`` into the five event fields and ``classify`` the result.
 
-    A rejected line's payload holds the line itself and the time as it was written.
+    A rejected line's payload holds the line itself and the time as it was written. ``parse`` takes
+    the place of ``split_fields`` for lines of another layout.
     """
     fields = F.col("_fields")
-    split = lines.withColumn("_fields", evaluated_once(split_fields(F.col("line_text"))))
+    parse = split_fields(F.col("line_text")) if parse is None else parse
+    split = lines.withColumn("_fields", evaluated_once(parse))
     as_text = split.withColumns(
         {name: null_if_missing(fields[name], missing_tokens) for name in EVENT_FIELDS}
     )
@@ -87,12 +91,33 @@ def split_required(classified: DataFrame) -> tuple[DataFrame, DataFrame]:
     return accepted, classified.where("reason IS NOT NULL")
 
 
-def ingest_stats(classified: DataFrame) -> DataFrame:
-    """One row: ``rows_read``, ``rows_rejected`` and ``latest_accepted``, duplicates included."""
+def collapsed(classified: DataFrame, precedence: Sequence[str]) -> DataFrame:
+    """The first accepted row of each event id in order of ``precedence``, and each distinct reject.
+
+    ``copies`` counts the rows that each stands for, and ``latest`` is the latest of their times.
+    """
+    contents = [name for name in EVENT_FIELDS if name != "event_id"]
+    claimed_id = F.when(F.col("reason").isNull(), F.col("event_id")).alias("event_id")
+    groups = classified.groupBy(claimed_id, "reason", "payload").agg(
+        F.min_by(F.struct(*contents), F.struct(*precedence)).alias("first"),
+        F.count("*").alias("copies"),
+        F.max("event_timestamp").alias("latest"),
+    )
+    return groups.select("event_id", "first.*", "reason", "payload", "copies", "latest")
+
+
+def ingest_stats(
+    classified: DataFrame, copies: str | None = None, latest: str = "event_timestamp"
+) -> DataFrame:
+    """One row: ``rows_read``, ``rows_rejected`` and ``latest_accepted``, duplicates included.
+
+    For ``collapsed`` rows, name their ``copies`` and ``latest``.
+    """
+    rows, accepted = F.lit(1) if copies is None else F.col(copies), F.col("reason").isNull()
     return classified.agg(
-        F.count("*").alias("rows_read"),
-        F.count("reason").alias("rows_rejected"),
-        F.max(F.when(F.col("reason").isNull(), F.col("event_timestamp"))).alias("latest_accepted"),
+        F.zeroifnull(F.sum(rows)).alias("rows_read"),
+        F.zeroifnull(F.sum(F.when(~accepted, rows))).alias("rows_rejected"),
+        F.max(F.when(accepted, F.col(latest))).alias("latest_accepted"),
     )
 
 

@@ -12,10 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reachmark.functions.times import instant
-from reachmark.operators.keyed import dedupe_first
-from reachmark.operators.validation import dead_letter, ingest_stats, mended_events, split_required
+from reachmark.operators.validation import (
+    collapsed,
+    dead_letter,
+    ingest_stats,
+    mended_events,
+    split_required,
+)
 from reachmark.plans.audit import Run, audited_run
-from reachmark.schemas import EVENT_FIELDS
 from reachmark.session import concurrently
 from reachmark.sources.feeds import Feed, ParquetFeed
 from reachmark.sources.scratch import materialize
@@ -50,14 +54,13 @@ def load_batch(
 ) -> datetime | None:
     """Stage a classified batch's new events, dead-letter its rejects and count both into ``run``.
 
-    Returns the latest time among the accepted rows, duplicates included.
+    The batch is read once. Returns the latest time among the accepted rows, duplicates included.
     """
-    accepted, rejected = split_required(batch)
-    needed = dict.fromkeys([*EVENT_FIELDS, *precedence])
-    winners = dedupe_first(accepted.select(*needed), ["event_id"], precedence)
+    distinct = materialize(collapsed(batch, precedence))
+    winners, rejected = split_required(distinct)
     stats, run.rows_inserted, _ = concurrently(
         warehouse.spark,
-        lambda: ingest_stats(batch).first(),
+        lambda: ingest_stats(distinct, "copies", "latest").first(),
         lambda: warehouse.staging.insert_if_absent(_stamped(winners, run)),
         lambda: store_rejects(warehouse, rejected, run),
     )

@@ -30,9 +30,9 @@ from reachmark.sources.warehouse import dataset_path, empty_warehouse, read_tabl
 _RUN_COUNTS = schema(rows_read=LONG, rows_inserted=LONG, rows_rejected=LONG)
 
 _CSV_FIELD = '("(?:[^"]|"")*"|[^",]*)'
-_PARSED_LINES = f"""
+PARSED_LINES = f"""
 split AS (
-    SELECT file_name, line_text IN ('', '{HEADER}') AS skipped,
+    SELECT file_name, line_id, line_text IN ('', '{HEADER}') AS skipped,
         regexp_full_match(line_text, '{",".join([_CSV_FIELD] * 5)}') AS well_formed,
         [IF(f LIKE '"%', replace(f[2:-2], '""', '"'), f)
             FOR f IN regexp_extract_all(line_text || ',', '{_CSV_FIELD},', 1)] AS unquoted,
@@ -40,7 +40,7 @@ split AS (
     FROM landing_lines
 ),
 parsed AS (
-    SELECT file_name, field[1] AS event_id, field[3] AS lead_id, field[4] AS campaign_id,
+    SELECT file_name, line_id, field[1] AS event_id, field[3] AS lead_id, field[4] AS campaign_id,
         field[5] AS event_type,
         IF(regexp_full_match(field[2], {sql.TIME_PATTERN}),
             try_cast(field[2] AS TIMESTAMP), NULL) AS event_timestamp,
@@ -70,7 +70,7 @@ def ingest_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 INGEST_CSV_FILES_SQL = f"""
-WITH {_PARSED_LINES}
+WITH {PARSED_LINES}
 SELECT {sql.FIELDS} FROM parsed
 WHERE outcome = 'accepted' AND event_timestamp > {sql.EPOCH}
 QUALIFY row_number() OVER (
@@ -86,7 +86,7 @@ def csv_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CSV_FILE_VALIDATION_SQL = f"""
-WITH {_PARSED_LINES}
+WITH {PARSED_LINES}
 SELECT file_name,
     count(*) FILTER (outcome = 'skipped') AS skipped,
     count(*) FILTER (outcome = 'malformed') AS malformed,
@@ -107,7 +107,7 @@ def scan_events_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SCAN_EVENTS_CSV_SQL = f"""
-WITH {_PARSED_LINES}
+WITH {PARSED_LINES}
 SELECT IF(outcome = 'malformed', NULL, COLUMNS({list(EVENT_FIELDS)})) AS '\\0',
     CASE outcome WHEN 'malformed' THEN 'Malformed row' WHEN 'missing_lead' THEN 'Missing lead_id'
         WHEN 'missing_event_id' THEN 'Missing event_id'

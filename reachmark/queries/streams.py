@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from reachmark.functions.times import format_time
 from reachmark.operators.keyed import lookup
 from reachmark.queries import shared_sql as sql
+from reachmark.queries.loads import PARSED_LINES
 from reachmark.schemas import EVENT_FIELDS
+from reachmark.sources.feeds import CsvFeed, ParquetFeed, land_in_order, with_file_numbers
 from reachmark.sources.scratch import scratch_folder
 from reachmark.sources.warehouse import empty_warehouse, read_table, trial_warehouse
 from reachmark.streaming.accounts import CapAlertStream, RiskStream
-from reachmark.streaming.job import StreamJob
+from reachmark.streaming.job import StreamJob, drain
 from reachmark.streaming.leads import (
     InviteAcceptanceStream,
     LeadHistoryStream,
@@ -21,7 +23,7 @@ from reachmark.streaming.leads import (
 )
 from reachmark.streaming.loads import DedupeStream, IngestStream, StarStream
 from reachmark.streaming.monitors import DailyCountsStream, DeliveryQualityStream, LateRowsStream
-from reachmark.streaming.replay import replay
+from reachmark.streaming.replay import replay, waves_of
 
 FINAL_CLOCK = datetime(2024, 6, 7)
 
@@ -33,8 +35,12 @@ def _replayed(job: StreamJob, data_dir: str, table: str, arrival: str) -> DataFr
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staging after loading the feed continuously: every event id once, late ones included."""
-    job = IngestStream(empty_warehouse(spark))
-    return _replayed(job, data_dir, "event_feed", "feed_seq").select(*EVENT_FIELDS)
+    feed = ParquetFeed(scratch_folder(spark, "landing").path)
+    job = IngestStream(empty_warehouse(spark), feed)
+    for wave in waves_of(read_table(spark, data_dir, "event_feed"), "feed_seq"):
+        wave.write.parquet(feed.path, mode="append")
+        drain(feed.stream(spark), job)
+    return job.result().select(*EVENT_FIELDS)
 
 
 STREAM_INGEST_SQL = f"""
@@ -43,6 +49,25 @@ QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY feed_seq) = 1
 """
 
 
+def stream_ingest_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staging after loading CSV files as they land. The first line to bring an event id wins."""
+    feed = CsvFeed(scratch_folder(spark, "landing").path, by_header=False)
+    job = IngestStream(empty_warehouse(spark), feed)
+    for wave in waves_of(
+        with_file_numbers(read_table(spark, data_dir, "landing_lines")), "file_no"
+    ):
+        land_in_order(wave, feed.path)
+        drain(feed.stream(spark), job)
+    return job.result().select(*EVENT_FIELDS)
+
+
+STREAM_INGEST_CSV_SQL = f"""
+WITH {PARSED_LINES}
+SELECT {sql.FIELDS} FROM parsed WHERE outcome = 'accepted'
+QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY file_name, line_id) = 1
+"""
+
+
 def stream_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed without redelivered copies. Rows that merely share an id all stay."""
     job = DedupeStream(scratch_folder(spark, "dedupe"))

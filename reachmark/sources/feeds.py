@@ -1,30 +1,30 @@
 """The event feed, as CSV or Parquet files, read at once or as a stream.
 
-Either way a feed yields the five event fields with the ``reason`` and ``payload`` of ``classify``.
+``read`` yields the five event fields with the ``reason`` and ``payload`` of ``classify``.
+``stream`` yields raw rows, and ``arrived`` classifies a batch of those and adds their order as
+``arrival``. A batch takes all the files that are waiting, so no cut through a backlog decides what
+is staged.
 """
 
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StructType
 
-from reachmark.functions.csv_lines import MISSING_TOKENS, is_record
+from reachmark.functions import csv_lines
+from reachmark.functions.csv_lines import HEADER, MISSING_TOKENS
+from reachmark.operators.keyed import lookup
+from reachmark.operators.ordered import surrogate_keys
 from reachmark.operators.validation import after_watermark, classify, classify_lines
 from reachmark.schemas import EVENT_FEED, TEXT, schema
 from reachmark.sources.scratch import materialize, scratch_folder
 
-# A stream works off a backlog in batches of about this size.
-MAX_BATCH_BYTES = 256 * 2**30
-
 _LINE = schema(line_text=TEXT)
-
-
-def _arriving(spark: SparkSession, row_schema: StructType) -> DataStreamReader:
-    return spark.readStream.schema(row_schema).option("maxBytesPerTrigger", MAX_BATCH_BYTES)
+# The layouts of up to this many files are broadcast; beyond it the lines are shuffled to them.
+_FEW_FILES = 200_000
 
 
 @dataclass(frozen=True)
@@ -48,8 +48,12 @@ class ParquetFeed:
         return self._classified(after_watermark(rows, cursor, lookback))
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        """The rows of arriving files, oldest file first."""
-        return self._classified(_arriving(spark, EVENT_FEED).parquet(self.path))
+        """The rows of arriving files."""
+        return spark.readStream.schema(EVENT_FEED).parquet(self.path)
+
+    def arrived(self, batch: DataFrame) -> DataFrame:
+        """A batch of the stream, classified."""
+        return self._classified(batch).withColumn("arrival", F.col("feed_seq"))
 
     def delivery_month_ends(self, spark: SparkSession) -> list[date]:
         """The last day of each month with deliveries, in order."""
@@ -64,12 +68,20 @@ class ParquetFeed:
 
 @dataclass(frozen=True)
 class CsvFeed:
-    """A CSV file, or a folder of them at any depth, with one event per line."""
+    """A CSV file, or a folder of them at any depth, with one event per line.
+
+    Each file's columns are found by the names in its header, and others are ignored. A file without
+    one, or any file unless ``by_header``, has the five columns in the usual order. With
+    ``quoted_breaks`` a field may hold line breaks; each file must then fit in a task's memory, and
+    a cut-off quote spoils the records after it.
+    """
 
     path: str
     missing_tokens: tuple[str, ...] = MISSING_TOKENS
+    by_header: bool = True
+    quoted_breaks: bool = False
 
-    # Lines of different files have no common order, so their contents decide which is staged.
+    # A load takes files in no order, so the contents of lines decide which is staged.
     precedence: ClassVar[tuple[str, ...]] = (
         "event_timestamp",
         "lead_id",
@@ -78,22 +90,60 @@ class CsvFeed:
     )
 
     def scan(self, spark: SparkSession) -> DataFrame:
-        """Every record of the files, parsed with the declared five-column schema."""
-        return self._parsed(spark.read.schema(_LINE).text(self.path, recursiveFileLookup=True))
+        """Every record of the files, parsed into the declared five columns."""
+        return self._parsed(self._lines(spark.read)).drop("arrival")
 
     def read(
         self, spark: SparkSession, cursor: datetime, lookback: timedelta = timedelta(0)
     ) -> DataFrame:
-        """The rows after the cursor, materialized so that a load parses the text only once."""
-        return materialize(after_watermark(self.scan(spark), cursor, lookback))
+        """The rows after the cursor."""
+        return after_watermark(self.scan(spark), cursor, lookback)
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        """The rows of arriving files, oldest file first."""
-        return self._parsed(_arriving(spark, _LINE).text(self.path, recursiveFileLookup=True))
+        """The lines of arriving files."""
+        return self._lines(spark.readStream)
+
+    def arrived(self, batch: DataFrame) -> DataFrame:
+        """A batch of the stream, classified. Its files arrived in the order of their paths."""
+        return self._parsed(batch)
+
+    def _lines(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        text = reader.schema(_LINE).text(self.path, self.quoted_breaks, recursiveFileLookup=True)
+        line = F.col("line_text")
+        return text.select(
+            (
+                F.explode(csv_lines.split_records(line)) if self.quoted_breaks else line
+            ).alias("line_text"),
+            F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))).alias("file"),
+            F.col("_metadata.file_block_start").alias("block"),
+        )
 
     def _parsed(self, lines: DataFrame) -> DataFrame:
-        records = lines.where(is_record(F.col("line_text")))
-        return classify_lines(records, self.missing_tokens).drop("line_text")
+        # One task reads a block from start to end, so its ids rise with the lines.
+        order = F.struct("file", "block", F.monotonically_increasing_id())
+        lines, line, parse = lines.withColumn("arrival", order), F.col("line_text"), None
+        if self.by_header and (layouts := _other_layouts(lines)) is not None:
+            lines = lookup(lines, layouts, ["file"]).where(~line.eqNullSafe(F.col("header")))
+            layout = F.coalesce("layout", csv_lines.layout_of(F.lit(HEADER)))
+            parse = csv_lines.split_by_layout(line, layout)
+        classified = classify_lines(
+            lines.where(csv_lines.is_record(line)), self.missing_tokens, parse
+        )
+        return classified.drop("line_text", "file", "block", "header", "layout")
+
+
+def _other_layouts(lines: DataFrame) -> DataFrame | None:
+    """The ``header`` and ``layout`` of each ``file`` that differs from the usual, if any does."""
+    headers = (
+        lines.where(csv_lines.names_columns(F.col("line_text")))
+        .groupBy("file")
+        .agg(F.min_by("line_text", "arrival").alias("header"))
+        .where(F.col("header") != HEADER)
+    )
+    layouts = materialize(headers.withColumn("layout", csv_lines.layout_of(F.col("header"))))
+    if not (files := layouts.count()):
+        return None
+    return F.broadcast(layouts) if files <= _FEW_FILES else layouts
 
 
 Feed = CsvFeed | ParquetFeed
@@ -107,4 +157,19 @@ def land_lines(lines: DataFrame) -> CsvFeed:
     landing = scratch_folder(lines.sparkSession, "landing").path
     by_file = lines.select("file_name", "line_text").hint("rebalance", "file_name")
     by_file.write.partitionBy("file_name").text(landing)
-    return CsvFeed(landing)
+    return CsvFeed(landing, by_header=False)
+
+
+def with_file_numbers(lines: DataFrame) -> DataFrame:
+    """Add ``file_no``, which counts the values of ``file_name`` in their order."""
+    numbers = surrogate_keys(lines.select("file_name").distinct(), "file_no", ["file_name"], 0)
+    return lookup(lines, numbers, ["file_name"])
+
+
+def land_in_order(lines: DataFrame, landing: str) -> None:
+    """Add numbered files to a folder, as parts whose paths sort by file and then ``line_id``."""
+    named = lines.withColumn("file_no", F.format_string("%012d", "file_no"))
+    ordered = named.repartitionByRange(
+        "file_no", "line_id"
+    ).sortWithinPartitions("file_no", "line_id")
+    ordered.select("file_no", "line_text").write.partitionBy("file_no").mode("append").text(landing)

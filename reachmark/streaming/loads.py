@@ -1,19 +1,16 @@
 """Continuous loading: into staging, into the star schema, and without redelivered copies."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reachmark.functions.times import day_of
 from reachmark.functions.values import is_present
 from reachmark.operators.keyed import lookup, narrowed
-from reachmark.operators.validation import classify
 from reachmark.plans.audit import audited_run
 from reachmark.plans.ingest import load_batch, staged_by
 from reachmark.plans.star import extend_star
 from reachmark.schemas import EVENT, EVENT_FIELDS
-from reachmark.sources.feeds import ParquetFeed
+from reachmark.sources.feeds import Feed
 from reachmark.sources.folders import Folder
 from reachmark.sources.warehouse import Warehouse
 from reachmark.streaming.job import StreamJob, days_in
@@ -23,23 +20,16 @@ from reachmark.streaming.sinks import WeeklyTable
 class IngestStream(StreamJob):
     """Stage feed rows as they arrive, one audited run per batch.
 
-    The checkpoint takes the place of the time cursor, so late events load too. Pass a feed's
-    ``stream`` and its ``precedence``; rows that are not classified yet get the default rules.
+    The checkpoint takes the place of the time cursor, so late events load too. The first row to
+    arrive with an event id wins, within a batch as between batches. Start it on the feed's
+    ``stream``.
     """
 
-    def __init__(
-        self,
-        warehouse: Warehouse,
-        feed_name: str = "event_stream",
-        precedence: Sequence[str] = ParquetFeed.precedence,
-    ) -> None:
+    def __init__(self, warehouse: Warehouse, feed: Feed, feed_name: str = "event_stream") -> None:
         super().__init__(warehouse.root / "streams" / "ingest" / feed_name)
-        self.warehouse, self.feed_name, self.precedence = warehouse, feed_name, precedence
+        self.warehouse, self.feed, self.feed_name = warehouse, feed, feed_name
         warehouse.create_tables()
 
-    def plan(self, source: DataFrame) -> DataFrame:
-        return source if "reason" in source.columns else classify(source)
-
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         query_id = self.warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         run_id = f"{query_id or self.feed_name}-{batch_id}"
@@ -48,7 +38,7 @@ class IngestStream(StreamJob):
         if "SUCCESS" in earlier:
             return
         with audited_run(self.warehouse, self.feed_name, run_id) as run:
-            load_batch(self.warehouse, batch, self.precedence, run)
+            load_batch(self.warehouse, self.feed.arrived(batch), ["arrival"], run)
             if earlier:
                 run.rows_inserted = staged_by(self.warehouse, run).count()
 

@@ -22,7 +22,7 @@ def replay(rows: DataFrame, arrival: str, *jobs: StreamJob, waves: int = 3) -> N
         drain(spark.readStream.schema(rows.schema).parquet(landing), *jobs)
 
 
-def waves_of(rows: DataFrame, arrival: str, count: int) -> list[DataFrame]:
+def waves_of(rows: DataFrame, arrival: str, count: int = 3) -> list[DataFrame]:
     """Consecutive parts of about equal size. Rows with the same ``arrival`` stay together."""
     place = F.col(arrival)
     if rows.schema[arrival].dataType in (DATE, TIME):

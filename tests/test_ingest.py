@@ -12,7 +12,7 @@ from pyspark.errors import AnalysisException
 from reachmark.functions.times import EPOCH
 from reachmark.plans.ingest import DEFAULT_FEED, ingest, replay_dead_letters
 from reachmark.queries import loads
-from reachmark.schemas import DEAD_LETTERS, EVENT_FEED, EVENT_FIELDS
+from reachmark.schemas import DEAD_LETTERS, EVENT, EVENT_FEED, EVENT_FIELDS
 from reachmark.sources.exports import export_sorted_csv
 from reachmark.sources.feeds import CsvFeed, ParquetFeed, land_lines
 from reachmark.sources.scratch import scratch_folder
@@ -75,12 +75,48 @@ def test_the_next_load_repairs_a_crashed_one(warehouse, tmp_path, table, after_w
 def test_a_feed_split_at_a_time_stages_the_same_events(spark, warehouse, awkward_dir):
     feed = land_lines(read_table(spark, awkward_dir, "landing_lines"))
     early = feed.scan(spark).where("reason IS NULL AND event_timestamp <= '2024-02-15'")
-    first_part = export_sorted_csv(early, scratch_folder(spark, "first-part"))
+    first_part = scratch_folder(spark, "first-part")
+    export_sorted_csv(early, first_part)
     runs = [ingest(warehouse, CsvFeed(first_part.path)), ingest(warehouse, feed)]
     assert all(run.rows_inserted > 50 for run in runs) and runs[0].rows_rejected == 0
     assert_matches_sql(warehouse.staging.read(), loads.INGEST_CSV_FILES_SQL, awkward_dir)
 
 
+@pytest.mark.parametrize("quoted_breaks", [False, True])
+def test_columns_are_found_by_the_names_in_each_header(warehouse, tmp_path, quoted_breaks):
+    time = "2024-01-01 09:00:00"
+    files = {
+        "swapped": ["event_id,event_timestamp,campaign_id,lead_id,event_type", f"a,{time},C,L,T"],
+        "wider": [
+            '\ufeffnote,"lead_id",event_id,event_timestamp', f'"x,""y""","L,""1""",b,{time}', "c,d"
+        ],
+        "no lead": ["event_timestamp,event_id", f"{time},e"],
+        "usual": [",".join(EVENT_FIELDS), f"f,{time},L,NA,"],
+        "bare": [f"g,{time},L,C,T"],
+    }
+    (source := tmp_path / "drop").mkdir()
+    for name, lines in files.items():
+        (source / name).write_text("\r\n".join(lines), encoding="utf-8", newline="")
+    run = ingest(warehouse, CsvFeed(str(source), quoted_breaks=quoted_breaks))
+
+    assert counts(run) == (6, 4, 2, 0)
+    assert rows_of(warehouse.staging.read(), "event_id", *EVENT_FIELDS[2:]) == [
+        ("a", "L", "C", "T"),
+        ("b", 'L,"1"', None, None),
+        ("f", "L", None, None),
+        ("g", "L", "C", "T"),
+    ]
+    reasons = rows_of(warehouse.dead_letters.read(), "reason")
+    assert reasons == [("Malformed row",), ("Missing lead_id",)]
+
+
+def test_line_breaks_survive_an_export_and_a_load(spark, warehouse, folder):
+    events = [("a", at("2024-01-01"), "two\nlines", 'said "hi",\r\n\r\nthen left', "T")]
+    export_sorted_csv(frame(spark, EVENT, events), folder)
+    ingest(warehouse, CsvFeed(folder.path, quoted_breaks=True))
+    assert rows_of(warehouse.staging.read(), *EVENT_FIELDS) == events
+
+
 def test_a_missing_source_is_audited_and_raised(warehouse, tmp_path):
     with pytest.raises(AnalysisException):
         ingest(warehouse, CsvFeed(str(tmp_path / "nowhere")))

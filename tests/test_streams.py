@@ -7,11 +7,13 @@ import pytest
 from reachmark.functions.events import ACCEPT, INVITE, MESSAGE, REPLY
 from reachmark.functions.times import format_time
 from reachmark.queries import streams
+from reachmark.queries.shared_sql import ACCEPTED
 from reachmark.reports.integrity import foreign_key_orphans
 from reachmark.reports.loads import run_reconciliation
 from reachmark.schemas import DIM_AGENT, EVENT_FEED, FACT
-from reachmark.sources.feeds import CsvFeed
-from reachmark.sources.warehouse import read_table, trial_warehouse
+from reachmark.sources.feeds import CsvFeed, ParquetFeed
+from reachmark.sources.tables import Table
+from reachmark.sources.warehouse import Warehouse, read_table, trial_warehouse
 from reachmark.streaming import accounts, leads, loads, monitors
 from reachmark.streaming.job import drain
 from reachmark.streaming.replay import waves_of
@@ -105,7 +107,7 @@ def test_lead_history_survives_a_crash(replay_with_crash, folder, awkward_dir):
 
 
 def test_a_retried_batch_is_staged_and_audited_once(replay_with_crash, warehouse, awkward_dir):
-    job = loads.IngestStream(warehouse)
+    job = loads.IngestStream(warehouse, ParquetFeed("landing"))
     staging = replay_with_crash(job, warehouse.staging, "event_feed", "feed_seq")
     assert_matches_sql(staging, streams.STREAM_INGEST_SQL, awkward_dir)
     runs = run_reconciliation(warehouse.runs.read(), staging, warehouse.dead_letters.read())
@@ -127,7 +129,7 @@ def test_no_fact_points_to_nothing_after_a_crash(spark, replay_with_crash, wareh
 
 def test_csv_files_load_as_they_arrive_however_old(spark, warehouse, tmp_path):
     source = CsvFeed(str(tmp_path / "drop"))
-    job = loads.IngestStream(warehouse, precedence=source.precedence)
+    job = loads.IngestStream(warehouse, source)
     csv_feed(tmp_path / "drop" / "1.csv", "a,2024-01-05 00:00:00,first,,", 'made-up,"cut off')
     drain(source.stream(spark), job)
     lines = ("a,2024-01-01 00:00:00,again,,", "b,1960-01-01 00:00:00,old,,")
@@ -137,6 +139,38 @@ def test_csv_files_load_as_they_arrive_however_old(spark, warehouse, tmp_path):
     assert rows_of(warehouse.dead_letters.read(), "reason") == [("Malformed row",)]
 
 
+@pytest.mark.parametrize("files_per_batch", [1, 3])
+def test_the_size_of_a_backlog_does_not_decide_what_is_staged(spark, tmp_path, files_per_batch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    source = CsvFeed(str(tmp_path / "drop"))
+    job = loads.IngestStream(Warehouse(session, str(tmp_path / "warehouse")), source)
+    for number, name in enumerate(["a b.csv", "a!.csv", "é.csv"], start=1):
+        # Later lines and later files have earlier times, and files are several blocks long.
+        lines = [
+            f"id-{n % (number * 50)},{3000 - number * 300 - n}-01-01 00:00:00,{n},{name},"
+            for n in range(300)
+        ]
+        csv_feed(tmp_path / "drop" / name, *lines)
+        if number % files_per_batch == 0:
+            drain(source.stream(session), job)
+    firsts = [(str(n), ["a b.csv", "a!.csv", "é.csv"][n // 50]) for n in range(150)]
+    assert rows_of(job.result(), "lead_id", "campaign_id") == sorted(firsts)
+
+
+def test_late_rows_survive_a_crash(replay_with_crash, folder, awkward_dir):
+    job = monitors.LateRowsStream(folder)
+    late = replay_with_crash(job, Table, "event_feed", "feed_seq")
+    overdue = f"{ACCEPTED} AND delivery_date - event_timestamp::DATE > 4"
+    assert_matches_sql(late, f"SELECT feed_seq FROM event_feed WHERE {overdue}", awkward_dir)
+
+
+def test_unanswered_messages_survive_a_crash(replay_with_crash, folder, awkward_dir):
+    job = leads.UnansweredMessagesStream(folder, streams.FINAL_CLOCK)
+    cases = replay_with_crash(job, Table, "event_feed", "feed_seq")
+    assert_matches_sql(cases, streams.STREAM_UNANSWERED_MESSAGES_SQL, awkward_dir)
+
+
 def test_rows_over_four_days_late_are_set_aside(spark, folder, deliver):
     job = monitors.LateRowsStream(folder)
     deliver(job, feed(spark, ("kept", INVITE, "2024-01-06"), ("late", INVITE, "2024-01-05 23:59")))
