@@ -9,7 +9,7 @@ from reachmark.operators.quality import PASS
 from reachmark.plans.audit import Run
 from reachmark.plans.ingest import DEFAULT_FEED, ingest
 from reachmark.plans.quality import check_quality
-from reachmark.plans.risk import publish_risk_scores
+from reachmark.plans.risk import refresh_risk_scores
 from reachmark.plans.star import build_star
 from reachmark.sources.feeds import Feed
 from reachmark.sources.warehouse import Warehouse
@@ -33,7 +33,7 @@ def full_refresh(
     """Load the feed, extend the star schema and publish risk scores; returns the risk table."""
     ingest(warehouse, feed, feed_name, lookback)
     build_star(warehouse)
-    return publish_risk_scores(warehouse)
+    return refresh_risk_scores(warehouse)
 
 
 def gated_refresh(
@@ -52,5 +52,5 @@ def gated_refresh(
     quality = check_quality(warehouse, as_of, rounded=True)
     passed = quality is not None and quality.status == PASS
     if passed:
-        publish_risk_scores(warehouse)
+        refresh_risk_scores(warehouse)
     return Refresh(load, quality, passed)

@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reachmark.functions.times import date_key
-from reachmark.operators.keyed import absent_from, add_up, dedupe_last, upsert_columns
+from reachmark.operators.keyed import (
+    absent_from,
+    add_up,
+    dedupe_last,
+    replace_by_key,
+    stack,
+    upsert_columns,
+)
 from reachmark.operators.risk import (
     as_risk_table,
     daily_counts,
@@ -14,16 +21,41 @@ from reachmark.operators.risk import (
     risk_scores,
     score_days,
 )
+from reachmark.plans.changes import changes_since
 from reachmark.schemas import AGENT
+from reachmark.sources.scratch import materialize
 from reachmark.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
 def publish_risk_scores(warehouse: Warehouse) -> DataFrame:
-    """Score the fact's days and replace them in the daily risk table; returns the whole table."""
-    warehouse.daily_risk.create()
-    published = warehouse.daily_risk.replace_by_key(risk_scores(warehouse.fact.read()))
+    """Score all the fact's days and replace them in the daily risk table; returns the table."""
+    return _publish(warehouse, risk_scores(warehouse.fact.read()), warehouse.daily_risk.read())
+
+
+def refresh_risk_scores(warehouse: Warehouse, recount: bool = False) -> DataFrame:
+    """Like ``publish_risk_scores``, but reading only the days that the star schema's log shows to
+    have changed. The other days' counts are stored; ``recount`` renews those as well."""
+    stored = warehouse.daily_counts.read()
+    counted = None if recount else stored.agg(F.max("change_no")).first()[0]
+    changes = changes_since(warehouse, counted or 0)
+    stale = F.lit(True) if counted is None else F.col("date_sk").isin(changes.days)
+    renewed = stack(stored.where(~stale), daily_counts(warehouse.fact.read().where(stale)))
+    counts = materialize(renewed.withColumn("change_no", F.lit(changes.change_no)))
+
+    # A day that lost all its facts loses its score, so the counts that show it are stored last.
+    emptied = stored.join(counts, "date_sk", "left_anti")
+    remaining = warehouse.daily_risk.read().join(emptied, "date_sk", "left_anti")
+    published = _publish(warehouse, as_risk_table(score_days(counts)), remaining)
+    warehouse.daily_counts.replace(counts)
+    return published
+
+
+def _publish(warehouse: Warehouse, scores: DataFrame, over: DataFrame) -> DataFrame:
+    table = warehouse.daily_risk
+    table.create()
+    published = table.replace(replace_by_key(over, scores, table.key))
     log.info("Published the daily risk scores")
     return published
 

@@ -7,12 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachmark.plans import refresh
+from reachmark.plans.dashboard import publish_dashboard, read_dashboard, refresh_dashboard
 from reachmark.queries import shared_sql as sql
-from reachmark.queries.loads import INGEST_CSV_FILES_SQL
+from reachmark.queries.loads import INGEST_CSV_FILES_SQL, INGEST_INCREMENTAL_SQL
 from reachmark.schemas import DOUBLE, LONG, TEXT, TIME, schema
 from reachmark.sources.feeds import ParquetFeed, land_lines
 from reachmark.sources.literals import literal_rows
-from reachmark.sources.warehouse import Warehouse, dataset_path, empty_warehouse, read_table
+from reachmark.sources.scratch import materialize, scratch_folder
+from reachmark.sources.warehouse import (
+    Warehouse,
+    dataset_path,
+    empty_warehouse,
+    read_table,
+    trial_warehouse,
+)
 
 REFRESH_TIMES = (datetime(2024, 3, 20, 2), datetime(2024, 6, 7, 2))
 
@@ -114,3 +122,47 @@ SELECT as_of, IF(row_number() OVER so_far = 1, total_records, 0) AS rows_inserte
     IF(max(composite_score) OVER so_far >= 95, invites, 0) AS published_invites
 FROM runs WINDOW so_far AS (ORDER BY as_of)
 """
+
+
+def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a dashboard finds at its fixed paths, day by day, before and after a refresh."""
+    star = ("fct_agent_events", "dim_lead", "dim_campaign", "dim_agent")
+    warehouse = trial_warehouse(spark, data_dir, "load_cursors", "stg_events", *star)
+    folder = scratch_folder(spark, "dashboard")
+
+    def as_published(publication: int) -> DataFrame:
+        extract, risk = read_dashboard(folder)
+        sizes = extract.groupBy("date_sk").count()
+        days = risk.join(sizes, "date_sk").select(
+            F.lit(publication).alias("publication"),
+            "date_sk",
+            F.col("count").alias("extract_rows"),
+            *("total_invites", "z_score_acceptance", "composite_risk_score"),
+        )
+        return materialize(days)
+
+    publish_dashboard(warehouse, folder)
+    before = as_published(1)
+    refresh_dashboard(warehouse, ParquetFeed(dataset_path(data_dir, "event_feed")), folder)
+    return before.union(as_published(2))
+
+
+def _publication_sql(number: int, events: str) -> str:
+    return f"""(
+    WITH {sql.scored_days(events)}
+    SELECT {number} AS publication, day AS date_sk,
+        (SELECT count(*) FROM {events} WHERE date_sk = day) AS extract_rows,
+        invites AS total_invites, z AS z_score_acceptance, composite_risk_score
+    FROM scored
+)"""
+
+
+DASHBOARD_REFRESH_SQL = f"""
+WITH staged AS (SELECT {sql.FIELDS} FROM stg_events UNION ALL FROM ({INGEST_INCREMENTAL_SQL})),
+refreshed AS (
+    SELECT date_sk, event_type FROM fct_agent_events
+    UNION ALL
+    SELECT {sql.DATE_KEY}, event_type FROM staged ANTI JOIN fct_agent_events USING (event_id)
+)
+{_publication_sql(1, "fct_agent_events")} UNION ALL {_publication_sql(2, "refreshed")}
+"""
