@@ -7,7 +7,8 @@ from reachmark.functions.times import format_time
 from reachmark.operators.dimensions import dim_date
 from reachmark.operators.versions import lookup_as_of
 from reachmark.plans.leads import merge_lead_changes, repair_lead_versions
-from reachmark.plans.star import build_star, highest_keys
+from reachmark.plans.star import build_star
+from reachmark.plans.upkeep import restate_facts
 from reachmark.queries import shared_sql as sql
 from reachmark.reports import integrity
 from reachmark.sources.warehouse import (
@@ -52,8 +53,8 @@ def star_schema_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STAR_SCHEMA_BUILD_SQL = f"""
 WITH {_STAGED}
-SELECT event_id, row_number() OVER (ORDER BY event_timestamp, event_id) AS event_sk, event_type,
-    event_timestamp, {sql.DATE_KEY} AS date_sk, event_timestamp::DATE AS full_date,
+SELECT event_id, event_type, event_timestamp,
+    {sql.DATE_KEY} AS date_sk, event_timestamp::DATE AS full_date,
     dayname(event_timestamp) AS day_of_week, 1::BIGINT AS agent_sk, 'Primary_Agent' AS agent_name,
     dense_rank() OVER (ORDER BY first_staged, lead_id) AS lead_sk, lead_id,
     'Unknown' AS target_segment, first_staged AS lead_valid_from,
@@ -70,11 +71,9 @@ def star_schema_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     stored = ("stg_events", "fct_agent_events", "dim_lead", "dim_campaign", "dim_agent")
     warehouse = trial_warehouse(spark, data_dir, *stored)
-    warehouse.dim_date.seed = dim_date(warehouse.fact.read())
-    keyed = (warehouse.fact.read(), warehouse.dim_lead.read(), warehouse.dim_campaign.read())
-    before = highest_keys(["event_sk", "lead_sk", "campaign_sk"], *keyed)
     build_star(warehouse)
 
+    before = warehouse.star_changes.changes().where("NOT finished").first()
     added = warehouse.fact.read().where(F.col("event_sk") > before.event_sk)
     return _with_lead_and_campaign(added, warehouse).select(
         *("event_id", "date_sk", "event_type", "event_timestamp", "agent_sk"),
@@ -104,6 +103,45 @@ LEFT JOIN dim_campaign USING (campaign_id)
 """
 
 
+def fact_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mend the stored facts that disagree with staging; each changed fact as it is stored now."""
+    stored = ("stg_events", "fct_agent_events", "dim_lead", "dim_campaign")
+    warehouse = trial_warehouse(spark, data_dir, *stored)
+    changes = restate_facts(warehouse)
+    return _with_lead_and_campaign(
+        warehouse.fact.read().join(changes, "event_sk"), warehouse
+    ).select(
+        *("event_sk", "event_id", "old_date_sk", "date_sk", "event_timestamp", "event_type"),
+        *("lead_id", "campaign_id", "lead_rekeyed", "campaign_rekeyed"),
+    )
+
+
+FACT_RESTATEMENT_SQL = f"""
+WITH leads AS (SELECT lead_id, bool_or(is_current) AS has_current FROM dim_lead GROUP BY lead_id),
+stored AS (
+    SELECT event_sk, event_id, date_sk AS old_date_sk, event_timestamp AS old_time,
+        event_type AS old_type, lead_sk, lead_id AS old_lead,
+        campaign_sk, campaign_id AS old_campaign
+    FROM fct_agent_events
+    LEFT JOIN dim_lead USING (lead_sk) LEFT JOIN dim_campaign USING (campaign_sk)
+),
+mended AS (
+    SELECT *, {sql.DATE_KEY} AS date_sk,
+        IF(old_lead = lead_id OR has_current IS NOT FALSE, lead_id, NULL) AS new_lead,
+        IF(new_lead IS NULL, lead_sk IS NOT NULL, new_lead IS DISTINCT FROM old_lead)
+            AS lead_rekeyed,
+        IF(campaign_id IS NULL, campaign_sk IS NOT NULL, campaign_id IS DISTINCT FROM old_campaign)
+            AS campaign_rekeyed
+    FROM stored JOIN stg_events USING (event_id) LEFT JOIN leads USING (lead_id)
+)
+SELECT event_sk, event_id, old_date_sk, date_sk, event_timestamp, event_type, new_lead AS lead_id,
+    campaign_id, lead_rekeyed, campaign_rekeyed
+FROM mended
+WHERE lead_rekeyed OR campaign_rekeyed OR date_sk <> old_date_sk OR event_timestamp <> old_time
+    OR event_type IS DISTINCT FROM old_type
+"""
+
+
 def date_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date dimension of the stored facts and of staging, for a warehouse that lacks one."""
     warehouse = empty_warehouse(spark)
