@@ -18,10 +18,14 @@ _STRICT_JSON = {
 # Everything up to the next NaN that stands outside a string.
 _BARE_NAN = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"N]++)*+)NaN'
 
+# Spark hands over a number or an object as its JSON text, just like a string. To tell them apart,
+# every string, names included, first gets a letter in front with which no other value can start.
+_STRING, _TAG = r'"((?:[^"\\]++|\\.)*+)"', "s"
+
 # Spark stops reading at an object's closing brace. To notice text after it, the payload is parsed
-# as the first element of an array whose second element has to be this marker.
+# as the first element of an array whose second element has to be this marker, which lacks the tag.
 _END_MARKER = "_end_of_payload"
-_ELEMENT = schema(**dict.fromkeys([*EVENT_FIELDS, _END_MARKER], T.VariantType()))
+_ELEMENT = schema(**dict.fromkeys([*(_TAG + name for name in EVENT_FIELDS), _END_MARKER], TEXT))
 _WRAPPER = schema(elements=T.ArrayType(_ELEMENT), _corrupt_record=TEXT)
 
 
@@ -36,8 +40,10 @@ def from_payload(payload: ColumnOrName) -> Column:
     A member that is absent or no JSON string is null. A bare ``NaN``, which data-frame tools write
     for a missing value, is read as ``null``.
     """
-    valid_json = F.regexp_replace(payload, _BARE_NAN, "$1null")
-    wrapped = F.concat(F.lit('{"elements":['), valid_json, F.lit(f',{{"{_END_MARKER}":true}}]}}'))
+    tagged = F.regexp_replace(
+        F.regexp_replace(payload, _BARE_NAN, "$1null"), _STRING, f'"{_TAG}$1"'
+    )
+    wrapped = F.concat(F.lit('{"elements":['), tagged, F.lit(f',{{"{_END_MARKER}":true}}]}}'))
     parsed_once = F.array(F.from_json(wrapped, _WRAPPER, _STRICT_JSON))
     return F.transform(parsed_once, _event_members)[0]
 
@@ -45,8 +51,9 @@ def from_payload(payload: ColumnOrName) -> Column:
 def _event_members(wrapper: Column) -> Column:
     event, marker = F.get(wrapper["elements"], 0), F.get(wrapper["elements"], 1)[_END_MARKER]
     whole = wrapper["_corrupt_record"].isNull() & event.isNotNull() & marker.isNotNull()
-    return F.when(whole, F.struct(*[_string(event[name]).alias(name) for name in EVENT_FIELDS]))
+    members = [_string(event[_TAG + name]).alias(name) for name in EVENT_FIELDS]
+    return F.when(whole, F.struct(*members))
 
 
 def _string(member: Column) -> Column:
-    return F.when(F.schema_of_variant(member) == "STRING", member.cast("string"))
+    return F.when(member.startswith(_TAG), F.substr(member, F.lit(len(_TAG) + 1)))

@@ -77,19 +77,20 @@ def dq_referential(
 
 
 def fault_counts(
-    fact: DataFrame, leads: DataFrame, as_of: datetime, by: Sequence[str] = ()
+    fact: DataFrame,
+    leads: DataFrame,
+    as_of: datetime,
+    by: Sequence[str] = (),
+    uniqueness: bool = True,
 ) -> DataFrame:
-    """``total_records`` and one ``bad_<check>`` count per check.
+    """``total_records`` and one ``bad_<check>`` count per check; without ``uniqueness`` that is 0.
 
     The checks are aggregated apart, so that the two which shuffle carry only the key they test.
     """
     groups = fact.groupBy(*by)
-    return add_up(
-        by,
-        groups.agg(fact_count(), dq_completeness(), dq_validity(), dq_timeliness(as_of)),
-        groups.agg(dq_uniqueness()),
-        dq_referential(fact, leads, by=by),
-    )
+    by_row = groups.agg(fact_count(), dq_completeness(), dq_validity(), dq_timeliness(as_of))
+    counts = [by_row.withColumn("bad_uniqueness", F.lit(0)), dq_referential(fact, leads, by=by)]
+    return add_up(by, *counts, *([groups.agg(dq_uniqueness())] if uniqueness else []))
 
 
 def dq_composite(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reachmark.functions.times import instant
 from reachmark.operators.alerts import breach_alerts, crash_alerts
-from reachmark.operators.quality import FAIL, failing_facts, run_quality
+from reachmark.operators.quality import FAIL, dq_composite, failing_facts, fault_counts, run_quality
 from reachmark.schemas import INT, QUALITY_HISTORY, QUALITY_SCORES, schema
 from reachmark.sources.literals import literal_rows
 from reachmark.sources.tables import SnapshotTable
@@ -42,10 +42,6 @@ def check_quality(warehouse: Warehouse, as_of: datetime, rounded: bool = False)
     return result
 
 
-def _daily_scores(warehouse: Warehouse, as_of: datetime) -> DataFrame:
-    return run_quality(warehouse.fact.read(), warehouse.dim_lead.read(), as_of, by=["date_sk"])
-
-
 def record_daily_quality(warehouse: Warehouse, as_of: datetime) -> DataFrame:
     """Replace each event day's scores in the daily history.
 
@@ -54,7 +50,8 @@ def record_daily_quality(warehouse: Warehouse, as_of: datetime) -> DataFrame:
     """
     layout = schema(schema(date_sk=INT), QUALITY_SCORES)
     history = SnapshotTable(warehouse.root / "dq_daily_history", layout, ["date_sk"])
-    days = history.replace_by_key(_daily_scores(warehouse, as_of))
+    scores = run_quality(warehouse.fact.read(), warehouse.dim_lead.read(), as_of, by=["date_sk"])
+    days = history.replace_by_key(scores)
     previous = F.lag("composite_score").over(Window.orderBy("date_sk"))
     return days.withColumn("previous_composite", previous)
 
@@ -66,8 +63,12 @@ def quarantine_facts(warehouse: Warehouse, as_of: datetime) -> DataFrame:
 
 
 def collect_alerts(warehouse: Warehouse, as_of: datetime) -> DataFrame:
-    """Raise the alerts still missing for failed loads and failing days; returns the alert table."""
-    day_as_run = F.concat(F.lit("dq-"), F.col("date_sk"))
-    breaches = breach_alerts(_daily_scores(warehouse, as_of), day_as_run, instant(as_of))
+    """Raise the alerts still missing for failed loads and failing days; returns the alert table.
+
+    A day is judged by the faults of single facts. Repeated ids are left to the scorecard.
+    """
+    fact, leads, by = warehouse.fact.read(), warehouse.dim_lead.read(), ["date_sk"]
+    days = dq_composite(fault_counts(fact, leads, as_of, by, uniqueness=False), by)
+    breaches = breach_alerts(days, F.concat(F.lit("dq-"), F.col("date_sk")), instant(as_of))
     warehouse.alerts.insert_if_absent(crash_alerts(warehouse.runs.read()).unionByName(breaches))
     return warehouse.alerts.read()

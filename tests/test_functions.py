@@ -133,6 +133,13 @@ def test_payloads_are_read_as_json_says(spark):
     draw = random.Random(8259)
     values = ["x", "", "NaN", 'q": NaN', "back\\", "é\n", float("nan"), float("inf"), None, 1, [{}]]
     payloads = {"", "null", "NaN", "[]", "{}", '{"event_id": "a", "event_id": "b"}', "{'a': 1}"}
+    payloads |= {
+        '{"event_id": "a", "campaign_id": {"twice": 1, "twice": 2}}',
+        '{"event_id":"a"},{"_end_of_payload":1}',
+        '{"event_id":"a"},{"_end_of_payload":true}]} {',
+        '{"event_id":"a"}],"elements":[{"event_id":"b"}',
+        '{"\\u0065vent_id": "s", "lead_id": true, "sevent_id": "other"}',
+    }
     for _ in range(3000):
         names = draw.sample([*EVENT_FIELDS, "other"], draw.randrange(6))
         text = json.dumps({name: draw.choice(values) for name in names})

@@ -83,3 +83,12 @@ def test_a_rerun_stores_nothing_twice(spark, awkward_dir, job):
     warehouse = trial_warehouse(spark, awkward_dir, "fct_agent_events", "dim_lead", "load_runs")
     first = rows_of(job(warehouse, at("2024-03-01")))
     assert first and rows_of(job(warehouse, at("2024-03-01"))) == first
+
+
+def test_a_repeated_id_alone_raises_no_alert_for_its_day(spark, warehouse):
+    warehouse.dim_lead.append(frame(spark, DIM_LEAD, open_leads(1)))
+    sound = [event(INVITE, "2024-01-01", event_id=event_id) for event_id in "aabc"]
+    warehouse.fact.append(frame(spark, FACT, facts(*sound, event("BOGUS", "2024-01-02"))))
+    assert rows_of(
+        quality.collect_alerts(warehouse, AS_OF), "run_id", "score"
+    ) == [("dq-20240102", 80)]
