@@ -14,6 +14,7 @@ from reachmark.sources.scratch import materialize
 FEATURES = ("log_pace", "accept_ratio", "reply_ratio")
 _AXES = [f"{name}_z" for name in FEATURES]
 _SEEDS = range(20)
+_FIRST_ITERATIONS = 300
 
 
 def behavior_profiles(fact: DataFrame) -> DataFrame:
@@ -64,13 +65,15 @@ def _standardised(profiles: DataFrame) -> DataFrame:
 
 
 def _assigned(agents: DataFrame, clusters: int) -> DataFrame:
-    """Add ``cluster``. K-means now and then loses a cluster, and then starts over."""
+    """Add ``cluster``. A run that loses a cluster or does not settle starts over, for longer."""
     if clusters < 2:
         return agents.withColumn("cluster", F.lit(0))
     points = VectorAssembler(inputCols=_AXES, outputCol="features").transform(agents)
     for seed in _SEEDS:
-        kmeans = KMeans(k=clusters, seed=seed, initSteps=2 + seed, maxIter=300, tol=1e-9)
+        allowed = _FIRST_ITERATIONS * 2**seed
+        kmeans = KMeans(k=clusters, seed=seed, initSteps=2 + seed, maxIter=allowed, tol=1e-9)
         model = kmeans.setPredictionCol("cluster").fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
+        filled = sum(size > 0 for size in model.summary.clusterSizes)
+        if filled == clusters and model.summary.numIter < allowed:
             return model.transform(points)
-    raise RuntimeError(f"k-means found no {clusters} non-empty clusters in {len(_SEEDS)} starts")
+    raise RuntimeError(f"k-means found no {clusters} settled clusters in {len(_SEEDS)} starts")

@@ -1,36 +1,36 @@
 """The chance that an invitation is accepted, or a first message answered, within a week.
 
-Both are logistic regressions on hashed categories. Hashing needs no list of all agents and
-campaigns, bounds the model's size, and gives null or unseen values a neutral effect.
+Each category, such as an agent or a campaign, is encoded by how far its smoothed rate of success
+lies from the overall one, in log odds. Those effects are a stored table with a row per value, so
+there may be any number of them, and an unseen value has none. A logistic regression weighs the
+effects.
 """
 
-import math
-
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reachmark.functions.events import ACCEPT, INVITE, MESSAGE, REPLY
 from reachmark.functions.times import day_of, seconds_between
 from reachmark.operators.journeys import first_since_touch, first_touches, last_before_touch, within
-from reachmark.operators.keyed import stack
+from reachmark.operators.keyed import lookup, stack
 from reachmark.schemas import BOOLEAN, schema
 from reachmark.sources.editions import current_edition, publish_edition
 from reachmark.sources.folders import Folder
 from reachmark.sources.literals import literal_rows
+from reachmark.sources.scratch import materialize
 
 # The columns of an example that are not features.
 EXAMPLE = ("lead_id", "touched_at", "succeeded")
 
 _SHOWN_BY_TOUCH = ("campaign_sk", "agent_sk", "target_segment")
 
-# A ridge penalty of 4 expects effects of about ±0.5 on the log odds, whatever the number of rows.
+# The examples at the overall rate that are added to every value, which suits effects of about ±0.5.
+_PRIOR_EXAMPLES = 20.0
 _PENALTY = 4.0
-_SLOTS_PER_VALUE = 32
-_MAX_SLOTS = 2**22
 _LEAST_PROBABILITY = 1e-6
 
 
@@ -65,27 +65,58 @@ def _as_examples(touches: DataFrame) -> DataFrame:
 
 def train(examples: DataFrame, folder: Folder) -> None:
     """Fit a model to the examples and store it in the folder, in place of an earlier one."""
-    features = [name for name in examples.columns if name not in EXAMPLE]
-    rows, values = examples.agg(
-        F.count("*"), sum(F.approx_count_distinct(name, rsd=0.2) for name in features)
-    ).first()
-    slots = min(2 ** math.ceil(math.log2((values + 1) * _SLOTS_PER_VALUE)), _MAX_SLOTS)
+    features = _features(examples)
+    rows, successes = examples.agg(F.count("*"), F.count_if("succeeded")).first()
+    as_text = examples.select("succeeded", *(F.col(name).cast("string") for name in features))
+    rates = materialize(
+        as_text.unpivot("succeeded", features, "feature", "value")
+        .groupBy("feature", "value")
+        .agg(F.count("*").alias("examples"), F.count_if("succeeded").alias("successes"))
+        .withColumn("overall", F.lit((successes + 1) / (rows + 2)))
+    )
 
     # One featureless success and failure give a finite model even from one-sided or no examples.
     prior = literal_rows(
         folder.spark, schema(succeeded=BOOLEAN), {"succeeded": True}, {"succeeded": False}
     )
-    labelled = stack(examples, prior).withColumn("label", F.col("succeeded").cast("double"))
-    hasher = FeatureHasher(
-        numFeatures=slots, inputCols=features, categoricalCols=features, outputCol="features"
-    )
+    encoded = stack(_with_effects(examples, rates, counted=True), prior).fillna(0.0, features)
     regression = LogisticRegression(regParam=_PENALTY / (rows + 2), standardization=False, tol=1e-4)
-    publish_edition(folder, Pipeline(stages=[hasher, regression]).fit(labelled).save)
+    stages = [VectorAssembler(inputCols=features, outputCol="features"), regression]
+    model = Pipeline(stages=stages).fit(encoded.withColumn("label", F.col("succeeded").cast("int")))
+
+    def save(path: str) -> None:
+        model.save(f"{path}/regression")
+        rates.write.parquet(f"{path}/rates")
+
+    publish_edition(folder, save)
+
+
+def _features(examples: DataFrame) -> list[str]:
+    return [name for name in examples.columns if name not in EXAMPLE]
+
+
+def _with_effects(examples: DataFrame, rates: DataFrame, counted: bool) -> DataFrame:
+    """Replace features by their effects. Examples ``counted`` in the rates leave themselves out."""
+
+    def log_odds(chance: Column) -> Column:
+        return F.log(chance / (1 - chance))
+
+    overall, own = F.col("overall"), (F.lit(counted) & F.col("succeeded")).cast("int")
+    successes = F.col("successes") - own + _PRIOR_EXAMPLES * overall
+    rate = successes / (F.col("examples") - int(counted) + _PRIOR_EXAMPLES)
+    effect = F.zeroifnull(log_odds(rate) - log_odds(overall))
+    for name in _features(examples):
+        known = rates.where(F.col("feature") == name).withColumnRenamed("value", name)
+        matched = lookup(examples.withColumn(name, F.col(name).cast("string")), known, [name])
+        examples = matched.withColumn(name, effect).select(examples.columns)
+    return examples
 
 
 def predict(examples: DataFrame, folder: Folder) -> DataFrame:
     """The examples with the ``probability`` of success under the model stored in the folder."""
-    model = PipelineModel.load(current_edition(folder).path)
+    stored = current_edition(folder)
+    model = PipelineModel.load((stored / "regression").path)
+    encoded = _with_effects(examples, folder.spark.read.parquet((stored / "rates").path), False)
     chance = vector_to_array(F.col("probability"))[1]
     bounded = F.least(F.greatest(chance, F.lit(_LEAST_PROBABILITY)), F.lit(1 - _LEAST_PROBABILITY))
-    return model.transform(examples).select(*EXAMPLE, bounded.alias("probability"))
+    return model.transform(encoded).select(*EXAMPLE, bounded.alias("probability"))

@@ -17,7 +17,8 @@ from reachmark.sources.scratch import materialize
 WEEK = 7
 HALF_LIVES = (14.0, 7.0, 28.0, 3.5)
 
-_RHYTHM_WEEKS = 8
+# The weeks after which a week counts half toward the weekday factors.
+_RHYTHM_HALF_LIFE = 6
 # Acceptances added to every weekday, which flattens a rhythm that rests on few events.
 _RHYTHM_PRIOR = 50
 
@@ -60,8 +61,9 @@ def forecast_acceptances(fact: DataFrame, start: date) -> DataFrame:
 
 def _weekday_factors(counts: DataFrame) -> list[float]:
     """Seven factors with mean 1, the first for the weekday of day 0."""
-    recent = counts.where(F.col("day").between(-WEEK * _RHYTHM_WEEKS, -1))
-    totals = dict(recent.groupBy(F.pmod("day", WEEK)).agg(F.sum("accepts")).collect())
+    weight = F.pow(0.5, F.floor((-1 - F.col("day")) / WEEK) / _RHYTHM_HALF_LIFE)
+    weekdays = counts.where("day < 0").groupBy(F.pmod("day", WEEK))
+    totals = dict(weekdays.agg(F.sum(F.col("accepts") * weight)).collect())
     smoothed = [totals.get(weekday, 0) + _RHYTHM_PRIOR for weekday in range(WEEK)]
     return [WEEK * total / sum(smoothed) for total in smoothed]
 

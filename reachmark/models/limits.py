@@ -1,38 +1,41 @@
 """Daily limits learned from what each account got away with, in place of fixed tiers.
 
-No table records bans. What stands in for one is a *slump*: in the days after sending, the account's
-acceptances fall critically short of what its invites usually bring.
+A day's sending did *harm* if the network warned, restricted or banned the account the day after, or
+if a slump followed: in the next days its acceptances fell critically short of what its invites
+usually bring, as they do when the network throttles an account without telling it.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reachmark.functions.values import ratio, settled
-from reachmark.operators.risk import CRITICAL, HEALTHY, calendar_counts
+from reachmark.operators.risk import CRITICAL, calendar_counts, with_strikes
 from reachmark.schemas import AGENT
 
 SLUMP_DAYS = 3
 
-# Per action: a cautious limit, and the most that any account is raised to.
+# The limit, per action, of an account that came to harm and has proven nothing.
 _CAUTIOUS = {"invite": CRITICAL.invite_limit, "message": CRITICAL.message_limit}
-_CEILING = {"invite": HEALTHY.invite_limit, "message": HEALTHY.message_limit}
 
 
-def safe_limits(fact: DataFrame, agents: DataFrame, tolerance: float = 0.1) -> DataFrame:
-    """Per account, the highest invite and message volumes whose risk of a slump is tolerable.
+def safe_limits(
+    fact: DataFrame, agents: DataFrame, restrictions: DataFrame, tolerance: float = 0.1
+) -> DataFrame:
+    """Per account, the highest invite and message volumes whose risk of harm is tolerable.
 
-    A volume's risk is (slumps + 1/2) / (days + 1) over the days on which the account sent at least
+    A volume's risk is (harms + 1/2) / (days + 1) over the days on which the account sent at least
     that much, so a volume has to prove itself several times. Each limit has one of these bases:
 
     * PAUSED: the stored limit is 0 and stays so.
-    * LEARNED: the proven volume, if it reaches the stored limit or a slump followed a higher one.
-    * CAUTIOUS: there were slumps and nothing is proven, so at most the critical tier's limit.
+    * LEARNED: the proven volume, if it reaches the stored limit or harm followed a higher one.
+    * CAUTIOUS: there was harm and nothing is proven, so at most the critical tier's limit.
     * STORED: nothing speaks against the stored limit. A missing one counts as the cautious limit.
     """
-    days = calendar_counts(fact, AGENT).withColumn("slump", _slump_follows())
-    trials = days.withColumns({action: _trial(action) for action in _CEILING})
-    findings = trials.groupBy(*AGENT).agg(*[_finding(action, tolerance) for action in _CEILING])
-    limits = [limit for action in _CEILING for limit in _limit_columns(action)]
+    days = with_strikes(calendar_counts(fact, AGENT), restrictions)
+    days = days.withColumn("harm", F.col("struck") | _slump_follows().eqNullSafe(True))
+    trials = days.withColumns({action: _trial(action) for action in _CAUTIOUS})
+    findings = trials.groupBy(*AGENT).agg(*[_finding(action, tolerance) for action in _CAUTIOUS])
+    limits = [limit for action in _CAUTIOUS for limit in _limit_columns(action)]
     return findings.join(agents, AGENT, "full").select(*AGENT, "account_age_tier", *limits)
 
 
@@ -48,25 +51,25 @@ def _slump_follows() -> Column:
 
 def _trial(action: str) -> Column:
     """The day's ``volume`` with the ``days`` and ``risk`` of at least that much; null for 0."""
-    volume = F.least(F.col(f"{action}s"), F.lit(_CEILING[action])).cast("int")
+    volume = F.col(f"{action}s").cast("int")
     at_least = Window.partitionBy(*AGENT).orderBy(volume.desc())
-    days = F.count("slump").over(at_least)
-    risk = (F.count_if("slump").over(at_least) + 0.5) / (days + 1)
+    days = F.count("harm").over(at_least)
+    risk = (F.count_if("harm").over(at_least) + 0.5) / (days + 1)
     trial = F.struct(volume.alias("volume"), days.alias("days"), risk.alias("risk"))
     return F.when(volume > 0, trial)
 
 
 def _finding(action: str, tolerance: float) -> Column:
-    """The aggregate of the highest ``proven`` trial and the highest volume that ``slumped``."""
+    """The aggregate of the highest ``proven`` trial and the highest volume that ``harmed``."""
     trial = F.col(action)
     proven = F.max(F.when(settled(trial["risk"]) <= tolerance, trial))
-    slumped = F.max(F.when(F.col("slump"), trial["volume"]))
-    return F.struct(proven.alias("proven"), slumped.alias("slumped")).alias(action)
+    harmed = F.max(F.when(F.col("harm"), trial["volume"]))
+    return F.struct(proven.alias("proven"), harmed.alias("harmed")).alias(action)
 
 
 def _limit_columns(action: str) -> list[Column]:
     stored, cautious = F.col(f"daily_{action}_limit"), F.lit(_CAUTIOUS[action])
-    proven, slumped = F.col(action)["proven"], F.col(action)["slumped"]
+    proven, harmed = F.col(action)["proven"], F.col(action)["harmed"]
     current, volume = F.coalesce(stored, cautious), proven["volume"]
 
     def choice(limit: Column, basis: str) -> Column:
@@ -74,8 +77,8 @@ def _limit_columns(action: str) -> list[Column]:
 
     chosen = (
         F.when(current <= 0, choice(F.lit(0), "PAUSED"))
-        .when((volume >= current) | (slumped > volume), choice(volume, "LEARNED"))
-        .when(volume.isNull() & slumped.isNotNull(), choice(F.least(current, cautious), "CAUTIOUS"))
+        .when((volume >= current) | (harmed > volume), choice(volume, "LEARNED"))
+        .when(volume.isNull() & harmed.isNotNull(), choice(F.least(current, cautious), "CAUTIOUS"))
         .otherwise(choice(current, "STORED"))
     )
     return [
@@ -83,5 +86,5 @@ def _limit_columns(action: str) -> list[Column]:
         chosen["limit"].alias(f"safe_{action}_limit"),
         chosen["basis"].alias(f"{action}_basis"),
         proven["days"].alias(f"{action}_evidence_days"),
-        proven["risk"].alias(f"{action}_slump_risk"),
+        proven["risk"].alias(f"{action}_harm_risk"),
     ]

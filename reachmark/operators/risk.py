@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from reachmark.functions.events import conversion_rates, type_counts
 from reachmark.functions.times import day_of
 from reachmark.functions.values import ColumnOrName, column, settled
+from reachmark.operators.keyed import lookup
 from reachmark.schemas import DAILY_RISK
 
 
@@ -38,6 +39,9 @@ ACCEPTANCE_DEVIATION = 0.15
 BASELINE_DAYS = 7
 MIN_BASELINE_DAYS = 3
 
+# The notices with which the network acts against an account.
+SANCTIONS = ("WARNED", "RESTRICTED", "BANNED")
+
 
 def daily_counts(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The five counts per ``date_sk``. A day with only unknown types gives zeros."""
@@ -154,12 +158,25 @@ def zscore_trailing(
     )
 
 
-def throughput_spike(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Tier each of the ``calendar_counts`` by how far its sending rose above the days before."""
+def throughput_spike(
+    counts: DataFrame, by: Sequence[str] = (), keep: Sequence[str] = ()
+) -> DataFrame:
+    """Tier each of the ``calendar_counts`` by how far its sending rose above the days before.
+
+    Of further columns, those to ``keep`` come along.
+    """
     sending = counts.withColumn("throughput", F.col("invites") + F.col("messages"))
     return (
         zscore_trailing(sending, "throughput", by)
-        .select(*by, "event_date", "throughput", "baseline_mean", "z_score")
+        .select(*by, "event_date", "throughput", "baseline_mean", "z_score", *keep)
         .withColumns(risk_tiers(F.col("z_score"), ACTIVITY_TIERS))
         .withColumnRenamed("composite_risk_score", "risk_score")
     )
+
+
+def with_strikes(days: DataFrame, restrictions: DataFrame) -> DataFrame:
+    """Add ``struck`` to agent days: whether one of the ``SANCTIONS`` came the day after."""
+    day_before = F.date_sub(day_of("issued_at"), 1).alias("event_date")
+    sanctions = restrictions.where(F.col("notice_type").isin(*SANCTIONS))
+    strikes = sanctions.groupBy("agent_sk", day_before).agg(F.lit(True).alias("struck"))
+    return lookup(days, strikes, ["agent_sk", "event_date"]).fillna(False, ["struck"])

@@ -193,24 +193,22 @@ FROM agents WHERE invites > 0
 """
 
 
-def safe_limit_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per account, the highest daily limits that it has used repeatedly without a slump after."""
-    return safe_limits(*read_tables(spark, data_dir, _FACT, "dim_agent"))
+def safe_limit_tuning(spark: SparkSession, data_dir: str, tolerance: float = 0.1) -> DataFrame:
+    """Per account, the highest daily limits that it has used repeatedly without coming to harm."""
+    tables = read_tables(spark, data_dir, _FACT, "dim_agent", "agent_restrictions")
+    return safe_limits(*tables, tolerance)
 
 
-def _limit_sql(action: str, cautious: int, most: int) -> str:
-    """The columns of one action for every agent, trying each volume up to the ``most``."""
+def _limit_sql(action: str, cautious: int) -> str:
+    """The columns of one action for every agent, trying each volume up to its highest."""
     return f"""(
     WITH trials AS (
-        SELECT agent_sk, volume::INT AS volume, count(slump) AS days,
-            (count(*) FILTER (slump) + 0.5::DOUBLE) / (days + 1) AS risk
-        FROM (SELECT *, unnest(range(1, least({action}s, {most}) + 1)) AS volume FROM followed)
+        SELECT agent_sk, volume::INT AS volume, count(*) AS days,
+            (count(*) FILTER (harm) + 0.5::DOUBLE) / (days + 1) AS risk
+        FROM (SELECT *, unnest(range(1, {action}s + 1)) AS volume FROM followed)
         GROUP BY 1, 2
     ),
-    harmful AS (
-        SELECT agent_sk, max(least({action}s, {most})) AS slumped
-        FROM followed WHERE slump GROUP BY 1
-    ),
+    harmful AS (SELECT agent_sk, max({action}s) AS harmed FROM followed WHERE harm GROUP BY 1),
     proven AS (
         SELECT * FROM trials WHERE round(risk, 9) <= 0.1
         QUALIFY volume = max(volume) OVER (PARTITION BY agent_sk)
@@ -218,12 +216,12 @@ def _limit_sql(action: str, cautious: int, most: int) -> str:
     SELECT agent_sk, daily_{action}_limit,
         CASE basis WHEN 'PAUSED' THEN 0 WHEN 'LEARNED' THEN volume
             WHEN 'CAUTIOUS' THEN least(present, {cautious}) ELSE present END AS safe_{action}_limit,
-        basis AS {action}_basis, days AS {action}_evidence_days, risk AS {action}_slump_risk
+        basis AS {action}_basis, days AS {action}_evidence_days, risk AS {action}_harm_risk
     FROM (
         SELECT *, coalesce(daily_{action}_limit, {cautious}) AS present,
             CASE WHEN present <= 0 THEN 'PAUSED'
-                WHEN volume >= present OR slumped > volume THEN 'LEARNED'
-                WHEN volume IS NULL AND slumped > 0 THEN 'CAUTIOUS' ELSE 'STORED' END AS basis
+                WHEN volume >= present OR harmed > volume THEN 'LEARNED'
+                WHEN volume IS NULL AND harmed > 0 THEN 'CAUTIOUS' ELSE 'STORED' END AS basis
         FROM agents LEFT JOIN proven USING (agent_sk) LEFT JOIN harmful USING (agent_sk)
     )
 )"""
@@ -235,14 +233,15 @@ WITH sent AS (
 ),
 usual AS (SELECT agent_sk, sum(accepts) / nullif(sum(invites), 0) AS rate FROM sent GROUP BY 1),
 agents AS (SELECT * FROM usual FULL JOIN dim_agent USING (agent_sk)),
-followed AS (
-    SELECT sent.agent_sk, sent.invites, sent.messages, sum(later.invites) * rate AS due,
+slumps AS (
+    SELECT sent.agent_sk, sent.day, sent.invites, sent.messages, sum(later.invites) * rate AS due,
         round((due - sum(later.accepts)) / nullif(sqrt(due), 0), 9) > 2 AS slump
     FROM sent JOIN usual USING (agent_sk)
     LEFT JOIN sent later ON later.agent_sk = sent.agent_sk AND later.day - sent.day BETWEEN 1 AND 3
     GROUP BY sent.agent_sk, sent.day, sent.invites, sent.messages, rate
-)
+), {sql.STRIKES},
+followed AS (SELECT *, slump OR struck AS harm FROM slumps LEFT JOIN strikes USING (agent_sk, day))
 SELECT * FROM (SELECT agent_sk, account_age_tier FROM agents)
-JOIN {_limit_sql("invite", 15, 30)} USING (agent_sk)
-JOIN {_limit_sql("message", 25, 60)} USING (agent_sk)
+JOIN {_limit_sql("invite", 15)} USING (agent_sk)
+JOIN {_limit_sql("message", 25)} USING (agent_sk)
 """

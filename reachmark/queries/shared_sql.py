@@ -49,6 +49,12 @@ loaded AS (
     QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY feed_seq) = 1
 )"""
 
+STRIKES = """
+strikes AS (
+    SELECT DISTINCT agent_sk, issued_at::DATE - 1 AS day, true AS struck FROM agent_restrictions
+    WHERE notice_type IN ('WARNED', 'RESTRICTED', 'BANNED')
+)"""
+
 OPENED_LETTERS = """
 letters AS (
     SELECT *, IF(json_valid(payload) AND regexp_matches(payload, '^\\s*[{]'), payload, NULL) AS body

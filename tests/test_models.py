@@ -9,13 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from reachmark.functions.events import ACCEPT, EVENT_TYPES, INVITE, REPLY, STATES
+from reachmark.models import clusters as clustering
 from reachmark.models import conversion, effects
 from reachmark.models.baselines import robust_baseline
 from reachmark.models.clusters import FEATURES, behavior_clusters
 from reachmark.models.forecast import forecast_acceptances
 from reachmark.models.limits import safe_limits
 from reachmark.queries import models
-from reachmark.schemas import DIM_AGENT, FACT
+from reachmark.schemas import AGENT_RESTRICTIONS, DIM_AGENT, FACT
 from reachmark.sources.warehouse import read_table, read_tables
 from tests.building import at, event, facts, frame, write_tables
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
@@ -183,7 +184,9 @@ def test_a_limit_falls_only_on_harm_and_rises_only_on_proof(spark):
             events += [event(kind, day(number), agent_sk=agent) for kind in kinds]
     stored = {1: 30, 2: 20, 3: 0, 4: 30, 5: 30, 6: None}
     agents = frame(spark, DIM_AGENT, [(agent, "", "", limit) for agent, limit in stored.items()])
-    limits = safe_limits(frame(spark, FACT, facts(*events)), agents)
+    limits = safe_limits(
+        frame(spark, FACT, facts(*events)), agents, frame(spark, AGENT_RESTRICTIONS, [])
+    )
     assert rows_of(limits, "agent_sk", "safe_invite_limit", "invite_basis") == [
         (1, 12, "LEARNED"),
         (2, 28, "LEARNED"),
@@ -192,3 +195,46 @@ def test_a_limit_falls_only_on_harm_and_rises_only_on_proof(spark):
         (5, 15, "CAUTIOUS"),
         (6, 15, "STORED"),
     ]
+
+
+def test_limits_are_learned_from_true_volumes_and_from_notices(spark):
+    events, bursts = [], (30, 70)
+    for number in range(120):
+        slumping = any(0 < number - burst <= 3 for burst in bursts)
+        sent = 100 if number in bursts else 40
+        days = {1: (80, 20), 2: (sent, 0 if slumping else sent // 4), 3: (sent, sent // 4)}
+        for agent, (invites, accepts) in days.items():
+            kinds = [INVITE] * invites + [ACCEPT] * accepts
+            events += [event(kind, day(number), agent_sk=agent) for kind in kinds]
+    agents = frame(spark, DIM_AGENT, [(1, "", "", 30), (2, "", "", 100), (3, "", "", 100)])
+    notices = [(1, 3, "RESTRICTED", day(31)), (2, 3, "LIFTED", day(33)), (3, 1, "LIFTED", day(9))]
+    fact, restrictions = frame(spark, FACT, facts(*events)), frame(
+        spark, AGENT_RESTRICTIONS, notices
+    )
+    limits = safe_limits(fact, agents, restrictions)
+    assert rows_of(limits, "agent_sk", "safe_invite_limit") == [(1, 80), (2, 40), (3, 40)]
+
+
+def test_a_rhythm_from_long_ago_still_shapes_the_forecast(spark):
+    mondays = [event(ACCEPT, day(7 * week)) for week in range(10) for _ in range(200)]
+    forecast = forecast_acceptances(frame(spark, FACT, facts(*mondays)), day(7 * 19).date())
+    monday, *others = (value for _, value in rows_of(forecast, "forecast_date", "forecast"))
+    assert monday > 5 * max(others)
+
+
+def test_clusters_settle_however_few_iterations_the_first_run_has(spark, monkeypatch):
+    monkeypatch.setattr(clustering, "_FIRST_ITERATIONS", 1)
+    paces = np.random.default_rng(0).integers(1, 60, 200)
+    senders = [agent for agent, pace in enumerate(paces) for _ in range(pace)]
+    fact = frame(spark, FACT, facts(*[event(INVITE, START, agent_sk=agent) for agent in senders]))
+    assert_settled_clusters(behavior_clusters(fact).collect(), clusters=4)
+
+
+def test_every_value_keeps_its_own_effect_however_many_there_are(spark, folder):
+    examples = spark.range(600_000).selectExpr(
+        "'L' AS lead_id", "NULL AS touched_at", "id % 2 = 0 AS succeeded", "id % 150000 AS agent_sk"
+    )
+    conversion.train(examples, folder)
+    chances = conversion.predict(examples, folder).select("succeeded", "probability").distinct()
+    (_, low), (_, high) = rows_of(chances)
+    assert low < 0.5 < high
