@@ -1,13 +1,13 @@
 """Following leads through their events.
 
-Milestones are found by aggregates and salted joins. Nothing gathers a lead's events in one place,
-so a test lead with a third of all events costs no more than its share.
+Milestones are found by aggregates, salted joins and sliced windows. Nothing gathers all of a lead's
+events in one place, so a test lead with a third of all events costs no more than its share.
 """
 
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reachmark.functions.events import (
@@ -22,7 +22,8 @@ from reachmark.functions.events import (
 )
 from reachmark.functions.times import shifted
 from reachmark.operators.keyed import dedupe_first, stack
-from reachmark.operators.skew import HotKeys, hot_keys
+from reachmark.operators.ordered import SLICE, sliced
+from reachmark.operators.skew import HotKeys, hot_keys, hot_keys_of
 from reachmark.schemas import LEAD
 
 EVENT_ORDER = ("event_timestamp", "event_id", "event_sk")
@@ -38,22 +39,30 @@ def with_lead_id(rows: DataFrame, leads: DataFrame) -> DataFrame:
     return rows.join(leads.select("lead_sk", "lead_id"), "lead_sk")
 
 
-def join_versions(fact: DataFrame, versions: DataFrame, how: str) -> DataFrame:
-    """Join single facts to columns of the lead dimension by ``lead_sk``."""
-    hot = hot_keys(fact, "lead_sk")
+def join_versions(
+    fact: DataFrame, versions: DataFrame, how: str, hot: HotKeys | None = None
+) -> DataFrame:
+    """Join single facts to columns of the lead dimension by ``lead_sk``.
+
+    The fact is sampled for ``hot`` versions unless they are given.
+    """
+    hot = hot or hot_keys(fact, "lead_sk")
     if not hot.pieces:
         return fact.join(versions, "lead_sk", how)
     return hot.lookup(fact, versions, "event_sk", how)
 
 
-def lead_events(fact: DataFrame, leads: DataFrame, *attributes: str) -> DataFrame:
+def lead_events(
+    fact: DataFrame, leads: DataFrame, *attributes: str, hot: HotKeys | None = None
+) -> DataFrame:
     """The facts that have a lead, with its ``lead_id`` and the given columns of its version."""
-    return join_versions(fact, leads.select("lead_sk", "lead_id", *attributes), "inner")
+    return join_versions(fact, leads.select("lead_sk", "lead_id", *attributes), "inner", hot)
 
 
-def hot_leads(fact: DataFrame, leads: DataFrame) -> HotKeys:
-    """The leads with very many facts, over all their versions."""
-    return hot_keys(fact, "lead_id", resolve=lambda sample: with_lead_id(sample, leads))
+def hot_versions_and_leads(fact: DataFrame, leads: DataFrame) -> list[HotKeys]:
+    """From one sample, the lead versions with very many facts, and such leads over all versions."""
+    named = leads.select("lead_sk", "lead_id")
+    return hot_keys_of(fact, named.columns, lambda sample: sample.join(named, "lead_sk", "left"))
 
 
 def state_events(fact: DataFrame, leads: DataFrame) -> DataFrame:
@@ -73,7 +82,8 @@ def first_touches(
 
     The ``aggregates`` run over the lead's events of the ``related`` types, and see ``touched_at``.
     """
-    events = lead_events(fact, leads, "target_segment")
+    hot_versions, hot_leads = hot_versions_and_leads(fact, leads)
+    events = lead_events(fact, leads, "target_segment", hot=hot_versions)
     touches = events.where(is_type(event_type)).withColumnRenamed("event_timestamp", "touched_at")
     if attributes:
         touches = touches.select("lead_id", "touched_at", "event_sk", *attributes)
@@ -82,7 +92,7 @@ def first_touches(
         touches = touches.groupBy("lead_id").agg(F.min("touched_at").alias("touched_at"))
 
     own = events.where(is_type(*related)).drop(*attributes)
-    paired = hot_leads(fact, leads).lookup(own, touches, "event_sk", "inner")
+    paired = hot_leads.lookup(own, touches, "event_sk", "inner")
     # Stacked on, not outer-joined: an outer join could not split a hot lead's events.
     return (
         stack(paired, touches)
@@ -113,20 +123,37 @@ def funnel_steps(fact: DataFrame, leads: DataFrame, by: Sequence[str] = ()) -> D
 
     A stage is reached by the earliest event of its type at or after the stage before, so a lead
     that skips a stage reaches no later one. With ``by``, each group follows the lead apart.
+
+    The events are read once and cut into slices of time. Each slice works out how far it would take
+    the lead from every stage, and those few results are then chained in order.
     """
-    events, hot, keys = lead_events(fact, leads), hot_leads(fact, leads), [*by, "lead_id"]
-    steps = []
-    for stage_no, event_type in enumerate(FUNNEL, start=1):
-        candidates = events.where(is_type(event_type))
-        if steps:
-            before = steps[-1].select(*keys, F.col("reached_at").alias("previous_at"))
-            paired = hot.lookup(candidates, before, "event_sk", "inner", also_on=by)
-            groups = paired.where("event_timestamp >= previous_at").groupBy(*keys, "previous_at")
-        else:
-            groups = candidates.groupBy(*keys)
-        reached = groups.agg(F.min("event_timestamp").alias("reached_at"))
-        steps.append(reached.withColumn("stage_no", F.lit(stage_no)))
-    return stack(*steps)
+    keys, time, stage = [*by, "lead_id"], F.col("event_timestamp"), F.col("stage")
+    events = lead_events(fact.where(is_type(*FUNNEL)), leads).select(
+        *keys, time, "event_sk", (state_number() - 1).alias("stage")
+    )
+    rows, own = sliced(events, keys, [time, stage, "event_sk"]), Window.partitionBy(*keys, SLICE)
+    stages = range(len(FUNNEL))
+
+    def reached(start: int, goal: int) -> Column:
+        in_time = time >= F.col(f"from_{start}_to_{goal - 1}") if goal > start else F.lit(True)
+        return F.min(F.when((stage == goal) & in_time, time)).over(own)
+
+    for distance in stages:
+        moves = zip(stages, stages[distance:])
+        rows = rows.withColumns({f"from_{a}_to_{b}": reached(a, b) for a, b in moves})
+    onward = [F.array(*(F.min(f"from_{a}_to_{b}") for b in stages[a:])) for a in stages]
+    slices = rows.groupBy(*keys, SLICE).agg(F.array(*map(F.array_compact, onward)).alias("onward"))
+
+    nowhere = F.array().cast("array<timestamp_ntz>")
+    times = F.aggregate(
+        F.sort_array(F.collect_list(F.struct(SLICE, "onward"))),
+        nowhere,
+        lambda past, part: F.concat(past, F.coalesce(F.get(part["onward"], F.size(past)), nowhere)),
+    )
+    journeys = slices.groupBy(*keys).agg(times.alias("times"))
+    return journeys.select("*", F.posexplode("times").alias("place", "reached_at")).selectExpr(
+        *keys, "place + 1 AS stage_no", "reached_at", "get(times, place - 1) AS previous_at"
+    )
 
 
 def journey_summaries(events: DataFrame) -> DataFrame:

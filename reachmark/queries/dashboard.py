@@ -41,18 +41,39 @@ GROUP BY 1, 2, 3
 
 
 def campaign_roi(
-    spark: SparkSession, data_dir: str, economics: kpis.UnitEconomics = kpis.UnitEconomics()
+    spark: SparkSession,
+    data_dir: str,
+    invite_cents: float = 0.0,
+    message_cents: float = 0.0,
+    reply_cents: float = 0.0,
 ) -> DataFrame:
-    """Each campaign's return on its sending, under assumed unit costs and value per reply."""
-    return kpis.campaign_roi(*read_tables(spark, data_dir, _FACT, "dim_campaign"), economics)
+    """Each campaign's return on its spend, by the cost ledger and any prices that it lacks."""
+    tables = read_tables(spark, data_dir, _FACT, "dim_campaign", "campaign_costs")
+    return kpis.campaign_roi(*tables, invite_cents, message_cents, reply_cents)
 
 
 CAMPAIGN_ROI_SQL = f"""
-SELECT campaign_sk, campaign_id, campaign_name, invites, messages, replies,
-    invites * 0.10::DOUBLE + messages * 0.25::DOUBLE AS spend, replies * 2::DOUBLE AS return_value,
-    (return_value - spend) / nullif(spend, 0) AS roi, spend / nullif(replies, 0) AS cost_per_reply
-FROM (SELECT campaign_sk, {sql.COUNTS} FROM fct_agent_events GROUP BY 1)
-LEFT JOIN dim_campaign USING (campaign_sk)
+WITH lines AS (SELECT DISTINCT * FROM campaign_costs),
+entries AS (
+    SELECT campaign_sk, event_type, IF(event_type = 'REPLY_RECEIVED', (
+        SELECT first(reply_value_cents ORDER BY cost_date DESC, cost_id DESC) FROM lines
+        WHERE lines.campaign_sk IS NOT DISTINCT FROM f.campaign_sk
+            AND reply_value_cents IS NOT NULL AND cost_date <= f.event_timestamp::DATE
+    ), 0) AS worth
+    FROM fct_agent_events f
+    UNION ALL BY NAME SELECT campaign_sk, spend_cents AS booked, 0 AS worth FROM lines
+),
+totals AS (
+    SELECT campaign_sk, {sql.COUNTS}, count(*) - count(worth) AS unvalued_replies,
+        coalesce(sum(booked), 0)::DOUBLE AS spend_cents,
+        coalesce(sum(worth), 0)::DOUBLE AS return_cents
+    FROM entries GROUP BY 1
+)
+SELECT campaign_sk, campaign_id, campaign_name, invites, messages, replies, unvalued_replies,
+    spend_cents, return_cents, IF(spend_cents > 0, return_cents / spend_cents - 1, NULL) AS roi,
+    spend_cents / nullif(replies, 0) AS cents_per_reply,
+    0::DOUBLE AS invite_cents, 0::DOUBLE AS message_cents, 0::DOUBLE AS reply_cents
+FROM totals LEFT JOIN dim_campaign USING (campaign_sk)
 """
 
 
@@ -141,7 +162,8 @@ GROUP BY 1, 2
 def dashboard_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The star schema written out as one wide event table, for a dashboard to import."""
     tables = read_tables(spark, data_dir, _FACT, "dim_lead", "dim_campaign", "dim_agent")
-    return empty_warehouse(spark).publish("dashboard_extract", kpis.wide_events(*tables))
+    extract = kpis.wide_events(*tables).drop("date_sk")
+    return empty_warehouse(spark).publish("dashboard_extract", extract)
 
 
 DASHBOARD_EXTRACT_SQL = """

@@ -10,9 +10,9 @@ from reachmark.plans.risk import (
     throttle_agents,
 )
 from reachmark.queries import shared_sql as sql
-from reachmark.reports.accounts import risk_summary
+from reachmark.reports.accounts import risk_summary, score_backtest
 from reachmark.schemas import AGENT
-from reachmark.sources.warehouse import read_table, trial_warehouse
+from reachmark.sources.warehouse import read_table, read_tables, trial_warehouse
 
 _FACT = "fct_agent_events"
 
@@ -142,6 +142,25 @@ FROM measured
 """
 
 
+def risk_score_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether drops in acceptance or spikes in sending better foretell the network's sanctions."""
+    return score_backtest(*read_tables(spark, data_dir, _FACT, "agent_restrictions"))
+
+
+RISK_SCORE_BACKTEST_SQL = f"""
+WITH {sql.scored_days(series="agent_sk", day="event_timestamp::DATE")}, {sql.STRIKES},
+signals AS (
+    SELECT 'ACCEPTANCE' AS signal, series AS agent_sk, day, composite_risk_score AS risk_score
+    FROM scored
+    UNION ALL SELECT 'ACTIVITY', agent_sk, event_date, risk_score FROM ({AGENT_ACTIVITY_SPIKES_SQL})
+)
+SELECT signal, risk_score, count(*) AS agent_days, count(struck) AS struck_days,
+    struck_days / agent_days AS struck_rate,
+    struck_days / nullif(sum(count(struck)) OVER (PARTITION BY signal), 0) AS struck_share
+FROM signals LEFT JOIN strikes USING (agent_sk, day) GROUP BY 1, 2
+"""
+
+
 def agent_limits_upsert(
     spark: SparkSession, data_dir: str, through_date_sk: int = 20240229
 ) -> DataFrame:

@@ -12,7 +12,15 @@ from reachmark.operators.graph import connected_components
 from reachmark.operators.journeys import with_lead_id
 from reachmark.operators.keyed import add_up, lookup
 from reachmark.operators.ordered import with_running_total
-from reachmark.operators.risk import CRITICAL, HEALTHY, calendar_counts, daily_counts, score_days
+from reachmark.operators.risk import (
+    CRITICAL,
+    HEALTHY,
+    calendar_counts,
+    daily_counts,
+    score_days,
+    throughput_spike,
+    with_strikes,
+)
 from reachmark.schemas import AGENT
 from reachmark.sources.scratch import materialize
 
@@ -65,11 +73,13 @@ def invite_bursts(
     instants = add_up(["agent_sk", "at"], changes)
     loads = with_running_total(instants, "load", "change", AGENT, ["at"])
     limit = F.col("daily_invite_limit")
-    return (
+    levels = (
         loads.where("sent > 0")
         .groupBy("agent_sk", "load")
         .agg(F.sum("sent").alias("sent"), F.min("at").alias("first_at"))
-        .join(agents, AGENT, "left")
+    )
+    return (
+        lookup(levels, agents, AGENT)
         .groupBy("agent_sk")
         .agg(
             F.sum("sent").alias("invites"),
@@ -130,6 +140,28 @@ def throttle_compliance(fact: DataFrame) -> DataFrame:
     )
 
 
+def score_backtest(fact: DataFrame, restrictions: DataFrame) -> DataFrame:
+    """Per signal and risk score, how many agent days there were and how many drew a notice.
+
+    ``struck_rate`` is their share of those days, ``struck_share`` of all the days that drew one.
+    """
+    days = score_days(with_strikes(calendar_counts(fact, AGENT), restrictions), AGENT, "event_date")
+    drops = days.withColumnRenamed("composite_risk_score", "drop_score")
+    signals = throughput_spike(drops, AGENT, keep=["drop_score", "struck"]).selectExpr(
+        "stack(2, 'ACCEPTANCE', drop_score, 'ACTIVITY', risk_score) AS (signal, risk_score)",
+        "struck",
+    )
+    scores = signals.groupBy("signal", "risk_score").agg(
+        F.count("*").alias("agent_days"), F.count_if("struck").alias("struck_days")
+    )
+    all_struck = F.sum("struck_days").over(Window.partitionBy("signal"))
+    return scores.select(
+        "*",
+        ratio("struck_days", "agent_days").alias("struck_rate"),
+        ratio("struck_days", all_struck).alias("struck_share"),
+    )
+
+
 def overlap_groups(fact: DataFrame, leads: DataFrame) -> DataFrame:
     """Group the agents that are connected, directly or not, by inviting the same leads.
 

@@ -1,7 +1,6 @@
 """The dashboard's volumes, reach and conversion, overall and by campaign, segment or tier."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,27 +9,21 @@ from reachmark.functions.events import COUNTS, REPLY, conversion_rates, is_type,
 from reachmark.functions.times import day_of, month_of, week_of, weekday_name
 from reachmark.functions.values import ratio
 from reachmark.operators.dimensions import UNKNOWN_SEGMENT
-from reachmark.operators.journeys import hot_leads, join_versions, lead_events, with_lead_id
-from reachmark.operators.keyed import add_up
-from reachmark.operators.skew import hot_keys
+from reachmark.operators.journeys import (
+    hot_versions_and_leads,
+    join_versions,
+    lead_events,
+    with_lead_id,
+)
+from reachmark.operators.keyed import add_up, dedupe_first, stack
+from reachmark.operators.risk import calendar_counts
+from reachmark.operators.skew import hot_keys_of
 from reachmark.operators.versions import lookup_as_of
 
 VOLUMES = ("total_events", *COUNTS)
 CUBE_FILTERS = ("event_month", "campaign_sk", "account_age_tier")
 
 
-@dataclass(frozen=True)
-class UnitEconomics:
-    """What sending costs and what a reply is worth, in any one currency.
-
-    No table holds money, so the defaults are placeholders for a team's own figures.
-    """
-
-    invite_cost: float = 0.10
-    message_cost: float = 0.25
-    reply_value: float = 2.00
-
-
 def _volumes() -> list[Column]:
     return [F.count("*").alias("total_events"), *type_counts()]
 
@@ -63,23 +56,51 @@ def campaign_performance(fact: DataFrame, leads: DataFrame, campaigns: DataFrame
 
 
 def campaign_roi(
-    fact: DataFrame, campaigns: DataFrame, economics: UnitEconomics = UnitEconomics()
+    fact: DataFrame,
+    campaigns: DataFrame,
+    costs: DataFrame,
+    invite_cents: float = 0.0,
+    message_cents: float = 0.0,
+    reply_cents: float = 0.0,
 ) -> DataFrame:
-    """Each campaign's spend, the value of its replies and the return on that spend.
+    """Each campaign's spend, the value of its replies and the return on that spend, in cents.
 
-    ``cost_per_reply`` is also the reply value at which the campaign breaks even.
+    Spend is what the cost ledger books, refunds included and repeated lines once, plus any price
+    given for an invite or a message. A reply is worth what the ledger last stated by its day, the
+    latest booking counting within a day. Before that it is one of the ``unvalued_replies``, worth
+    ``reply_cents``. Without positive spend there is no ``roi``. ``cents_per_reply`` is also the
+    reply value at which the campaign breaks even.
     """
-    spend = F.col("invites") * economics.invite_cost + F.col("messages") * economics.message_cost
+    stated = F.when(F.col("reply_value_cents").isNotNull(), F.col("cost_id"))
+    booked = (
+        dedupe_first(costs, ["cost_id"], ["cost_id"])
+        .groupBy("campaign_sk", F.col("cost_date").alias("event_date"))
+        .agg(
+            F.sum("spend_cents").alias("booked"),
+            F.max_by("reply_value_cents", stated).alias("value"),
+        )
+    )
+    # A day's bookings come before its replies, and undated ones after all replies.
+    timeline = Window.partitionBy("campaign_sk").orderBy(F.asc_nulls_last("event_date"), "replies")
+    days = stack(booked, calendar_counts(fact, ["campaign_sk"]))
+    valued = days.withColumn("value", F.last("value", ignorenulls=True).over(timeline)).selectExpr(
+        *("campaign_sk", "invites", "messages", "replies", "booked"),
+        "IF(value IS NULL, replies, 0) AS unvalued_replies",
+        "replies * value AS earned",
+    )
+    prices = {
+        "invite_cents": invite_cents, "message_cents": message_cents, "reply_cents": reply_cents
+    }
     totals = (
-        fact.groupBy("campaign_sk")
-        .agg(*type_counts())
-        .select("campaign_sk", "invites", "messages", "replies")
-        .withColumns({"spend": spend, "return_value": F.col("replies") * economics.reply_value})
-        .withColumns(
-            {
-                "roi": ratio(F.col("return_value") - F.col("spend"), "spend"),
-                "cost_per_reply": ratio("spend", "replies"),
-            }
+        add_up(["campaign_sk"], valued)
+        .withColumns({name: F.lit(float(price)) for name, price in prices.items()})
+        .selectExpr(
+            *("campaign_sk", "invites", "messages", "replies", "unvalued_replies"),
+            "booked + invites * invite_cents + messages * message_cents AS spend_cents",
+            "earned + unvalued_replies * reply_cents AS return_cents",
+            "IF(spend_cents > 0, (return_cents - spend_cents) / spend_cents, NULL) AS roi",
+            "try_divide(spend_cents, replies) AS cents_per_reply",
+            *prices,
         )
     )
     return _with_campaign(totals, campaigns)
@@ -90,12 +111,13 @@ def segment_performance(fact: DataFrame, leads: DataFrame) -> DataFrame:
 
     A fact points to the version that was current at loading, so the right one is looked up by time.
     """
-    events = join_versions(fact, leads.select("lead_sk", "lead_id"), "left").select(
+    hot_versions, hot_leads = hot_versions_and_leads(fact, leads)
+    events = join_versions(fact, leads.select("lead_sk", "lead_id"), "left", hot_versions).select(
         "event_sk", "lead_id", "event_timestamp", "event_type"
     )
     segment = F.coalesce("version.target_segment", F.lit(UNKNOWN_SEGMENT))
     return (
-        lookup_as_of(events, leads, "event_sk", hot_leads(fact, leads))
+        lookup_as_of(events, leads, "event_sk", hot_leads)
         .groupBy(month_of("event_timestamp").alias("event_month"), segment.alias("segment"))
         .agg(*_volumes())
         .withColumns(conversion_rates())
@@ -205,9 +227,9 @@ def wide_events(
     fact: DataFrame, leads: DataFrame, campaigns: DataFrame, agents: DataFrame
 ) -> DataFrame:
     """Every fact with the attributes of its dimensions, null where a key matches nothing."""
-    events = fact
-    for key, dimension in {"campaign_sk": campaigns, "agent_sk": agents, "lead_sk": leads}.items():
-        events = hot_keys(fact, key).lookup(events, dimension, "event_sk")
+    events, dimensions = fact, {"campaign_sk": campaigns, "agent_sk": agents, "lead_sk": leads}
+    for hot in hot_keys_of(fact, list(dimensions)):
+        events = hot.lookup(events, dimensions[hot.key], "event_sk")
     return events.select(
         "event_sk",
         "event_id",
@@ -223,4 +245,5 @@ def wide_events(
         F.col("status").alias("campaign_status"),
         "agent_name",
         "account_age_tier",
+        "date_sk",
     )

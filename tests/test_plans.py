@@ -1,6 +1,7 @@
 """The physical plans: what reaches the scan, what is shuffled, and that hot keys are split."""
 
 import re
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import DataFrame
@@ -8,14 +9,15 @@ from pyspark.sql import functions as F
 
 from reachmark.functions.events import EVENT_TYPES
 from reachmark.operators import keyed
-from reachmark.operators.dimensions import resolve_new_events
+from reachmark.operators.dimensions import with_dimension_keys
 from reachmark.operators.risk import risk_scores
-from reachmark.operators.skew import hot_keys
+from reachmark.operators.skew import HotKeys, hot_keys
 from reachmark.operators.versions import lookup_as_of
-from reachmark.reports import funnels, lifecycle
+from reachmark.reports import accounts, funnels, lifecycle
 from reachmark.schemas import DIM_CAMPAIGN, STAGING
 from reachmark.sources.feeds import ParquetFeed
 from reachmark.sources.literals import no_rows
+from reachmark.sources.scratch import materialize
 from reachmark.sources.warehouse import Warehouse, dataset_path, read_table
 from tests.building import at, csv_feed, frame
 from tests.comparing import physical_plan, rows_of
@@ -43,9 +45,11 @@ def test_filters_do_not_repeat_the_parsing_of_a_line(spark, tmp_path):
     assert physical_plan(rows).count("RLIKE(line_text") == 1
 
 
-def test_a_bucketed_history_is_not_shuffled_for_a_load(spread_spark, tmp_path):
+@pytest.mark.parametrize("broadcast_keys", [keyed.MAX_BROADCAST_KEYS, 0])
+def test_no_load_shuffles_the_stored_ids(spread_spark, tmp_path, monkeypatch, broadcast_keys):
+    monkeypatch.setattr(keyed, "MAX_BROADCAST_KEYS", broadcast_keys)
     warehouse = Warehouse(spread_spark, str(tmp_path))
-    warehouse.create_tables(id_buckets=5)
+    warehouse.create_tables()
     batch = frame(spread_spark, STAGING, [(f"id-{number}",) for number in range(50)])
     warehouse.staging.append(batch)
     plan = final_plan(keyed.absent_from(warehouse.staging.read(), batch, ["event_id"]))
@@ -59,6 +63,7 @@ def hot_tables(spark):
     session.conf.set("spark.sql.shuffle.partitions", "64")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "16k")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
     fact = session.range(120_000, numPartitions=8).selectExpr(
         "id AS event_sk",
@@ -93,13 +98,20 @@ def test_repeat_invites_are_counted_before_they_are_joined(hot_tables):
     assert re.findall(r"SortMergeJoin\S*", plan)[0] == "SortMergeJoin(skew=true)"
 
 
+def test_the_bursts_of_an_agent_with_all_facts_are_split(hot_tables):
+    fact = hot_tables[0].withColumns({"agent_sk": F.lit(1), "event_type": F.lit(EVENT_TYPES[0])})
+    agents = fact.sparkSession.range(500).selectExpr("id AS agent_sk", "30 AS daily_invite_limit")
+    bursts = accounts.invite_bursts(materialize(fact), materialize(agents), timedelta(days=30))
+    assert re.findall(r"SortMergeJoin\S*", final_plan(bursts)) == ["SortMergeJoin(skew=true)"]
+
+
 def test_lookups_of_a_hot_lead_are_split(hot_tables):
     fact, leads = hot_tables
     events = fact.selectExpr(
         "event_id", "event_type", "event_timestamp", "hex(lead_sk) AS lead_id", "'' AS campaign_id"
     )
     campaigns = no_rows(fact.sparkSession, DIM_CAMPAIGN)
-    resolved = resolve_new_events(events, fact.limit(0), leads, campaigns)
+    resolved = with_dimension_keys(events, leads, campaigns, HotKeys("lead_id", {}))
     for rows in (lookup_as_of(events, leads), resolved):
         assert "SortMergeJoin(skew=true)" in final_plan(rows.agg(F.max(F.xxhash64("*"))))
 
