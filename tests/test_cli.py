@@ -3,10 +3,16 @@
 import json
 import logging
 
+import pyarrow.parquet as pq
 import pytest
 
 from reachmark import cli
-from tests.building import WORKED_FEED, csv_feed
+from reachmark.functions.events import ACCEPT, INVITE
+from reachmark.plans.leads import JourneyTable
+from reachmark.schemas import CAMPAIGN_COSTS, DIM_LEAD, LEAD_CHANGES
+from reachmark.sources.feeds import CsvFeed
+from reachmark.sources.tables import SnapshotTable
+from tests.building import WORKED_FEED, at, csv_feed, frame, write_parquet
 from tests.comparing import rows_of
 
 
@@ -37,9 +43,71 @@ def test_the_stages_one_by_one(spark, command, warehouse, tmp_path):
         command("query", "core_kpis", "as_of=2024-01-02")
 
 
-def test_only_superseded_editions_are_listed_as_unused(command, warehouse, capsys):
-    assert command("init") == command("risk") == command("risk") == command("unused") == 0
-    assert capsys.readouterr().out.split() == [f"{warehouse.daily_risk.folder.path}/v00000001"]
+def test_the_commands_that_change_a_stored_warehouse(spark, command, warehouse, tmp_path):
+    collapse = [
+        f"x{no},2024-01-0{5 + no // 2} 09:00:00,L1,C1,{kind}"
+        for no, kind in enumerate([INVITE, ACCEPT, INVITE])
+    ]
+    source = csv_feed(tmp_path / "feed.csv", *WORKED_FEED, *collapse).path
+    assert command("refresh", source, "--no-gate", "--dashboard", tmp_path / "board") == 0
+    assert pq.read_table(tmp_path / "board" / "extract").num_rows == 7
+
+    assert command("throttle") == 0
+    assert rows_of(warehouse.dim_agent.read(), "daily_invite_limit") == [(15,)]
+
+    changes = write_parquet(
+        tmp_path / "changes", LEAD_CHANGES, [(1, "L2", "Sales", at("2024-02-01"))]
+    )
+    assert command("merge-leads", changes) == 0
+    warehouse.dim_lead.append(
+        frame(spark, DIM_LEAD, [(9, "L2", "Art", at("2024-03-01"), None, False)])
+    )
+    assert command("repair-leads") == command("model", "--full") == 0
+    current = rows_of(
+        warehouse.dim_lead.read().where("lead_id = 'L2'"), "target_segment", "is_current"
+    )
+    assert current == [("Art", True), ("Sales", False), ("Unknown", False)]
+
+    assert command("quarantine") == command("alerts") == command("alerts") == 0
+    quarantined = spark.read.parquet((warehouse.root / "dq_quarantine").path)
+    assert rows_of(quarantined, "event_id") == [("b",), ("c",)]
+    assert rows_of(warehouse.alerts.read(), "run_id") == [("dq-20240101",), ("dq-20240102",)]
+
+    assert command("journeys") == command("restate") == command("compact") == 0
+    assert rows_of(
+        JourneyTable(warehouse).read(), "lead_id", "event_count"
+    ) == [("L1", 6), ("L2", 1)]
+    for _ in range(2):
+        assert command("export", tmp_path / "csv") == command("dashboard", tmp_path / "board") == 0
+    assert CsvFeed(str(tmp_path / "csv")).scan(spark).count() == 7
+    assert pq.read_table(tmp_path / "board" / "daily_risk").num_rows == 4
+
+
+def test_prices_are_settings_and_an_output_is_replaced(spark, command, warehouse, tmp_path):
+    assert command("refresh", csv_feed(tmp_path / "feed.csv", *WORKED_FEED).path, "--no-gate") == 0
+    warehouse.costs.append(frame(spark, CAMPAIGN_COSTS, [(1, 1, None, 100), (1, 1, None, 100)]))
+    for price in (1.0, 12.5):
+        assert command(
+            "query", "campaign_roi", f"invite_cents={price}", "--output", tmp_path / "roi"
+        ) == 0
+    roi = rows_of(
+        spark.read.parquet(str(tmp_path / "roi")), "campaign_id", "spend_cents", "invite_cents"
+    )
+    assert roi == [(None, 12.5, 12.5), ("C1", 112.5, 12.5)]
+
+
+def test_only_superseded_contents_are_listed_as_unused(spark, command, warehouse, capsys):
+    assert command("init") == command("risk", "--by-agent") == command("risk", "--by-agent") == 0
+    sink = SnapshotTable(warehouse.root / "streams" / "job" / "sink", DIM_LEAD, ["lead_sk"])
+    for _ in range(2):
+        warehouse.publish("derived", sink.replace(sink.read()))
+    assert command("unused") == 0
+    unused = [
+        warehouse.root / "_replaced",
+        warehouse.agent_risk.folder / "v00000001",
+        sink.folder / "v00000001",
+    ]
+    assert capsys.readouterr().out.split() == [folder.path for folder in unused]
 
 
 def test_a_mistyped_warehouse_is_not_created(command, warehouse):
