@@ -87,7 +87,7 @@ class Blocks:
     def deliver(
         self, task: Callable[[Block, pa.Table], Columns], schema: str, mail: DataFrame
     ) -> DataFrame:
-        """The rows that the task makes of each block and the rows of ``mail`` for that ``block``."""
+        """The rows that the task makes of each block and the ``mail`` for that ``block``."""
         run, both = _per_block(task, schema), self._by_block().cogroup(mail.groupBy("block"))
         return both.applyInArrow(lambda key, rows, received: run(key, rows, received), schema)
 
@@ -114,9 +114,13 @@ class Blocks:
             asked = pa.Table.from_batches(batches)
             keys, *counts = _unpacked(asked, 1 + tallies)
             number = pa.array(keys).dictionary_encode().indices.to_numpy()
-            totals = np.vstack([np.bincount(number, row).astype(np.int64)[number] for row in counts])
+            totals = np.vstack(
+                [np.bincount(number, row).astype(np.int64)[number] for row in counts]
+            )
             parcels = _packed(totals, asked["n_keys"].to_numpy())
-            yield from build([asked["block"], asked["shard"], asked["n_keys"], parcels]).to_batches()
+            yield from build(
+                [asked["block"], asked["shard"], asked["n_keys"], parcels]
+            ).to_batches()
 
         questions = self.map(ask, _PARCELS, given)
         return Totals(questions.groupBy("shard").applyInArrow(answer, _PARCELS), tallies)

@@ -2,8 +2,8 @@
 
 Two word n-gram models are counted, a *target* model on the trusted documents and a *background*
 model on all documents. They are matched: the same order, the same smoothing and one vocabulary, the
-words that the target holds often enough. Every other word is one unknown word in both. Neither model
-is pruned or sampled; they exist only as counts spread over the cluster (see ``counting``).
+words that the target holds often enough. Every other word is one unknown word in both. Neither
+model is pruned or sampled; they exist only as counts spread over the cluster (see ``counting``).
 
 Each order is interpolated with the one below it by a Dirichlet prior, whose weight is in proportion
 to the model's tokens, so the larger model does not win by size alone. A token is left out of the
@@ -109,7 +109,9 @@ class _Tokens:
 def _tally_ngrams(settings: _Settings, block: Block) -> tuple[np.ndarray, np.ndarray]:
     tokens = _Tokens(settings, block)
     seen = tokens.number[:, tokens.in_target], tokens.number
-    return tokens.keys, np.vstack([np.bincount(x.ravel(), minlength=len(tokens.keys)) for x in seen])
+    return tokens.keys, np.vstack(
+        [np.bincount(x.ravel(), minlength=len(tokens.keys)) for x in seen]
+    )
 
 
 def _loss(tokens: _Tokens, counts: np.ndarray, own: np.ndarray, prior_weight: float) -> np.ndarray:

@@ -31,7 +31,8 @@ _SCORES_AT_ONCE = 2**21
 _SLACK = 1e-3
 
 _INDEX = (
-    "node binary, copies long, vector {vector}, list int, probes array<int>, code binary, error float"
+    "node binary, copies long, vector {vector}, "
+    "list int, probes array<int>, code binary, error float"
 )
 # Either a node's number of links in a tile, or a node that it is connected with.
 _FINDINGS = "node binary, n_links long, target binary"
@@ -161,7 +162,9 @@ def _linked(
     vectors = _as_matrix(tile["vector"], quantizer.centroids.shape[1])
     asking = np.flatnonzero(tile["asks"].to_numpy())
     codes = Texts.of(tile["code"][:stored]).data.reshape(stored, -1)
-    estimates = quantizer.squared_distances(_unit(vectors[asking]), tile["bucket"][0].as_py(), codes)
+    estimates = quantizer.squared_distances(
+        _unit(vectors[asking]), tile["bucket"][0].as_py(), codes
+    )
     reach = math.sqrt(2 - 2 * min_cosine) + tile["error"][:stored].to_numpy() + _SLACK
     candidates = estimates <= reach[:, None] ** 2
 

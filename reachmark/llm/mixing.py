@@ -90,7 +90,8 @@ def mix_documents(
 
 
 def _words() -> Column:
-    # Splitting at one character takes no regular expression, and leaves empty strings to be skipped.
+    # Splitting at one character takes no regular expression, and leaves empty strings to be
+    # skipped.
     return F.split(F.regexp_replace("text", r"[\t-\r]", " "), " ")
 
 
@@ -113,7 +114,9 @@ def _domain_posteriors(docs: DataFrame, examples: DataFrame) -> tuple[list[str],
         for domain, total in totals.items()
     ]
     names = [f"evidence_{number}" for number in range(len(totals))]
-    model = counts.groupBy("feature").agg(F.count("*"), *(x.alias(n) for x, n in zip(likelihoods, names)))
+    model = counts.groupBy("feature").agg(
+        F.count("*"), *(x.alias(n) for x, n in zip(likelihoods, names))
+    )
 
     words = docs.select(*KEY, "source_no", F.posexplode(_words()).alias("place", "word"))
     rows = F.count_if(F.col("place") == 0)

@@ -50,7 +50,7 @@ class Tagger:
     crf: SemiMarkovCrf
 
     def spans(self, texts: pa.Array) -> list[list[Span]]:
-        """Per text, the patterns' spans and the CRF's that touch none of them, by kind and start."""
+        """Per text, the patterns' spans and the CRF's that overlap none, by kind and start."""
         found: list[list[Span]] = [[] for _ in texts]
         suspect = pc.indices_nonzero(pc.match_substring_regex(texts, _TRIGGER.pattern))
         suspects = texts.take(suspect).to_pylist()
@@ -70,7 +70,9 @@ class Tagger:
         fits, candidates = fitting(tokens.offsets, _MAX_TOKENS), []
         for at in range(0, len(fits), _TOKENS_AT_ONCE):
             part = slice(at, at + _TOKENS_AT_ONCE)
-            candidates += self.crf.candidates(self.crf.scores(tokens.features(part), fits[part]), at)
+            candidates += self.crf.candidates(
+                self.crf.scores(tokens.features(part), fits[part]), at
+            )
         for region, segments in groupby(candidates, lambda segment: tokens.region[segment.start]):
             for end, start, kind, _ in self.crf.best_labelling(segments):
                 extent = int(tokens.starts[start]), int(tokens.ends[end - 1])
@@ -185,7 +187,9 @@ class _Tokens:
         first = np.arange(*part.indices(len(self.region)))[:, None]
         nearby = first + np.arange(-_CONTEXT_TOKENS, _MAX_TOKENS + 1)
         at = np.clip(nearby, 0, len(self.region) - 1)
-        number = np.where((at == nearby) & (self.region[at] == self.region[first]), self._number[at], 0)
+        number = np.where(
+            (at == nearby) & (self.region[at] == self.region[first]), self._number[at], 0
+        )
         word, fine, coarse, digits = np.moveaxis(self._traits[number], 2, 0)
         glued = (self.starts[at] == self.ends[at - 1]).astype(np.uint64)
 

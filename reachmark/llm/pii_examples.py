@@ -20,7 +20,8 @@ _WORDS = {
     "Rossi Schmidt Smith",
     "title": "Mr. Mrs. Ms. Dr. Prof. Mr Ms Dr",
     "street": "Street Avenue Road Lane Drive Boulevard St Ave Rd",
-    "month": "January February March April May June July August September October November December",
+    "month": "January February March April May June July August "
+    "September October November December",
     "tld": "com org net de fr es",
     "call": "call phone phone: tel. tel: fax mobile:",
     "key": "password passwd pwd secret token api_key apikey access_token",
@@ -131,10 +132,13 @@ _LOOK_ALIKES = (
     "the {key} {word}",
     "{word} dot {word}",
 )
+_AFTER_A_VALUE = (" ", " ", " ", ", ", ". ")
 _SLOT = re.compile(r"\{(\w+)(?::(\d+))?\}")
 
 
-def planted_examples(snippets: Sequence[str], count: int, seed: int) -> list[tuple[str, list[Span]]]:
+def planted_examples(
+    snippets: Sequence[str], count: int, seed: int
+) -> list[tuple[str, list[Span]]]:
     """Short texts and the personal data in them; about half of what is planted is harmless."""
     chance = random.Random(seed)
     prose = [words for snippet in snippets if (words := snippet.split())] or [["text"]]
@@ -166,7 +170,7 @@ def _example(chance: random.Random, prose: list[str]) -> tuple[str, list[Span]]:
         if "<" in planted:
             start, end = planted.index("<"), planted.index(">") - 1
             spans.append(Span(kind, len(text) + start, len(text) + end))
-        text += f"{re.sub('[<>]', '', planted)}{chance.choice(('', '', '', ',', '.'))} {some_prose()}"
+        text += re.sub("[<>]", "", planted) + chance.choice(_AFTER_A_VALUE) + some_prose()
     for found in pattern_spans(text):
         if all(found.end <= span.start or span.end <= found.start for span in spans):
             spans.append(found)

@@ -41,7 +41,9 @@ def pattern_spans(text: str) -> list[Span]:
     found = {
         "email": _emails(text),
         "ip": (match.span() for match in _IP.finditer(text) if _is_address(match[0])),
-        "card": (match.span() for match in _CARD.finditer(text) if is_card_number(_digits(match[0]))),
+        "card": (
+            match.span() for match in _CARD.finditer(text) if is_card_number(_digits(match[0]))
+        ),
         "phone": (match.span() for match in _PHONE.finditer(text) if _is_phone(_digits(match[0]))),
     }
     return [Span(kind, start, end, True) for kind, spans in found.items() for start, end in spans]

@@ -44,9 +44,10 @@ def classify_quality(
 
     ``labels`` has ``doc_id``, ``quality`` and ``toxic`` as 0, 1 or null for unknown. The classifier
     is fitted on at most ``max_examples`` of them, with ``max_cues`` words per flaw; site rates come
-    from all documents. Per flaw, ``text_*`` is the classifier's own chance, ``host_*`` and ``path_*``
-    are the shrunk rates of the rest of the site, and ``p_*`` is the posterior, which must not exceed
-    ``max_chance``. A null host or path is a site of its own. Without labels, every row is kept.
+    from all documents. Per flaw, ``text_*`` is the classifier's own chance, ``host_*`` and
+    ``path_*`` are the shrunk rates of the rest of the site, and ``p_*`` is the posterior, which
+    must not exceed ``max_chance``. A null host or path is a site of its own. Without labels, every
+    row is kept.
     """
     flagged = labels.select(
         "doc_id", (F.col("quality") == 0).alias("poor"), (F.col("toxic") == 1).alias("toxic")
@@ -70,7 +71,9 @@ def with_site_posteriors(evidence: DataFrame, base_rates: dict[str, float]) -> D
     units = [F.sum(F.round(_chance(F.col(f)) / _UNIT).cast("long")).alias(f) for f in base_rates]
     paths = evidence.groupBy("host", "path").agg(F.count("*").alias("n"), *units)
     tallies = ["n", *base_rates]
-    hosts = paths.groupBy("host").agg(F.struct(*(F.sum(x).alias(x) for x in tallies)).alias("of_host"))
+    hosts = paths.groupBy("host").agg(
+        F.struct(*(F.sum(x).alias(x) for x in tallies)).alias("of_host")
+    )
     paths = paths.select("host", "path", F.struct(*tallies).alias("of_path"))
     sites = materialize(lookup(paths, hosts, ["host"]))
 
@@ -104,8 +107,8 @@ def _tally(level: str, flaw: str) -> tuple[Column, Column]:
 def _fit_priors(sites: DataFrame, flaw: str) -> tuple[float, float, float]:
     """The overall rate, and how many documents the priors of a host and of a path are worth.
 
-    These are moment estimates for nested beta-binomials: of the scatter between sites, what sampling
-    alone does not explain is their true variance.
+    These are moment estimates for nested beta-binomials: of the scatter between sites, what
+    sampling alone does not explain is their true variance.
     """
     (host_n, host_sum), (path_n, path_sum) = _tally("of_host", flaw), _tally("of_path", flaw)
     host_rate = host_sum / host_n

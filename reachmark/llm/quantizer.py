@@ -23,7 +23,7 @@ class ProductQuantizer:
 
     @classmethod
     def fitted(cls, sample: np.ndarray, lists: int, subspaces: int) -> "ProductQuantizer":
-        """Fit by k-means on unit vectors in random order, of a length that ``subspaces`` divides."""
+        """Fit by k-means on shuffled unit vectors, of a length that ``subspaces`` divides."""
         centroids = _kmeans(sample, lists)
         centroids /= np.maximum(np.linalg.norm(centroids, axis=1, keepdims=True), 1e-30)
         homes = centroids[_nearest(sample, centroids)]

@@ -1,8 +1,8 @@
 """The corpus operators as named queries over a folder of ``NAME.parquet`` tables.
 
 The tables are ``documents`` (``doc_id``, ``text``, ``lang``, ``source``, ``n_chars``), ``labels``
-(``doc_id``, ``quality``, ``toxic``) and ``embeddings`` (``vec_id``, ``embedding``). Where an operator
-makes long outputs, its query reports their digests.
+(``doc_id``, ``quality``, ``toxic``) and ``embeddings`` (``vec_id``, ``embedding``). Where an
+operator makes long outputs, its query reports their digests.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession

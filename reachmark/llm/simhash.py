@@ -172,7 +172,9 @@ def _replicated(fingerprints: DataFrame, max_distance: int, segments: int) -> Da
     anchor = F.xxhash64("segment", F.col("bits").bitwiseXOR(F.col("flips")))
     return (
         fingerprints.select("node", located)
-        .join(F.broadcast(fingerprints.sparkSession.createDataFrame(moves)), ["segment", "syndrome"])
+        .join(
+            F.broadcast(fingerprints.sparkSession.createDataFrame(moves)), ["segment", "syndrome"]
+        )
         .select(anchor.alias("bucket"), "node", "home")
     )
 

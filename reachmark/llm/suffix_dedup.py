@@ -6,8 +6,8 @@ times over, so the array is cut into buckets that equal strings cannot straddle:
 1. The *anchor* of a string of ``min_bytes`` is its short substring with the lowest hash. Strings
    that follow one another mostly share it, and together they form the anchor's *context*.
 2. Anchors are counted over the corpus. No string whose anchor is unique can repeat, so only the
-   other contexts go to the bucket of their anchor. Those of a very common anchor are cut into single
-   strings and spread by their own hash, which bounds every bucket.
+   other contexts go to the bucket of their anchor. Those of a very common anchor are cut into
+   single strings and spread by their own hash, which bounds every bucket.
 3. A bucket sorts the suffixes of its different contexts (``deep_shallow``). In each run that
    agrees in ``min_bytes``, all but the earliest are repeats, as is a context that came before.
 4. The repeats go back to their documents, and are merged and cut out there.
@@ -48,7 +48,9 @@ _SUFFIXES_AT_ONCE = 2**17
 
 # A context's strings start at ``n_strings`` places from ``start`` in its block. A row without a
 # context stands for strings that their own block found to be repeats.
-_CONTEXTS = "bucket long, doc_id long, block int, start long, n_strings long, lead int, context binary"
+_CONTEXTS = (
+    "bucket long, doc_id long, block int, start long, n_strings long, lead int, context binary"
+)
 _EARLIEST_FIRST = ["doc_id", "block", "start"]
 _RESULT = (
     "doc_id long, n_bytes long, n_removed long, "

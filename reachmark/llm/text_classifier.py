@@ -1,4 +1,4 @@
-"""Logistic classifiers of whole texts, from their shape and from the cue words that they contain."""
+"""Logistic classifiers of whole texts, from their shape and the cue words that they contain."""
 
 import string
 from collections.abc import Iterator, Sequence

@@ -26,7 +26,8 @@ from reachmark.sources.scratch import scratch_folder
 
 _FREQUENCIES = "frequencies array<int>"
 _BLOCKS = (
-    "file_no int, offset long, n_tokens long, doc_ids array<long>, lengths array<long>, block binary"
+    "file_no int, offset long, n_tokens long, "
+    "doc_ids array<long>, lengths array<long>, block binary"
 )
 # Blocks are compressed already, and small row groups keep the memory of readers and writers low.
 _CONTAINER = {

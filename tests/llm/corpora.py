@@ -28,7 +28,7 @@ def prose(seed: int, n_words: int, syllables: Sequence[str] = _SYLLABLES) -> str
 
 
 def odd_documents() -> list[Document]:
-    """Plain documents and copies, with nulls, blanks, repeated rows and ids, and very long texts."""
+    """Plain documents and copies, with nulls, blanks, repeated rows and ids, and long texts."""
     passage = prose(100, 300)
     return [
         *((number, prose(number, 20 + 30 * number)) for number in range(10)),

@@ -29,7 +29,9 @@ def brute_force(documents, trusted: set, order: int, prior_weight: float) -> lis
         def bits(event: list[tuple], own: bool) -> float:
             chance = max(ngrams[event[0]] - own, 1) / (contexts[()] - own + 2)
             for ngram in event[1:]:
-                chance = (ngrams[ngram] - own + weight * chance) / (contexts[ngram[:-1]] - own + weight)
+                chance = (
+                    ngrams[ngram] - own + weight * chance
+                ) / (contexts[ngram[:-1]] - own + weight)
             return -math.log2(chance)
 
         means = [np.mean([bits(e, own) for e in events(t)]) for t, own in zip(padded, members)]
@@ -43,7 +45,12 @@ def brute_force(documents, trusted: set, order: int, prior_weight: float) -> lis
 
 @pytest.mark.parametrize(
     "order, block_bytes, trusted",
-    [(2, 2**22, {1, 2, 5, 13, 22}), (3, 20_000, {3, 9, 10, 21, 23}), (1, 50_000, {4}), (2, 9e4, set())],
+    [
+        (2, 2**22, {1, 2, 5, 13, 22}),
+        (3, 20_000, {3, 9, 10, 21, 23}),
+        (1, 50_000, {4}),
+        (2, 9e4, set()),
+    ],
 )
 def test_losses_equal_brute_force(spread_spark, order, block_bytes, trusted):
     documents, listed = odd_documents(), ids_frame(spread_spark, [*trusted, *trusted, None, 777])

@@ -41,7 +41,9 @@ def test_a_full_probe_equals_brute_force(spread_spark, width, tile_side):
     near = at_cosine(chance, base[:200], 0.9001)
     crowd = at_cosine(chance, np.repeat(base[-1:], 300, axis=0), 0.95)
     chain, misses = at_cosine(chance, near[:80], 0.93), at_cosine(chance, base[200:], 0.8999)
-    vectors = chance.permutation(np.vstack([base, near, chain, misses, crowd, near[:30], 3 * base[:9]]))
+    vectors = chance.permutation(
+        np.vstack([base, near, chain, misses, crowd, near[:30], 3 * base[:9]])
+    )
     rows = embeddings(spread_spark, enumerate(vectors.tolist()))
     result = embedding_groups(rows, probe_deviations=math.inf, max_sample=500, tile_side=tile_side)
     assert bag(result, *COLUMNS) == brute_force(vectors)
@@ -51,7 +53,9 @@ def test_the_default_probes_find_pairs_at_the_very_threshold(spark):
     chance = np.random.default_rng(1)
     base = chance.normal(size=(4000, 64))
     vectors = np.vstack([base, at_cosine(chance, base, 0.9001)])
-    rows = embedding_groups(embeddings(spark, enumerate(vectors.tolist())), max_sample=2000).collect()
+    rows = embedding_groups(
+        embeddings(spark, enumerate(vectors.tolist())), max_sample=2000
+    ).collect()
     assert all(row.n_links <= 1 and row.component_id % 4000 == row.vec_id % 4000 for row in rows)
     assert sum(row.n_links for row in rows) / len(vectors) >= 0.999
 

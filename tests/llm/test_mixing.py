@@ -19,7 +19,9 @@ def domain_of(doc_id: int) -> str:
 @pytest.fixture(scope="module")
 def corpus(spark):
     pure = [(n, prose(n, 20 + n % 90, DIALECTS[domain_of(n)])) for n in range(1500)]
-    halves = [(n, " ".join(prose(n, 30, DIALECTS[x]) for x in ("code", "law"))) for n in (2001, 2002)]
+    halves = [
+        (n, " ".join(prose(n, 30, DIALECTS[x]) for x in ("code", "law"))) for n in (2001, 2002)
+    ]
     labelled = spark.createDataFrame([(n, domain_of(n)) for n in range(200)], LABELLED)
     return frame(spark, pure + halves), labelled
 
@@ -46,7 +48,9 @@ def test_expected_tokens_meet_the_domain_and_source_targets(corpus):
     assert mixed[None] == pytest.approx(natural[None], rel=0.01)
 
     assert all(row.rate >= 0 and abs(row.copies - row.rate) < 1 for row in rows)
-    assert sum(row.copies * row.n_tokens for row in rows) == pytest.approx(natural.total(), rel=0.03)
+    assert sum(
+        row.copies * row.n_tokens for row in rows
+    ) == pytest.approx(natural.total(), rel=0.03)
     assert all(row.posteriors[domain_of(row.doc_id)] > 0.99 for row in rows if row.doc_id < 2000)
     assert bag(repeat_rows(docs, mix), "doc_id") == +Counter({(r.doc_id,): r.copies for r in rows})
 
@@ -59,15 +63,21 @@ def test_a_weight_of_zero_ends_at_the_bound_and_epochs_scale_the_rest(corpus):
 
 
 def test_targets_that_contradict_each_other_give_a_compromise(spark, caplog):
-    documents = [(n, prose(n, 50, DIALECTS["news" if n % 2 else "law"])) for n in range(60) if n % 6]
+    documents = [
+        (n, prose(n, 50, DIALECTS["news" if n % 2 else "law"])) for n in range(60) if n % 6
+    ]
     labelled = spark.createDataFrame([(n, "news" if n % 2 else "law") for n in range(60)], LABELLED)
-    mix = mix_documents(frame(spark, documents), labelled, {"news": 9, "law": 1}, {"site0": 9, "site1": 1})
+    mix = mix_documents(
+        frame(spark, documents), labelled, {"news": 9, "law": 1}, {"site0": 9, "site1": 1}
+    )
     rows = mix.collect()
     news = sum(row.rate for row in rows if row.doc_id % 2) / len(rows)
     assert news == pytest.approx(0.5, abs=0.02) and "misses a target" in caplog.text
 
 
-@pytest.mark.parametrize("labels", [[], [(1, "xx"), (1, "xx"), (21, "yy"), (2, None), (None, "xx")]])
+@pytest.mark.parametrize(
+    "labels", [[], [(1, "xx"), (1, "xx"), (21, "yy"), (2, None), (None, "xx")]]
+)
 def test_odd_rows_each_get_a_rate(spread_spark, labels):
     documents, labelled = odd_documents(), spread_spark.createDataFrame(labels, LABELLED)
     mix = mix_documents(frame(spread_spark, documents), labelled, {"xx": 1, "yy": 1})

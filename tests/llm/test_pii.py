@@ -20,7 +20,24 @@ from reachmark.llm.pii_patterns import pattern_spans
 from reachmark.llm.semi_crf import SemiMarkovCrf, fitting
 from tests.llm.corpora import bag, frame, odd_documents, prose
 
-PARTS = ["a", "@", ".", "-", "_", "+", " ", "(", "é", "1", "25", "256", "007", "x@y.z", "1.2.", "4111" * 2]
+PARTS = [
+    "a",
+    "@",
+    ".",
+    "-",
+    "_",
+    "+",
+    " ",
+    "(",
+    "é",
+    "1",
+    "25",
+    "256",
+    "007",
+    "x@y.z",
+    "1.2.",
+    "4111" * 2,
+]
 
 
 def luhn(digits: str) -> bool:
@@ -57,7 +74,9 @@ def test_patterns_equal_a_plain_search(text):
 def test_long_runs_take_no_quadratic_time(tagger):
     began = time.process_time()
     texts = ["a" * 10**6 + " x@y.z", "7" * 10**6, "0" * 9000 + "1.2.3.4", "@a" * 50_000]
-    assert [sum(x.by_pattern for x in spans) for spans in tagger.spans(pa.array(texts))] == [1, 0, 1, 0]
+    assert [
+        sum(x.by_pattern for x in spans) for spans in tagger.spans(pa.array(texts))
+    ] == [1, 0, 1, 0]
     assert time.process_time() - began < 20
 
 
@@ -93,7 +112,9 @@ def test_dynamic_programming_equals_enumeration(seed):
 
 
 def test_held_out_entities_are_found_with_their_boundaries_and_types(tagger):
-    examples = planted_examples([prose(n, 60, ["zu", "ox", "ber"]) for n in range(50)], 1500, seed=9)
+    examples = planted_examples(
+        [prose(n, 60, ["zu", "ox", "ber"]) for n in range(50)], 1500, seed=9
+    )
     found = tagger.spans(pa.array([text for text, _ in examples]))
     wanted = {(n, *span[:3]) for n, (_, spans) in enumerate(examples) for span in spans}
     got = {(n, *span[:3]) for n, spans in enumerate(found) for span in spans}
@@ -108,7 +129,9 @@ SENTENCES = {
     "her number is 078-05-1120 and": "her number is [NATIONAL_ID] and",
     "so password=0a1b2c3d4e5f6a7b8c was set": "so password=[SECRET] was set",
     "mail quill [at] example [dot] org please": "mail [EMAIL] please",
-    "Licensed under the Apache License, Version 2.0.": "Licensed under the Apache License, Version 2.0.",
+    "Licensed under the Apache License, Version 2.0.": (
+        "Licensed under the Apache License, Version 2.0."
+    ),
     "in 1987 about 40 people paid $12.50": "in 1987 about 40 people paid $12.50",
 }
 

@@ -19,7 +19,9 @@ def measures(text: str) -> tuple:
     windows = [tuple(words[at : at + 5]) for at in range(len(words) - 4)]
     seen = Counter(windows)
     repeated = {at + step for at, run in enumerate(windows) if seen[run] > 1 for step in range(5)}
-    symbols, failed = re.findall("[#*$%&|<>]", text), len(words) < 10 or 5 * len(repeated) > len(words)
+    symbols, failed = re.findall(
+        "[#*$%&|<>]", text
+    ), len(words) < 10 or 5 * len(repeated) > len(words)
     counts = len(words), len("".join(words)), len(symbols), len(lines) - len(set(lines))
     return *counts, len(repeated), failed
 
@@ -31,8 +33,11 @@ def split_sample(spark, large_sample_dir):
 
 
 def share_kept(judged, held_out) -> dict[str, float]:
-    kind = F.when(F.col("quality") == 0, "poor").when(F.col("toxic") == 1, "toxic").otherwise("clean")
-    return dict(judged.join(held_out, "doc_id").groupBy(kind).agg(F.avg(F.col("kept").cast("int"))).collect())
+    kind = F.when(
+        F.col("quality") == 0, "poor"
+    ).when(F.col("toxic") == 1, "toxic").otherwise("clean")
+    kinds = judged.join(held_out, "doc_id").groupBy(kind)
+    return dict(kinds.agg(F.avg(F.col("kept").cast("int"))).collect())
 
 
 def test_measures_equal_brute_force(spark):
@@ -46,7 +51,9 @@ def test_measures_equal_brute_force(spark):
 
 def test_without_trusted_text_only_the_base_rules_decide(spark):
     result = apply_quality_rules(frame(spark, odd_documents()), ids_frame(spark, []))
-    assert set(bag(result, "log_ratio", "base_failed", "kept")) == {(0, True, False), (0, False, True)}
+    assert set(
+        bag(result, "log_ratio", "base_failed", "kept")
+    ) == {(0, True, False), (0, False, True)}
 
 
 def test_the_ratio_rejects_held_out_junk_that_passes_the_base_rules(split_sample):
@@ -80,7 +87,8 @@ def test_odd_rows_and_labels_get_a_verdict(spread_spark, labels):
 
 
 def test_sites_sway_doubtful_documents_and_sparse_sites_are_shrunk(spark):
-    # Per site, the numbers of clearly poor and clearly good documents. Each also has a doubtful one.
+    # Per site, the numbers of clearly poor and clearly good documents. Each also has a doubtful
+    # one.
     sites = {
         ("farm", "a"): (180, 20),
         ("farm", "b"): (170, 30),
@@ -103,7 +111,9 @@ def test_sites_sway_doubtful_documents_and_sparse_sites_are_shrunk(spark):
 
     assert doubt["unseen", "a"] == pytest.approx(overall, abs=1e-4)
     assert overall < doubt["tiny", "a"] < 0.65
-    assert doubt["farm", "new"] > 0.8 and doubt["paper", "comments"] > 0.7 > 0.05 > doubt["paper", "news"]
+    assert doubt["farm", "new"] > 0.8 and doubt[
+        "paper", "comments"
+    ] > 0.7 > 0.05 > doubt["paper", "news"]
     assert all((row.p_poor > 0.5) == (row.poor > 0) for row in scored if row.poor)
 
 

@@ -56,7 +56,9 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, sample_dir):
     texts = dict(distinct.select("doc_id", "text").collect())
     changed = [row for row in redacted.collect() if row.text != texts[row.doc_id]]
     assert redacted.count() == len(texts) > 10 * len(changed) > 0
-    assert not any(pattern_spans(row.text) or row.n_chars != len(row.text) for row in redacted.collect())
+    assert not any(
+        pattern_spans(row.text) or row.n_chars != len(row.text) for row in redacted.collect()
+    )
     assert set(bag(mixed, *DOCUMENT_COLUMNS)) < set(bag(redacted, *DOCUMENT_COLUMNS))
     assert bag(mixed, "lang")["en",] < bag(redacted, "lang")["en",]
 

@@ -46,7 +46,13 @@ def patchworks() -> list[tuple[int, str]]:
 
 @pytest.mark.parametrize(
     "min_bytes, common_anchor, block_bytes",
-    [(100, 10_000, 2**22), (100, 10_000, 9000), (100, 3, 30_000), (50, 20, 30_000), (9, 50, 50_000)],
+    [
+        (100, 10_000, 2**22),
+        (100, 10_000, 9000),
+        (100, 3, 30_000),
+        (50, 20, 30_000),
+        (9, 50, 50_000),
+    ],
 )
 def test_removal_equals_brute_force(spark, min_bytes, common_anchor, block_bytes):
     session = spark.newSession()
@@ -58,8 +64,12 @@ def test_removal_equals_brute_force(spark, min_bytes, common_anchor, block_bytes
 
 def test_a_repeat_needs_the_full_length_within_one_document(spark):
     text = prose(1, 200, ["ka", "lo", "mi", "su"])
-    documents = [(1, text[:150]), (2, text[150:400]), (3, text[100:220]), (4, text[:99]), (5, text[:100])]
-    removed = {row.doc_id: row.n_removed for row in remove_repeats(frame(spark, documents)).collect()}
+    documents = [
+        (1, text[:150]), (2, text[150:400]), (3, text[100:220]), (4, text[:99]), (5, text[:100])
+    ]
+    removed = {
+        row.doc_id: row.n_removed for row in remove_repeats(frame(spark, documents)).collect()
+    }
     assert removed == {1: 0, 2: 0, 3: 0, 4: 0, 5: 100}
 
 
