@@ -43,7 +43,7 @@ def classify_quality(
     """Each row's ``KEY``, its chances of being poor and of being toxic, and whether it is ``kept``.
 
     ``labels`` has ``doc_id``, ``quality`` and ``toxic`` as 0, 1 or null for unknown. The classifier
-    is fitted on at most ``max_examples`` of them, with ``max_cues`` words per flaw; site rates come
+    is fitted on at most ``max_examples`` of them, with ``max_cues`` terms per flaw; site rates come
     from all documents. Per flaw, ``text_*`` is the classifier's own chance, ``host_*`` and
     ``path_*`` are the shrunk rates of the rest of the site, and ``p_*`` is the posterior, which
     must not exceed ``max_chance``. A null host or path is a site of its own. Without labels, every
@@ -53,7 +53,7 @@ def classify_quality(
         "doc_id", (F.col("quality") == 0).alias("poor"), (F.col("toxic") == 1).alias("toxic")
     )
     examples = labelled_sample(docs, flagged, max_examples)
-    classifier = fit_text_classifier(materialize(examples), _FLAWS, max_cues)
+    classifier = fit_text_classifier(examples, _FLAWS, max_cues)
 
     sited = keyed(docs, F.xxhash64(host).alias("host"), F.xxhash64(path).alias("path"))
     schema = ", ".join(f"{flaw} double" for flaw in _FLAWS)

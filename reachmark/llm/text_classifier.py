@@ -1,18 +1,34 @@
-"""Logistic classifiers of whole texts, from their shape and the cue words that they contain."""
+"""Logistic classifiers of whole texts, from their shape and the cues that they contain.
+
+A *term* is a word or the beginning of one, which lets the forms of a rare word pool their evidence.
+The *cues* are the terms that go most clearly with a flaw. A word counts by being there, and a
+beginning, which harmless words may share, by how dense it is.
+"""
 
 import string
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reachmark.llm.arrays import as_lists, changes, list_elements, matrix_rows, owners, sums
+from reachmark.llm.arrays import (
+    as_lists,
+    changes,
+    eight_bytes,
+    list_elements,
+    matrix_rows,
+    numbered,
+    owners,
+    sums,
+)
 from reachmark.llm.corpus import Batches, Columns, bounded, map_batches, map_texts
 from reachmark.llm.quality_rules import repeated_words
 from reachmark.llm.texts import WHITE_SPACE, Texts, Words
+from reachmark.operators.keyed import dedupe_first
 from reachmark.sources.scratch import materialize
 
 # The classes of characters whose shares describe the shape of a text.
@@ -23,13 +39,25 @@ _CHARACTER_CLASSES = (
     b"#*$%&@^~",
     b"|<>{}[]\\/_=+",
 )
+# Beside those, a shape has a constant and the shares of stuttered and of repeated words.
+_SHAPE_WIDTH = len(_CHARACTER_CLASSES) + 3
 _SEPARATORS = WHITE_SPACE + string.punctuation.encode()
-# The chi-squared from which a word is a cue; chance gives it to about one word in ten million.
+_STEM_BYTES = (5, 7)
+# The chi-squared from which a term is a cue; chance gives it to about one term in ten million.
 _CUE_EVIDENCE = 28.0
 _RIDGE = 0.01
 _NEWTON_STEPS = 50
 
 
+class _Features(NamedTuple):
+    """A row of ``shape`` per text, starting with 1, and its ``cues`` with their ``strengths``."""
+
+    shape: np.ndarray
+    cues: np.ndarray
+    strengths: np.ndarray
+    offsets: np.ndarray
+
+
 @dataclass(frozen=True)
 class TextClassifier:
     """Classifiers of several flaws over one set of features, with a column of weights for each.
@@ -44,10 +72,10 @@ class TextClassifier:
 
     def log_odds(self, texts: Texts) -> list[np.ndarray]:
         """For each flaw, the log odds that each text has it."""
-        shape, cues, offsets = _features(self.cues, texts)
+        shape, cues, strengths, offsets = _features(self.cues, texts)
         return [
-            (shape * weights[: shape.shape[1]]).sum(axis=1)
-            + sums(weights[shape.shape[1] + cues], offsets)
+            (shape * weights[:_SHAPE_WIDTH]).sum(axis=1)
+            + sums(strengths * weights[_SHAPE_WIDTH + cues], offsets)
             for weights in self.weights.T
         ]
 
@@ -55,21 +83,23 @@ class TextClassifier:
 def fit_text_classifier(examples: DataFrame, flaws: Sequence[str], max_cues: int) -> TextClassifier:
     """Fit on a bounded frame of ``doc_id``, ``text`` and a boolean per flaw, null where unknown.
 
-    A flaw that no example has, or that none lacks, is never predicted.
+    Near copies count once, or every rare word of a much-copied text would pass for a cue. A flaw
+    that no example has, or that none lacks, is never predicted.
     """
+    signed = map_texts(examples, _signatures, "signature long", examples.columns)
+    examples = materialize(dedupe_first(signed, ["signature", *flaws], ["doc_id"]))
     cues = _select_cues(examples, flaws, max_cues)
 
     def describe(texts: Texts) -> Columns:
-        shape, found, offsets = _features(cues, texts)
-        return matrix_rows(shape), as_lists(found, offsets)
+        shape, found, strengths, offsets = _features(cues, texts)
+        return matrix_rows(shape), as_lists(found, offsets), as_lists(strengths, offsets)
 
-    schema = "shape array<double>, cues array<long>"
+    schema = "shape array<double>, cues array<long>, strengths array<double>"
     rows = map_texts(examples, describe, schema, ["doc_id", *flaws]).toArrow().sort_by("doc_id")
-    width = _features(cues, Texts(np.zeros(0, np.uint8), np.zeros(1, np.int64)))[0].shape[1]
-    features = np.zeros((len(rows), width + len(cues)), np.float32)
-    features[:, :width] = list_elements(rows["shape"])[0].reshape(-1, width)
+    features = np.zeros((len(rows), _SHAPE_WIDTH + len(cues)), np.float32)
+    features[:, :_SHAPE_WIDTH] = list_elements(rows["shape"])[0].reshape(-1, _SHAPE_WIDTH)
     found, offsets = list_elements(rows["cues"])
-    features[owners(offsets), width + found] = 1
+    features[owners(offsets), _SHAPE_WIDTH + found] = list_elements(rows["strengths"])[0]
 
     weights, rates = [], []
     for flaw in flaws:
@@ -80,15 +110,32 @@ def fit_text_classifier(examples: DataFrame, flaws: Sequence[str], max_cues: int
     return TextClassifier(tuple(flaws), cues, np.column_stack(weights), tuple(rates))
 
 
-def _distinct_words(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's different words once: the number of the text, and the word's id."""
-    pairs = np.sort(words.owners << 32 | words.ids)
+def _signatures(texts: Texts) -> Columns:
+    """A MinHash of each text's runs of five words, or without any the sum of its words' hashes."""
+    words = Words(texts)
+    first, hashes = words.ngrams(5)
+    signatures = sums(words.hashes.view(np.int64), words.offsets)
+    starts = np.flatnonzero(changes(words.owners[first]))
+    signatures[words.owners[first[starts]]] = np.minimum.reduceat(hashes.view(np.int64), starts)
+    return [signatures]
+
+
+def _terms(words: Words) -> np.ndarray:
+    """A column of keys for each distinct word: its hash, and its first few bytes as integers."""
+    distinct = words.distinct
+    heads = eight_bytes(np.pad(distinct.data, (0, 8)))[distinct.offsets[:-1]]
+    bits = (8 * np.minimum(distinct.lengths, size).astype(np.uint64) for size in _STEM_BYTES)
+    return np.array([words.distinct_hashes, *(heads & (1 << width) - 1 for width in bits)])
+
+
+def _distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each different pair of 32-bit numbers once, in order."""
+    pairs = np.sort(first << 32 | second, axis=None)
     pairs = pairs[changes(pairs)]
     return pairs >> 32, pairs & (2**32 - 1)
 
 
-def _features(cues: np.ndarray, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A matrix of shape features, the first being 1, and the cues in each text with offsets."""
+def _features(cues: np.ndarray, texts: Texts) -> _Features:
     words = Words(texts.lowered(), _SEPARATORS)
     # The constants in the divisors keep the shares of a very short text near zero.
     shares = [texts.count(members) / (texts.lengths + 40) for members in _CHARACTER_CLASSES]
@@ -96,28 +143,37 @@ def _features(cues: np.ndarray, texts: Texts) -> tuple[np.ndarray, np.ndarray, n
     repeats = [count / (words.counts + 8) for count in (stutters, repeated_words(words))]
     shape = np.column_stack([np.ones(len(texts)), *(10 * share for share in shares), *repeats])
 
-    text, word = _distinct_words(words)
-    is_cue = np.isin(words.distinct_hashes, cues)[word]
-    found = np.sort(text[is_cue] << 32 | np.searchsorted(cues, words.distinct_hashes[word[is_cue]]))
-    return shape, found & (2**32 - 1), np.searchsorted(found >> 32, np.arange(len(texts) + 1))
-
-
-def _count_words(flaws: Sequence[str], batches: Batches) -> Iterator[Columns]:
-    """Per word and flaw, the examples that hold the word with and without the flaw."""
+    terms = _terms(words)
+    is_cue = np.isin(terms, cues)
+    cued = np.flatnonzero(is_cue.any(axis=0)[words.ids])
+    row, place = np.nonzero(is_cue[:, words.ids[cued]])
+    numbers = np.searchsorted(cues, terms[row, words.ids[cued[place]]])
+    pairs = words.owners[cued[place]] << 32 | numbers
+    _, first, counts = np.unique(pairs, return_index=True, return_counts=True)
+    text = pairs[first] >> 32
+    strengths = np.where(row[first] == 0, 1, np.log1p(counts * 200 / (words.counts[text] + 200)))
+    offsets = np.searchsorted(text, np.arange(len(texts) + 1))
+    return _Features(shape, numbers[first], strengths, offsets)
+
+
+def _count_terms(flaws: Sequence[str], batches: Batches) -> Iterator[Columns]:
+    """Per term and flaw, the examples that hold the term with and without the flaw."""
     for batch in bounded(batches):
         words = Words(Texts.of(batch["text"]).lowered(), _SEPARATORS)
-        (text, word), hashes = _distinct_words(words), words.distinct_hashes
+        keys, numbers = numbered(_terms(words).ravel())
+        text, word = _distinct_pairs(words.owners, words.ids)
+        text, term = _distinct_pairs(text, numbers.reshape(1 + len(_STEM_BYTES), -1)[:, word])
         labels = [batch[flaw].cast("int8").fill_null(-1).to_numpy()[text] for flaw in flaws]
-        holders = [word[label == value] for label in labels for value in (1, 0)]
-        yield hashes.view(np.int64), *(np.bincount(x, minlength=len(hashes)) for x in holders)
+        holders = [term[label == value] for label in labels for value in (1, 0)]
+        yield keys.view(np.int64), *(np.bincount(some, minlength=len(keys)) for some in holders)
 
 
 def _select_cues(examples: DataFrame, flaws: Sequence[str], max_cues: int) -> np.ndarray:
-    """The sorted hashes of the words that go most clearly with each flaw."""
+    """The sorted keys of the terms that go most clearly with each flaw."""
     names = [f"{side}_{flaw}" for flaw in flaws for side in ("with", "without")]
-    schema = ", ".join(f"{name} long" for name in ["word", *names])
-    counts = map_batches(examples, partial(_count_words, flaws), schema)
-    counts = materialize(counts.groupBy("word").agg(*(F.sum(name).alias(name) for name in names)))
+    schema = ", ".join(f"{name} long" for name in ["term", *names])
+    counts = map_batches(examples, partial(_count_terms, flaws), schema)
+    counts = materialize(counts.groupBy("term").agg(*(F.sum(name).alias(name) for name in names)))
     cues = []
     for flaw in flaws:
         flawed, sound = examples.agg(F.count_if(flaw), F.count_if(~F.col(flaw))).first()
@@ -126,7 +182,7 @@ def _select_cues(examples: DataFrame, flaws: Sequence[str], max_cues: int) -> np
         spread = holders * (flawed + sound - holders) * flawed * sound
         evidence = F.try_divide((flawed + sound) * excess**2, spread)
         telling = counts.where((excess > 0) & (evidence >= _CUE_EVIDENCE))
-        cues += [row.word for row in telling.orderBy(evidence.desc(), "word").take(max_cues)]
+        cues += [row.term for row in telling.orderBy(evidence.desc(), "term").take(max_cues)]
     return np.unique(np.array(cues, np.int64).view(np.uint64))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from reachmark.llm.quality_classifier import classify_quality, url_site, with_site_posteriors
 from reachmark.llm.quality_rules import MEASURES, apply_quality_rules
 from reachmark.llm.stages import read_dataset
-from tests.llm.corpora import bag, frame, ids_frame, odd_documents, words_of
+from tests.llm.corpora import bag, frame, ids_frame, odd_documents, prose, words_of
 
 LABELS = "doc_id long, quality int, toxic int"
 
@@ -75,6 +75,17 @@ def test_the_classifier_is_accurate_on_held_out_labels(split_sample):
     assert kept["clean"] > 0.99 and kept["poor"] < 0.03 and kept["toxic"] < 0.03
 
 
+def test_a_much_copied_example_does_not_crowd_out_the_cues(spark):
+    texts = [f"{prose(n, 60)} {'nasty' * (n % 4 == 0)}" for n in range(300)]
+    texts += [f"{prose(1000, 400, ['zu', 'ox', 'ber', 'qua'])} nasty {n}" for n in range(300)]
+    labels = [(n, 1, int("nasty" in text)) for n, text in enumerate(texts) if n >= 40]
+    docs, labelled = frame(spark, enumerate(texts)), spark.createDataFrame(labels, LABELS)
+    judged = classify_quality(docs, labelled, F.lit("host"), F.lit("path"), max_cues=20)
+    assert set(
+        bag(judged.where("doc_id < 40"), "doc_id", "kept")
+    ) == {(n, n % 4 > 0) for n in range(40)}
+
+
 @pytest.mark.parametrize(
     "labels", [[], [(1, 1, 0)], [(1, 1, None), (2, None, 1), (21, 0, 0), (21, 0, 0), (13, 0, 1)]]
 )
