@@ -43,7 +43,7 @@ def apply_quality_rules(
     trusted: DataFrame,
     min_words: int = 10,
     max_repeat_percent: int = 20,
-    min_log_ratio: float = -0.25,
+    min_log_ratio: float = -0.5,
     buckets: int = 2**18,
 ) -> DataFrame:
     """Each row's ``KEY``, ``MEASURES``, ``log_ratio``, ``base_failed`` and ``kept``.
