@@ -30,14 +30,16 @@ _TOKENS_AT_ONCE = 8192
 _SNIPPET_CHARACTERS = 300
 _REGION_CHARACTERS = 60
 
+_TITLES = ("Mr", "Mrs", "Ms", "Dr", "Prof")
 _TRIGGER = re.compile(
     r"[0-9@=]+|[A-Z][a-zß-ÿ]+ [A-Z][a-zß-ÿ]|[(\[]at[)\]]"
-    r"|\b(?:Mrs?|Ms|Dr|Prof|dot|Bearer|passw(?:or)?d|secret|token)\b|AKIA"
+    rf"|\b(?:{'|'.join(_TITLES)}|dot|Bearer|passw(?:or)?d|secret|token)\b|AKIA"
 )
 _TOKEN = re.compile(r"\w+(?:[.@+/:%-]\w+)*+|\S")
 _REST_OF_WORD = re.compile(r"\S*")
 # The classes of characters that make up a token's shape, with the sign that stands for each.
 _SHAPE_CLASSES = (("[0-9]", "9"), ("[A-ZÀ-Þ]", "A"), (r"[^\W9A_]", "a"))
+_OWN_SHAPES = {"at": "at", "dot": "dot", **dict.fromkeys(_TITLES, "a title")}
 _HEXADECIMAL = re.compile("(?=.*[0-9])(?=.*[a-f])[0-9a-f:]{8,}")
 
 _SPANS = "spans array<struct<kind: string, start: long, end: long, by_pattern: boolean>>"
@@ -50,7 +52,7 @@ class Tagger:
     crf: SemiMarkovCrf
 
     def spans(self, texts: pa.Array) -> list[list[Span]]:
-        """Per text, the patterns' spans and the CRF's that overlap none, by kind and start."""
+        """Per text, the patterns' spans and the CRF's that add to them, by kind and start."""
         found: list[list[Span]] = [[] for _ in texts]
         suspect = pc.indices_nonzero(pc.match_substring_regex(texts, _TRIGGER.pattern))
         suspects = texts.take(suspect).to_pylist()
@@ -62,7 +64,7 @@ class Tagger:
             base, taken = pattern_spans(text), np.zeros(len(text), bool)
             for span in base:
                 taken[span.start : span.end] = True
-            more = [span for span in added[text] if not taken[span.start : span.end].any()]
+            more = [span for span in added[text] if not taken[span.start : span.end].all()]
             found[number] = sorted(base + more, key=lambda x: (KINDS.index(x.kind), x.start))
         return found
 
@@ -80,7 +82,7 @@ class Tagger:
 
 
 def fit_tagger(
-    docs: DataFrame, max_snippets: int = 2000, examples: int = 6000, epochs: int = 2, seed: int = 0
+    docs: DataFrame, max_snippets: int = 2000, examples: int = 8000, epochs: int = 2, seed: int = 0
 ) -> Tagger:
     """Train on ``examples`` made from snippets of at most ``max_snippets`` documents."""
     middle = F.greatest((F.length("text") - _SNIPPET_CHARACTERS) / 2, F.lit(1)).cast("int")
@@ -162,6 +164,8 @@ def _traits(token: str) -> tuple[int, ...]:
         fine = f"{coarse} {len(token) // 4}"
     elif coarse == "9" and is_card_number(token):
         fine = coarse = "card"
+    elif token in _OWN_SHAPES:
+        token = fine = coarse = _OWN_SHAPES[token]
     # A long token is never seen twice, but its beginning may name the issuer of a key.
     word = token.lower() if len(token) < 16 else token[:4]
     return *map(xxhash.xxh3_64_intdigest, map(str.encode, (word, fine, coarse))), signs.count("9")
@@ -215,6 +219,7 @@ class _Tokens:
             word[:, previous],
             chained(word[:, previous], whole_coarse),
             chained(word[:, second], word[:, previous]),
+            chained(chained(word[:, second], word[:, previous]), whole_coarse),
             chained(chained(word[:, third], coarse[:, second]), coarse[:, previous]),
             chained(coarse[:, previous] + glued[:, head], coarse[:, head]),
             chained(coarse[:, last] + glued[:, following], coarse[:, following]),

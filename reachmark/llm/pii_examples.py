@@ -94,6 +94,7 @@ _TEMPLATES = {
         '{key} = "<{x:40}>"',
         '{key} = "<{z:32}>"',
         "<AKIA{B:16}>",
+        "<AKIA{A:16}>",
         "Bearer <{z:40}>",
     ),
 }
@@ -107,6 +108,7 @@ _LOOK_ALIKES = (
     "{A:2} {A:2}-{A:2} {9:1}.{9:1}.",
     "{Word} {Word}",
     "{Word} {Word} {Word} {Word} {Word}",
+    "{Word} {Word} {Word} {a:1} {a:2}",
     "{word}. {Word} {Word}",
     "{A:7}!! {A:3}!! {A:20}!!",
     "{A:18}",
@@ -131,7 +133,9 @@ _LOOK_ALIKES = (
     '{setting} = "{word}"',
     "the {key} {word}",
     "{word} dot {word}",
+    "{word} at {word} {word} {tld}",
 )
+_PROSE_WORDS = (0, 1, 3, 4, 8)
 _AFTER_A_VALUE = (" ", " ", " ", ", ", ". ")
 _SLOT = re.compile(r"\{(\w+)(?::(\d+))?\}")
 
@@ -148,7 +152,7 @@ def planted_examples(
 def _example(chance: random.Random, prose: list[str]) -> tuple[str, list[Span]]:
     def some_prose() -> str:
         start = chance.randrange(len(prose))
-        return "".join(f"{word} " for word in prose[start : start + chance.randrange(5)])
+        return "".join(f"{word} " for word in prose[start : start + chance.choice(_PROSE_WORDS)])
 
     def fill(slot: re.Match) -> str:
         name, count = slot.groups()

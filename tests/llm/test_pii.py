@@ -18,6 +18,7 @@ from reachmark.llm.pii import find_personal_data, fit_tagger, mask_personal_data
 from reachmark.llm.pii_examples import planted_examples
 from reachmark.llm.pii_patterns import pattern_spans
 from reachmark.llm.semi_crf import SemiMarkovCrf, fitting
+from reachmark.llm.stages import read_dataset
 from tests.llm.corpora import bag, frame, odd_documents, prose
 
 PARTS = [
@@ -121,6 +122,15 @@ def test_held_out_entities_are_found_with_their_boundaries_and_types(tagger):
     assert len(got & wanted) > 0.94 * max(len(got), len(wanted))
 
 
+def test_the_prose_around_personal_data_is_left_alone(spark, large_sample_dir):
+    docs = read_dataset(spark, large_sample_dir, "documents")
+    spans = find_personal_data(docs, fit_tagger(docs)).join(docs, "doc_id").where("size(spans) > 0")
+    found = [row.text[span.start : span.end] for row in spans.collect() for span in row.spans]
+    assert len(found) > 200 and [
+        value for value in found if not re.search("[0-9]|AKIA", value)
+    ] == []
+
+
 SENTENCES = {
     "write to ada.9@mail.example.com, or 10.0.0.1": "write to [EMAIL], or [IP]",
     "ring +1 (555) 555-0100 4111111111111111 now": "ring [PHONE] [CARD] now",
