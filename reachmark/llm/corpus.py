@@ -112,8 +112,15 @@ def split_by_ids(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]
 
 
 def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Exactly the documents whose ``doc_id`` is among the ids. Null is nobody's id."""
-    return split_by_ids(docs, ids)[0].join(ids.select("doc_id"), "doc_id", "left_semi")
+    """Exactly the documents whose ``doc_id`` is among the ids. Null is nobody's id.
+
+    The ids that pass the filter wrongly are found without their texts and make a second filter.
+    Only the few documents that pass both are shuffled to be checked.
+    """
+    likely, _ = split_by_ids(docs, ids)
+    strangers = likely.select("doc_id").join(ids, "doc_id", "left_anti")
+    doubtful, certain = split_by_ids(likely, strangers)
+    return certain.unionByName(doubtful.join(ids, "doc_id", "left_semi"))
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
@@ -122,7 +129,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame
     docs = id_and_text(docs)
     present = labels.join(docs.select("doc_id"), "doc_id", "left_semi")
     picked = materialize(present.orderBy(F.xxhash64("doc_id"), *labels.columns).limit(limit))
-    texts = with_ids(docs, picked).groupBy("doc_id").agg(F.min("text").alias("text"))
+    texts = split_by_ids(docs, picked)[0].groupBy("doc_id").agg(F.min("text").alias("text"))
     return texts.join(F.broadcast(picked), "doc_id")
 
 

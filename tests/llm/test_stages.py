@@ -4,8 +4,7 @@ import inspect
 
 import pytest
 
-from reachmark.llm import queries, stages
-from reachmark.llm.corpus import split_by_ids
+from reachmark.llm import corpus, queries, stages
 from reachmark.llm.pii_patterns import pattern_spans
 from reachmark.llm.stages import DOCUMENT_COLUMNS, read_dataset, run_stages
 from tests.llm.corpora import bag, frame, odd_documents
@@ -86,6 +85,15 @@ def test_a_query_returns_a_row_for_each_row_of_its_table(spark, sample_dir, quer
 
 def test_splitting_by_ids_loses_no_row_and_passes_few_others(spark):
     docs = spark.range(50_000).selectExpr("nullif(id, 7) AS doc_id")
-    maybe, rest = split_by_ids(docs, docs.where("doc_id % 10 = 0 OR doc_id IS NULL"))
+    maybe, rest = corpus.split_by_ids(docs, docs.where("doc_id % 10 = 0 OR doc_id IS NULL"))
     assert rest.where("doc_id % 10 = 0 OR doc_id IS NULL").isEmpty()
     assert maybe.count() + rest.count() == 50_000 and maybe.count() < 5100
+
+
+@pytest.mark.parametrize("filter_bits", [64, 2**14, 2**26])
+def test_selecting_by_ids_is_exact_however_full_the_filters_are(spark, monkeypatch, filter_bits):
+    monkeypatch.setattr(corpus, "_FILTER_BITS", filter_bits)
+    docs = spark.range(20_000).selectExpr("nullif(id % 15000, 3) AS doc_id")
+    wanted = docs.where("doc_id % 3 = 0")
+    listed = wanted.union(docs.where("doc_id IS NULL"))
+    assert bag(corpus.with_ids(docs, listed), "doc_id") == bag(wanted, "doc_id")
