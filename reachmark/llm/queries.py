@@ -106,3 +106,20 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(base), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+QUERIES = {
+    query.__name__: query
+    for query in (
+        quality_rules,
+        quality_classifier,
+        lm_scores,
+        simhash_duplicates,
+        repeated_passages,
+        embedding_duplicates,
+        personal_data,
+        source_mix,
+        bpe_round_trip,
+        token_files,
+    )
+}

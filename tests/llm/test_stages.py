@@ -1,27 +1,21 @@
 """The pipeline's stages and the named queries, on odd, empty and sample tables."""
 
-import inspect
+import subprocess
+import sys
+from pathlib import Path
+from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 
-from reachmark.llm import corpus, queries, stages
+import corpus_pipeline
+from corpus_pipeline import STAGES
+from reachmark.llm import corpus
 from reachmark.llm.pii_patterns import pattern_spans
-from reachmark.llm.stages import DOCUMENT_COLUMNS, read_dataset, run_stages
+from reachmark.llm.queries import QUERIES
+from reachmark.llm.stages import DOCUMENT_COLUMNS, read_dataset
 from tests.llm.corpora import bag, frame, odd_documents
 
-STAGES = [
-    stages.filter_quality,
-    stages.remove_near_duplicates,
-    stages.redact,
-    stages.mix_sources,
-    stages.encode_tokens,
-]
-QUERIES = [
-    function
-    for name, function in inspect.getmembers(queries, inspect.isfunction)
-    if function.__module__ == queries.__name__ and not name.startswith("_")
-]
-
 
 def recorded_run(spark, data_dir: str) -> list:
     """The input of each stage, and the result of the last."""
@@ -30,7 +24,8 @@ def recorded_run(spark, data_dir: str) -> list:
     def recording(stage):
         return lambda spark, docs, data_dir: seen.append(docs) or stage(spark, docs, data_dir)
 
-    result = run_stages(spark, [(stage.__name__, recording(stage)) for stage in STAGES], data_dir)
+    with patch("corpus_pipeline.STAGES", [(name, recording(stage)) for name, stage in STAGES]):
+        result = corpus_pipeline.run(spark, data_dir)
     assert all(docs.columns == DOCUMENT_COLUMNS for docs in seen[1:])
     assert bag(result, "doc_id") == bag(seen[-1], "doc_id")
     return [*seen, result]
@@ -62,12 +57,12 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, sample_dir):
     assert bag(mixed, "lang")["en",] < bag(redacted, "lang")["en",]
 
 
-@pytest.mark.parametrize("stage", STAGES)
+@pytest.mark.parametrize("stage", dict(STAGES).values())
 def test_each_stage_takes_odd_rows(spread_spark, labelled_dir, stage):
     docs = frame(spread_spark, odd_documents())
     result = stage(spread_spark, docs, labelled_dir)
     assert set() < set(bag(result, "doc_id")) <= set(bag(docs, "doc_id"))
-    assert stage is STAGES[-1] or result.columns == DOCUMENT_COLUMNS
+    assert stage is STAGES[-1][1] or result.columns == DOCUMENT_COLUMNS
 
 
 def test_an_empty_table_passes_through_all_stages(spark, labelled_dir):
@@ -75,7 +70,7 @@ def test_an_empty_table_passes_through_all_stages(spark, labelled_dir):
     assert recorded_run(spark, labelled_dir)[-1].collect() == []
 
 
-@pytest.mark.parametrize("query", QUERIES)
+@pytest.mark.parametrize("query", QUERIES.values())
 def test_a_query_returns_a_row_for_each_row_of_its_table(spark, sample_dir, query):
     result = query(spark, sample_dir)
     key = result.columns[0]
@@ -83,6 +78,15 @@ def test_a_query_returns_a_row_for_each_row_of_its_table(spark, sample_dir, quer
     assert bag(result, key) == bag(table, key)
 
 
+def test_a_query_runs_from_the_command_line(sample_dir, tmp_path):
+    command = [
+        sys.executable, "-m", "reachmark.llm", "repeated_passages", sample_dir, tmp_path / "out"
+    ]
+    subprocess.run(command, check=True, cwd=Path(corpus_pipeline.__file__).parent, timeout=300)
+    documents = pq.read_table(Path(sample_dir, "documents.parquet"))
+    assert pq.read_table(tmp_path / "out").num_rows == documents.num_rows
+
+
 def test_splitting_by_ids_loses_no_row_and_passes_few_others(spark):
     docs = spark.range(50_000).selectExpr("nullif(id, 7) AS doc_id")
     maybe, rest = corpus.split_by_ids(docs, docs.where("doc_id % 10 = 0 OR doc_id IS NULL"))
