@@ -12,7 +12,6 @@ from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,15 +31,21 @@ from reachmark.llm.tokenizing import TOKEN, BatchTokenizer, Encoded, split_piece
 from reachmark.operators.keyed import lookup, stack
 from reachmark.sources.scratch import materialize
 
+_WINDOWS_AT_ONCE = 2**15
 _SIZE = np.dtype("<u4")
+_ENCODED = "doc_id long, n_tokens long, token_ids binary, n_chunks long, n_reused long"
+_DECODED = "decoded string"
 
 
-def encode_documents(docs: DataFrame, tokenizer_path: str, chunk_bytes: int = 1024) -> DataFrame:
+def encode_documents(
+    docs: DataFrame, tokenizer_path: str, chunk_bytes: int = 1024, decode: bool = False
+) -> DataFrame:
     """Each row's ``doc_id``, ``n_tokens`` and ``token_ids``, as if its text were encoded whole.
 
     The ids are packed as little-endian unsigned 32-bit integers; an empty text has none.
     ``n_chunks`` counts the text's chunks, of about ``chunk_bytes`` each, and ``n_reused`` those
-    that came ready encoded. A row without an id reuses nothing.
+    that came ready encoded. A row without an id reuses nothing. ``decode`` adds the column of
+    ``decode_documents`` in the same pass, which spares each task a second Python process.
     """
     tokenizer, docs = BatchTokenizer(tokenizer_path), id_and_text(docs)
     named = docs.where(F.col("doc_id").isNotNull())
@@ -59,18 +64,16 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, chunk_bytes: int = 10
     sharing, alone = split_by_ids(docs, wanted)
     return map_batches(
         stack(sharing.join(ready, "doc_id", "left"), alone),
-        partial(_assemble, tokenizer, chunk_bytes),
-        "doc_id long, n_tokens long, token_ids binary, n_chunks long, n_reused long",
+        partial(_assemble, tokenizer, chunk_bytes, decode),
+        f"{_ENCODED}, {_DECODED}" if decode else _ENCODED,
     )
 
 
 def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
-    """The rows with the text of their ``token_ids`` as ``decoded``; null ids give the empty text."""
+    """The rows with the text of their ``token_ids`` as ``decoded``; null gives the empty text."""
     tokenizer = BatchTokenizer(tokenizer_path)
     keep = encoded.drop("decoded").columns
-    return map_texts(
-        encoded, lambda ids: [tokenizer.decode(ids)], "decoded string", keep, "token_ids"
-    )
+    return map_texts(encoded, lambda ids: [tokenizer.decode(ids)], _DECODED, keep, "token_ids")
 
 
 def split_chunks(texts: Texts, chunk_bytes: int) -> tuple[Texts, np.ndarray]:
@@ -79,8 +82,9 @@ def split_chunks(texts: Texts, chunk_bytes: int) -> tuple[Texts, np.ndarray]:
     A chunk starts at a character where the hash of a sliding eight-byte window is small, unless
     such a place lies shortly before, as it does all through a text that repeats one word.
     """
-    rolling = scrambled(eight_bytes(texts.data))
-    cuts = np.flatnonzero(rolling <= (2**64 - 1) // chunk_bytes)
+    windows = np.array_split(eight_bytes(texts.data), len(texts.data) // _WINDOWS_AT_ONCE + 1)
+    small = (2**64 - 1) // chunk_bytes
+    cuts = np.flatnonzero(np.concatenate([scrambled(some) <= small for some in windows]))
     text_ends = texts.offsets[np.searchsorted(texts.offsets, cuts, "right")]
     cuts = cuts[(cuts + 8 <= text_ends) & ~texts.marks(CONTINUATION_BYTES)[cuts]]
     edges = np.union1d(cuts, texts.offsets)
@@ -123,11 +127,14 @@ def _encode_once(
     return map_batches(holders, task, "digest binary, ids binary, sizes binary")
 
 
-def _assemble(tokenizer: BatchTokenizer, chunk_bytes: int, batches: Batches) -> Iterator[Columns]:
+def _assemble(
+    tokenizer: BatchTokenizer, chunk_bytes: int, decode: bool, batches: Batches
+) -> Iterator[Columns]:
     for batch in bounded(batches):
         chunks, chunk_offsets = split_chunks(Texts.of(batch["text"]), chunk_bytes)
         digests = _digests(chunks)
-        ready, ids, sizes = (Texts.of(part).to_list() for part in batch["ready"].flatten().flatten())
+        delivered = batch["ready"].flatten()
+        ready, ids, sizes = (Texts.of(field).to_list() for field in delivered.flatten())
         known = dict(zip(ready, zip(ids, sizes)))
         reused = np.array([digest in known for digest in digests], bool)
         own = np.flatnonzero(~reused)
@@ -145,11 +152,12 @@ def _assemble(tokenizer: BatchTokenizer, chunk_bytes: int, batches: Batches) ->
             whole.to_arrow(),
             np.diff(chunk_offsets),
             sums(reused, chunk_offsets),
+            *([tokenizer.decode(whole)] if decode else []),
         )
 
 
 def _repair_joins(tokenizer: BatchTokenizer, draft: Encoded, joins: np.ndarray) -> Texts:
-    """The packed ids of each text, given a draft in which a chunk starts at each piece of ``joins``.
+    """The packed ids of each text, from a draft whose chunks meet at the pieces ``joins``.
 
     Windows that overlap are merged, so a window never ends at another join. It agrees when its
     first and last pieces come out as drafted, or when it has reached that end of its text.

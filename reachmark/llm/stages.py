@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reachmark.llm.bpe import decode_documents, encode_documents
+from reachmark.llm.bpe import encode_documents
 from reachmark.llm.corpus import drop_rejected, repeat_rows
 from reachmark.llm.mixing import mix_documents, tempered_weights
 from reachmark.llm.pii import fit_tagger, mask_personal_data
@@ -87,8 +87,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Each document's word-BPE ``token_ids``, with digests of them and of their decoded text."""
-    tokenizer = tokenizer_path("word_bpe_49k.json")
-    return decode_documents(encode_documents(docs, tokenizer), tokenizer).select(
+    return encode_documents(docs, tokenizer_path("word_bpe_49k.json"), decode=True).select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),

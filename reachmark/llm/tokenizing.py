@@ -5,6 +5,7 @@ follows anything else, and where a punctuation mark follows a letter. The librar
 that the task has not met yet, and the rest is array lookups.
 """
 
+import os
 import string
 from functools import cached_property
 from pathlib import Path
@@ -15,7 +16,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from reachmark.llm.arrays import offsets_of
 from reachmark.llm.texts import WHITE_SPACE, Texts
 
 # Token ids are stored as little-endian unsigned 32-bit integers, packed into a binary value.
@@ -26,7 +26,7 @@ _CONTROL_OR_SPACE = bytes(range(0x21))
 # The first bytes of the two-byte and three-byte forms of Unicode's other white space.
 _SPACE_LEADS = {2: b"\xc2", 3: b"\xe1\xe2\xe3"}
 _REMEMBERED_PIECES = 500_000
-_PIECES_PER_CALL = 500
+_PIECES_PER_CALL = 1000
 _PROBE = "It's  one test, isn't it?\n\n 12.5%   café!! \t ΟΔΟΣ. x"
 
 
@@ -62,7 +62,7 @@ class BatchTokenizer:
 
     def __init__(self, path: str) -> None:
         self._definition = Path(path).read_text(encoding="utf-8")
-        self._known: dict[bytes, bytes] = {}
+        self._known_pieces = self._known_ids = pa.array([], pa.large_binary())
         self.vocabulary_size = max(self._tokenizer.get_vocab().values()) + 1
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         probe = " ".join([_PROBE, *added, _PROBE])
@@ -75,6 +75,8 @@ class BatchTokenizer:
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
+        # A task has one core, so the library's own threads would only compete with other tasks.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
@@ -89,25 +91,46 @@ class BatchTokenizer:
         """The ids that the library gives each of the texts."""
         pieces, offsets = split_pieces(texts)
         numbered = pieces.to_arrow().dictionary_encode()
-        distinct = Texts.of(numbered.dictionary).to_list()
-        if len(self._known) > _REMEMBERED_PIECES:
-            self._known.clear()
-        ids = np.array(list(map(self._known.get, distinct)), object)
-        new = np.flatnonzero(np.equal(ids, None))
-        for start in range(0, len(new), _PIECES_PER_CALL):
-            numbers = new[start : start + _PIECES_PER_CALL]
-            ids[numbers] = self._learn([distinct[number] for number in numbers.tolist()])
-        by_piece = pa.array(ids, pa.large_binary()).take(numbered.indices)
-        return Encoded(pieces, Texts.of(by_piece), offsets)
-
-    def _learn(self, pieces: list[bytes]) -> np.ndarray:
-        words = [piece.decode(errors="replace") for piece in pieces]
-        found = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        counts = np.bincount(np.array(found.word_ids, np.int64), minlength=len(pieces))
-        packed = np.array(found.ids, TOKEN).view(np.uint8)
-        ids = Texts(packed, offsets_of(counts * TOKEN.itemsize)).to_list()
-        self._known.update(zip(pieces, ids))
-        return np.array(ids, object)
+        distinct = numbered.dictionary
+        if len(self._known_pieces) > _REMEMBERED_PIECES:
+            # The pieces met first are, by and large, the common ones.
+            kept = slice(_REMEMBERED_PIECES // 2)
+            self._known_pieces, self._known_ids = self._known_pieces[kept], self._known_ids[kept]
+
+        found, places = pc.index_in(self._known_pieces, distinct), np.full(len(distinct), -1)
+        places[found.drop_null().to_numpy()] = pc.indices_nonzero(found.is_valid()).to_numpy()
+        new = distinct.filter(places < 0)
+        places[places < 0] = len(self._known_pieces) + np.arange(len(new))
+        calls = (new[at : at + _PIECES_PER_CALL] for at in range(0, len(new), _PIECES_PER_CALL))
+        self._known_ids = pa.concat_arrays([self._known_ids, *map(self._encode_each, calls)])
+        self._known_pieces = pa.concat_arrays([self._known_pieces, new])
+        ids = self._known_ids.take(places).take(numbered.indices)
+        return Encoded(pieces, Texts.of(ids), offsets)
+
+    @cached_property
+    def _separator(self) -> tuple[int, bytes] | None:
+        """An added token at which the library cuts a text without touching its neighbours."""
+        for number, token in self._tokenizer.get_added_tokens_decoder().items():
+            if not (token.lstrip or token.rstrip or token.single_word or token.normalized):
+                return number, token.content.encode()
+        return None
+
+    def _encode_each(self, pieces: pa.Array) -> pa.Array:
+        """The packed ids of each piece: from one joined text if possible, which is faster."""
+
+        def encoded(texts: list[bytes]) -> list[np.ndarray]:
+            inputs = [text.decode(errors="replace") for text in texts]
+            found = self._tokenizer.encode_batch_fast(inputs, add_special_tokens=False)
+            return [np.array(encoding.ids, TOKEN) for encoding in found]
+
+        texts = Texts.of(pieces).to_list()
+        if self._separator:
+            number, spelling = self._separator
+            (ids,) = encoded([spelling.join([*texts, b""])])
+            if len(ends := np.flatnonzero(ids == number)) == len(texts):
+                offsets = np.append(0, ends - np.arange(len(ends))) * TOKEN.itemsize
+                return Texts(ids[ids != number].view(np.uint8), offsets).to_arrow()
+        return pa.array([ids.tobytes() for ids in encoded(texts)], pa.large_binary())
 
     def decode(self, packed: Texts) -> pa.Array:
         """The text that the library makes of each sequence of packed ids, special tokens kept."""

@@ -41,13 +41,14 @@ def test_encoding_by_piece_equals_the_library(model, texts):
 @pytest.mark.parametrize("model, chunk_bytes", [(MODELS[0], 1024), (MODELS[0], 6), (MODELS[1], 6)])
 def test_repaired_chunks_equal_the_whole_text(spark, model, chunk_bytes):
     documents, path = odd_documents(), tokenizer_file(model)
-    result = decode_documents(encode_documents(frame(spark, documents), path, chunk_bytes), path)
+    result = encode_documents(frame(spark, documents), path, chunk_bytes, decode=True)
     expected = Counter()
     for doc_id, text in documents:
         ids = np.frombuffer(packed(model, text), TOKEN)
         decoded = both(model)[1].decode(ids.tolist(), skip_special_tokens=False)
         expected[doc_id, len(ids), ids.tobytes(), decoded] += 1
-    assert bag(result, "doc_id", "n_tokens", "token_ids", "decoded") == expected
+    for decoded in result, decode_documents(result, path):
+        assert bag(decoded, "doc_id", "n_tokens", "token_ids", "decoded") == expected
 
 
 def test_a_shared_passage_is_reused_wherever_it_stands(spread_spark):
