@@ -39,9 +39,9 @@ def labelled_dir(spark, tmp_path) -> str:
     return str(tmp_path)
 
 
-def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, sample_dir):
-    raw, sound, distinct, redacted, mixed, _ = recorded_run(spark, sample_dir)
-    labels = read_dataset(spark, sample_dir, "labels")
+def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, large_sample_dir):
+    raw, sound, distinct, redacted, mixed, _ = recorded_run(spark, large_sample_dir)
+    labels = read_dataset(spark, large_sample_dir, "labels")
     before, after = (bag(docs.join(labels, "doc_id"), "quality", "toxic") for docs in (raw, sound))
     assert after[1, 0] >= 0.99 * before[1, 0] and after[1, 0] >= 0.99 * after.total()
     assert max(bag(sound, "text").values()) > 1 == max(bag(distinct, "text").values())
