@@ -34,7 +34,9 @@ from reachmark.streaming.loads import IngestStream
 QUALITY_FAILED = 3
 
 _FEEDS = {
-    "csv": CsvFeed, "multiline-csv": partial(CsvFeed, quoted_breaks=True), "parquet": ParquetFeed
+    "csv": CsvFeed,
+    "multiline-csv": partial(CsvFeed, quoted_breaks=True),
+    "parquet": ParquetFeed,
 }
 
 Options = argparse.Namespace
@@ -93,9 +95,8 @@ def _restate(warehouse: Warehouse, options: Options) -> None:
 
 def _merge_leads(warehouse: Warehouse, options: Options) -> None:
     """Apply a Parquet table of segment changes to the lead dimension."""
-    merge_lead_changes(
-        warehouse, warehouse.spark.read.schema(LEAD_CHANGES).parquet(options.changes)
-    )
+    changes = warehouse.spark.read.schema(LEAD_CHANGES).parquet(options.changes)
+    merge_lead_changes(warehouse, changes)
 
 
 def _repair_leads(warehouse: Warehouse, options: Options) -> None:
@@ -159,7 +160,9 @@ def _refresh(warehouse: Warehouse, options: Options) -> int | None:
         done = gated_refresh(warehouse, _feed(options), options.as_of or utc_now(), **load)
         if not done.published:
             return QUALITY_FAILED if done.quality else None
-    return _dashboard(warehouse, options) if options.folder else None
+    if options.folder:
+        _dashboard(warehouse, options)
+    return None
 
 
 def _compact(warehouse: Warehouse, options: Options) -> None:

@@ -53,11 +53,9 @@ class Members:
             members.where(F.col("kind") == kind).select(kind, "events", "event_timestamp")
             for kind in kinds
         )
-        busiest = self.leads.select("lead_id", "events").orderBy(F.desc("events"))
-        per_day, common = concurrently(
-            spark, self.dates.collect, busiest.limit(MOST_HOT_KEYS).collect
-        )
-        self.days = sorted(day.date_sk for day in per_day)
+        busiest = self.leads.select("lead_id", "events").sort(F.desc("events")).limit(MOST_HOT_KEYS)
+        per_day, common = concurrently(spark, self.dates.collect, busiest.collect)
+        self.days = sorted(day.date_sk for day in per_day if day.date_sk is not None)
         self.events = sum(day.events for day in per_day)
         self.hot_leads = HotKeys.among(spark, "lead_id", common, self.events)
 

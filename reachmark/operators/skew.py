@@ -21,6 +21,7 @@ _SALT_FROM_DEFAULT = 8 * 2**20
 MOST_HOT_KEYS = 32
 
 _SAMPLE_BYTES = 2**20
+_LEAST_SAMPLE = 2000
 _LEAST_SIGHTINGS = 20
 # In average partitions: from what size a key is hot, and how large its pieces are.
 _HOT_SIZE = 1 / 4
@@ -81,9 +82,15 @@ def hot_keys_of(
     settings, size = rows.sparkSession.conf, estimated_bytes(rows)
     if size <= int(settings.get(SALT_FROM_SETTING, str(_SALT_FROM_DEFAULT))):
         return [HotKeys(key, {}) for key in keys]
-    sample = rows.sample(min(1.0, _SAMPLE_BYTES / size), seed=0)
-    if resolve is not None:
-        sample = resolve(sample)
     tops = [f"approx_top_k({key}, {MOST_HOT_KEYS})" for key in keys]
-    total, *common = sample.selectExpr("count(*)", *tops).first()
+    share = _SAMPLE_BYTES / size
+    while True:
+        sample = rows.sample(min(1.0, share), seed=0)
+        total, *common = (
+            resolve(sample) if resolve else sample
+        ).selectExpr("count(*)", *tops).first()
+        if total >= _LEAST_SAMPLE or share >= 1:
+            break
+        # The size is a guess that ignores filters, so the sample may have come out too thin.
+        share *= 4 * _LEAST_SAMPLE / (total + 1)
     return [HotKeys.among(rows.sparkSession, *found, total) for found in zip(keys, common)]

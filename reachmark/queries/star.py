@@ -108,9 +108,8 @@ def fact_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = ("stg_events", "fct_agent_events", "dim_lead", "dim_campaign")
     warehouse = trial_warehouse(spark, data_dir, *stored)
     changes = restate_facts(warehouse)
-    return _with_lead_and_campaign(
-        warehouse.fact.read().join(changes, "event_sk"), warehouse
-    ).select(
+    restated = warehouse.fact.read().join(changes, "event_sk")
+    return _with_lead_and_campaign(restated, warehouse).select(
         *("event_sk", "event_id", "old_date_sk", "date_sk", "event_timestamp", "event_type"),
         *("lead_id", "campaign_id", "lead_rekeyed", "campaign_rekeyed"),
     )

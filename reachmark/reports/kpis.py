@@ -88,9 +88,7 @@ def campaign_roi(
         "IF(value IS NULL, replies, 0) AS unvalued_replies",
         "replies * value AS earned",
     )
-    prices = {
-        "invite_cents": invite_cents, "message_cents": message_cents, "reply_cents": reply_cents
-    }
+    prices = dict(invite_cents=invite_cents, message_cents=message_cents, reply_cents=reply_cents)
     totals = (
         add_up(["campaign_sk"], valued)
         .withColumns({name: F.lit(float(price)) for name, price in prices.items()})

@@ -94,14 +94,16 @@ def journey_paths(fact: DataFrame, leads: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("leads"))
     )
 
-    states = F.transform(F.split("digits", ""), lambda digit: state_name(digit.cast("int")))
+    path = F.col("digits")
+    for number, state in enumerate(STATES, start=1):
+        path = F.replace(path, F.lit(str(number)), F.lit(PATH_SEPARATOR + state))
     legal = {
         PATH_SEPARATOR.join(journey[:length])
         for journey in LEGAL_JOURNEYS
         for length in range(1, len(journey) + 1)
     }
     return paths.select(
-        F.array_join(states, PATH_SEPARATOR).alias("state_path"),
+        F.substr(path, F.lit(len(PATH_SEPARATOR) + 1)).alias("state_path"),
         "leads",
         (F.col("leads") / paths.agg(F.sum("leads")).scalar()).alias("lead_share"),
         F.length("digits").alias("path_length"),

@@ -110,10 +110,9 @@ class CsvFeed:
     def _lines(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         text = reader.schema(_LINE).text(self.path, self.quoted_breaks, recursiveFileLookup=True)
         line = F.col("line_text")
+        record = F.explode(csv_lines.split_records(line)) if self.quoted_breaks else line
         return text.select(
-            (
-                F.explode(csv_lines.split_records(line)) if self.quoted_breaks else line
-            ).alias("line_text"),
+            record.alias("line_text"),
             F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))).alias("file"),
             F.col("_metadata.file_block_start").alias("block"),
         )

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reachmark import schemas
 from reachmark.sources.cursors import CursorTable
 from reachmark.sources.folders import Folder
+from reachmark.sources.literals import no_rows
 from reachmark.sources.publishing import publish_parquet
 from reachmark.sources.scratch import scratch_folder
 from reachmark.sources.tables import (
@@ -23,6 +24,8 @@ _INPUT_SCHEMAS = {
     "landing_lines": schemas.LANDING_LINES,
     "lead_changes": schemas.LEAD_CHANGES,
 }
+# Not every team keeps these, so a folder without them is read as if they were empty.
+_OPTIONAL = ("campaign_costs", "agent_restrictions")
 
 
 class Warehouse:
@@ -106,7 +109,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if table is not None and table.folder.exists():
         return table.read()
     schema = _INPUT_SCHEMAS[name] if table is None else table.schema
-    return spark.read.schema(schema).parquet(dataset_path(data_dir, name))
+    dataset = Folder(spark, dataset_path(data_dir, name))
+    if name in _OPTIONAL and not dataset.exists():
+        return no_rows(spark, schema)
+    return spark.read.schema(schema).parquet(dataset.path)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

@@ -128,3 +128,10 @@ def test_salting_evens_out_a_join_and_keeps_its_rows(spread_spark, hot_value):
 
     assert len(hot.pieces) == 1 and rows_of(salted) == rows_of(plain)
     assert largest_task(salted) < 16_000 and largest_task(plain) > 26_000
+
+
+def test_a_hot_key_is_found_behind_a_selective_filter(spread_spark):
+    rows = spread_spark.range(10**8).where("id % 9973 = 0").selectExpr(
+        "IF(id % 3 = 0, 7, id) AS key"
+    )
+    assert list(hot_keys(rows, "key").pieces) == [7]

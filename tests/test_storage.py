@@ -178,3 +178,9 @@ def test_a_folder_of_other_files_is_not_published_over(spark, tmp_path):
     with pytest.raises(ValueError, match="not published"):
         publish_parquet(spark.range(1), Folder(spark, tmp_path))
     assert [file.name for file in tmp_path.iterdir()] == ["notes.txt"]
+
+
+def test_only_optional_tables_may_be_missing(spark, tmp_path):
+    assert read_table(spark, str(tmp_path), "campaign_costs").isEmpty()
+    with pytest.raises(AnalysisException):
+        read_table(spark, str(tmp_path), "dim_lead")
