@@ -57,6 +57,13 @@ def merged(
     return starts[opens], reach[run_offsets(opens)[1:] - 1]
 
 
+def numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``np.unique`` with its inverse, but sorting each different value only once."""
+    found = pa.array(values).dictionary_encode()
+    distinct, rank = np.unique(found.dictionary.to_numpy(), return_inverse=True)
+    return distinct, rank.astype(np.int32)[found.indices.to_numpy()]
+
+
 def scrambled(values: np.ndarray) -> np.ndarray:
     """A one-to-one hash of 64-bit integers."""
     values = values.astype(np.uint64) + _GOLDEN

@@ -1,33 +1,44 @@
 """Corpus-wide counts of hashed keys, delivered to the documents that hold them.
 
 A row per n-gram would shuffle many times the corpus. Instead the documents are dealt once into
-*blocks* of a few megabytes. Each block counts its own keys and sends them, packed, to the *shards*
-that own them; each shard adds them up and answers in the order asked. Nothing is broadcast, and a
-key that is everywhere costs its shard one entry per block.
+*blocks* of a few megabytes. Each block counts its own keys and sends them, in packed *parcels*, to
+the *shards* that own them; each shard adds them up and answers in the order asked. Nothing is
+broadcast.
+
+With many blocks the parcels would shrink to single keys, and a key that is everywhere would reach
+one shard from every block. So a sender addresses a bounded number of shards, and the sum is taken
+in levels, as in a tree aggregate: each level merges more blocks over a narrower range of keys.
 
 What a block holds depends only on the rows, never on their order or partitioning, so a task that
 is run again asks the same questions.
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reachmark.llm.arrays import offsets_of
-from reachmark.llm.corpus import Batches, Columns, batch_builder, id_and_text
+from reachmark.llm.arrays import numbered, offsets_of
+from reachmark.llm.corpus import Columns, batch_builder, id_and_text
 from reachmark.llm.texts import Texts
 from reachmark.operators.keyed import stack
 
-_PARCELS = "block int, shard int, n_keys int, parcel binary"
+# One level serves 4 GB of text in blocks of 4 MB, two serve 4 TB and three 4 PB.
+FAN_OUT = 1024
+
+_PARCELS = "sender int, receiver int, n_keys int, parcel binary"
 _ORDER = [("doc_id", "ascending"), ("text", "ascending")]
 
+# The work on one block or shard, which yields its rows in one part or several.
+Task = Callable[..., Iterable[Columns]]
+
 
 class Block:
     """The documents of one block, by ascending id (null last) and then text.
@@ -49,7 +60,7 @@ class Block:
 
 @dataclass(frozen=True)
 class Totals:
-    """The answers to one round of counting, with ``tallies`` numbers for each key."""
+    """The answers to one count, with ``tallies`` numbers for each key."""
 
     parcels: DataFrame
     tallies: int
@@ -65,31 +76,37 @@ class Blocks:
         if marked is not None:
             rows = stack(rows, marked.select(F.col("doc_id").cast("long")).dropna())
         spread = F.xxhash64("doc_id", F.when(F.col("doc_id").isNull(), F.col("text")))
-        self._rows = rows.withColumn("block", F.pmod(spread, F.lit(self._count)).cast("int"))
+        self._rows = rows.withColumn("receiver", F.pmod(spread, F.lit(self._count)).cast("int"))
 
     def map(
-        self, task: Callable[[Block], Columns], schema: str, given: Sequence[Totals] = ()
+        self, task: Task, schema: str, given: Sequence[Totals] = ()
     ) -> DataFrame:
         """The rows that the task makes of each block, which knows the totals ``given``."""
-        run, tallies = _per_block(task, schema), [totals.tallies for totals in given]
+        tallies = [totals.tallies for totals in given]
 
-        def answered(block: Block, parcels: pa.Table) -> Columns:
+        def answered(block: Block, parcels: pa.Table) -> Iterable[Columns]:
             for number, height in enumerate(tallies):
                 own = parcels.filter(pc.equal(parcels["count_no"], number))
-                block.totals.append(_unpacked(own.sort_by("shard"), height))
+                block.totals.append(_unpacked(own.sort_by("sender"), height))
             return task(block)
 
         if not given:
-            return self._by_block().applyInArrow(lambda key, rows: run(key, rows), schema)
-        numbered = (t.parcels.withColumn("count_no", F.lit(n)) for n, t in enumerate(given))
-        return self.deliver(answered, schema, stack(*numbered))
+            return self.deliver(task, schema)
+        answers = (
+            totals.parcels.withColumn("count_no", F.lit(n)) for n, totals in enumerate(given)
+        )
+        return self.deliver(answered, schema, stack(*answers))
 
     def deliver(
-        self, task: Callable[[Block, pa.Table], Columns], schema: str, mail: DataFrame
+        self, task: Task, schema: str, mail: DataFrame | None = None
     ) -> DataFrame:
-        """The rows that the task makes of each block and the ``mail`` for that ``block``."""
-        run, both = _per_block(task, schema), self._by_block().cogroup(mail.groupBy("block"))
-        return both.applyInArrow(lambda key, rows, received: run(key, rows, received), schema)
+        """The rows that the task makes of each block and any ``mail`` with it as ``receiver``."""
+
+        def run(number: int, rows: pa.Table, *received: pa.Table) -> Iterable[Columns]:
+            block = Block(number, rows)
+            return task(block, *received) if len(block.texts) else ()
+
+        return _at_receivers(run, schema, self._rows, mail)
 
     def count(
         self,
@@ -102,52 +119,88 @@ class Blocks:
         It returns the block's distinct, evenly spread, unsigned 64-bit keys in ascending order, and
         a matrix of their counts with ``tallies`` rows.
         """
-        shards, build = self._count, batch_builder(_PARCELS)
-
-        def ask(block: Block) -> Columns:
-            keys, counts = tally(block)
-            shard, n_keys = np.unique((keys >> 32) * shards >> 32, return_counts=True)
-            parcels = _packed(np.vstack([keys.view(np.int64), counts]), n_keys)
-            return np.full(len(shard), block.number), shard, n_keys, parcels
-
-        def answer(batches: Iterator[pa.RecordBatch]) -> Batches:
-            asked = pa.Table.from_batches(batches)
-            keys, *counts = _unpacked(asked, 1 + tallies)
-            number = pa.array(keys).dictionary_encode().indices.to_numpy()
-            totals = np.vstack(
-                [np.bincount(number, row).astype(np.int64)[number] for row in counts]
-            )
-            parcels = _packed(totals, asked["n_keys"].to_numpy())
-            yield from build(
-                [asked["block"], asked["shard"], asked["n_keys"], parcels]
-            ).to_batches()
-
-        questions = self.map(ask, _PARCELS, given)
-        return Totals(questions.groupBy("shard").applyInArrow(answer, _PARCELS), tallies)
-
-    def _by_block(self) -> GroupedData:
-        return self._rows.toDF(*self._rows.columns).groupBy("block")
-
-
-def _per_block(task: Callable[..., Columns], schema: str) -> Callable[..., pa.Table]:
-    """The task as a function of a group of rows. A group of nothing but marks is no block."""
+        levels = next(levels for levels in count(1) if FAN_OUT**levels >= self._count)
+        first = _Level(0, levels, math.ceil(self._count ** (1 / levels)), tallies)
+        questions = self.map(lambda block: first.ask(block.number, *tally(block)), _PARCELS, given)
+        return Totals(first.answers(questions), tallies)
+
+
+@dataclass(frozen=True)
+class _Level:
+    """One of several levels of shards. A shard's number has one digit in base ``fan_out`` for each.
+
+    A key goes to the sender's own number with this level's digit replaced by that of the key.
+    """
+
+    number: int
+    levels: int
+    fan_out: int
+    tallies: int
+
+    def ask(self, sender: int, keys: np.ndarray, counts: np.ndarray) -> Iterable[Columns]:
+        """The parcels for this level's shards. Keys travel as the steps between them."""
+        place = self.fan_out**self.number
+        digits = ((keys >> 32) * (place * self.fan_out) >> 32).astype(np.int64) % self.fan_out
+        digits, firsts, n_keys = np.unique(digits, return_index=True, return_counts=True)
+        steps = np.diff(keys, prepend=keys[:1])
+        steps[firsts] = keys[firsts]
+        receivers = sender + (digits - sender // place % self.fan_out) * place
+        yield _parcels(sender, receivers, n_keys, np.vstack([steps.view(np.int64), counts]))
+
+    def answers(self, questions: DataFrame) -> DataFrame:
+        """For each parcel of questions, one of corpus-wide totals that goes back to its sender."""
+        if self.number + 1 == self.levels:
+            return _at_receivers(self._answer, _PARCELS, questions)
+        above = _Level(self.number + 1, self.levels, self.fan_out, self.tallies)
+        passed_on = _at_receivers(
+            lambda shard, asked: above.ask(shard, *self._merged(asked)[:2]), _PARCELS, questions
+        )
+        return _at_receivers(self._answer, _PARCELS, questions, above.answers(passed_on))
+
+    def _merged(self, asked: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The distinct keys in the parcels, their sums, and the place of each entry among them."""
+        (steps, *counts), n_keys = _unpacked(asked, 1 + self.tallies), asked["n_keys"].to_numpy()
+        running = np.cumsum(steps)
+        keys = running - np.repeat((running - steps)[offsets_of(n_keys)[:-1]], n_keys)
+        distinct, places = numbered(keys.view(np.uint64))
+        return distinct, np.array([np.bincount(places, row) for row in counts], np.int64), places
+
+    def _answer(
+        self, shard: int, asked: pa.Table, from_above: pa.Table | None = None
+    ) -> Iterable[Columns]:
+        _, totals, places = self._merged(asked)
+        if from_above is not None:
+            totals = _unpacked(from_above.sort_by("sender"), self.tallies)
+        senders, n_keys = (asked[name].to_numpy() for name in ("sender", "n_keys"))
+        yield _parcels(shard, senders, n_keys, totals.take(places, axis=1))
+
+
+def _at_receivers(
+    task: Task, schema: str, rows: DataFrame, mail: DataFrame | None = None
+) -> DataFrame:
+    """Call the task with each ``receiver``, its rows, and its part of any ``mail``."""
     build, nothing = batch_builder(schema), [[]] * len(StructType.fromDDL(schema))
 
-    def run(key: tuple, rows: pa.Table, *more: pa.Table) -> pa.Table:
-        block = Block(key[0].as_py(), rows)
-        return build(task(block, *more) if len(block.texts) else nothing)
+    def run(key: tuple, *tables: pa.Table) -> pa.Table:
+        return pa.concat_tables(map(build, [nothing, *task(key[0].as_py(), *tables)]))
 
-    return run
+    # New column identities keep the rows apart from any mail that derives from them.
+    groups = rows.toDF(*rows.columns).groupBy("receiver")
+    if mail is None:
+        return groups.applyInArrow(lambda key, own: run(key, own), schema)
+    both = groups.cogroup(mail.groupBy("receiver"))
+    return both.applyInArrow(lambda key, own, received: run(key, own, received), schema)
 
 
-def _packed(matrix: np.ndarray, widths: np.ndarray) -> list[bytes]:
+def _parcels(sender: int, receivers: np.ndarray, n_keys: np.ndarray, matrix: np.ndarray) -> Columns:
     """Runs of columns of an integer matrix, compressed with like bytes next to each other."""
-    codec, edges = pa.Codec("zstd", 1), offsets_of(widths).tolist()
+    codec, edges = pa.Codec("zstd", 1), offsets_of(n_keys).tolist()
     planes = matrix.astype("<i8", copy=False).view(np.uint8).reshape(*matrix.shape, 8)
-    return [
+    packed = [
         codec.compress(planes[:, start:end].transpose(0, 2, 1).tobytes(), asbytes=True)
         for start, end in zip(edges, edges[1:])
     ]
+    return np.full(len(receivers), sender), receivers, n_keys, packed
 
 
 def _unpacked(parcels: pa.Table, height: int) -> np.ndarray:

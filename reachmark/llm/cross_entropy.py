@@ -10,20 +10,20 @@ to the model's tokens, so the larger model does not win by size alone. A token i
 counts that score it, so a document gains little from being part of a model.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from reachmark.llm.arrays import chained, owners, scrambled, sums
+from reachmark.llm.arrays import chained, numbered, owners, scrambled, sums
 from reachmark.llm.corpus import Columns
 from reachmark.llm.counting import Block, Blocks
 from reachmark.llm.texts import Words
 
-# The hashes of the unknown word, of the edge of a document and of the n-gram of no words.
-_UNKNOWN, _EDGE, _EMPTY = scrambled(np.arange(3))
+# The keys of the unknown word, of the end of a document, and of any token at all.
+_SPECIAL_KEYS = _UNKNOWN, _END, _ANY = scrambled(np.arange(3))
 _MODELS = 2
 
 _SCORES = (
@@ -56,82 +56,80 @@ def cross_entropy_difference(
     """
     settings = _Settings(order, min_count, prior_weight)
     blocks = Blocks(docs, block_bytes, marked=trusted)
-    vocabulary = blocks.count(_tally_words, tallies=1)
+    vocabulary = blocks.count(_tally_words, _MODELS)
     models = blocks.count(partial(_tally_ngrams, settings), _MODELS, given=[vocabulary])
     return blocks.map(partial(_score, settings), _SCORES, given=[vocabulary, models])
 
 
-def _numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Like ``np.unique`` with its inverse, but sorting each different key only once."""
-    found = pa.array(keys).dictionary_encode()
-    distinct, rank = np.unique(found.dictionary.to_numpy(), return_inverse=True)
-    return distinct, rank.astype(np.int32)[found.indices.to_numpy()]
+def _both_tallies(places: np.ndarray, in_target: np.ndarray, n_keys: int) -> np.ndarray:
+    """How often each key is named in the target's columns of ``places``, and in all of them."""
+    seen = places[..., in_target], places
+    return np.array([np.bincount(some.ravel(), minlength=n_keys) for some in seen])
 
 
 def _tally_words(block: Block) -> tuple[np.ndarray, np.ndarray]:
     words = Words(block.texts)
-    keys, number = _numbered(words.hashes)
-    return keys, np.bincount(number[block.marked[words.owners]], minlength=len(keys))
+    keys, rank = np.unique(words.distinct_hashes, return_inverse=True)
+    return keys, _both_tallies(rank[words.ids], block.marked[words.owners], len(keys))
 
 
 class _Tokens:
-    """The tokens of a block in the shared vocabulary, and the n-grams that end at each.
+    """The tokens of a block in the shared vocabulary.
 
-    Row ``n`` of ``number`` gives the place in ``keys`` of the n-gram of that many tokens.
+    ``unigrams`` numbers them among the block's words, followed by the unknown word and the end.
+    ``keys`` are what remains to be counted. Among those, ``special`` places the special keys, and
+    ``ngrams`` has a row for each longer order that places the n-gram which ends at each token.
     """
 
     def __init__(self, settings: _Settings, block: Block) -> None:
-        words = Words(block.texts)
-        known = block.totals[0][0][_numbered(words.hashes)[1]] >= settings.min_count
-        tokens = np.insert(np.where(known, words.hashes, _UNKNOWN), words.offsets[1:], _EDGE)
-        self.n_unknown = sums(~known, words.offsets)
+        words, (in_target, _) = Words(block.texts), block.totals[0]
+        hashes, rank = np.unique(words.distinct_hashes, return_inverse=True)
+        rank[in_target[rank] < settings.min_count] = len(hashes)
+        self.unigrams = np.insert(rank[words.ids], words.offsets[1:], len(hashes) + 1)
         self.offsets = words.offsets + np.arange(len(words.offsets))
+        self.n_unknown = sums(self.unigrams == len(hashes), self.offsets)
         self.in_target = block.marked[owners(self.offsets)]
 
-        ngrams = [np.full(len(tokens), _EMPTY), tokens]
+        ngrams = [np.append(hashes, [_UNKNOWN, _END])[self.unigrams]]
         for n in range(1, settings.order):
-            before = np.roll(ngrams[n], 1)
+            before = np.roll(ngrams[-1], 1)
             before[self.offsets[:-1]] = n
-            ngrams.append(chained(before, tokens))
-        self.keys, number = _numbered(np.concatenate(ngrams))
-        self.number = number.reshape(len(ngrams), -1)
-
-    def contexts(self, n: int) -> np.ndarray:
-        """The place in ``keys`` of an n-gram as frequent as the ``n`` tokens before each token.
-
-        A document's first token follows its beginning, of which there are as many as ends.
-        """
-        number = np.roll(self.number[n], 1)
-        number[self.offsets[:-1]] = self.number[1][self.offsets[1:] - 1]
-        return number
+            ngrams.append(chained(before, ngrams[0]))
+        self.keys, places = numbered(np.concatenate([_SPECIAL_KEYS, *ngrams[1:]]))
+        self.special, longer = np.split(places, [len(_SPECIAL_KEYS)])
+        self.ngrams = longer.reshape(-1, len(self.unigrams))
 
 
 def _tally_ngrams(settings: _Settings, block: Block) -> tuple[np.ndarray, np.ndarray]:
     tokens = _Tokens(settings, block)
-    seen = tokens.number[:, tokens.in_target], tokens.number
-    return tokens.keys, np.vstack(
-        [np.bincount(x.ravel(), minlength=len(tokens.keys)) for x in seen]
-    )
-
-
-def _loss(tokens: _Tokens, counts: np.ndarray, own: np.ndarray, prior_weight: float) -> np.ndarray:
-    """Each document's mean loss under a model; ``own`` marks the tokens that it counted."""
+    counts = _both_tallies(tokens.ngrams, tokens.in_target, len(tokens.keys))
+    by_text = np.array([tokens.n_unknown, np.ones_like(tokens.n_unknown), np.diff(tokens.offsets)])
+    counts[:, tokens.special] = by_text[:, block.marked].sum(axis=1), by_text.sum(axis=1)
+    return tokens.keys, counts
+
+
+def _loss(
+    tokens: _Tokens, words: np.ndarray, others: np.ndarray, own: np.ndarray, prior_weight: float
+) -> np.ndarray:
+    """Each document's mean loss under a model's counts; ``own`` marks the tokens in them."""
+    unknown, ends, size = others[tokens.special]
+    seen = np.append(words, [unknown, ends])[tokens.unigrams]
     # Only the unknown word and the end can be unseen, and one more sighting of each covers that.
-    seen = np.maximum(counts[tokens.number[1]] - own, 1)
-    chance = seen / (counts[tokens.number[0]] - own + 2)
-    for n in range(2, len(tokens.number)):
-        seen, context = counts[tokens.number[n]] - own, counts[tokens.contexts(n - 1)] - own
-        chance = (seen + prior_weight * chance) / (context + prior_weight)
+    chance = np.maximum(seen - own, 1) / (size - own + 2)
+    for places in tokens.ngrams:
+        # A first token follows the beginning of a document, of which there are as many as ends.
+        context, seen = np.roll(seen, 1), others[places]
+        context[tokens.offsets[:-1]] = ends
+        chance = (seen - own + prior_weight * chance) / (context - own + prior_weight)
     return sums(-np.log2(chance), tokens.offsets) / np.diff(tokens.offsets)
 
 
-def _score(settings: _Settings, block: Block) -> Columns:
+def _score(settings: _Settings, block: Block) -> Iterator[Columns]:
     tokens = _Tokens(settings, block)
-    target_counts, background_counts = block.totals[1]
-    target_size, background_size = block.totals[1][:, tokens.number[0, 0]]
-    weight, everywhere = settings.prior_weight, np.ones_like(tokens.in_target)
-    target = _loss(tokens, target_counts, tokens.in_target, weight)
-    weight *= background_size / max(target_size, 1)
-    background = _loss(tokens, background_counts, everywhere, weight)
+    target_counts, background_counts = zip(*block.totals)
+    target_size, background_size = block.totals[1][:, tokens.special[-1]]
+    target = _loss(tokens, *target_counts, tokens.in_target, settings.prior_weight)
+    weight = settings.prior_weight * background_size / max(target_size, 1)
+    background = _loss(tokens, *background_counts, np.ones_like(tokens.in_target), weight)
     sizes = np.diff(tokens.offsets), tokens.n_unknown
-    return block.doc_ids, *sizes, block.marked, target, background, target - background
+    yield block.doc_ids, *sizes, block.marked, target, background, target - background

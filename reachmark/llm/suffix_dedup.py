@@ -99,7 +99,7 @@ def remove_repeats(
     in_order = contexts.repartition("bucket").sortWithinPartitions(
         "bucket", *(contexts[name].asc_nulls_last() for name in _EARLIEST_FIRST)
     )
-    repeats = map_batches(in_order, partial(_find_repeats, settings), "block int, parcel binary")
+    repeats = map_batches(in_order, partial(_find_repeats, settings), "receiver int, parcel binary")
     return blocks.deliver(partial(_cut_out, settings), _RESULT, repeats)
 
 
@@ -155,7 +155,7 @@ def _first_sightings(
     return is_new, list(seen)
 
 
-def _send_contexts(settings: _Settings, block: Block) -> Columns:
+def _send_contexts(settings: _Settings, block: Block) -> Iterator[Columns]:
     contexts, data = _contexts(settings, block.texts), block.texts.data.tobytes()
     sightings = block.totals[0][0][np.unique(contexts.keys, return_inverse=True)[1]]
     contexts, sightings = contexts.where(sightings > 1), sightings[sightings > 1]
@@ -178,7 +178,7 @@ def _send_contexts(settings: _Settings, block: Block) -> Columns:
     )
     sent = _Contexts(*map(np.concatenate, zip(*parts)))
     contents = [content for content, skip in zip(contents, is_common[is_new].data) if not skip]
-    return (
+    yield (
         sent.keys.view(np.int64),
         block.doc_ids.take(np.searchsorted(block.texts.offsets, sent.starts, "right") - 1),
         np.full(len(sent.keys), block.number),
@@ -238,7 +238,7 @@ def _parcels(matrices: list[np.ndarray]) -> Columns:
     return repeats[offsets[:-1], 0], packed.to_arrow()
 
 
-def _cut_out(settings: _Settings, block: Block, parcels: pa.Table) -> Columns:
+def _cut_out(settings: _Settings, block: Block, parcels: pa.Table) -> Iterator[Columns]:
     texts = block.texts
     starts, counts = Texts.of(parcels["parcel"]).data.view("<u4").astype(np.int64).reshape(-1, 2).T
     # Shifting each text by its number keeps the ranges of neighbouring texts from touching.
@@ -253,4 +253,4 @@ def _cut_out(settings: _Settings, block: Block, parcels: pa.Table) -> Columns:
     kept = Texts(rest.data, offsets_of(texts.lengths - n_removed))
     within = [starts - texts.offsets[text], ends - texts.offsets[text]]
     removed = as_lists(pa.StructArray.from_arrays(within, ["start", "end"]), by_text)
-    return block.doc_ids, texts.lengths, n_removed, removed, kept.to_arrow()
+    yield block.doc_ids, texts.lengths, n_removed, removed, kept.to_arrow()

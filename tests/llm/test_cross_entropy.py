@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from reachmark.llm import counting
 from reachmark.llm.cross_entropy import cross_entropy_difference
 from tests.llm.corpora import frame, ids_frame, odd_documents, prose, words_of
 
@@ -52,7 +53,9 @@ def brute_force(documents, trusted: set, order: int, prior_weight: float) -> lis
         (2, 9e4, set()),
     ],
 )
-def test_losses_equal_brute_force(spread_spark, order, block_bytes, trusted):
+@pytest.mark.parametrize("fan_out", [counting.FAN_OUT, 3])
+def test_losses_equal_brute_force(spread_spark, monkeypatch, order, block_bytes, trusted, fan_out):
+    monkeypatch.setattr(counting, "FAN_OUT", fan_out)
     documents, listed = odd_documents(), ids_frame(spread_spark, [*trusted, *trusted, None, 777])
     result = cross_entropy_difference(
         frame(spread_spark, documents), listed, order, prior_weight=20.0, block_bytes=block_bytes
