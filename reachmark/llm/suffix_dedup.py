@@ -6,14 +6,14 @@ times over, so the array is cut into buckets that equal strings cannot straddle:
 1. The *anchor* of a string of ``min_bytes`` is its short substring with the lowest hash. Strings
    that follow one another mostly share it, and together they form the anchor's *context*.
 2. Anchors are counted over the corpus. No string whose anchor is unique can repeat, so only the
-   other contexts go to the bucket of their anchor. Those of a very common anchor are cut into
-   single strings and spread by their own hash, which bounds every bucket.
+   other contexts go to the bucket of their anchor. A very common anchor has several buckets.
 3. A bucket sorts the suffixes of its different contexts (``deep_shallow``). In each run that
    agrees in ``min_bytes``, all but the earliest are repeats, as is a context that came before.
-4. The repeats go back to their documents, and are merged and cut out there.
+4. The strings that were earliest in only one of several buckets meet again, by their own hash.
+5. The repeats go back to their documents, and are merged and cut out there.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -23,11 +23,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reachmark.llm.arrays import (
     as_lists,
     chained,
     changes,
+    contiguous,
     eight_bytes,
     merged,
     offsets_of,
@@ -46,11 +48,20 @@ _ANCHOR_STRIDE = 2**14
 _HASH_MULTIPLIER = np.uint64(0x2545F4914F6CDD1D)
 _SUFFIXES_AT_ONCE = 2**17
 
-# A context's strings start at ``n_strings`` places from ``start`` in its block. A row without a
-# context stands for strings that their own block found to be repeats.
-_CONTEXTS = (
-    "bucket long, doc_id long, block int, start long, n_strings long, lead int, context binary"
-)
+# A row is a context, whose strings start at ``n_strings`` places from ``start`` in its block and
+# whose anchor may be ``split`` over buckets, or else a parcel of repeats on its way to the block.
+_ROW = {
+    "bucket": "long",
+    "block": "int",
+    "doc_id": "long",
+    "start": "long",
+    "n_strings": "long",
+    "lead": "int",
+    "split": "boolean",
+    "context": "binary",
+    "parcel": "binary",
+}
+_ROWS = ", ".join(map(" ".join, _ROW.items()))
 _EARLIEST_FIRST = ["doc_id", "block", "start"]
 _RESULT = (
     "doc_id long, n_bytes long, n_removed long, "
@@ -61,7 +72,7 @@ _RESULT = (
 @dataclass(frozen=True)
 class _Settings:
     min_bytes: int
-    common_anchor: int
+    bucket_contexts: int
 
     @property
     def anchor_bytes(self) -> int:
@@ -81,7 +92,10 @@ class _Contexts(NamedTuple):
 
 
 def remove_repeats(
-    docs: DataFrame, min_bytes: int = 100, common_anchor: int = 10_000, block_bytes: int = 4 * 2**20
+    docs: DataFrame,
+    min_bytes: int = 100,
+    bucket_contexts: int = 30_000,
+    block_bytes: int = 4 * 2**20,
 ) -> DataFrame:
     """Each row without the UTF-8 bytes that lie in a string of ``min_bytes`` which starts earlier.
 
@@ -89,17 +103,18 @@ def remove_repeats(
     cross documents. Rows without an id come last, and rows that share an id go by their text, so a
     repeated row is a copy like any other. Returns ``doc_id``, ``n_bytes``, ``n_removed``, the
     maximal ``removed`` byte ranges, and ``kept_bytes``, which may hold parts of characters.
-    ``common_anchor`` and ``block_bytes`` bound a task's memory and never change the result.
+    ``bucket_contexts`` and ``block_bytes`` bound a task's memory and never change the result.
     """
     if not 8 <= min_bytes <= _ANCHOR_STRIDE:
         raise ValueError(f"min_bytes must be from 8 to {_ANCHOR_STRIDE}")
-    settings, blocks = _Settings(min_bytes, common_anchor), Blocks(docs, block_bytes)
+    settings, blocks = _Settings(min_bytes, bucket_contexts), Blocks(docs, block_bytes)
     anchors = blocks.count(partial(_tally_anchors, settings), tallies=1)
-    contexts = blocks.map(partial(_send_contexts, settings), _CONTEXTS, given=[anchors])
-    in_order = contexts.repartition("bucket").sortWithinPartitions(
-        "bucket", *(contexts[name].asc_nulls_last() for name in _EARLIEST_FIRST)
-    )
-    repeats = map_batches(in_order, partial(_find_repeats, settings), "receiver int, parcel binary")
+    rows = blocks.map(partial(_send_contexts, settings), _ROWS, given=[anchors])
+    for _ in ("by anchor", "by whole string"):
+        earliest_first = map(F.asc_nulls_last, _EARLIEST_FIRST)
+        buckets = rows.repartition("bucket").sortWithinPartitions("bucket", *earliest_first)
+        rows = map_batches(buckets, partial(_find_repeats, settings), _ROWS)
+    repeats = rows.select(F.col("block").alias("receiver"), "parcel")
     return blocks.deliver(partial(_cut_out, settings), _RESULT, repeats)
 
 
@@ -142,100 +157,124 @@ def _tally_anchors(settings: _Settings, block: Block) -> tuple[np.ndarray, np.nd
     return np.unique(_contexts(settings, block.texts).keys, return_counts=True)
 
 
-def _first_sightings(
-    settings: _Settings, data: bytes, contexts: _Contexts
-) -> tuple[np.ndarray, list[bytes]]:
-    """Marks the contexts that equal none before them, and lists the bytes of those."""
-    ends = contexts.starts + contexts.n_strings + settings.min_bytes - 1
-    seen: dict[bytes, int] = {}
-    for number, (start, end) in enumerate(zip(contexts.starts.data, ends.data)):
-        seen.setdefault(data[start:end], number)
-    is_new = np.zeros(len(ends), bool)
-    is_new[list(seen.values())] = True
-    return is_new, list(seen)
+def _as_rows(**columns: Sequence) -> Columns:
+    """The columns of ``_ROW``, null where they are not given."""
+    return [columns.get(name, pa.nulls(len(columns["bucket"]))) for name in _ROW]
 
 
 def _send_contexts(settings: _Settings, block: Block) -> Iterator[Columns]:
+    """The block's different contexts that may repeat, and a parcel of its own repeats."""
     contexts, data = _contexts(settings, block.texts), block.texts.data.tobytes()
     sightings = block.totals[0][0][np.unique(contexts.keys, return_inverse=True)[1]]
     contexts, sightings = contexts.where(sightings > 1), sightings[sightings > 1]
-    is_new, contents = _first_sightings(settings, data, contexts)
-    is_common = sightings > settings.common_anchor
-
-    common = contexts.where(is_new & is_common)
-    starts = ranges(common.starts, common.n_strings)
-    singles = _Contexts(starts, starts, np.ones_like(starts), np.zeros_like(starts))
-    is_new_single, strings = _first_sightings(settings, data, singles)
-    own_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, strings), np.uint64)
-
-    known = _Contexts(*map(np.append, contexts.where(~is_new), singles.where(~is_new_single)))
-    begins, ends = merged(known.starts, known.starts + known.n_strings)
-    anywhere = chained(begins.astype(np.uint64), np.uint64(block.number))
-    parts = (
-        contexts.where(is_new & ~is_common),
-        singles.where(is_new_single)._replace(keys=own_hashes),
-        _Contexts(anywhere, begins, ends - begins, np.zeros_like(begins)),
-    )
-    sent = _Contexts(*map(np.concatenate, zip(*parts)))
-    contents = [content for content, skip in zip(contents, is_common[is_new].data) if not skip]
-    yield (
-        sent.keys.view(np.int64),
-        block.doc_ids.take(np.searchsorted(block.texts.offsets, sent.starts, "right") - 1),
-        np.full(len(sent.keys), block.number),
-        *sent[1:],
-        contents + strings + [None] * len(begins),
+    ends = contexts.starts + contexts.n_strings + settings.min_bytes - 1
+    first_with: dict[bytes, int] = {}
+    for number, (start, end) in enumerate(zip(contexts.starts.data, ends.data)):
+        first_with.setdefault(data[start:end], number)
+    is_new = np.zeros(len(ends), bool)
+    is_new[list(first_with.values())] = True
+
+    new, old = contexts.where(is_new), contexts.where(~is_new)
+    begins, stops = merged(old.starts, old.starts + old.n_strings)
+    yield _parcels(np.full(len(begins), block.number), begins, stops - begins)
+    pieces = ((sightings[is_new] - 1) // settings.bucket_contexts + 1).astype(np.uint64)
+    piece = chained(new.starts.astype(np.uint64), np.uint64(block.number)) % pieces
+    yield _as_rows(
+        bucket=chained(new.keys, piece).view(np.int64),
+        block=np.full(len(piece), block.number),
+        doc_id=block.doc_ids.take(np.searchsorted(block.texts.offsets, new.starts, "right") - 1),
+        start=new.starts,
+        n_strings=new.n_strings,
+        lead=new.leads,
+        split=pieces > 1,
+        context=list(first_with),
     )
 
 
 def _find_repeats(settings: _Settings, batches: Batches) -> Iterator[Columns]:
-    """Parcels of repeats, from contexts that come by bucket and earliest first.
+    """Resolve rows that come by bucket and earliest first.
 
     A bucket that goes on in the next batch is held back, but only its different contexts.
     """
     held: list[pa.RecordBatch] = []
     for batch in batches:
-        rows = pa.Table.from_batches([*held, batch]).combine_chunks()
-        numbers = pc.dictionary_encode(rows["context"]).combine_chunks().indices.fill_null(-1)
-        is_new = np.diff(np.maximum.accumulate(numbers.to_numpy()), prepend=-1) > 0
+        yield batch.filter(batch["parcel"].is_valid()).columns
+        contexts = batch.filter(batch["context"].is_valid())
+        rows = pa.Table.from_batches([*held, contexts]).combine_chunks()
+        content = pc.dictionary_encode(contiguous(rows["context"])).indices.to_numpy()
+        bucket, is_new = np.cumsum(changes(rows["bucket"].to_numpy())), np.zeros(len(rows), bool)
+        is_new[np.unique(bucket << 32 | content, return_index=True)[1]] = True
         old, rows = rows.filter(~is_new), rows.filter(is_new)
-        last = np.flatnonzero(changes(rows["bucket"].to_numpy())).max(initial=0)
+        yield _parcels(*(old[name].to_numpy() for name in ("block", "start", "n_strings")))
+
+        last = np.flatnonzero(changes(bucket[is_new])).max(initial=0)
         held = rows[last:].to_batches()
-        whole = np.column_stack([old[name].to_numpy() for name in ("block", "start", "n_strings")])
-        yield _parcels([whole, *_repeated_strings(settings, rows[:last])])
+        yield from _sort_buckets(settings, rows[:last])
     if held:
-        yield _parcels(list(_repeated_strings(settings, pa.Table.from_batches(held))))
+        yield from _sort_buckets(settings, pa.Table.from_batches(held))
 
 
-def _repeated_strings(settings: _Settings, rows: pa.Table) -> Iterator[np.ndarray]:
-    """Matrices of block, start and number of strings for the repeats within whole buckets."""
-    sizes = np.diff(run_offsets(changes(rows["bucket"].to_numpy())))
-    rows, offsets = rows.filter(np.repeat(sizes > 1, sizes)), offsets_of(sizes[sizes > 1])
+def _sort_buckets(settings: _Settings, rows: pa.Table) -> Iterator[Columns]:
+    """The repeats within whole buckets, and of split ones the other strings, each as a context."""
+    is_first = changes(rows["bucket"].to_numpy())
+    rows = rows.filter(~(is_first & np.roll(is_first, -1)) | rows["split"].to_numpy())
+    offsets = run_offsets(changes(rows["bucket"].to_numpy()))
     for part in slices_by_size(sums(rows["n_strings"].to_numpy(), offsets), _SUFFIXES_AT_ONCE):
         some = rows[offsets[part.start] : offsets[part.stop]]
-        contents, counts = Texts.of(some["context"]), some["n_strings"].to_numpy()
-        suffixes, row = ranges(contents.offsets[:-1], counts), owners(offsets_of(counts))
-        # Strings can be equal only if their anchor lies equally far in.
-        anchors = contents.offsets[:-1] + some["lead"].to_numpy()
-        bucket = np.cumsum(changes(some["bucket"].to_numpy()))
-        groups = (bucket * settings.min_bytes + anchors)[row] - suffixes
-        order = np.argsort(groups, kind="stable")
-        suffixes, is_first = sort_suffixes(
-            contents.data, suffixes[order], changes(groups[order]), settings.min_bytes
-        )
-        repeats = np.sort(suffixes[~is_first])
+        contents, block = Texts.of(some["context"]), some["block"].to_numpy()
+        row_at, shift = owners(contents.offsets), some["start"].to_numpy() - contents.offsets[:-1]
+        suffixes, is_earliest = _suffix_array(settings, some, contents)
+
+        repeats = np.sort(suffixes[~is_earliest])
         runs = run_offsets(changes(repeats - np.arange(len(repeats))))
-        row = np.searchsorted(contents.offsets, repeats[runs[:-1]], "right") - 1
-        starts = some["start"].to_numpy()[row] + repeats[runs[:-1]] - contents.offsets[row]
-        yield np.column_stack([some["block"].to_numpy()[row], starts, np.diff(runs)])
+        row = row_at[repeats[runs[:-1]]]
+        yield _parcels(block[row], shift[row] + repeats[runs[:-1]], np.diff(runs))
+
+        undecided = suffixes[is_earliest & some["split"].to_numpy()[row_at[suffixes]]]
+        data, row = contents.data.tobytes(), row_at[undecided]
+        for at in range(0, len(row), _SUFFIXES_AT_ONCE):
+            places, of = undecided[at : at + _SUFFIXES_AT_ONCE], row[at : at + _SUFFIXES_AT_ONCE]
+            strings = [data[place : place + settings.min_bytes] for place in places.tolist()]
+            yield _single_strings(strings, some["doc_id"].take(of), block[of], shift[of] + places)
+
+
+def _suffix_array(
+    settings: _Settings, rows: pa.Table, contents: Texts
+) -> tuple[np.ndarray, np.ndarray]:
+    """The strings in order, as places in ``contents``, and marks on the earliest of equals."""
+    counts = rows["n_strings"].to_numpy()
+    suffixes = ranges(contents.offsets[:-1], counts)
+    # Strings can be equal only if their anchor lies equally far in.
+    anchors = contents.offsets[:-1] + rows["lead"].to_numpy()
+    bucket = np.cumsum(changes(rows["bucket"].to_numpy()))
+    groups = np.repeat(bucket * settings.min_bytes + anchors, counts) - suffixes
+    order = np.argsort(groups, kind="stable")
+    return sort_suffixes(contents.data, suffixes[order], changes(groups[order]), settings.min_bytes)
+
+
+def _single_strings(
+    strings: list[bytes], doc_ids: pa.ChunkedArray, blocks: np.ndarray, starts: np.ndarray
+) -> Columns:
+    return _as_rows(
+        bucket=np.fromiter(map(xxhash.xxh3_64_intdigest, strings), np.uint64).view(np.int64),
+        block=blocks,
+        doc_id=doc_ids,
+        start=starts,
+        n_strings=np.ones_like(starts),
+        lead=np.zeros_like(starts),
+        split=np.zeros(len(starts), bool),
+        context=strings,
+    )
 
 
-def _parcels(matrices: list[np.ndarray]) -> Columns:
-    """The repeats as a row per block, with their starts and numbers of strings packed."""
-    repeats = np.concatenate([np.zeros((0, 3), np.int64), *matrices])
-    repeats = repeats[np.argsort(repeats[:, 0], kind="stable")]
-    offsets, pairs = run_offsets(changes(repeats[:, 0])), repeats[:, 1:].astype("<u4")
+def _parcels(blocks: np.ndarray, starts: np.ndarray, n_strings: np.ndarray) -> Columns:
+    """Runs of repeated strings as a row per block, with their starts and lengths packed."""
+    order = np.argsort(blocks, kind="stable")
+    offsets = run_offsets(changes(blocks[order]))
+    pairs = np.column_stack([starts, n_strings])[order].astype("<u4")
     packed = Texts(pairs.ravel().view(np.uint8), offsets * 2 * pairs.itemsize)
-    return repeats[offsets[:-1], 0], packed.to_arrow()
+    receivers = blocks[order[offsets[:-1]]]
+    return _as_rows(bucket=receivers, block=receivers, parcel=packed.to_arrow())
 
 
 def _cut_out(settings: _Settings, block: Block, parcels: pa.Table) -> Iterator[Columns]:

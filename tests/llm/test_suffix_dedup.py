@@ -45,7 +45,7 @@ def patchworks() -> list[tuple[int, str]]:
 
 
 @pytest.mark.parametrize(
-    "min_bytes, common_anchor, block_bytes",
+    "min_bytes, bucket_contexts, block_bytes",
     [
         (100, 10_000, 2**22),
         (100, 10_000, 9000),
@@ -54,11 +54,11 @@ def patchworks() -> list[tuple[int, str]]:
         (9, 50, 50_000),
     ],
 )
-def test_removal_equals_brute_force(spark, min_bytes, common_anchor, block_bytes):
+def test_removal_equals_brute_force(spark, min_bytes, bucket_contexts, block_bytes):
     session = spark.newSession()
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "97")
     documents = odd_documents() + patchworks()
-    result = remove_repeats(frame(session, documents), min_bytes, common_anchor, block_bytes)
+    result = remove_repeats(frame(session, documents), min_bytes, bucket_contexts, block_bytes)
     assert found(result) == brute_force(documents, min_bytes)
 
 
