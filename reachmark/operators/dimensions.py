@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reachmark import schemas
 from reachmark.functions.times import END_OF_TIME, date_key, day_of, instant, weekday_name
 from reachmark.operators.keyed import absent_from, lookup
-from reachmark.operators.ordered import spaced_keys, surrogate_keys
+from reachmark.operators.ordered import spaced_keys
 from reachmark.operators.skew import MOST_HOT_KEYS, HotKeys
 from reachmark.session import concurrently
 from reachmark.sources.literals import literal_rows
@@ -35,8 +35,8 @@ DEFAULT_AGENT = Agent(1, "Primary_Agent", "1+ Year", 30, 60)
 class Members:
     """The distinct ``leads``, ``campaigns`` and ``dates`` of some events, from one scan of them.
 
-    Each has the ``event_timestamp`` of its first event, so it can stand in for the events. The same
-    aggregate gives their number, their ``days`` as date keys and their ``hot_leads``.
+    Each has the ``event_timestamp`` of its first event. The same aggregate gives the number of
+    ``events``, their ``days`` as date keys and their ``hot_leads``.
     """
 
     def __init__(self, events: DataFrame) -> None:
@@ -55,10 +55,15 @@ class Members:
         )
         busiest = self.leads.select("lead_id", "events").sort(F.desc("events")).limit(MOST_HOT_KEYS)
         per_day, common = concurrently(spark, self.dates.collect, busiest.collect)
+        self.dates = literal_rows(spark, self.dates.schema, *(day.asDict() for day in per_day))
         self.days = sorted(day.date_sk for day in per_day if day.date_sk is not None)
         self.events = sum(day.events for day in per_day)
         self.hot_leads = HotKeys.among(spark, "lead_id", common, self.events)
 
+    def count(self) -> int:
+        """The number of events, which no kind of member exceeds."""
+        return self.events
+
 
 def dim_date(events: DataFrame) -> DataFrame:
     """One row for each day with events."""
@@ -78,11 +83,10 @@ def dim_agent(spark: SparkSession, agent: Agent = DEFAULT_AGENT) -> DataFrame:
     return literal_rows(spark, schemas.DIM_AGENT, agent._asdict())
 
 
-def dim_campaign(events: DataFrame, stored: DataFrame, after: int) -> DataFrame:
+def dim_campaign(members: Members, stored: DataFrame, after: int) -> DataFrame:
     """Rows for the campaigns that ``stored`` lacks, named by their id and keyed above ``after``."""
-    seen = events.select("campaign_id").dropna().distinct()
-    new = seen.join(stored, "campaign_id", "left_anti")
-    return surrogate_keys(new, "campaign_sk", ["campaign_id"], after).select(
+    new = members.campaigns.select("campaign_id").dropna().join(stored, "campaign_id", "left_anti")
+    return spaced_keys(new, "campaign_sk", ["campaign_id"], after, members.events).select(
         "campaign_sk",
         "campaign_id",
         F.col("campaign_id").alias("campaign_name"),
@@ -90,14 +94,14 @@ def dim_campaign(events: DataFrame, stored: DataFrame, after: int) -> DataFrame:
     )
 
 
-def dim_lead(events: DataFrame, stored: DataFrame, after: int) -> DataFrame:
+def dim_lead(members: Members, stored: DataFrame, after: int) -> DataFrame:
     """A first version, valid from its earliest event, for each lead that ``stored`` lacks.
 
     A known lead gets none, so an old event that arrives late opens no second current version.
     """
-    seen = events.groupBy("lead_id").agg(F.min("event_timestamp").alias("valid_from"))
-    new = absent_from(stored, seen.where("lead_id IS NOT NULL"), ["lead_id"])
-    return surrogate_keys(new, "lead_sk", ["valid_from", "lead_id"], after).select(
+    seen = members.leads.select("lead_id", F.col("event_timestamp").alias("valid_from"))
+    new = absent_from(stored, seen.where("lead_id IS NOT NULL"), ["lead_id"], members.count)
+    return spaced_keys(new, "lead_sk", ["valid_from", "lead_id"], after, members.events).select(
         "lead_sk",
         "lead_id",
         F.lit(UNKNOWN_SEGMENT).alias("target_segment"),

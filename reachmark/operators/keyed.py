@@ -7,11 +7,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reachmark.functions.values import ColumnOrName
+from reachmark.sources.scratch import materialize
 
 # The session setting for the size of stored keys, in bytes, from which ``narrowed`` is worth a try.
 NARROW_FROM_SETTING = "spark.reachmark.narrowFromBytes"
 _NARROW_FROM_DEFAULT = 256 * 2**20
 MAX_BROADCAST_KEYS = 4_000_000
+MAX_BROADCAST_ROWS = 500_000
+
+# Tells, if asked, how many rows a batch has at most.
+RowBound = Callable[[], int]
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -27,13 +32,18 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def broadcast_if_few(rows: DataFrame) -> DataFrame:
+    """Count the rows, which should be narrow and materialized, and broadcast them if few."""
+    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's guess at the size of the rows, which takes no job."""
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
 def narrowed(
-    stored: DataFrame, batch: DataFrame, keys: Sequence[str], at_most: int | None = None
+    stored: DataFrame, batch: DataFrame, keys: Sequence[str], at_most: RowBound | None = None
 ) -> DataFrame:
     """All stored rows that share a key with the batch, and perhaps others.
 
@@ -41,11 +51,20 @@ def narrowed(
     enough, are broadcast as 8-byte hashes that filter the scan. Otherwise it does nothing. The
     batch is counted, unless the caller knows that it has ``at_most`` so many rows.
     """
+    worthwhile = _small_against_large(stored, batch, keys, at_most)
+    return _sharing_hashes(stored, batch, keys) if worthwhile else stored
+
+
+def _small_against_large(
+    stored: DataFrame, batch: DataFrame, keys: Sequence[str], at_most: RowBound | None
+) -> bool:
     large = int(stored.sparkSession.conf.get(NARROW_FROM_SETTING, str(_NARROW_FROM_DEFAULT)))
     if estimated_bytes(stored.select(*keys)) < large:
-        return stored
-    if (batch.count() if at_most is None else at_most) > MAX_BROADCAST_KEYS:
-        return stored
+        return False
+    return (at_most or batch.count)() <= MAX_BROADCAST_KEYS
+
+
+def _sharing_hashes(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     hashes = batch.select(F.xxhash64(*keys).alias("_hash"))
     return stored.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_hash"), "left_semi")
 
@@ -56,10 +75,13 @@ def matching(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFr
 
 
 def absent_from(
-    stored: DataFrame, batch: DataFrame, keys: Sequence[str], at_most: int | None = None
+    stored: DataFrame, batch: DataFrame, keys: Sequence[str], at_most: RowBound | None = None
 ) -> DataFrame:
     """The rows of the batch whose key is not stored. For ``at_most``, see ``narrowed``."""
-    return batch.join(narrowed(stored, batch, keys, at_most), list(keys), "left_anti")
+    if _small_against_large(stored, batch, keys, at_most):
+        batch = materialize(batch)
+        stored = _sharing_hashes(stored, batch, keys)
+    return batch.join(stored, list(keys), "left_anti")
 
 
 def _one_per_key(

@@ -1,6 +1,6 @@
 """Deciding which feed rows a load reads and accepts, and what becomes of the others."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -91,33 +91,20 @@ def split_required(classified: DataFrame) -> tuple[DataFrame, DataFrame]:
     return accepted, classified.where("reason IS NOT NULL")
 
 
-def collapsed(classified: DataFrame, precedence: Sequence[str]) -> DataFrame:
-    """The first accepted row of each event id in order of ``precedence``, and each distinct reject.
-
-    ``copies`` counts the rows that each stands for, and ``latest`` is the latest of their times.
-    """
-    contents = [name for name in EVENT_FIELDS if name != "event_id"]
-    claimed_id = F.when(F.col("reason").isNull(), F.col("event_id")).alias("event_id")
-    groups = classified.groupBy(claimed_id, "reason", "payload").agg(
-        F.min_by(F.struct(*contents), F.struct(*precedence)).alias("first"),
-        F.count("*").alias("copies"),
-        F.max("event_timestamp").alias("latest"),
+def tallied(classified: DataFrame) -> DataFrame:
+    """The ``copies`` and ``latest`` time of each distinct reject, and of all accepted rows."""
+    return classified.groupBy("reason", "payload").agg(
+        F.count("*").alias("copies"), F.max("event_timestamp").alias("latest")
     )
-    return groups.select("event_id", "first.*", "reason", "payload", "copies", "latest")
 
 
-def ingest_stats(
-    classified: DataFrame, copies: str | None = None, latest: str = "event_timestamp"
-) -> DataFrame:
-    """One row: ``rows_read``, ``rows_rejected`` and ``latest_accepted``, duplicates included.
-
-    For ``collapsed`` rows, name their ``copies`` and ``latest``.
-    """
-    rows, accepted = F.lit(1) if copies is None else F.col(copies), F.col("reason").isNull()
-    return classified.agg(
-        F.zeroifnull(F.sum(rows)).alias("rows_read"),
-        F.zeroifnull(F.sum(F.when(~accepted, rows))).alias("rows_rejected"),
-        F.max(F.when(accepted, F.col(latest))).alias("latest_accepted"),
+def ingest_stats(tally: DataFrame) -> DataFrame:
+    """One row of ``rows_read``, ``rows_rejected`` and ``latest_accepted`` for ``tallied`` rows."""
+    accepted = F.col("reason").isNull()
+    return tally.agg(
+        F.zeroifnull(F.sum("copies")).alias("rows_read"),
+        F.zeroifnull(F.sum(F.when(~accepted, F.col("copies")))).alias("rows_rejected"),
+        F.max(F.when(accepted, F.col("latest"))).alias("latest_accepted"),
     )
 
 

@@ -7,20 +7,23 @@ load that stops at any point is therefore repaired by the next one, which reads
 from collections.abc import Iterator, Sequence
 from dataclasses import replace
 from datetime import date, datetime, timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from reachmark.functions.times import instant
+from reachmark.operators.keyed import dedupe_first
 from reachmark.operators.validation import (
-    collapsed,
     dead_letter,
     ingest_stats,
     mended_events,
     split_required,
+    tallied,
 )
 from reachmark.plans.audit import Run, audited_run
-from reachmark.session import concurrently
+from reachmark.schemas import EVENT_FIELDS
+from reachmark.session import concurrently, meanwhile
 from reachmark.sources.feeds import Feed, ParquetFeed
 from reachmark.sources.scratch import materialize
 from reachmark.sources.warehouse import Warehouse
@@ -54,18 +57,22 @@ def load_batch(
 ) -> datetime | None:
     """Stage a classified batch's new events, dead-letter its rejects and count both into ``run``.
 
-    The batch is read once. Returns the latest time among the accepted rows, duplicates included.
+    The batch is read twice. Returns the latest time among the accepted rows, duplicates included.
     """
-    distinct = materialize(collapsed(batch, precedence))
-    winners, rejected = split_required(distinct)
-    stats, run.rows_inserted, _ = concurrently(
-        warehouse.spark,
-        lambda: ingest_stats(distinct, "copies", "latest").first(),
-        lambda: warehouse.staging.insert_if_absent(_stamped(winners, run)),
-        lambda: store_rejects(warehouse, rejected, run),
-    )
-    run.rows_read, run.rows_rejected = stats.rows_read, stats.rows_rejected
-    return stats.latest_accepted
+
+    def account() -> Row:
+        tally = materialize(tallied(batch))
+        _, rejected = split_required(tally)
+        storing = partial(store_rejects, warehouse, rejected, run)
+        return concurrently(warehouse.spark, ingest_stats(tally).first, storing)[0]
+
+    accepted, _ = split_required(batch)
+    needed = dict.fromkeys([*EVENT_FIELDS, *precedence])
+    winners = _stamped(dedupe_first(accepted.select(*needed), ["event_id"], precedence), run)
+    with meanwhile(warehouse.spark, account) as stats:
+        inserted = warehouse.staging.insert_if_absent(winners, lambda: stats.result().rows_read)
+    run.rows_inserted, (run.rows_read, run.rows_rejected, latest) = inserted, stats.result()
+    return latest
 
 
 def store_rejects(warehouse: Warehouse, rejected: DataFrame, run: Run) -> int:

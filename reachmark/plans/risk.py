@@ -23,7 +23,6 @@ from reachmark.operators.risk import (
 )
 from reachmark.plans.changes import changes_since
 from reachmark.schemas import AGENT
-from reachmark.sources.scratch import materialize
 from reachmark.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -41,15 +40,13 @@ def refresh_risk_scores(warehouse: Warehouse, recount: bool = False) -> DataFram
     counted = None if recount else stored.agg(F.max("change_no")).first()[0]
     changes = changes_since(warehouse, counted or 0)
     stale = F.lit(True) if counted is None else F.col("date_sk").isin(changes.days)
-    renewed = stack(stored.where(~stale), daily_counts(warehouse.fact.read().where(stale)))
-    counts = materialize(renewed.withColumn("change_no", F.lit(changes.change_no)))
-
-    # A day that lost all its facts loses its score, so the counts that show it are stored last.
-    emptied = stored.join(counts, "date_sk", "left_anti")
-    remaining = warehouse.daily_risk.read().join(emptied, "date_sk", "left_anti")
-    published = _publish(warehouse, as_risk_table(score_days(counts)), remaining)
-    warehouse.daily_counts.replace(counts)
-    return published
+    # A day that has lost all its facts stays, without counts, to show that its score must go.
+    kept = stack(stored.where(~stale), stored.where(stale).select("date_sk")).drop("change_no")
+    renewed = replace_by_key(kept, daily_counts(warehouse.fact.read().where(stale)), ["date_sk"])
+    marked = renewed.withColumn("change_no", F.lit(changes.change_no))
+    counts = warehouse.daily_counts.replace(marked)
+    uncounted = warehouse.daily_risk.read().join(counts, "date_sk", "left_anti")
+    return _publish(warehouse, as_risk_table(score_days(counts.dropna())), uncounted)
 
 
 def _publish(warehouse: Warehouse, scores: DataFrame, over: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ uses, and never a fact that points to nothing.
 """
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Observation
@@ -13,11 +14,12 @@ from pyspark.sql import functions as F
 from reachmark.functions.times import instant
 from reachmark.operators import dimensions
 from reachmark.operators.dimensions import DEFAULT_AGENT, Agent, Members
-from reachmark.operators.keyed import MAX_BROADCAST_KEYS, absent_from, narrowed
+from reachmark.operators.keyed import absent_from, narrowed
 from reachmark.plans.changes import StarState, logged_change, star_state
 from reachmark.schemas import EVENT_FIELDS, LEAD
-from reachmark.session import concurrently
+from reachmark.session import concurrently, meanwhile
 from reachmark.sources.scratch import materialize
+from reachmark.sources.tables import Table
 from reachmark.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -46,18 +48,16 @@ def build_star(
     runs = staging.groupBy("run_id").agg(
         F.count("*").alias("staged_rows"), F.min("ingested_at").alias("since")
     )
-    unseen, state = concurrently(
-        warehouse.spark,
-        lambda: materialize(runs.join(modelled.read(), list(modelled.key), "left_anti")),
-        lambda: star_state(warehouse, measure),
-    )
-    if state.facts and not measure:
-        (since,) = unseen.agg(F.min("since")).first()
-        staging = None if since is None else staging.where(F.col("ingested_at") >= instant(since))
-    added = 0
-    if staging is not None:
+    new_runs = runs.join(modelled.read(), list(modelled.key), "left_anti")
+    with meanwhile(warehouse.spark, lambda: materialize(new_runs)) as unseen:
+        state = star_state(warehouse, measure)
+        if state.change_no and state.facts and not measure:
+            (since,) = unseen.result().agg(F.min("since")).first()
+            if since is None:
+                return StarBuild(0, state.facts)
+            staging = staging.where(F.col("ingested_at") >= instant(since))
         added = _add_events(warehouse, staging, state, agent)
-        modelled.append(unseen)
+    modelled.append(unseen.result())
     log.info("Added %d facts, for a total of %d", added, state.facts)
     return StarBuild(added, state.facts)
 
@@ -72,42 +72,49 @@ def extend_star(warehouse: Warehouse, events: DataFrame, agent: Agent = DEFAULT_
 
 def add_members(warehouse: Warehouse, members: Members, state: StarState) -> None:
     """Add the leads, campaigns and dates that the dimensions lack, during a logged change."""
-    leads, campaigns = warehouse.dim_lead, warehouse.dim_campaign
-    new_leads, new_campaigns, _ = concurrently(
+
+    def add(table: Table, key: str, new_rows: Callable[..., DataFrame]) -> None:
+        _append_keyed(table, new_rows(members, table.read(), getattr(state, key)), key, state)
+
+    concurrently(
         warehouse.spark,
-        lambda: leads.append(dimensions.dim_lead(members.leads, leads.read(), state.lead_sk)),
-        lambda: campaigns.append(
-            dimensions.dim_campaign(members.campaigns, campaigns.read(), state.campaign_sk)
-        ),
+        lambda: add(warehouse.dim_lead, "lead_sk", dimensions.dim_lead),
+        lambda: add(warehouse.dim_campaign, "campaign_sk", dimensions.dim_campaign),
         lambda: warehouse.dim_date.insert_if_absent(dimensions.dim_date(members.dates)),
     )
-    state.lead_sk += new_leads
-    state.campaign_sk += new_campaigns
+
+
+def _append_keyed(table: Table, rows: DataFrame, key: str, state: StarState) -> int:
+    """Append rows with new keys, note the highest in the state, and return their number."""
+    highest = Observation()
+    if added := table.append(rows.observe(highest, F.max(key).alias(key))):
+        setattr(state, key, highest.get[key])
+    return added
 
 
 def with_stored_keys(warehouse: Warehouse, events: DataFrame, members: Members) -> DataFrame:
     """The events with the keys that the dimensions hold for their ``members``."""
-    leads = narrowed(warehouse.dim_lead.read(), members.leads, LEAD, members.events)
+    leads = narrowed(warehouse.dim_lead.read(), members.leads, LEAD, members.count)
     campaigns = warehouse.dim_campaign.read()
     return dimensions.with_dimension_keys(events, leads, campaigns, members.hot_leads)
 
 
 def _add_events(warehouse: Warehouse, events: DataFrame, state: StarState, agent: Agent) -> int:
-    members, highest = Members(events), Observation()
+    members, _ = concurrently(
+        warehouse.spark,
+        lambda: Members(events),
+        lambda: warehouse.dim_agent.insert_if_absent(dimensions.dim_agent(warehouse.spark, agent)),
+    )
     with logged_change(warehouse, state, members.days):
-        new, _, _ = concurrently(
+        new, _ = concurrently(
             warehouse.spark,
             lambda: _not_yet_facts(warehouse, events.select(*EVENT_FIELDS), members, state),
             lambda: add_members(warehouse, members, state),
-            lambda: warehouse.dim_agent.insert_if_absent(
-                dimensions.dim_agent(warehouse.spark, agent)
-            ),
         )
         resolved = with_stored_keys(warehouse, new, members)
         facts = dimensions.load_fact(resolved, state.event_sk, members.events, agent)
-        added = warehouse.fact.append(facts.observe(highest, F.max("event_sk").alias("key")))
-        if added:
-            state.event_sk, state.facts = highest.get["key"], state.facts + added
+        added = _append_keyed(warehouse.fact, facts, "event_sk", state)
+        state.facts += added
     return added
 
 
@@ -123,6 +130,4 @@ def _not_yet_facts(
     stored = warehouse.fact.read()
     if state.all_staged:
         stored = stored.where(F.col("date_sk").isin(members.days))
-    if members.events <= MAX_BROADCAST_KEYS:
-        events = materialize(events)
-    return absent_from(stored, events, ["event_id"], members.events)
+    return absent_from(stored, events, ["event_id"], members.count)

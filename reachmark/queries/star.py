@@ -56,9 +56,7 @@ WITH {_STAGED}
 SELECT event_id, event_type, event_timestamp,
     {sql.DATE_KEY} AS date_sk, event_timestamp::DATE AS full_date,
     dayname(event_timestamp) AS day_of_week, 1::BIGINT AS agent_sk, 'Primary_Agent' AS agent_name,
-    dense_rank() OVER (ORDER BY first_staged, lead_id) AS lead_sk, lead_id,
-    'Unknown' AS target_segment, first_staged AS lead_valid_from,
-    IF(campaign_id IS NULL, NULL, dense_rank() OVER (ORDER BY campaign_id)) AS campaign_sk,
+    lead_id, 'Unknown' AS target_segment, first_staged AS lead_valid_from,
     campaign_id AS campaign_name, IF(campaign_id IS NULL, NULL, 'ACTIVE') AS campaign_status
 FROM staged
 """

@@ -44,7 +44,7 @@ def load_preview(batch: DataFrame, staging: DataFrame, cursor: datetime) -> Data
     accepted, _ = validation.split_required(batch)
     new_ids = absent_from(staging, accepted.select("event_id").distinct(), ["event_id"])
     return (
-        validation.ingest_stats(batch)
+        validation.ingest_stats(validation.tallied(batch))
         .withColumn("rows_inserted", new_ids.agg(F.count("*")).scalar())
         .select(
             instant(cursor).alias("cursor_before"),

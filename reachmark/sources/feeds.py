@@ -96,8 +96,8 @@ class CsvFeed:
     def read(
         self, spark: SparkSession, cursor: datetime, lookback: timedelta = timedelta(0)
     ) -> DataFrame:
-        """The rows after the cursor."""
-        return after_watermark(self.scan(spark), cursor, lookback)
+        """The rows after the cursor, materialized so that a load parses the text only once."""
+        return materialize(after_watermark(self.scan(spark), cursor, lookback))
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The lines of arriving files."""
@@ -105,7 +105,7 @@ class CsvFeed:
 
     def arrived(self, batch: DataFrame) -> DataFrame:
         """A batch of the stream, classified. Its files arrived in the order of their paths."""
-        return self._parsed(batch)
+        return materialize(self._parsed(batch))
 
     def _lines(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         text = reader.schema(_LINE).text(self.path, self.quoted_breaks, recursiveFileLookup=True)

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reachmark.operators.keyed import absent_from, dedupe_last, matching, replace_by_key
+from reachmark.operators.keyed import RowBound, absent_from, dedupe_last, matching, replace_by_key
 from reachmark.sources.editions import current_edition, publish_edition
 from reachmark.sources.folders import Folder
 from reachmark.sources.literals import no_rows
@@ -67,9 +67,12 @@ class Table:
         """
         return self._write(rows, self._location().path)
 
-    def insert_if_absent(self, rows: DataFrame) -> int:
-        """Add the rows, themselves unique by key, whose key is new. Returns their number."""
-        return self.append(absent_from(self.read(), rows, self.key))
+    def insert_if_absent(self, rows: DataFrame, at_most: RowBound | None = None) -> int:
+        """Add the rows, themselves unique by key, whose key is new. Returns their number.
+
+        Knowing that there are ``at_most`` so many spares counting them.
+        """
+        return self.append(absent_from(self.read(), rows, self.key, at_most))
 
     def _location(self) -> Folder:
         return self.folder

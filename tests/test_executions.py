@@ -22,8 +22,8 @@ def scans(nodes: list[dict], table: str) -> list[dict]:
 @pytest.mark.parametrize(
     "job, table, most",
     [
-        ("ingest_incremental", "event_feed", 1),
-        ("later load", "event_feed", 1),
+        ("ingest_incremental", "event_feed", 2),
+        ("later load", "event_feed", 2),
         ("later load", "stg_events", 1),
         ("star_schema_build", "stg_events", 3),
         ("star_schema_incremental", "stg_events", 3),

@@ -97,10 +97,16 @@ def test_keys_of_a_first_build_stand_for_one_id_each(spark, awkward_dir):
         assert len(set(keys)) == len(set(names)) == len(keys) and min(keys) > 0
 
 
-def test_event_keys_follow_time_across_tasks(spread_spark, awkward_dir):
+def test_keys_follow_their_order_across_tasks(spread_spark, awkward_dir):
     built = star.star_schema_build(spread_spark, awkward_dir)
-    keys = [key for *_, key in rows_of(built, "event_timestamp", "event_id", "event_sk")]
-    assert keys == sorted(set(keys))
+    orders = {
+        "event_sk": ["event_timestamp", "event_id"],
+        "lead_sk": ["lead_valid_from", "lead_id"],
+        "campaign_sk": ["campaign_name"],
+    }
+    for name, order in orders.items():
+        keys = [key for *_, key in rows_of(built.select(*order, name).dropna().distinct())]
+        assert keys == sorted(set(keys))
 
 
 def test_keys_stay_apart_through_builds_merges_streams_and_crashes(spread_spark, tmp_path):
