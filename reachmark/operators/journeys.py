@@ -1,13 +1,13 @@
 """Following leads through their events.
 
-Milestones are found by aggregates, salted joins and sliced windows. Nothing gathers all of a lead's
+Milestones are found by aggregates, salted joins and short runs. Nothing gathers all of a lead's
 events in one place, so a test lead with a third of all events costs no more than its share.
 """
 
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reachmark.functions.events import (
@@ -21,10 +21,10 @@ from reachmark.functions.events import (
     state_number,
 )
 from reachmark.functions.times import shifted
-from reachmark.operators.keyed import dedupe_first, stack
-from reachmark.operators.ordered import SLICE, sliced
+from reachmark.operators.keyed import broadcast_if_few, dedupe_first, lookup, stack
 from reachmark.operators.skew import HotKeys, hot_keys, hot_keys_of
 from reachmark.schemas import LEAD
+from reachmark.sources.scratch import materialize
 
 EVENT_ORDER = ("event_timestamp", "event_id", "event_sk")
 FUNNEL = (INVITE, ACCEPT, MESSAGE, REPLY)
@@ -33,6 +33,9 @@ MILESTONES = {kind: f"{state.lower()}_at" for kind, state in STATE_AFTER.items()
 # How long an invitation or a message is given to succeed.
 RESPONSE_TIME = timedelta(hours=168)
 
+# At most 2**16 of a lead's events are ever listed in one row.
+_RUN_BITS = 16
+
 
 def with_lead_id(rows: DataFrame, leads: DataFrame) -> DataFrame:
     """The rows that have a lead, with its ``lead_id``. For rows without hot keys."""
@@ -124,38 +127,74 @@ def funnel_steps(fact: DataFrame, leads: DataFrame, by: Sequence[str] = ()) -> D
     A stage is reached by the earliest event of its type at or after the stage before, so a lead
     that skips a stage reaches no later one. With ``by``, each group follows the lead apart.
 
-    The events are read once and cut into slices of time. Each slice works out how far it would take
-    the lead from every stage, and those few results are then chained in order.
+    Nearly always the first and last time of each type settle that, and they are one aggregate. Only
+    a lead with events of a type both before and after the stage before is followed event by event.
     """
-    keys, time, stage = [*by, "lead_id"], F.col("event_timestamp"), F.col("stage")
-    events = lead_events(fact.where(is_type(*FUNNEL)), leads).select(
-        *keys, time, "event_sk", (state_number() - 1).alias("stage")
+    keys, fact = [*by, "lead_id"], fact.where(is_type(*FUNNEL))
+    bounds = materialize(_settled_by_bounds(fact, leads, by))
+    tangled = bounds.where("times IS NULL").select(*keys)
+    versions = materialize(lookup(leads.select("lead_sk", "lead_id"), tangled, LEAD, "left_semi"))
+    followed = _followed(fact.join(broadcast_if_few(versions), "lead_sk"), keys)
+    if by:
+        followed = lookup(followed, tangled, keys, "left_semi")
+    steps = stack(bounds, followed).select("*", F.posexplode("times").alias("place", "reached_at"))
+    return steps.selectExpr(
+        *keys, "place + 1 AS stage_no", "reached_at", "get(times, place - 1) AS previous_at"
     )
-    rows, own = sliced(events, keys, [time, stage, "event_sk"]), Window.partitionBy(*keys, SLICE)
-    stages = range(len(FUNNEL))
 
-    def reached(start: int, goal: int) -> Column:
-        in_time = time >= F.col(f"from_{start}_to_{goal - 1}") if goal > start else F.lit(True)
-        return F.min(F.when((stage == goal) & in_time, time)).over(own)
 
-    for distance in stages:
-        moves = zip(stages, stages[distance:])
-        rows = rows.withColumns({f"from_{a}_to_{b}": reached(a, b) for a, b in moves})
-    onward = [F.array(*(F.min(f"from_{a}_to_{b}") for b in stages[a:])) for a in stages]
-    slices = rows.groupBy(*keys, SLICE).agg(F.array(*map(F.array_compact, onward)).alias("onward"))
-
-    nowhere = F.array().cast("array<timestamp_ntz>")
-    times = F.aggregate(
-        F.sort_array(F.collect_list(F.struct(SLICE, "onward"))),
-        nowhere,
-        lambda past, part: F.concat(past, F.coalesce(F.get(part["onward"], F.size(past)), nowhere)),
+def _settled_by_bounds(fact: DataFrame, leads: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per lead, the ``times`` of the stages that it reached; null if the bounds do not tell."""
+    bounds = {
+        f"{end}_{place}": (pick, F.when(is_type(kind), F.col("event_timestamp")))
+        for place, kind in enumerate(FUNNEL)
+        for end, pick in (("first", F.min), ("last", F.max))
+    }
+    versions = fact.groupBy(*by, "lead_sk").agg(
+        *[pick(time).alias(name) for name, (pick, time) in bounds.items()]
     )
-    journeys = slices.groupBy(*keys).agg(times.alias("times"))
-    return journeys.select("*", F.posexplode("times").alias("place", "reached_at")).selectExpr(
-        *keys, "place + 1 AS stage_no", "reached_at", "get(times, place - 1) AS previous_at"
+    whole = with_lead_id(versions, leads).groupBy(*by, "lead_id")
+    times, tangled = [F.col("first_0")], F.lit(False)
+    for place in range(1, len(FUNNEL)):
+        first, last = F.col(f"first_{place}"), F.col(f"last_{place}")
+        tangled |= (first < times[-1]) & (times[-1] <= last)
+        times.append(F.when(first >= times[-1], first))
+    settled = F.when(~tangled.eqNullSafe(True), F.array_compact(F.array(*times)))
+    return whole.agg(*[pick(name).alias(name) for name, (pick, _) in bounds.items()]).select(
+        *by, "lead_id", settled.alias("times")
     )
 
 
+def _followed(events: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The same ``times`` for any lead, however many events it has.
+
+    The events are cut into short runs in time order. Each run works out how far it would take the
+    lead from every stage, and those results are then chained.
+    """
+    step = F.struct(F.col("event_timestamp").alias("time"), (state_number() - 1).alias("stage"))
+    order = [*keys, "step", "event_sk"]
+    steps = events.select(*keys, step.alias("step"), "event_sk")
+    in_order = steps.repartitionByRange(*order).sortWithinPartitions(*order)
+    run = F.shiftright(F.monotonically_increasing_id(), _RUN_BITS)
+    runs = in_order.withColumn("run", run).groupBy(*keys, "run")
+    nowhere = F.array().cast("array<timestamp_ntz>")
+
+    def onward_from(start: Column) -> Column:
+        def advance(times: Column, step: Column) -> Column:
+            is_next = step["stage"] == start + F.size(times)
+            return F.when(is_next, F.array_append(times, step["time"])).otherwise(times)
+
+        return F.aggregate("steps", nowhere, advance)
+
+    def chain(times: Column, part: Column) -> Column:
+        return F.concat(times, part["onward"][F.size(times)])
+
+    listed = runs.agg(F.sort_array(F.collect_list("step")).alias("steps"))
+    onward = F.transform(F.lit(list(range(len(FUNNEL) + 1))), onward_from).alias("onward")
+    parts = F.sort_array(F.collect_list(F.struct("run", onward)))
+    return listed.groupBy(*keys).agg(F.aggregate(parts, nowhere, chain).alias("times"))
+
+
 def journey_summaries(events: DataFrame) -> DataFrame:
     """One row per lead: the earliest time of each type, ``event_count`` and ``last_event_at``."""
     time = F.col("event_timestamp")

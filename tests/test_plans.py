@@ -86,7 +86,8 @@ def hot_tables(spark):
 
 
 @pytest.mark.parametrize("report", [funnels.lead_funnel, funnels.invite_cohorts])
-def test_every_join_on_a_hot_lead_is_split(hot_tables, report):
+def test_every_join_on_a_hot_lead_is_split(hot_tables, report, monkeypatch):
+    monkeypatch.setattr(keyed, "MAX_BROADCAST_ROWS", 0)
     joins = re.findall(r"SortMergeJoin\S*", final_plan(report(*hot_tables)))
     assert joins and set(joins) == {"SortMergeJoin(skew=true)"}
 
