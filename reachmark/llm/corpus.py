@@ -123,12 +123,22 @@ def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return certain.unionByName(doubtful.join(ids, "doc_id", "left_semi"))
 
 
+def hash_sample(rows: DataFrame, limit: int, luck: Column) -> DataFrame:
+    """At most ``limit`` rows, those with the least ``luck``, which is a 64-bit hash; materialized.
+
+    Rows far beyond the expected cut-off are dropped first, or every task would send ``limit`` rows.
+    """
+    share = (2 * limit + 100) / max(rows.count(), 1)
+    hopeful = rows.where(luck <= (share - 0.5) * 2.0**64)
+    return materialize(hopeful.orderBy(luck, *rows.columns).limit(limit))
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     """At most ``limit`` rows of the labels, picked by hash among those with a document, and its
     ``text``. Of several texts with one id, the first in sort order is taken."""
     docs = id_and_text(docs)
-    present = labels.join(docs.select("doc_id"), "doc_id", "left_semi")
-    picked = materialize(present.orderBy(F.xxhash64("doc_id"), *labels.columns).limit(limit))
+    present = materialize(labels.join(docs.select("doc_id"), "doc_id", "left_semi"))
+    picked = hash_sample(present, limit, F.xxhash64("doc_id"))
     texts = split_by_ids(docs, picked)[0].groupBy("doc_id").agg(F.min("text").alias("text"))
     return texts.join(F.broadcast(picked), "doc_id")
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reachmark.llm.arrays import as_lists, list_elements, offsets_of, owners, ranges
-from reachmark.llm.corpus import Batches, Columns, map_batches
+from reachmark.llm.corpus import Batches, Columns, hash_sample, map_batches
 from reachmark.llm.quantizer import ProductQuantizer
 from reachmark.llm.texts import Texts
 from reachmark.llm.tiles import Forest, tiled, whole_tiles, with_smallest_reachable
@@ -94,7 +94,8 @@ def _search(
     if not count:
         return map_batches(vectors, lambda batches: (), _FINDINGS)
     subspaces = math.ceil(longest / _SUBSPACE_WIDTH)
-    sample = vectors.orderBy("node").limit(max_sample).select("vector").toArrow()["vector"]
+    picked = hash_sample(vectors, max_sample, F.xxhash64("node"))
+    sample = picked.toArrow().sort_by("node")["vector"]
     lists = max(1, min(round(math.sqrt(count)), len(sample) // _SAMPLES_PER_LIST))
     sample = _unit(_as_matrix(sample, subspaces * _SUBSPACE_WIDTH))
     quantizer = ProductQuantizer.fitted(sample, lists, subspaces)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reachmark.llm.arrays import chained, offsets_of
-from reachmark.llm.corpus import id_and_text, limit_batches, map_texts
+from reachmark.llm.corpus import hash_sample, id_and_text, limit_batches, map_texts
 from reachmark.llm.pii_examples import planted_examples
 from reachmark.llm.pii_patterns import KINDS, Span, is_card_number, pattern_spans
 from reachmark.llm.semi_crf import FEATURE_SLOTS, SemiMarkovCrf, fitting
@@ -86,10 +86,10 @@ def fit_tagger(
 ) -> Tagger:
     """Train on ``examples`` made from snippets of at most ``max_snippets`` documents."""
     middle = F.greatest((F.length("text") - _SNIPPET_CHARACTERS) / 2, F.lit(1)).cast("int")
-    snippets = id_and_text(docs).select(
-        F.xxhash64(F.lit(seed), "doc_id"), F.substring("text", middle, _SNIPPET_CHARACTERS)
-    )
-    prose = [snippet for _, snippet in snippets.orderBy(1, 2).take(max_snippets)]
+    snippet = F.substring("text", middle, _SNIPPET_CHARACTERS)
+    snippets = id_and_text(docs).withColumn("text", snippet)
+    picked = hash_sample(snippets, max_snippets, F.xxhash64(F.lit(seed), "doc_id"))
+    prose = sorted(row.text for row in picked.collect())
     planted = planted_examples(prose, examples, seed)
 
     tokens = _Tokens([(text, 0, len(text)) for text, _ in planted])
