@@ -19,8 +19,10 @@ KEY = ["doc_id", "text_hash"]
 
 _BATCH_BYTES = 2 * 2**20
 _ARROW_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-# The filter of ``split_by_ids`` is broadcast as at most 2**20 rows of two integers.
-_FILTER_BITS = 2**26
+# The filter of ``split_by_ids`` is broadcast in pages of 128 bytes, and never exceeds 64 MB.
+_PAGE_WORDS = 16
+_IDS_PER_PAGE = 24
+_MOST_PAGES = 2**19
 
 Columns = Sequence[np.ndarray | pa.Array | pa.ChunkedArray | list]
 Batches = Iterator[pa.RecordBatch]
@@ -96,18 +98,25 @@ def map_texts(
     return map_batches(needed, task, ", ".join([*kept, schema]))
 
 
-def split_by_ids(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_by_ids(docs: DataFrame, ids: DataFrame, seed: int = 0) -> tuple[DataFrame, DataFrame]:
     """The documents whose ``doc_id`` may be among the ids, and those whose id surely is not.
 
-    Only the first part needs shuffling for a join with the ids. The test is a Bloom filter of fixed
-    size: with hundreds of millions of ids it passes everything, which costs time but no rows.
+    Only the first part needs shuffling for a join with the ids, which are read twice. The test is a
+    Bloom filter of bounded size: with billions of ids it passes everything, which costs only time.
     """
-    slot = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(_FILTER_BITS))
-    word, bit = F.shiftright(slot, 6), (slot % 64).cast("int")
-    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
-    words = materialize(ids.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits")))
-    probed = docs.join(F.broadcast(words), word == F.col("_word"), "left")
-    passes = F.bit_get("_bits", bit).eqNullSafe(1)
+    pages = min(ids.count() // _IDS_PER_PAGE + 1, _MOST_PAGES)
+    luck = F.xxhash64(F.col("doc_id").cast("long"), F.lit(seed))
+
+    def drawn(shift: int, size: int) -> Column:
+        return F.pmod(F.shiftright(luck, shift), F.lit(size)).cast("int")
+
+    page, word, one = drawn(24, pages), drawn(18, _PAGE_WORDS), F.lit(1).cast("long")
+    first, second, third = (F.call_function("shiftleft", one, drawn(at, 64)) for at in (0, 6, 12))
+    mask = first.bitwiseOR(second).bitwiseOR(third)
+    words = [F.bit_or(F.when(word == number, mask)) for number in range(_PAGE_WORDS)]
+    bloom = materialize(ids.groupBy(page.alias("_page")).agg(F.array(*words).alias("_bits")))
+    probed = docs.join(F.broadcast(bloom), page == F.col("_page"), "left")
+    passes = F.get("_bits", word).bitwiseAND(mask).eqNullSafe(mask)
     return probed.where(passes).select(docs.columns), probed.where(~passes).select(docs.columns)
 
 
@@ -118,8 +127,8 @@ def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     Only the few documents that pass both are shuffled to be checked.
     """
     likely, _ = split_by_ids(docs, ids)
-    strangers = likely.select("doc_id").join(ids, "doc_id", "left_anti")
-    doubtful, certain = split_by_ids(likely, strangers)
+    strangers = materialize(likely.select("doc_id").join(ids, "doc_id", "left_anti"))
+    doubtful, certain = split_by_ids(likely, strangers, seed=1)
     return certain.unionByName(doubtful.join(ids, "doc_id", "left_semi"))
 
 

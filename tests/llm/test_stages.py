@@ -94,9 +94,9 @@ def test_splitting_by_ids_loses_no_row_and_passes_few_others(spark):
     assert maybe.count() + rest.count() == 50_000 and maybe.count() < 5100
 
 
-@pytest.mark.parametrize("filter_bits", [64, 2**14, 2**26])
-def test_selecting_by_ids_is_exact_however_full_the_filters_are(spark, monkeypatch, filter_bits):
-    monkeypatch.setattr(corpus, "_FILTER_BITS", filter_bits)
+@pytest.mark.parametrize("most_pages", [1, 16, 2**19])
+def test_selecting_by_ids_is_exact_however_full_the_filters_are(spark, monkeypatch, most_pages):
+    monkeypatch.setattr(corpus, "_MOST_PAGES", most_pages)
     docs = spark.range(20_000).selectExpr("nullif(id % 15000, 3) AS doc_id")
     wanted = docs.where("doc_id % 3 = 0")
     listed = wanted.union(docs.where("doc_id IS NULL"))
