@@ -105,8 +105,10 @@ def _search(
     margin = min(1.0, probe_deviations / math.sqrt(longest)) * radius / 2 + _SLACK
     schema = _INDEX.format(vector=vectors.schema["vector"].dataType.simpleString())
     index = materialize(map_batches(vectors, partial(_index, quantizer, margin), schema))
-    members = index.withColumn("bucket", F.explode("probes"))
-    members = members.withColumn("home", F.col("bucket") == F.col("list"))
+    home = F.col("bucket") == F.col("list")
+    only_at_home = {name: F.when(home, F.col(name)) for name in ("probes", "code", "error")}
+    visits = index.withColumn("bucket", F.explode("probes"))
+    members = visits.withColumns({"home": home, **only_at_home})
     scan = partial(_scan_lists, quantizer, min_cosine)
     return map_batches(tiled(members, tile_side), scan, _FINDINGS)
 

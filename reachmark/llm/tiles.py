@@ -18,6 +18,8 @@ from reachmark.operators.keyed import lookup
 from reachmark.sources.scratch import materialize
 
 _TILE = ["bucket", "tile"]
+# The grids of up to this many crowded buckets are broadcast, which spares the members a shuffle.
+_FEW_BUCKETS = 1_000_000
 
 
 def tiled(members: DataFrame, side: int) -> DataFrame:
@@ -30,7 +32,10 @@ def tiled(members: DataFrame, side: int) -> DataFrame:
         F.ceil(F.count("*") / side).alias("_rows"),
         F.greatest(F.ceil(F.count_if("home") / side), F.lit(1)).alias("_columns"),
     )
-    placed = members.join(materialize(sizes.where("_rows > 1")), "bucket", "left")
+    crowded = materialize(sizes.where("_rows > 1"))
+    if crowded.count() <= _FEW_BUCKETS:
+        crowded = F.broadcast(crowded)
+    placed = members.join(crowded, "bucket", "left")
     rows, columns = (F.coalesce(name, F.lit(1)) for name in ("_rows", "_columns"))
     row = F.pmod(F.xxhash64("node"), rows)
     column = F.pmod(F.xxhash64("node", F.lit(1)), columns)
