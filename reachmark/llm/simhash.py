@@ -4,11 +4,11 @@ The *anchors* are the words of a covering code: every bit string lies within the
 ``r`` of one, its home. Two strings at most ``t`` bits apart both lie within ``r + t`` of the first
 one's home, so sending each string to every anchor that near brings all close pairs together.
 
-The code is a shortened Hamming code, of radius 1. Over all 64 bits, 64,875 of its anchors lie
-within 1 + 4 bits of a fingerprint. So the fingerprint is cut into segments with a code each, and
-the allowed distance is shared out among them such that a close pair is within the threshold of at
-least one. Three segments take 20 copies of a fingerprint and compare one pair in 20,000. Two take
-about 100 copies and compare one pair in 700,000, which suits billions of documents.
+The code is a Hamming code, of radius 1. Over all 64 bits, 130,000 of its anchors lie within 1 + 4
+bits of a fingerprint. So the fingerprint is cut into segments with a code each, and the allowed
+distance is shared out among them such that a close pair is within the threshold of at least one.
+Three segments take 39 copies of a fingerprint and compare one pair in 20,000. Two take 270 copies
+and compare one pair in 600,000, which pays from about two billion documents.
 """
 
 import math
@@ -36,6 +36,8 @@ _BITS = 64
 _HASH_SEED = 42
 _SHINGLES_AT_ONCE = 2**16
 _PAIRS_AT_ONCE = 2**20
+# Shuffling and sorting a row takes about as long as comparing this many pairs.
+_PAIRS_PER_COPY = 400
 _BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(np.float64)
 
 
@@ -43,7 +45,7 @@ def simhash_groups(
     docs: DataFrame,
     shingle_words: int = 4,
     max_distance: int = 4,
-    segments: int = 3,
+    segments: int | None = None,
     tile_side: int = 1024,
 ) -> DataFrame:
     """Each row's ``KEY``, ``fingerprint`` (as a signed long), ``component_id`` and ``kept``.
@@ -51,11 +53,14 @@ def simhash_groups(
     Fingerprints at most ``max_distance`` bits apart are linked, and ``component_id`` is the
     smallest id that a row reaches; it is null only if it reaches none. Texts without words have
     fingerprint 0. One key in each component is ``kept``: the smallest id, then the smallest text
-    hash. ``segments`` and ``tile_side`` change the cost, never the result.
+    hash. ``segments``, by default the cheaper of two and three, and ``tile_side`` change the cost,
+    never the result.
     """
     fingerprint = partial(_fingerprints, shingle_words)
     prints = materialize(map_texts(keyed(docs), fingerprint, "node long", KEY))
-    members = _replicated(materialize(prints.select("node").distinct()), max_distance, segments)
+    distinct = materialize(prints.select("node").distinct())
+    segments = segments or min(2, 3, key=partial(_cost, distinct.count(), max_distance))
+    members = _replicated(distinct, max_distance, segments)
     links = map_batches(
         tiled(members, tile_side), partial(_compare, max_distance), "source long, target long"
     )
@@ -118,6 +123,21 @@ class _Segment:
     def _check_bits(self) -> int:
         return int(math.log2(self.width + 1)) if self.threshold else 0
 
+    @property
+    def anchors(self) -> int:
+        """The number of words in the code."""
+        return 2 ** (self.width - self._check_bits)
+
+    @property
+    def reach(self) -> int:
+        """The covering radius plus the threshold."""
+        return min(self._check_bits, 1) + self.threshold
+
+    @property
+    def copies(self) -> float:
+        """The mean number of anchors within reach of a string."""
+        return sum(math.comb(self.width, n) for n in range(self.reach + 1)) / 2**self._check_bits
+
     def _column(self, bit: int) -> int:
         return (bit + 1) % 2**self._check_bits
 
@@ -135,8 +155,8 @@ class _Segment:
 
     def moves(self) -> Iterator[dict]:
         """The flips that lead from a string of each syndrome to the anchors it must visit."""
-        radius, homed = min(self._check_bits, 1), set()
-        for distance in range(radius + self.threshold + 1):
+        homed = set()
+        for distance in range(self.reach + 1):
             for bits in combinations(range(self.width), distance):
                 syndrome = reduce(xor, map(self._column, bits), 0)
                 flips, home = _signed(sum(1 << bit for bit in bits)), syndrome not in homed
@@ -163,6 +183,12 @@ def _segments(max_distance: int, count: int) -> list[_Segment]:
     ]
 
 
+def _cost(fingerprints: int, max_distance: int, segments: int) -> float:
+    """The work per fingerprint, in comparisons, if there are so many and they are evenly spread."""
+    parts = _segments(max_distance, segments)
+    return sum(part.copies * (_PAIRS_PER_COPY + fingerprints / part.anchors) for part in parts)
+
+
 def _replicated(fingerprints: DataFrame, max_distance: int, segments: int) -> DataFrame:
     """A row for each fingerprint and each anchor within the covering radius plus the threshold."""
     parts = _segments(max_distance, segments)
