@@ -71,7 +71,7 @@ class Tagger:
     def _tag(self, tokens: "_Tokens") -> Iterator[tuple[str, Span]]:
         fits, candidates = fitting(tokens.offsets, _MAX_TOKENS), []
         for at in range(0, len(fits), _TOKENS_AT_ONCE):
-            part = slice(at, at + _TOKENS_AT_ONCE)
+            part = np.arange(at, min(at + _TOKENS_AT_ONCE, len(fits)))
             candidates += self.crf.candidates(
                 self.crf.scores(tokens.features(part), fits[part]), at
             )
@@ -100,9 +100,7 @@ def fit_tagger(
             length = np.searchsorted(tokens.starts[low:high], span.end) - first
             if length <= _MAX_TOKENS:
                 gold[low + first, length - 1] = KINDS.index(span.kind)
-    parts = (slice(at, at + _TOKENS_AT_ONCE) for at in range(0, len(gold), _TOKENS_AT_ONCE))
-    features = np.concatenate([tokens.features(part) for part in parts])
-    return Tagger(SemiMarkovCrf.fitted(features, tokens.offsets, gold, len(KINDS), epochs))
+    return Tagger(SemiMarkovCrf.fitted(tokens.features, tokens.offsets, gold, len(KINDS), epochs))
 
 
 def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
@@ -186,9 +184,9 @@ class _Tokens:
         self.offsets = offsets_of(np.bincount(self.region, minlength=len(regions)))
         self._traits = np.array(list(map(_traits, numbers)), np.uint64)
 
-    def features(self, part: slice) -> np.ndarray:
+    def features(self, tokens: np.ndarray) -> np.ndarray:
         """The feature slots of the spans that start at these tokens."""
-        first = np.arange(*part.indices(len(self.region)))[:, None]
+        first = tokens[:, None]
         nearby = first + np.arange(-_CONTEXT_TOKENS, _MAX_TOKENS + 1)
         at = np.clip(nearby, 0, len(self.region) - 1)
         number = np.where(

@@ -8,7 +8,7 @@ Features come as an array of weight rows indexed by first token, length less one
 """
 
 from bisect import bisect_left
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -47,11 +47,17 @@ class SemiMarkovCrf:
 
     @classmethod
     def fitted(
-        cls, features: np.ndarray, offsets: np.ndarray, gold: np.ndarray, kinds: int, epochs: int
+        cls,
+        features: Callable[[np.ndarray], np.ndarray],
+        offsets: np.ndarray,
+        gold: np.ndarray,
+        kinds: int,
+        epochs: int,
     ) -> "SemiMarkovCrf":
         """Maximise the conditional likelihood by AdaGrad.
 
-        ``gold`` has the type of the entity at each first token and length, or -1.
+        ``features`` describes the spans from some first tokens, and ``gold`` has the type of the
+        entity at each first token and length, or -1.
         """
         model = cls(np.zeros((FEATURE_SLOTS, kinds), np.float32), np.zeros((kinds, kinds)))
         weight_pace, transition_pace = np.ones_like(model.weights), np.ones_like(model.transitions)
@@ -61,7 +67,7 @@ class SemiMarkovCrf:
             picked = order[at : at + _SEQUENCES_PER_STEP]
             tokens = ranges(offsets[picked], lengths[picked])
             slots, by_slot, by_transition = model._gradient(
-                features[tokens], offsets_of(lengths[picked]), gold[tokens]
+                features(tokens), offsets_of(lengths[picked]), gold[tokens]
             )
             weight_pace[slots] += by_slot**2
             model.weights[slots] -= _LEARNING_RATE * by_slot / np.sqrt(weight_pace[slots])

@@ -47,6 +47,7 @@ _STEM_BYTES = (5, 7)
 _CUE_EVIDENCE = 28.0
 _RIDGE = 0.01
 _NEWTON_STEPS = 50
+_ROWS_AT_ONCE = 1024
 
 
 class _Features(NamedTuple):
@@ -104,9 +105,9 @@ def fit_text_classifier(examples: DataFrame, flaws: Sequence[str], max_cues: int
     weights, rates = [], []
     for flaw in flaws:
         known = rows[flaw].is_valid().to_numpy()
-        flawed = rows[flaw].drop_null().to_numpy().astype(bool)
-        weights.append(_fit_logistic(features[known], flawed))
-        rates.append(float((flawed.sum() + 1) / (len(flawed) + 2)))
+        flawed = rows[flaw].fill_null(False).to_numpy()
+        weights.append(_fit_logistic(features, flawed, known))
+        rates.append(float((flawed.sum() + 1) / (known.sum() + 2)))
     return TextClassifier(tuple(flaws), cues, np.column_stack(weights), tuple(rates))
 
 
@@ -186,10 +187,10 @@ def _select_cues(examples: DataFrame, flaws: Sequence[str], max_cues: int) -> np
     return np.unique(np.array(cues, np.int64).view(np.uint64))
 
 
-def _fit_logistic(features: np.ndarray, flawed: np.ndarray) -> np.ndarray:
-    """Ridge logistic regression by Newton's method, halving any step that raises the loss."""
+def _fit_logistic(features: np.ndarray, flawed: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Ridge logistic regression on the known rows, by Newton steps halved until they gain."""
     weights = np.zeros(features.shape[1])
-    if flawed.all() or not flawed.any():
+    if flawed[known].all() or not flawed.any():
         return np.append(-30.0, weights[1:])
 
     def margins(weights: np.ndarray) -> np.ndarray:
@@ -197,13 +198,16 @@ def _fit_logistic(features: np.ndarray, flawed: np.ndarray) -> np.ndarray:
 
     def loss(weights: np.ndarray) -> float:
         signed = np.where(flawed, -1, 1) * margins(weights)
-        return np.logaddexp(0, signed).sum() + _RIDGE / 2 * weights @ weights
+        return np.logaddexp(0, signed[known]).sum() + _RIDGE / 2 * weights @ weights
 
     for _ in range(_NEWTON_STEPS):
         chance, before = np.exp(-np.logaddexp(0, -margins(weights))), loss(weights)
-        gradient = (chance - flawed).astype(np.float32) @ features + _RIDGE * weights
-        scaled = features * np.sqrt(chance * (1 - chance) + 1e-9).astype(np.float32)[:, None]
-        step = np.linalg.solve(scaled.T @ scaled + _RIDGE * np.eye(len(weights)), gradient)
+        gradient = (known * (chance - flawed)).astype(np.float32) @ features + _RIDGE * weights
+        spread, curvature = np.sqrt(known * chance * (1 - chance)), _RIDGE * np.eye(len(weights))
+        for at in range(0, len(features), _ROWS_AT_ONCE):
+            scaled = features[at : at + _ROWS_AT_ONCE] * spread[at : at + _ROWS_AT_ONCE, None]
+            curvature += scaled.T @ scaled
+        step = np.linalg.solve(curvature, gradient)
         while loss(weights - step) > before:
             step /= 2
         weights -= step
