@@ -165,9 +165,8 @@ def _linked(
     vectors = _as_matrix(tile["vector"], quantizer.centroids.shape[1])
     asking = np.flatnonzero(tile["asks"].to_numpy())
     codes = Texts.of(tile["code"][:stored]).data.reshape(stored, -1)
-    estimates = quantizer.squared_distances(
-        _unit(vectors[asking]), tile["bucket"][0].as_py(), codes
-    )
+    queries, inverted_list = _unit(vectors[asking]), tile["bucket"][0].as_py()
+    estimates = quantizer.squared_distances(queries, inverted_list, codes)
     reach = math.sqrt(2 - 2 * min_cosine) + tile["error"][:stored].to_numpy() + _SLACK
     candidates = estimates <= reach[:, None] ** 2
 

@@ -90,8 +90,7 @@ def mix_documents(
 
 
 def _words() -> Column:
-    # Splitting at one character takes no regular expression, and leaves empty strings to be
-    # skipped.
+    # Splitting at one character takes no regular expression, but leaves empty strings.
     return F.split(F.regexp_replace("text", r"[\t-\r]", " "), " ")
 
 
@@ -108,15 +107,13 @@ def _domain_posteriors(docs: DataFrame, examples: DataFrame) -> tuple[list[str],
     seen = examples.select("domain", F.explode(_words()).alias("word")).where("word != ''")
     counts = materialize(seen.groupBy(_feature().alias("feature"), "domain").count())
     totals = dict(sorted(counts.groupBy("domain").sum("count").collect()))
-    likelihoods = [
-        F.log((F.sum(F.when(F.col("domain") == domain, F.col("count")).otherwise(0)) + 1))
-        - math.log(total + _FEATURES)
-        for domain, total in totals.items()
-    ]
     names = [f"evidence_{number}" for number in range(len(totals))]
-    model = counts.groupBy("feature").agg(
-        F.count("*"), *(x.alias(n) for x, n in zip(likelihoods, names))
-    )
+
+    def likelihood(domain: str, name: str) -> Column:
+        own = F.sum(F.when(F.col("domain") == domain, F.col("count")).otherwise(0))
+        return F.log((own + 1) / (totals[domain] + _FEATURES)).alias(name)
+
+    model = counts.groupBy("feature").agg(F.count("*"), *map(likelihood, totals, names))
 
     words = docs.select(*KEY, "source_no", F.posexplode(_words()).alias("place", "word"))
     rows = F.count_if(F.col("place") == 0)

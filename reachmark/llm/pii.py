@@ -72,9 +72,8 @@ class Tagger:
         fits, candidates = fitting(tokens.offsets, _MAX_TOKENS), []
         for at in range(0, len(fits), _TOKENS_AT_ONCE):
             part = np.arange(at, min(at + _TOKENS_AT_ONCE, len(fits)))
-            candidates += self.crf.candidates(
-                self.crf.scores(tokens.features(part), fits[part]), at
-            )
+            scores = self.crf.scores(tokens.features(part), fits[part])
+            candidates += self.crf.candidates(scores, first_token=at)
         for region, segments in groupby(candidates, lambda segment: tokens.region[segment.start]):
             for end, start, kind, _ in self.crf.best_labelling(segments):
                 extent = int(tokens.starts[start]), int(tokens.ends[end - 1])
@@ -189,9 +188,8 @@ class _Tokens:
         first = tokens[:, None]
         nearby = first + np.arange(-_CONTEXT_TOKENS, _MAX_TOKENS + 1)
         at = np.clip(nearby, 0, len(self.region) - 1)
-        number = np.where(
-            (at == nearby) & (self.region[at] == self.region[first]), self._number[at], 0
-        )
+        in_region = (at == nearby) & (self.region[at] == self.region[first])
+        number = np.where(in_region, self._number[at], 0)
         word, fine, coarse, digits = np.moveaxis(self._traits[number], 2, 0)
         glued = (self.starts[at] == self.ends[at - 1]).astype(np.uint64)
 
@@ -204,16 +202,19 @@ class _Tokens:
         whole_coarse = np.cumsum(chained(coarse[:, last], inner_glue), axis=1)
         characters = np.log2(np.abs(self.ends[at[:, last]] - self.starts[first]) + 1) * 2
         described = (
+            # The span as a whole.
             np.zeros_like(length),
             length,
             whole_fine,
             whole_coarse,
             np.cumsum(digits[:, last], axis=1),
             characters.astype(np.uint64),
+            # The words at its ends.
             chained(word[:, head], length),
             chained(word[:, last], whole_coarse),
             word[:, head],
             word[:, last],
+            # What stands before and after it.
             word[:, previous],
             chained(word[:, previous], whole_coarse),
             chained(word[:, second], word[:, previous]),

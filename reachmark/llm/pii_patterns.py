@@ -41,10 +41,8 @@ def pattern_spans(text: str) -> list[Span]:
     found = {
         "email": _emails(text),
         "ip": (match.span() for match in _IP.finditer(text) if _is_address(match[0])),
-        "card": (
-            match.span() for match in _CARD.finditer(text) if is_card_number(_digits(match[0]))
-        ),
-        "phone": (match.span() for match in _PHONE.finditer(text) if _is_phone(_digits(match[0]))),
+        "card": (match.span() for match in _CARD.finditer(text) if is_card_number(match[0])),
+        "phone": (match.span() for match in _PHONE.finditer(text) if _is_phone(match[0])),
     }
     return [Span(kind, start, end, True) for kind, spans in found.items() for start, end in spans]
 
@@ -69,11 +67,12 @@ def _is_address(match: str) -> bool:
     return all(len(part) <= 3 and int(part or 0) <= 255 for part in parts)
 
 
-def is_card_number(digits: str) -> bool:
+def is_card_number(written: str) -> bool:
     """Whether there are 16 to 19 digits that pass Luhn's check."""
+    digits = _digits(written)
     weighted = (int(digit) << (place % 2) for place, digit in enumerate(reversed(digits)))
     return 16 <= len(digits) <= 19 and sum(value // 10 + value % 10 for value in weighted) % 10 == 0
 
 
-def _is_phone(digits: str) -> bool:
-    return 8 <= len(digits) <= 15
+def _is_phone(match: str) -> bool:
+    return 8 <= len(_digits(match)) <= 15

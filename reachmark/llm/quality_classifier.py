@@ -71,9 +71,8 @@ def with_site_posteriors(evidence: DataFrame, base_rates: dict[str, float]) -> D
     units = [F.sum(F.round(_chance(F.col(f)) / _UNIT).cast("long")).alias(f) for f in base_rates]
     paths = evidence.groupBy("host", "path").agg(F.count("*").alias("n"), *units)
     tallies = ["n", *base_rates]
-    hosts = paths.groupBy("host").agg(
-        F.struct(*(F.sum(x).alias(x) for x in tallies)).alias("of_host")
-    )
+    summed = F.struct(*(F.sum(name).alias(name) for name in tallies))
+    hosts = paths.groupBy("host").agg(summed.alias("of_host"))
     paths = paths.select("host", "path", F.struct(*tallies).alias("of_path"))
     sites = materialize(lookup(paths, hosts, ["host"]))
 

@@ -109,7 +109,7 @@ class SemiMarkovCrf:
     def _gradient(
         self, features: np.ndarray, offsets: np.ndarray, gold: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Expected less observed counts: the slots concerned, theirs, and the transitions'."""
+        """The slots concerned, and expected less observed counts by slot and by transition."""
         scores = self.scores(features, fitting(offsets, features.shape[1]))
         excess, by_transition = self.marginals(scores, offsets)
         start, extra = np.nonzero(gold >= 0)
@@ -127,9 +127,8 @@ class SemiMarkovCrf:
     def candidates(self, scores: np.ndarray, first_token: int = 0) -> list[Segment]:
         """The segments that can be in a best labelling: leaving out any other loses nothing."""
         start, extra, kind = np.nonzero(scores + 2 * max(self.transitions.max(), 0) > 0)
-        found = first_token + start + extra + 1, first_token + start, kind, scores[
-            start, extra, kind
-        ]
+        first = first_token + start
+        found = first + extra + 1, first, kind, scores[start, extra, kind]
         return list(map(Segment, *(column.tolist() for column in found)))
 
     def best_labelling(self, candidates: Iterable[Segment]) -> list[Segment]:

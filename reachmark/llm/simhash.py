@@ -193,14 +193,13 @@ def _replicated(fingerprints: DataFrame, max_distance: int, segments: int) -> Da
     """A row for each fingerprint and each anchor within the covering radius plus the threshold."""
     parts = _segments(max_distance, segments)
     # The size of this table depends on the code alone.
-    moves = pa.Table.from_pylist([move for part in parts for move in part.moves()])
+    listed = pa.Table.from_pylist([move for part in parts for move in part.moves()])
+    moves = F.broadcast(fingerprints.sparkSession.createDataFrame(listed))
     located = F.inline(F.array(*(part.located(F.col("node")) for part in parts)))
     anchor = F.xxhash64("segment", F.col("bits").bitwiseXOR(F.col("flips")))
     return (
         fingerprints.select("node", located)
-        .join(
-            F.broadcast(fingerprints.sparkSession.createDataFrame(moves)), ["segment", "syndrome"]
-        )
+        .join(moves, ["segment", "syndrome"])
         .select(anchor.alias("bucket"), "node", "home")
     )
 
