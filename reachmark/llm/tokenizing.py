@@ -80,6 +80,8 @@ class BatchTokenizer:
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        # The library's own word cache outlives its tokenizer, so it would grow with every task.
+        tokenizer.model._resize_cache(0)
         return tokenizer
 
     @cached_property
