@@ -36,6 +36,7 @@ from reachmark.llm.arrays import (
     owners,
     ranges,
     run_offsets,
+    scrambled,
     sums,
 )
 from reachmark.llm.corpus import Batches, Columns, map_batches
@@ -274,7 +275,8 @@ def _parcels(blocks: np.ndarray, starts: np.ndarray, n_strings: np.ndarray) -> C
     pairs = np.column_stack([starts, n_strings])[order].astype("<u4")
     packed = Texts(pairs.ravel().view(np.uint8), offsets * 2 * pairs.itemsize)
     receivers = blocks[order[offsets[:-1]]]
-    return _as_rows(bucket=receivers, block=receivers, parcel=packed.to_arrow())
+    anywhere = chained(scrambled(receivers), pairs[offsets[:-1], 0]).view(np.int64)
+    return _as_rows(bucket=anywhere, block=receivers, parcel=packed.to_arrow())
 
 
 def _cut_out(settings: _Settings, block: Block, parcels: pa.Table) -> Iterator[Columns]:
