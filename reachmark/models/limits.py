@@ -5,6 +5,8 @@ if a slump followed: in the next days its acceptances fell critically short of w
 usually bring, as they do when the network throttles an account without telling it.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +16,10 @@ from reachmark.schemas import AGENT
 
 SLUMP_DAYS = 3
 
+# Volumes are compared by their logarithms, in whole steps of a billionth.
+_LOG_STEPS = 10**9
+_HALF_MORE = math.ceil(math.log(1.5) * _LOG_STEPS)
+
 # The limit, per action, of an account that came to harm and has proven nothing.
 _CAUTIOUS = {"invite": CRITICAL.invite_limit, "message": CRITICAL.message_limit}
 
@@ -23,8 +29,9 @@ def safe_limits(
 ) -> DataFrame:
     """Per account, the highest invite and message volumes whose risk of harm is tolerable.
 
-    A volume's risk is (harms + 1/2) / (days + 1) over the days on which the account sent at least
-    that much, so a volume has to prove itself several times. Each limit has one of these bases:
+    A volume's risk is (harms + 1/2) / (days + 1) over the days on which the account sent that much
+    or up to half more. So a volume has to prove itself several times, and is not blamed for bursts
+    far above it. Each limit has one of these bases:
 
     * PAUSED: the stored limit is 0 and stays so.
     * LEARNED: the proven volume, if it reaches the stored limit or harm followed a higher one.
@@ -50,11 +57,12 @@ def _slump_follows() -> Column:
 
 
 def _trial(action: str) -> Column:
-    """The day's ``volume`` with the ``days`` and ``risk`` of at least that much; null for 0."""
+    """The day's ``volume`` with the ``days`` and ``risk`` of about that much; null for 0."""
     volume = F.col(f"{action}s").cast("int")
-    at_least = Window.partitionBy(*AGENT).orderBy(volume.desc())
-    days = F.count("harm").over(at_least)
-    risk = (F.count_if("harm").over(at_least) + 0.5) / (days + 1)
+    scale = F.floor(F.log(volume) * _LOG_STEPS)
+    alike = Window.partitionBy(*AGENT).orderBy(scale).rangeBetween(0, _HALF_MORE)
+    days = F.count("harm").over(alike)
+    risk = (F.count_if("harm").over(alike) + 0.5) / (days + 1)
     trial = F.struct(volume.alias("volume"), days.alias("days"), risk.alias("risk"))
     return F.when(volume > 0, trial)
 

@@ -200,12 +200,13 @@ def safe_limit_tuning(spark: SparkSession, data_dir: str, tolerance: float = 0.1
 
 
 def _limit_sql(action: str, cautious: int) -> str:
-    """The columns of one action for every agent, trying each volume up to its highest."""
+    """The columns of one action for every agent, trying each volume that it has used."""
     return f"""(
     WITH trials AS (
         SELECT agent_sk, volume::INT AS volume, count(*) AS days,
             (count(*) FILTER (harm) + 0.5::DOUBLE) / (days + 1) AS risk
-        FROM (SELECT *, unnest(range(1, {action}s + 1)) AS volume FROM followed)
+        FROM (SELECT DISTINCT agent_sk, {action}s AS volume FROM followed WHERE volume > 0)
+        JOIN followed USING (agent_sk) WHERE {action}s BETWEEN volume AND 1.5 * volume
         GROUP BY 1, 2
     ),
     harmful AS (SELECT agent_sk, max({action}s) AS harmed FROM followed WHERE harm GROUP BY 1),

@@ -215,6 +215,15 @@ def test_limits_are_learned_from_true_volumes_and_from_notices(spark):
     assert rows_of(limits, "agent_sk", "safe_invite_limit") == [(1, 80), (2, 40), (3, 40)]
 
 
+def test_frequent_harmful_bursts_do_not_hide_a_safe_volume_below_them(spark):
+    sent = [30 if number % 4 == 0 else 10 for number in range(80)]
+    events = [event(INVITE, day(number)) for number, count in enumerate(sent) for _ in range(count)]
+    notices = [(number, 1, "WARNED", day(number + 1)) for number in range(0, 80, 4)]
+    fact, agents = frame(spark, FACT, facts(*events)), frame(spark, DIM_AGENT, [(1, "", "", 30)])
+    limits = safe_limits(fact, agents, frame(spark, AGENT_RESTRICTIONS, notices))
+    assert rows_of(limits, "safe_invite_limit", "invite_basis") == [(10, "LEARNED")]
+
+
 def test_a_rhythm_from_long_ago_still_shapes_the_forecast(spark):
     mondays = [event(ACCEPT, day(7 * week)) for week in range(10) for _ in range(200)]
     forecast = forecast_acceptances(frame(spark, FACT, facts(*mondays)), day(7 * 19).date())
