@@ -69,6 +69,9 @@ def map_batches(
     def run(batches: Batches) -> Batches:
         for columns in task(batches):
             yield from build(columns).to_batches()
+        # The process lives on for other tasks, and would keep the most that any of them needed.
+        for pool in pa.default_memory_pool(), pa.system_memory_pool():
+            pool.release_unused()
 
     return rows.mapInArrow(run, StructType.fromDDL(schema).toNullable())
 
