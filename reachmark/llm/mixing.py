@@ -6,20 +6,20 @@ least squares, so that the expected tokens of each domain meet its target. Sourc
 targets in the same fit; a document belongs wholly to its own.
 
 Everything here is built-in DataFrame functions. Each step of the descent is one aggregate over a
-narrow table, of which the coordinating process sees only a total per target.
+narrow table, of which the coordinating process sees only a total per domain. The targets and misses
+of the sources stay in a table, so there may be any number of them.
 """
 
 import logging
 import math
 from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reachmark.functions.values import ColumnOrName
 from reachmark.llm.corpus import KEY, keyed, labelled_sample
+from reachmark.operators.keyed import lookup
 from reachmark.sources.scratch import materialize
 
 _LOG = logging.getLogger(__name__)
@@ -27,25 +27,24 @@ _LOG = logging.getLogger(__name__)
 # Words are hashed to this many features, which bounds the broadcast model.
 _FEATURES = 2**16
 _STEPS_PER_CHECKPOINT = 10
+# More sources than this are joined by a shuffle.
+_BROADCAST_SOURCES = 200_000
 
 
 def tempered_weights(
-    docs: DataFrame, group: str, size: ColumnOrName, exponent: float = 0.7, most: int = 100
-) -> dict[str, float]:
-    """Weights in proportion to a power of each group's size, which evens the groups out.
-
-    The ``most`` largest groups are named.
-    """
+    docs: DataFrame, group: str, size: ColumnOrName, exponent: float = 0.7
+) -> DataFrame:
+    """Every ``group`` with a ``weight`` that is a power of its size, which evens the groups out."""
     sizes = docs.groupBy(F.col(group).alias("name")).agg(F.sum(size).alias("size"))
-    named = sizes.where("name IS NOT NULL AND size > 0").orderBy(F.desc("size"), "name")
-    return {name: size**exponent for name, size in named.take(most)}
+    named = sizes.where("name IS NOT NULL AND size > 0")
+    return named.select(F.col("name").alias(group), F.pow("size", exponent).alias("weight"))
 
 
 def mix_documents(
     docs: DataFrame,
     labelled: DataFrame,
     domain_weights: Mapping[str, float],
-    source_weights: Mapping[str, float] | None = None,
+    source_weights: DataFrame | Mapping[str, float] | None = None,
     epochs: float = 1.0,
     seed: int = 0,
     max_examples: int = 10_000,
@@ -58,24 +57,26 @@ def mix_documents(
     only those of weighted domains. The mix has ``epochs`` times the corpus's tokens, which are the
     words between white space. Sources that ``source_weights`` leaves out, null among them, together
     keep their share, and the weight of a domain or source without tokens goes to the others.
+    As a table, ``source_weights`` has one row for each ``source``, with its ``weight``.
 
     ``copies`` is the rate rounded up or down by a hash of the key, so repeated rows draw alike. An
     empty text has the labelled domains' shares as its posteriors. If the targets contradict each
     other, the rates are the least-squares compromise and a warning is logged.
     """
-    sources = list(source_weights or {})
-    source_no = F.lit(0)
-    if sources:
-        source_no = F.coalesce(F.array_position(F.lit(sources), F.col("source")), source_no)
+    source = F.lit(None) if source_weights in (None, {}) else F.col("source")
+    if not isinstance(source_weights, DataFrame):
+        pairs = [F.lit(part) for pair in (source_weights or {}).items() for part in pair]
+        entries = F.explode(F.create_map(*pairs).cast("map<string, double>"))
+        source_weights = docs.sparkSession.range(1).select(entries.alias("source", "weight"))
     examples = labelled.select("doc_id", "domain").where(F.col("domain").isin(list(domain_weights)))
     domains, members = _domain_posteriors(
-        keyed(docs, source_no.cast("int").alias("source_no")),
+        keyed(docs, source.cast("string").alias("source")),
         labelled_sample(docs, examples, max_examples),
     )
     rated = _fit_rates(
-        materialize(members.withColumn("rate", F.lit(float(epochs)))),
+        members.withColumn("rate", F.lit(float(epochs))),
         [domain_weights[domain] for domain in domains],
-        [source_weights[source] for source in sources],
+        source_weights.select(F.col("source").cast("string"), F.col("weight").cast("double")),
         tolerance,
         max_steps,
     )
@@ -115,12 +116,12 @@ def _domain_posteriors(docs: DataFrame, examples: DataFrame) -> tuple[list[str],
 
     model = counts.groupBy("feature").agg(F.count("*"), *map(likelihood, totals, names))
 
-    words = docs.select(*KEY, "source_no", F.posexplode(_words()).alias("place", "word"))
+    words = docs.select(*KEY, "source", F.posexplode(_words()).alias("place", "word"))
     rows = F.count_if(F.col("place") == 0)
     summed = (
-        words.select(*KEY, "source_no", "place", _feature().alias("feature"))
+        words.select(*KEY, "source", "place", _feature().alias("feature"))
         .join(F.broadcast(model), "feature", "left")
-        .groupBy(*KEY, "source_no")
+        .groupBy(*KEY, "source")
         .agg(
             rows.alias("rows"),
             (F.count("feature") / rows).cast("long").alias("n_tokens"),
@@ -136,18 +137,29 @@ def _domain_posteriors(docs: DataFrame, examples: DataFrame) -> tuple[list[str],
     return list(totals), scored.withColumn("posteriors", posteriors).drop("scores")
 
 
-def _expected_tokens(
-    members: DataFrame, n_domains: int, n_sources: int
-) -> tuple[list[float], list[float]]:
-    """The tokens that the rates give each domain, and each source after the unnamed ones."""
+def _expected_tokens(n_domains: int) -> list[Column]:
+    """Aggregates of the ``tokens`` that the rates give, and of their ``shares`` by domain."""
     tokens = F.col("rate") * F.col("n_tokens") * F.col("rows")
     shares = [F.sum(tokens * F.col("posteriors")[number]) for number in range(n_domains)]
-    rows = sorted(members.groupBy("source_no").agg(F.sum(tokens), *shares).collect())
-    by_source = {row[0]: row[1] for row in rows}
-    return (
-        [sum(row[2 + number] for row in rows) for number in range(n_domains)],
-        [by_source.get(number, 0.0) for number in range(1 + n_sources)],
-    )
+    return [F.sum(tokens).alias("tokens"), F.array(*shares).cast("array<double>").alias("shares")]
+
+
+def _with_sources(members: DataFrame, sources: DataFrame, n_sources: int) -> DataFrame:
+    """The members with the columns of their ``source``, which are null if it has no row."""
+    if n_sources <= _BROADCAST_SOURCES:
+        return members.join(F.broadcast(sources), "source", "left")
+    return lookup(members, sources, ["source"])
+
+
+def _source_targets(members: DataFrame, n_domains: int) -> DataFrame:
+    """Each source's expected tokens, which are its ``natural`` ones, and its ``target``."""
+    sources = materialize(members.groupBy("source", "weight").agg(*_expected_tokens(n_domains)))
+    weighted = F.col("weight").isNotNull() & (F.col("tokens") > 0)
+    tokens, weight = sources.where(weighted).agg(F.sum("tokens"), F.sum("weight")).first()
+    target = F.col("tokens")
+    if weight:
+        target = F.when(weighted, tokens * F.col("weight") / weight).otherwise(target)
+    return sources.withColumns({"natural": F.col("tokens"), "target": target}).drop("weight")
 
 
 def _targets(natural: Sequence[float], weights: Sequence[float]) -> list[float]:
@@ -159,7 +171,7 @@ def _targets(natural: Sequence[float], weights: Sequence[float]) -> list[float]:
 def _fit_rates(
     members: DataFrame,
     domain_weights: Sequence[float],
-    source_weights: Sequence[float],
+    source_weights: DataFrame,
     tolerance: float,
     max_steps: int,
 ) -> DataFrame:
@@ -168,29 +180,48 @@ def _fit_rates(
     With steps measured per token, the curvature is at most 1 for the domains and 1 for the sources,
     so a fixed step of two thirds converges, and typically cuts the misses to a third each time.
     """
-    shape = len(domain_weights), len(source_weights)
-    natural = expected = _expected_tokens(members, *shape)
-    by_domain, (unnamed, *by_source) = natural
-    targets = _targets(by_domain, domain_weights), [unnamed, *_targets(by_source, source_weights)]
+    n_domains, weights = len(domain_weights), materialize(source_weights.dropna())
+    n_sources = weights.count()
+    # The sources without a weight are one group, and the prefix keeps its name from the others'.
+    group = F.when(F.col("weight").isNotNull(), F.concat(F.lit("/"), "source")).otherwise("")
+    members = materialize(_with_sources(members, weights, n_sources).withColumn("source", group))
+    no_misses = F.array().cast("array<double>")
+    sources = _source_targets(members, n_domains).withColumn("misses", no_misses)
+    miss = F.coalesce(F.try_divide(F.col("tokens") - F.col("target"), "natural"), F.lit(0.0))
+
+    def totals(sources: DataFrame) -> list[float]:
+        shares = (F.sum(F.col("shares")[number]) for number in range(n_domains))
+        row = sources.agg(F.max(F.abs(miss)), F.sum(F.col("natural") * miss**2), *shares).first()
+        return [value or 0.0 for value in row]
+
+    source_miss, source_loss, *natural = totals(sources)
+    expected, targets = natural, _targets(natural, domain_weights)
     (start,) = members.agg(F.max("rate")).first()
-    loss = math.inf
+    rated, rate, loss = members, F.col("rate"), math.inf
     for step in range(1, max_steps + 1):
         misses = [
-            [(now - goal) / size if size else 0.0 for now, goal, size in zip(*family)]
-            for family in zip(expected, targets, natural)
+            (now - goal) / size if size else 0.0
+            for now, goal, size in zip(expected, targets, natural)
         ]
-        flat = [*zip(misses[0], natural[0]), *zip(misses[1], natural[1])]
-        if all(abs(miss) <= tolerance for miss, _ in flat):
-            return members
-        before, loss = loss, sum(size * miss**2 for miss, size in flat)
+        worst = max([source_miss, *map(abs, misses)])
+        if worst <= tolerance:
+            return rated
+        before, loss = loss, source_loss + sum(size * x**2 for x, size in zip(misses, natural))
         if loss > (1 - tolerance) * before:
             break
-        pulls = [F.col("posteriors")[number] * miss for number, miss in enumerate(misses[0])]
-        gradient = reduce(add, pulls, F.lit(misses[1])[F.col("source_no")])
-        moved = F.col("rate") - 2 / 3 * start * gradient
-        members = members.withColumn("rate", F.greatest(moved, F.lit(0.0)))
+        # A source lists its misses since the last checkpoint, so one join serves all those steps.
+        sources = sources.select(
+            "source", "natural", "target", F.array_append("misses", miss).alias("misses")
+        )
+        pulls = F.zip_with("posteriors", F.lit(misses).cast("array<double>"), lambda p, x: p * x)
+        own = F.col("misses")[(step - 1) % _STEPS_PER_CHECKPOINT]
+        gradient = F.aggregate(pulls, own, lambda total, pull: total + pull)
+        rate = F.greatest(rate - 2 / 3 * start * gradient, F.lit(0.0))
+        rated = _with_sources(members, sources, n_sources).withColumn("rate", rate)
         if step % _STEPS_PER_CHECKPOINT == 0:
-            members = materialize(members)
-        expected = _expected_tokens(members, *shape)
-    _LOG.warning("The mix misses a target by %.1f%%", 100 * max(abs(miss) for miss, _ in flat))
-    return members
+            rated, rate = materialize(rated.withColumn("misses", no_misses)), F.col("rate")
+            members = rated.select(members.columns)
+        sources = materialize(rated.groupBy(sources.columns).agg(*_expected_tokens(n_domains)))
+        source_miss, source_loss, *expected = totals(sources)
+    _LOG.warning("The mix misses a target by %.1f%%", 100 * worst)
+    return rated

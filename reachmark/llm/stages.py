@@ -59,7 +59,7 @@ def mixing_draws(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
     reviewed = read_dataset(spark, data_dir, "labels").select("doc_id")
     labelled = docs.select("doc_id", F.col("lang").alias("domain")).join(reviewed, "doc_id", "semi")
     languages, sources = (tempered_weights(docs, group, "n_chars") for group in ("lang", "source"))
-    return mix_documents(docs, labelled, languages, sources)
+    return mix_documents(docs, labelled, dict(languages.collect()), sources)
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -4,8 +4,10 @@ from collections import Counter
 
 import pytest
 
+from reachmark.llm import mixing
 from reachmark.llm.corpus import repeat_rows
 from reachmark.llm.mixing import mix_documents, tempered_weights
+from reachmark.llm.stages import mixing_draws
 from tests.llm.corpora import bag, frame, odd_documents, prose, words_of
 
 DIALECTS = {"news": ["ka", "lo", "mi"], "code": ["if", "fi", "do"], "law": ["ex", "us", "um"]}
@@ -94,4 +96,40 @@ def test_an_empty_table_has_no_draws(spark):
 def test_tempered_weights(spark):
     rows = [("a", 300), ("a", 100), ("b", 9), ("c", 4), ("d", None), (None, 50)]
     sizes = spark.createDataFrame(rows, "source string, n_chars long")
-    assert tempered_weights(sizes, "source", "n_chars", 0.5, most=2) == {"a": 20, "b": 3}
+    weights = tempered_weights(sizes, "source", "n_chars", 0.5)
+    assert dict(weights.collect()) == {"a": 20, "b": 3, "c": 2}
+
+
+def drawn(spark, folder, rows) -> list:
+    """The draws of the mixing stage for rows of id, text, language and source, all labelled."""
+    docs = spark.createDataFrame(
+        [(*row, len(row[1])) for row in rows],
+        "doc_id long, text string, lang string, source string, n_chars long",
+    )
+    docs.coalesce(2).write.parquet(str(folder / "labels.parquet"))
+    docs = spark.read.parquet(str(folder / "labels.parquet"))
+    return mixing_draws(spark, docs, str(folder)).join(docs, "doc_id").collect()
+
+
+@pytest.mark.parametrize("shuffled", [False, True])
+def test_each_of_a_thousand_small_sources_is_lifted(spread_spark, tmp_path, monkeypatch, shuffled):
+    if shuffled:
+        monkeypatch.setattr(mixing, "_BROADCAST_SOURCES", 0)
+    rows = [(n, "ka lo mi", "xx", f"site{n}" if n < 1000 else "hot") for n in range(1500)]
+    mixed = Counter()
+    for row in drawn(spread_spark, tmp_path, rows):
+        mixed[row.source] += row.rate
+    small = 1500 / (1000 + 500**0.7)
+    wanted = {f"site{n}": small for n in range(1000)} | {"hot": small * 500**0.7}
+    assert mixed["hot"] / 1500 == pytest.approx(0.072, abs=0.001)
+    assert mixed == pytest.approx(wanted, rel=0.005)
+
+
+def test_each_of_many_languages_is_a_domain(spark, tmp_path):
+    rows = [(n, f"w{n} " * (400 if n < 60 else 100), f"lang{n}", None) for n in range(120)]
+    mixed = Counter()
+    for row in drawn(spark, tmp_path, rows):
+        mixed.update({name: row.rate * row.n_tokens * p for name, p in row.posteriors.items()})
+    weights = {lang: len(text) ** 0.7 for _, text, lang, _ in rows}
+    wanted = {lang: 30_000 * weight / sum(weights.values()) for lang, weight in weights.items()}
+    assert mixed == pytest.approx(wanted, rel=0.005)
