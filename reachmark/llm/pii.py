@@ -2,14 +2,15 @@
 
 The CRF scores whole candidate spans by their shape, their size and the words at and around their
 ends, and chooses boundaries and types together. It adds names, addresses, birth dates, identity and
-account numbers, secrets, national phone numbers and disguised emails. Candidates are all spans near
-something that such data cannot do without, such as a digit; plain prose costs only that search.
+account numbers, secrets, national phone numbers and disguised emails. It reads every text whole. A
+span is passed over only if the CRF's own weights prove that it is in no best labelling.
 """
 
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import groupby
+from functools import cached_property, lru_cache
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reachmark.llm.arrays import chained, offsets_of
+from reachmark.llm.arrays import chained, offsets_of, owners, scrambled
 from reachmark.llm.corpus import hash_sample, id_and_text, limit_batches, map_texts
 from reachmark.llm.pii_examples import planted_examples
 from reachmark.llm.pii_patterns import KINDS, Span, is_card_number, pattern_spans
@@ -26,21 +27,21 @@ from reachmark.llm.semi_crf import FEATURE_SLOTS, SemiMarkovCrf, fitting
 
 _MAX_TOKENS = 10
 _CONTEXT_TOKENS = 3
-_TOKENS_AT_ONCE = 8192
+_TOKENS_AT_ONCE = 1536
 _SNIPPET_CHARACTERS = 300
-_REGION_CHARACTERS = 60
+_CACHED_CHARACTERS = 64
 
 _TITLES = ("Mr", "Mrs", "Ms", "Dr", "Prof")
-_TRIGGER = re.compile(
-    r"[0-9@=]+|[A-Z][a-zß-ÿ]+ [A-Z][a-zß-ÿ]|[(\[]at[)\]]"
-    rf"|\b(?:{'|'.join(_TITLES)}|dot|Bearer|passw(?:or)?d|secret|token)\b|AKIA"
-)
-_TOKEN = re.compile(r"\w+(?:[.@+/:%-]\w+)*+|\S")
-_REST_OF_WORD = re.compile(r"\S*")
+# Every match of a fixed pattern holds one of these.
+_PATTERN_SIGNS = "[0-9@]"
+_TOKEN = re.compile(r"(\w+(?:[.@+/:%-]\w+)*+|\S)")
 # The classes of characters that make up a token's shape, with the sign that stands for each.
 _SHAPE_CLASSES = (("[0-9]", "9"), ("[A-ZÀ-Þ]", "A"), (r"[^\W9A_]", "a"))
 _OWN_SHAPES = {"at": "at", "dot": "dot", **dict.fromkeys(_TITLES, "a title")}
 _HEXADECIMAL = re.compile("(?=.*[0-9])(?=.*[a-f])[0-9a-f:]{8,}")
+# Odd multipliers for hashing: one for each place in a span, glued or not, and for each feature.
+_BY_PLACE, _BY_FEATURE = np.split(scrambled(np.arange(64)) | np.uint64(1), [2 * _MAX_TOKENS])
+_SLOT_SHIFT = 65 - FEATURE_SLOTS.bit_length()
 
 _SPANS = "spans array<struct<kind: string, start: long, end: long, by_pattern: boolean>>"
 
@@ -53,31 +54,39 @@ class Tagger:
 
     def spans(self, texts: pa.Array) -> list[list[Span]]:
         """Per text, the patterns' spans and the CRF's that add to them, by kind and start."""
-        found: list[list[Span]] = [[] for _ in texts]
-        suspect = pc.indices_nonzero(pc.match_substring_regex(texts, _TRIGGER.pattern))
-        suspects = texts.take(suspect).to_pylist()
-        tokens = _Tokens([(text, *region) for text in suspects for region in _regions(text)])
-        added: dict[str, set[Span]] = {text: set() for text in suspects}
-        for text, span in self._tag(tokens):
-            added[text].add(span)
-        for number, text in zip(suspect.to_pylist(), suspects):
-            base, taken = pattern_spans(text), np.zeros(len(text), bool)
+        whole = [text or "" for text in texts.to_pylist()]
+        found: list[list[Span]] = [[] for _ in whole]
+        for number, span in self._tag(_Tokens(whole)):
+            found[number].append(span)
+        signed = pc.indices_nonzero(pc.match_substring_regex(texts, _PATTERN_SIGNS))
+        for number in signed.to_pylist():
+            base, taken = pattern_spans(whole[number]), np.zeros(len(whole[number]), bool)
             for span in base:
                 taken[span.start : span.end] = True
-            more = [span for span in added[text] if not taken[span.start : span.end].all()]
-            found[number] = sorted(base + more, key=lambda x: (KINDS.index(x.kind), x.start))
-        return found
-
-    def _tag(self, tokens: "_Tokens") -> Iterator[tuple[str, Span]]:
+            found[number] = base + [x for x in found[number] if not taken[x.start : x.end].all()]
+        return [sorted(spans, key=lambda x: (KINDS.index(x.kind), x.start)) for spans in found]
+
+    @cached_property
+    def _ceilings(self) -> np.ndarray:
+        return self.crf.ceilings()
+
+    def _hopeful(self, tokens: "_Tokens", fits: np.ndarray) -> np.ndarray:
+        """The tokens at which a span starts whose score may be above the CRF's floor."""
+        hopeful = np.zeros(len(fits), bool)
+        for part in _parts(np.arange(len(fits))):
+            bounds = sum(self._ceilings.take(slots) for slots in tokens.slots(part))
+            hopeful[part] = ((bounds > self.crf.floor) & fits[part].T).any(axis=0)
+        return np.flatnonzero(hopeful)
+
+    def _tag(self, tokens: "_Tokens") -> Iterator[tuple[int, Span]]:
         fits, candidates = fitting(tokens.offsets, _MAX_TOKENS), []
-        for at in range(0, len(fits), _TOKENS_AT_ONCE):
-            part = np.arange(at, min(at + _TOKENS_AT_ONCE, len(fits)))
+        for part in _parts(self._hopeful(tokens, fits)):
             scores = self.crf.scores(tokens.features(part), fits[part])
-            candidates += self.crf.candidates(scores, first_token=at)
-        for region, segments in groupby(candidates, lambda segment: tokens.region[segment.start]):
+            candidates += self.crf.candidates(scores, first_tokens=part)
+        for number, segments in groupby(candidates, lambda segment: tokens.owners[segment.start]):
             for end, start, kind, _ in self.crf.best_labelling(segments):
                 extent = int(tokens.starts[start]), int(tokens.ends[end - 1])
-                yield tokens.texts[region], Span(KINDS[kind], *extent)
+                yield number, Span(KINDS[kind], *extent)
 
 
 def fit_tagger(
@@ -91,7 +100,7 @@ def fit_tagger(
     prose = sorted(row.text for row in picked.collect())
     planted = planted_examples(prose, examples, seed)
 
-    tokens = _Tokens([(text, 0, len(text)) for text, _ in planted])
+    tokens = _Tokens([text for text, _ in planted])
     gold = np.full((len(tokens.starts), _MAX_TOKENS), -1, np.int8)
     for (_, spans), low, high in zip(planted, tokens.offsets, tokens.offsets[1:]):
         for span in spans:
@@ -135,27 +144,25 @@ def _masked(text: str | None, spans: list[Span]) -> str | None:
     return "".join([*parts, text[done:]]) if spans else text
 
 
-def _regions(text: str) -> list[list[int]]:
-    """The stretches of whole words around the triggers, merged where they meet."""
-    regions = [[-1, -1]]
-    for trigger in _TRIGGER.finditer(text):
-        start, end = trigger.start() - _REGION_CHARACTERS, trigger.end() + _REGION_CHARACTERS
-        reached = regions[-1][1]
-        start = text.rfind(" ", max(reached, 0), max(start, 0)) + 1
-        if start > reached:
-            regions.append([start, reached])
-        if end > reached:
-            regions[-1][1] = _REST_OF_WORD.match(text, end).end()
-    return regions[1:]
+def _parts(tokens: np.ndarray) -> Iterator[np.ndarray]:
+    return (tokens[at : at + _TOKENS_AT_ONCE] for at in range(0, len(tokens), _TOKENS_AT_ONCE))
+
+
+@lru_cache(2**14)
+def _sign(character: str) -> str:
+    signs = (sign for characters, sign in _SHAPE_CLASSES if re.match(characters, character))
+    return next(signs, character)
+
+
+@lru_cache(2**14)
+def _shapes(signs: str) -> tuple[str, str]:
+    return re.sub(r"([^9])\1+", r"\1\1", signs), re.sub(r"(.)\1+", r"\1", signs)
 
 
 def _traits(token: str) -> tuple[int, ...]:
     """Hashes of a token's lower case, fine shape and coarse shape, and its number of digits."""
-    signs = token
-    for characters, sign in _SHAPE_CLASSES:
-        signs = re.sub(characters, sign, signs)
-    coarse = re.sub(r"(.)\1+", r"\1", signs)
-    fine = re.sub(r"([^9])\1+", r"\1\1", signs)
+    signs = "".join(map(_sign, token))
+    fine, coarse = (_shapes if len(signs) <= _CACHED_CHARACTERS else _shapes.__wrapped__)(signs)
     if _HEXADECIMAL.fullmatch(token) or len(coarse) > 2 and "9" in coarse and coarse.isalnum():
         coarse = "mixed " + "".join(sorted(set(signs)))
         fine = f"{coarse} {len(token) // 4}"
@@ -169,59 +176,73 @@ def _traits(token: str) -> tuple[int, ...]:
 
 
 class _Tokens:
-    """The tokens of some regions, each given as a text with a start and an end."""
-
-    def __init__(self, regions: Sequence[tuple[str, int, int]]) -> None:
-        numbers: dict[str, int] = {"": 0}
-        found = (
-            (region, *match.span(), numbers.setdefault(match[0], len(numbers)))
-            for region, where in enumerate(regions)
-            for match in _TOKEN.finditer(*where)
-        )
-        self.texts = [text for text, _, _ in regions]
-        self.region, self.starts, self.ends, self._number = np.fromiter(found, (np.int64, 4)).T
-        self.offsets = offsets_of(np.bincount(self.region, minlength=len(regions)))
-        self._traits = np.array(list(map(_traits, numbers)), np.uint64)
+    """The tokens of some texts. ``owners`` has the number of each token's text."""
+
+    def __init__(self, texts: Sequence[str]) -> None:
+        # The empty word gets number 0, and stands for all that lies beyond a text.
+        words, lengths, counts = [""], [], []
+        for text in texts:
+            # Gaps and tokens take turns, with a gap at either end.
+            pieces = _TOKEN.split(text)
+            words += pieces[1::2]
+            lengths += map(len, pieces[:-1])
+            counts.append(len(pieces) // 2)
+        self.offsets = offsets_of(np.array(counts, np.int64))
+        self.owners = owners(self.offsets)
+        edges = offsets_of(np.fromiter(lengths, np.int64, len(lengths)))
+        origin = edges[2 * self.offsets[self.owners]]
+        self.starts, self.ends = edges[1::2] - origin, edges[2::2] - origin
+        self._glued = self.starts == np.roll(self.ends, 1)
+        self._glued &= self.owners == np.roll(self.owners, 1)
+        numbered = pa.array(words, pa.large_string()).dictionary_encode()
+        self._number = numbered.indices.to_numpy()[1:]
+        traits = map(_traits, numbered.dictionary.to_numpy(zero_copy_only=False))
+        self._traits = np.fromiter(chain.from_iterable(traits), np.uint64).reshape(-1, 4).T.copy()
 
     def features(self, tokens: np.ndarray) -> np.ndarray:
         """The feature slots of the spans that start at these tokens."""
-        first = tokens[:, None]
-        nearby = first + np.arange(-_CONTEXT_TOKENS, _MAX_TOKENS + 1)
-        at = np.clip(nearby, 0, len(self.region) - 1)
-        in_region = (at == nearby) & (self.region[at] == self.region[first])
-        number = np.where(in_region, self._number[at], 0)
-        word, fine, coarse, digits = np.moveaxis(self._traits[number], 2, 0)
-        glued = (self.starts[at] == self.ends[at - 1]).astype(np.uint64)
+        return np.stack(np.broadcast_arrays(*self.slots(tokens))).T.astype(np.int32)
+
+    def slots(self, first: np.ndarray) -> list[np.ndarray]:
+        """Each feature's slots by length and first token, as far as it depends on those."""
+        nearby = first + np.arange(-_CONTEXT_TOKENS, _MAX_TOKENS + 1)[:, None]
+        at = np.clip(nearby, 0, len(self.owners) - 1)
+        text = self.owners[first]
+        in_text = (self.offsets[text] <= nearby) & (nearby < self.offsets[text + 1])
+        word, fine, coarse, digits = self._traits.take(self._number[at] * in_text, axis=1)
+        glued = self._glued[at] & in_text
 
         head = slice(_CONTEXT_TOKENS, _CONTEXT_TOKENS + 1)
         last, following = slice(_CONTEXT_TOKENS, -1), slice(_CONTEXT_TOKENS + 1, None)
         third, second, previous = (slice(step, step + 1) for step in range(_CONTEXT_TOKENS))
-        length = np.arange(_MAX_TOKENS, dtype=np.uint64)
-        inner_glue = 2 * length + glued[:, last] * (length > 0)
-        whole_fine = np.cumsum(chained(fine[:, last], inner_glue), axis=1)
-        whole_coarse = np.cumsum(chained(coarse[:, last], inner_glue), axis=1)
-        characters = np.log2(np.abs(self.ends[at[:, last]] - self.starts[first]) + 1) * 2
+        length = np.arange(_MAX_TOKENS, dtype=np.uint64)[:, None]
+        place = np.where(glued[last] & (length > 0), *_BY_PLACE.reshape(2, -1, 1))
+        whole_fine = np.cumsum(fine[last] * place, axis=0)
+        whole_coarse = np.cumsum(coarse[last] * place, axis=0)
+        characters = np.log2(np.abs(self.ends[at[last]] - self.starts[first]) + 1) * 2
+        two_before = chained(word[second], word[previous])
+        # The sum of two unrelated hashes is a hash of the pair.
         described = (
             # The span as a whole.
             np.zeros_like(length),
             length,
             whole_fine,
             whole_coarse,
-            np.cumsum(digits[:, last], axis=1),
+            np.cumsum(digits[last], axis=0),
             characters.astype(np.uint64),
             # The words at its ends.
-            chained(word[:, head], length),
-            chained(word[:, last], whole_coarse),
-            word[:, head],
-            word[:, last],
+            word[head] + length,
+            word[last] + whole_coarse,
+            word[head],
+            word[last],
             # What stands before and after it.
-            word[:, previous],
-            chained(word[:, previous], whole_coarse),
-            chained(word[:, second], word[:, previous]),
-            chained(chained(word[:, second], word[:, previous]), whole_coarse),
-            chained(chained(word[:, third], coarse[:, second]), coarse[:, previous]),
-            chained(coarse[:, previous] + glued[:, head], coarse[:, head]),
-            chained(coarse[:, last] + glued[:, following], coarse[:, following]),
+            word[previous],
+            word[previous] + whole_coarse,
+            two_before,
+            two_before + whole_coarse,
+            chained(chained(word[third], coarse[second]), coarse[previous]),
+            chained(coarse[previous] + glued[head], coarse[head]),
+            (coarse[last] + glued[following]) * _BY_PLACE[0] + coarse[following],
         )
-        slots = [chained(value, np.uint64(n)) % FEATURE_SLOTS for n, value in enumerate(described)]
-        return np.stack(np.broadcast_arrays(*slots), axis=2).astype(np.int32)
+        hashes = ((value + odd) * odd for value, odd in zip(described, _BY_FEATURE))
+        return [(value >> _SLOT_SHIFT).view(np.int64) for value in hashes]

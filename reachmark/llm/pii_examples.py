@@ -35,6 +35,7 @@ _CLASSES = {
     "A": string.ascii_uppercase,
     "x": "0123456789abcdef",
     "B": string.ascii_uppercase + "234567",
+    "L": string.ascii_letters,
     "z": string.ascii_letters + string.digits,
 }
 _TEMPLATES = {
@@ -91,6 +92,8 @@ _TEMPLATES = {
         "{key}=<{x:18}>",
         "{key}=<{z:12}>",
         "{key}: <{z:24}>",
+        "{key}: <{L:24}>",
+        "{key}: <{a:20}>",
         '{key} = "<{x:40}>"',
         '{key} = "<{z:32}>"',
         "<AKIA{B:16}>",

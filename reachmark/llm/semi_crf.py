@@ -124,10 +124,21 @@ class SemiMarkovCrf:
         by_slot = np.column_stack([np.bincount(number, column, len(slots)) for column in spread.T])
         return slots, by_slot, by_transition
 
-    def candidates(self, scores: np.ndarray, first_token: int = 0) -> list[Segment]:
+    @property
+    def floor(self) -> float:
+        """The score up to which an entity gains nothing, even with the best transitions."""
+        return -2 * max(self.transitions.max(), 0)
+
+    def ceilings(self) -> np.ndarray:
+        """Each slot's largest weight. Summed like ``scores``, they bound those of every type."""
+        return self.weights.max(axis=1)
+
+    def candidates(
+        self, scores: np.ndarray, first_tokens: np.ndarray | None = None
+    ) -> list[Segment]:
         """The segments that can be in a best labelling: leaving out any other loses nothing."""
-        start, extra, kind = np.nonzero(scores + 2 * max(self.transitions.max(), 0) > 0)
-        first = first_token + start
+        start, extra, kind = np.nonzero(scores > self.floor)
+        first = start if first_tokens is None else first_tokens[start]
         found = first + extra + 1, first, kind, scores[start, extra, kind]
         return list(map(Segment, *(column.tolist() for column in found)))
 

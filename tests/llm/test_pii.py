@@ -14,7 +14,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from reachmark.llm.pii import find_personal_data, fit_tagger, mask_personal_data
+from reachmark.llm.pii import Tagger, find_personal_data, fit_tagger, mask_personal_data
 from reachmark.llm.pii_examples import planted_examples
 from reachmark.llm.pii_patterns import pattern_spans
 from reachmark.llm.semi_crf import SemiMarkovCrf, fitting
@@ -153,6 +153,32 @@ def test_masking_replaces_personal_data_and_nothing_else(spark, tagger):
     assert bag(masked, "doc_id", "text") == expected and masked.columns == docs.columns
 
 
+def test_data_without_a_digit_or_other_sign_is_masked(spark, tagger):
+    # The names and the secret are made up for the test.
+    sentences = {
+        "Dear Émile Varnish, hello": "Dear [PERSON], hello",
+        "my name is Luis Álvarez": "my name is [PERSON]",
+        "we met Maria\nGarcia today": "we met [PERSON] today",
+    }
+    for cue in "api_key", "access_token", "pwd", "Password":
+        sentences[f"so {cue}: kTqWzzRbnYLpacXeuHHmdVos was set"] = f"so {cue}: [SECRET] was set"
+    masked = mask_personal_data(frame(spark, enumerate(sentences)), tagger)
+    assert bag(masked, "doc_id", "text") == Counter(enumerate(sentences.values()))
+
+
+def test_the_bound_loses_nothing_against_scoring_every_span(tagger, monkeypatch):
+    examples = planted_examples([prose(n, 60) for n in range(50)], 1500, seed=5)
+    texts = pa.array([text for text, _ in examples] + [text for _, text in odd_documents()])
+    pruned = tagger.spans(texts)
+    monkeypatch.setattr(Tagger, "_hopeful", lambda self, tokens, fits: np.arange(len(fits)))
+    assert pruned == tagger.spans(texts)
+
+
+@pytest.mark.parametrize("texts", [[], [None], ["", " \n"]])
+def test_texts_without_tokens_have_no_spans(tagger, texts):
+    assert tagger.spans(pa.array(texts, pa.string())) == [[] for _ in texts]
+
+
 def test_every_row_keeps_its_pattern_spans(spark, tagger):
     documents = [*odd_documents(), *enumerate(SENTENCES, 100), (None, "+1.2.3.44444 1.2.3.4@a.b")]
     rows = find_personal_data(frame(spark, documents), tagger).collect()
