@@ -2,7 +2,7 @@
 
 A row per n-gram would shuffle many times the corpus. Instead the documents are dealt once into
 *blocks* of a few megabytes. Each block counts its own keys and sends them, in packed *parcels*, to
-the *shards* that own them; each shard adds them up and answers in the order asked. Nothing is
+the *shards* that own them; each shard adds them up and answers in the order asked. No count is
 broadcast.
 
 With many blocks the parcels would shrink to single keys, and a key that is everywhere would reach
@@ -21,7 +21,7 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -29,6 +29,7 @@ from reachmark.llm.arrays import numbered, offsets_of
 from reachmark.llm.corpus import Columns, batch_builder, id_and_text
 from reachmark.llm.texts import Texts
 from reachmark.operators.keyed import stack
+from reachmark.sources.scratch import materialize
 
 # One level serves 4 GB of text in blocks of 4 MB, two serve 4 TB and three 4 PB.
 FAN_OUT = 1024
@@ -67,16 +68,35 @@ class Totals:
 
 
 class Blocks:
-    """The documents dealt into blocks. All uses in one query share one shuffle of the texts."""
+    """The documents dealt into blocks. All uses in one query share one shuffle of the texts.
+
+    Rows go by a hash of their id. An id is *crowded* if its rows, of which there are several, would
+    overfill a block, and such rows are laid in order over further blocks. Null is one id here.
+    """
 
     def __init__(self, docs: DataFrame, block_bytes: int, marked: DataFrame | None = None) -> None:
         rows = id_and_text(docs)
-        (size,) = rows.agg(F.sum(F.octet_length("text").cast("long") + 16)).first()
-        self._count = max(1, math.ceil((size or 0) / block_bytes))
-        if marked is not None:
-            rows = stack(rows, marked.select(F.col("doc_id").cast("long")).dropna())
-        spread = F.xxhash64("doc_id", F.when(F.col("doc_id").isNull(), F.col("text")))
-        self._rows = rows.withColumn("receiver", F.pmod(spread, F.lit(self._count)).cast("int"))
+        overfills = (F.sum(_row_bytes()) > block_bytes) & (F.count("*") > 1)
+        ids = rows.groupBy("doc_id").agg(F.sum(_row_bytes()).alias("n"), overfills.alias("crowded"))
+        crowded_id = F.when(F.col("crowded"), F.col("doc_id")).alias("crowded_id")
+        sizes = materialize(ids.groupBy("crowded", crowded_id).agg(F.sum("n").alias("n")))
+        size = dict(sizes.groupBy("crowded").sum("n").collect())
+        self._count = max(1, math.ceil(size.get(False, 0) / block_bytes))
+        by_id = F.pmod(F.xxhash64("doc_id"), F.lit(self._count)).cast("int")
+
+        marks = [] if marked is None else [marked.select(F.col("doc_id").cast("long")).dropna()]
+        further = []
+        if True in size:
+            crowded = F.broadcast(sizes.where("crowded").select("crowded_id"))
+            among = F.col("doc_id").eqNullSafe(F.col("crowded_id"))
+            runs = _in_order(rows.join(crowded, among, "left_semi"), block_bytes, self._count)
+            rows = rows.join(crowded, among, "left_anti")
+            self._count += math.ceil(size[True] / block_bytes)
+            texts = F.explode(F.array_repeat("text", F.col("copies"))).alias("text")
+            places = runs.select("doc_id", "receiver").distinct()
+            further = [runs.select("doc_id", texts, "receiver")]
+            further += [places.join(listed, "doc_id", "left_semi") for listed in marks]
+        self._rows = stack(stack(rows, *marks).withColumn("receiver", by_id), *further)
 
     def map(
         self, task: Task, schema: str, given: Sequence[Totals] = ()
@@ -175,6 +195,39 @@ class _Level:
         yield _parcels(shard, senders, n_keys, totals.take(places, axis=1))
 
 
+def _row_bytes() -> Column:
+    return F.octet_length("text").cast("long") + 16
+
+
+def _in_order(rows: DataFrame, block_bytes: int, first_block: int) -> DataFrame:
+    """How many ``copies`` of a row start in each ``receiver``, if laid end to end by id and text.
+
+    So of two rows with one id, that with the smaller text is never in a later block.
+    """
+    ranged = rows.groupBy("doc_id", "text").count().repartitionByRange("doc_id", "text")
+    distinct = materialize(ranged.withColumn("part", F.spark_partition_id()))
+    extent = _row_bytes() * F.col("count")
+    by_part = dict(distinct.groupBy("part").agg(F.sum(extent)).collect())
+    edges = offsets_of([by_part.get(part, 0) for part in range(max(by_part) + 1)]).tolist()
+    so_far = F.sum(extent).over(Window.partitionBy("part").orderBy("doc_id", "text"))
+    placed = distinct.withColumn("start", F.lit(edges)[F.col("part")] + so_far - extent)
+
+    def copies_before(block: Column) -> Column:
+        room = F.ceil((block * block_bytes - F.col("start")) / _row_bytes())
+        return F.least(F.greatest(room, F.lit(0)), F.col("count"))
+
+    ends = (F.floor(at / block_bytes) for at in (F.col("start"), F.col("start") + extent))
+    block = F.col("block")
+    runs = placed.withColumn("block", F.explode(F.sequence(*ends))).select(
+        "doc_id",
+        "text",
+        (block + first_block).cast("int").alias("receiver"),
+        (copies_before(block + 1) - copies_before(block)).cast("int").alias("copies"),
+    )
+    n_blocks = math.ceil(edges[-1] / block_bytes)
+    return materialize(runs.where("copies > 0").repartition(n_blocks, "receiver"))
+
+
 def _at_receivers(
     task: Task, schema: str, rows: DataFrame, mail: DataFrame | None = None
 ) -> DataFrame:
