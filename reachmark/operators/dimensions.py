@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reachmark import schemas
 from reachmark.functions.times import END_OF_TIME, date_key, day_of, instant, weekday_name
-from reachmark.operators.keyed import absent_from, lookup
+from reachmark.operators.keyed import lookup, narrowed, stack
 from reachmark.operators.ordered import spaced_keys
 from reachmark.operators.skew import MOST_HOT_KEYS, HotKeys
 from reachmark.session import concurrently
@@ -16,6 +16,7 @@ from reachmark.sources.scratch import materialize
 
 UNKNOWN_SEGMENT = "Unknown"
 NEW_CAMPAIGN_STATUS = "ACTIVE"
+LEAD_HASH = "_lead_hash"
 
 
 class Agent(NamedTuple):
@@ -32,11 +33,17 @@ class Agent(NamedTuple):
 DEFAULT_AGENT = Agent(1, "Primary_Agent", "1+ Year", 30, 60)
 
 
+def with_lead_hash(rows: DataFrame) -> DataFrame:
+    """The rows with ``LEAD_HASH``, eight bytes that cost a shuffle less than their ``lead_id``."""
+    return rows.withColumn(LEAD_HASH, F.xxhash64("lead_id"))
+
+
 class Members:
     """The distinct ``leads``, ``campaigns`` and ``dates`` of some events, from one scan of them.
 
     Each has the ``event_timestamp`` of its first event. The same aggregate gives the number of
-    ``events``, their ``days`` as date keys and their ``hot_leads``.
+    ``events``, their ``days`` as date keys and their ``hot_leads``. The key of those is
+    ``LEAD_HASH`` if no two of the leads share one, and otherwise ``lead_id``.
     """
 
     def __init__(self, events: DataFrame) -> None:
@@ -53,12 +60,18 @@ class Members:
             members.where(F.col("kind") == kind).select(kind, "events", "event_timestamp")
             for kind in kinds
         )
-        busiest = self.leads.select("lead_id", "events").sort(F.desc("events")).limit(MOST_HOT_KEYS)
-        per_day, common = concurrently(spark, self.dates.collect, busiest.collect)
+        hashed = with_lead_hash(self.leads.select("lead_id", "events"))
+        busiest = hashed.sort(F.desc("events")).limit(MOST_HOT_KEYS)
+        shared = hashed.groupBy(LEAD_HASH).count().where("count > 1")
+        per_day, common, collisions = concurrently(
+            spark, self.dates.collect, busiest.collect, shared.count
+        )
         self.dates = literal_rows(spark, self.dates.schema, *(day.asDict() for day in per_day))
         self.days = sorted(day.date_sk for day in per_day if day.date_sk is not None)
         self.events = sum(day.events for day in per_day)
-        self.hot_leads = HotKeys.among(spark, "lead_id", common, self.events)
+        key = "lead_id" if collisions else LEAD_HASH
+        sightings = [(lead[key], lead.events) for lead in common]
+        self.hot_leads = HotKeys.among(spark, key, sightings, self.events)
 
     def count(self) -> int:
         """The number of events, which no kind of member exceeds."""
@@ -94,13 +107,23 @@ def dim_campaign(members: Members, stored: DataFrame, after: int) -> DataFrame:
     )
 
 
-def dim_lead(members: Members, stored: DataFrame, after: int) -> DataFrame:
-    """A first version, valid from its earliest event, for each lead that ``stored`` lacks.
+def match_leads(members: Members, stored: DataFrame) -> DataFrame:
+    """The members' leads, with whether each ``is_stored`` and its lowest current ``lead_sk``."""
+    versions = narrowed(stored, members.leads, schemas.LEAD, members.count).selectExpr(
+        "lead_id", "true AS is_stored", "IF(is_current, lead_sk, NULL) AS lead_sk"
+    )
+    both = stack(members.leads.selectExpr("lead_id", "true AS seen", "event_timestamp"), versions)
+    merged = both.groupBy("lead_id").agg(*[F.min(name).alias(name) for name in both.columns[1:]])
+    return merged.where("seen").drop("seen").fillna({"is_stored": False})
+
+
+def dim_lead(members: Members, matched: DataFrame, after: int) -> DataFrame:
+    """A first version, valid from its earliest event, for each lead that ``match_leads`` found new.
 
     A known lead gets none, so an old event that arrives late opens no second current version.
     """
-    seen = members.leads.select("lead_id", F.col("event_timestamp").alias("valid_from"))
-    new = absent_from(stored, seen.where("lead_id IS NOT NULL"), ["lead_id"], members.count)
+    unknown = matched.where("lead_id IS NOT NULL AND NOT is_stored")
+    new = unknown.select("lead_id", F.col("event_timestamp").alias("valid_from"))
     return spaced_keys(new, "lead_sk", ["valid_from", "lead_id"], after, members.events).select(
         "lead_sk",
         "lead_id",
@@ -117,8 +140,10 @@ def with_dimension_keys(
     """The events with their ``lead_sk`` and ``campaign_sk``, or nulls.
 
     An event takes its lead's current version, the lowest key if a damaged dimension has several.
+    Events and leads meet on the key of ``hot_leads``.
     """
-    current = leads.where("is_current").groupBy("lead_id").agg(F.min("lead_sk").alias("lead_sk"))
+    by_lead = leads.where("is_current").groupBy(hot_leads.key)
+    current = by_lead.agg(F.min("lead_sk").alias("lead_sk"))
     known = campaigns.groupBy("campaign_id").agg(F.min("campaign_sk").alias("campaign_sk"))
     return hot_leads.lookup(lookup(events, known, ["campaign_id"]), current, "event_id")
 

@@ -10,7 +10,7 @@ from reachmark.plans.star import build_star
 from reachmark.reports.kpis import wide_events
 from reachmark.sources.feeds import Feed
 from reachmark.sources.folders import Folder
-from reachmark.sources.publishing import publish_folders
+from reachmark.sources.publishing import parquet_writer, publish_folders
 from reachmark.sources.warehouse import Warehouse
 
 EXTRACT, RISK = "extract", "daily_risk"
@@ -24,7 +24,8 @@ def publish_dashboard(warehouse: Warehouse, folder: Folder) -> None:
     risk = refresh_risk_scores(warehouse)
     star = warehouse.fact, warehouse.dim_lead, warehouse.dim_campaign, warehouse.dim_agent
     extract = wide_events(*(table.read() for table in star))
-    publish_folders({folder / EXTRACT: extract.write.parquet, folder / RISK: risk.write.parquet})
+    tables = {EXTRACT: extract, RISK: risk}
+    publish_folders({folder / name: parquet_writer(rows) for name, rows in tables.items()})
 
 
 def read_dashboard(folder: Folder) -> tuple[DataFrame, DataFrame]:

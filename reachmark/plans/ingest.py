@@ -44,6 +44,8 @@ def ingest(
     that much earlier to catch such events; the overlap stages nothing twice.
     """
     warehouse.create_tables()
+    # Also beside a seed, buckets let the next build compare these rows with the fact unshuffled.
+    warehouse.staging.bucket_if_new()
     with audited_run(warehouse, feed_name) as run:
         cursor = warehouse.cursors.watermark(feed_name)
         batch = feed.read(warehouse.spark, cursor, lookback)

@@ -5,7 +5,6 @@ uses, and never a fact that points to nothing.
 """
 
 import logging
-from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Observation
@@ -13,10 +12,10 @@ from pyspark.sql import functions as F
 
 from reachmark.functions.times import instant
 from reachmark.operators import dimensions
-from reachmark.operators.dimensions import DEFAULT_AGENT, Agent, Members
-from reachmark.operators.keyed import absent_from, narrowed
+from reachmark.operators.dimensions import DEFAULT_AGENT, LEAD_HASH, Agent, Members, with_lead_hash
+from reachmark.operators.keyed import absent_from
 from reachmark.plans.changes import StarState, logged_change, star_state
-from reachmark.schemas import EVENT_FIELDS, LEAD
+from reachmark.schemas import EVENT_FIELDS
 from reachmark.session import concurrently, meanwhile
 from reachmark.sources.scratch import materialize
 from reachmark.sources.tables import Table
@@ -70,18 +69,31 @@ def extend_star(warehouse: Warehouse, events: DataFrame, agent: Agent = DEFAULT_
     return _add_events(warehouse, events, replace(star_state(warehouse), all_staged=False), agent)
 
 
-def add_members(warehouse: Warehouse, members: Members, state: StarState) -> None:
-    """Add the leads, campaigns and dates that the dimensions lack, during a logged change."""
+def add_members(warehouse: Warehouse, members: Members, state: StarState) -> DataFrame:
+    """Add the leads, campaigns and dates that the dimensions lack, during a logged change.
 
-    def add(table: Table, key: str, new_rows: Callable[..., DataFrame]) -> None:
-        _append_keyed(table, new_rows(members, table.read(), getattr(state, key)), key, state)
+    Returns the current versions of the members' leads, for ``with_stored_keys``.
+    """
+
+    def add_campaigns() -> None:
+        new = dimensions.dim_campaign(members, warehouse.dim_campaign.read(), state.campaign_sk)
+        _append_keyed(warehouse.dim_campaign, new, "campaign_sk", state)
 
-    concurrently(
+    leads, *_ = concurrently(
         warehouse.spark,
-        lambda: add(warehouse.dim_lead, "lead_sk", dimensions.dim_lead),
-        lambda: add(warehouse.dim_campaign, "campaign_sk", dimensions.dim_campaign),
+        lambda: _add_leads(warehouse.dim_lead, members, state),
+        add_campaigns,
         lambda: warehouse.dim_date.insert_if_absent(dimensions.dim_date(members.dates)),
     )
+    return leads
+
+
+def _add_leads(table: Table, members: Members, state: StarState) -> DataFrame:
+    """One shuffle of the stored versions tells both the new leads and the keys of the others."""
+    matched, after = materialize(dimensions.match_leads(members, table.read())), state.lead_sk
+    _append_keyed(table, dimensions.dim_lead(members, matched, after), "lead_sk", state)
+    known = matched.selectExpr("lead_id", "lead_sk", "lead_sk IS NOT NULL AS is_current")
+    return known.union(table.read().where(F.col("lead_sk") > after).select(known.columns))
 
 
 def _append_keyed(table: Table, rows: DataFrame, key: str, state: StarState) -> int:
@@ -92,11 +104,12 @@ def _append_keyed(table: Table, rows: DataFrame, key: str, state: StarState) ->
     return added
 
 
-def with_stored_keys(warehouse: Warehouse, events: DataFrame, members: Members) -> DataFrame:
-    """The events with the keys that the dimensions hold for their ``members``."""
-    leads = narrowed(warehouse.dim_lead.read(), members.leads, LEAD, members.count)
-    campaigns = warehouse.dim_campaign.read()
-    return dimensions.with_dimension_keys(events, leads, campaigns, members.hot_leads)
+def with_stored_keys(
+    warehouse: Warehouse, events: DataFrame, members: Members, leads: DataFrame
+) -> DataFrame:
+    """The events with the keys of their ``members``, given the ``leads`` from ``add_members``."""
+    hashed, campaigns = map(with_lead_hash, (events, leads)), warehouse.dim_campaign.read()
+    return dimensions.with_dimension_keys(*hashed, campaigns, members.hot_leads).drop(LEAD_HASH)
 
 
 def _add_events(warehouse: Warehouse, events: DataFrame, state: StarState, agent: Agent) -> int:
@@ -106,12 +119,12 @@ def _add_events(warehouse: Warehouse, events: DataFrame, state: StarState, agent
         lambda: warehouse.dim_agent.insert_if_absent(dimensions.dim_agent(warehouse.spark, agent)),
     )
     with logged_change(warehouse, state, members.days):
-        new, _ = concurrently(
+        new, leads = concurrently(
             warehouse.spark,
             lambda: _not_yet_facts(warehouse, events.select(*EVENT_FIELDS), members, state),
             lambda: add_members(warehouse, members, state),
         )
-        resolved = with_stored_keys(warehouse, new, members)
+        resolved = with_stored_keys(warehouse, new, members, leads)
         facts = dimensions.load_fact(resolved, state.event_sk, members.events, agent)
         added = _append_keyed(warehouse.fact, facts, "event_sk", state)
         state.facts += added

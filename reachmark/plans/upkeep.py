@@ -33,7 +33,7 @@ def restate_facts(warehouse: Warehouse) -> DataFrame:
     suspects = materialize(_at_odds_with_staging(warehouse))
     members, state = Members(suspects), star_state(warehouse)
     with logged_change(warehouse, state, days=[]):
-        add_members(warehouse, members, state)
+        leads = add_members(warehouse, members, state)
 
     def settled(name: str) -> Column:
         key = f"{name}_sk"
@@ -46,7 +46,7 @@ def restate_facts(warehouse: Warehouse) -> DataFrame:
         "lead_sk": settled("lead"),
         "campaign_sk": settled("campaign"),
     }
-    corrected = with_stored_keys(warehouse, suspects, members).withColumns(corrections)
+    corrected = with_stored_keys(warehouse, suspects, members, leads).withColumns(corrections)
     changed = materialize(corrected.where(F.struct(*FACT.names) != F.col("old")))
 
     both_days = changed.select(F.explode(F.array("date_sk", "old.date_sk"))).distinct()

@@ -15,7 +15,7 @@ from reachmark.operators.journeys import (
     lead_events,
     with_lead_id,
 )
-from reachmark.operators.keyed import add_up, dedupe_first, stack
+from reachmark.operators.keyed import add_up, broadcast_if_few, dedupe_first, stack
 from reachmark.operators.risk import calendar_counts
 from reachmark.operators.skew import hot_keys_of
 from reachmark.operators.versions import lookup_as_of
@@ -224,8 +224,12 @@ def rolling_active_leads(fact: DataFrame, leads: DataFrame) -> DataFrame:
 def wide_events(
     fact: DataFrame, leads: DataFrame, campaigns: DataFrame, agents: DataFrame
 ) -> DataFrame:
-    """Every fact with the attributes of its dimensions, null where a key matches nothing."""
-    events, dimensions = fact, {"campaign_sk": campaigns, "agent_sk": agents, "lead_sk": leads}
+    """Every fact with the attributes of its dimensions, null where a key matches nothing.
+
+    Leads are joined first, so that the facts go through that shuffle while they are still narrow.
+    """
+    campaigns, agents = broadcast_if_few(campaigns), broadcast_if_few(agents)
+    events, dimensions = fact, {"lead_sk": leads, "agent_sk": agents, "campaign_sk": campaigns}
     for hot in hot_keys_of(fact, list(dimensions)):
         events = hot.lookup(events, dimensions[hot.key], "event_sk")
     return events.select(

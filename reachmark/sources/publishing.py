@@ -7,7 +7,7 @@ that fails changes nothing. The earlier contents are kept under ``_replaced``, a
 import uuid
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from reachmark.functions.times import utc_now
 from reachmark.sources.folders import Folder
@@ -22,6 +22,16 @@ def new_name() -> str:
     return f"{utc_now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
 
 
+def parquet_codec(spark: SparkSession) -> str:
+    """Zstandard, unless the session names a codec. Spark's default, Snappy, hardly shrinks ids."""
+    return spark.conf.get("spark.sql.parquet.compression.codec", "zstd")
+
+
+def parquet_writer(rows: DataFrame) -> Callable[[str], None]:
+    """A function that writes the rows to a new path, in the ``parquet_codec``."""
+    return rows.write.option("compression", parquet_codec(rows.sparkSession)).parquet
+
+
 def publish_folders(writers: Mapping[Folder, Callable[[str], None]]) -> None:
     """Call each writer with a new path, and when all have succeeded put the results in place.
 
@@ -43,5 +53,5 @@ def publish_folders(writers: Mapping[Folder, Callable[[str], None]]) -> None:
 
 def publish_parquet(rows: DataFrame, folder: Folder) -> DataFrame:
     """Make the rows all that the folder holds, and return them as stored."""
-    publish_folders({folder: rows.write.parquet})
+    publish_folders({folder: parquet_writer(rows)})
     return folder.spark.read.schema(rows.schema).parquet(folder.path)

@@ -23,7 +23,7 @@ from reachmark.operators.keyed import RowBound, absent_from, dedupe_last, matchi
 from reachmark.sources.editions import current_edition, publish_edition
 from reachmark.sources.folders import Folder
 from reachmark.sources.literals import no_rows
-from reachmark.sources.publishing import PENDING, REPLACED, new_name
+from reachmark.sources.publishing import PENDING, REPLACED, new_name, parquet_codec
 
 
 def _own_attempt() -> tuple[str, str]:
@@ -92,7 +92,8 @@ class Table:
         return rows
 
     def _save(self, rows: DataFrame, path: str) -> None:
-        rows.write.option(*_own_attempt()).parquet(path, "append", list(self.partition_by) or None)
+        writer, codec = rows.write.option(*_own_attempt()), parquet_codec(rows.sparkSession)
+        writer.parquet(path, "append", list(self.partition_by) or None, codec)
 
 
 @dataclass
@@ -113,6 +114,11 @@ class BucketableTable(Table):
                 raise ValueError(f"{self.folder.path} already has another layout")
             self.folder.touch(f"{self._MARKER}{buckets}")
 
+    def bucket_if_new(self) -> None:
+        """Give a folder that is still empty a bucket for each shuffle partition of the session."""
+        if self.folder.is_empty():
+            self.use_buckets(int(self.folder.spark.conf.get("spark.sql.shuffle.partitions")))
+
     def _buckets(self) -> int | None:
         markers = self.folder.names(f"{self._MARKER}*")
         return int(markers[0].removeprefix(self._MARKER)) if markers else None
@@ -147,7 +153,8 @@ class BucketableTable(Table):
         else:
             name, spark = self._registered(buckets), rows.sparkSession
             option, value = _own_attempt()
-            spark.sql(f"ALTER TABLE {name} SET SERDEPROPERTIES ('{option}' = '{value}')")
+            options = f"'{option}' = '{value}', 'compression' = '{parquet_codec(spark)}'"
+            spark.sql(f"ALTER TABLE {name} SET SERDEPROPERTIES ({options})")
             spark.catalog.refreshTable(name)
             rows.select(spark.table(name).columns).write.insertInto(name)
 

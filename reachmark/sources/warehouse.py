@@ -89,9 +89,10 @@ class Warehouse:
         for name, table in self.tables.items():
             if name not in existing or table is self.fact:
                 table.create()
-        if id_buckets or self.staging.seed is None and self.staging.folder.is_empty():
-            usual = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            self.staging.use_buckets(id_buckets or usual)
+        if id_buckets:
+            self.staging.use_buckets(id_buckets)
+        elif self.staging.seed is None:
+            self.staging.bucket_if_new()
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the derived table of that name with the rows, and return them as stored."""
