@@ -3,9 +3,14 @@
 A text is cut into *pieces* at places that no token of a word-based BPE crosses: where white space
 follows anything else, and where a punctuation mark follows a letter. The library encodes the pieces
 that the task has not met yet, and the rest is array lookups.
+
+Most new pieces are plain words, which a byte-level tokenizer would not cut any further. They go
+straight to its model, many at a time, as the library spends more on cutting a text than on merging.
 """
 
+import codecs
 import os
+import re
 import string
 from functools import cached_property
 from pathlib import Path
@@ -15,6 +20,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import ByteLevel
 
 from reachmark.llm.texts import WHITE_SPACE, Texts
 
@@ -27,8 +34,19 @@ _CONTROL_OR_SPACE = bytes(range(0x21))
 _SPACE_LEADS = {2: b"\xc2", 3: b"\xe1\xe2\xe3"}
 _REMEMBERED_PIECES = 500_000
 _PIECES_PER_CALL = 1000
+_WORDS_PER_RUN = 50
 _PROBE = "It's  one test, isn't it?\n\n 12.5%   café!! \t ΟΔΟΣ. x"
 
+# Letters are listed, since regex engines know different versions of Unicode.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-ҁḀ-ỹぁ-んァ-ヺ一-龥가-힣]*$"
+# A byte-level model spells a visible Latin-1 byte as itself, and the others from U+0100 on.
+_INVISIBLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_SPELLINGS = "".join(
+    chr(0x100 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte) for byte in range(256)
+)
+# No UTF-8 text holds this byte, so a model learns no merge across it.
+_FENCE = 0xFF
+
 
 class Encoded(NamedTuple):
     """The ``pieces`` of some texts, the packed ``ids`` of each, and ``offsets`` cutting by text."""
@@ -54,6 +72,30 @@ def split_pieces(texts: Texts) -> tuple[Texts, np.ndarray]:
     return Texts(texts.data, edges), np.searchsorted(edges, texts.offsets)
 
 
+def _cut_at(ids: np.ndarray, end_id: int) -> pa.Array:
+    """The packed ids before each ``end_id``, back to the one before it."""
+    ends = np.flatnonzero(ids == end_id)
+    offsets = np.append(0, ends - np.arange(len(ends))) * TOKEN.itemsize
+    return Texts(ids[ids != end_id].view(np.uint8), offsets).to_arrow()
+
+
+def _fence_id(tokenizer: Tokenizer) -> int | None:
+    """The id of ``_FENCE``, if the model alone gives the right ids for plain words joined by it."""
+    model, cutter, fence = tokenizer.model, tokenizer.pre_tokenizer, _BYTE_SPELLINGS[_FENCE]
+    added = tokenizer.get_added_tokens_decoder().values()
+    suits = (
+        tokenizer.normalizer is None
+        and isinstance(cutter, ByteLevel)
+        and not cutter.add_prefix_space
+        and isinstance(model, BPE)
+        and not (model.continuing_subword_prefix or model.end_of_word_suffix or model.ignore_merges)
+        and not any(re.match(_PLAIN_WORD, token.content) for token in added)
+        and all(model.token_to_id(spelling) is not None for spelling in _BYTE_SPELLINGS)
+        and [token for token in tokenizer.get_vocab() if fence in token] == [fence]
+    )
+    return model.token_to_id(fence) if suits else None
+
+
 class BatchTokenizer:
     """The tokenizer in a JSON file, without added special tokens, truncation or padding.
 
@@ -64,6 +106,7 @@ class BatchTokenizer:
         self._definition = Path(path).read_text(encoding="utf-8")
         self._known_pieces = self._known_ids = pa.array([], pa.large_binary())
         self.vocabulary_size = max(self._tokenizer.get_vocab().values()) + 1
+        self._fence_id = _fence_id(self._tokenizer)
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         probe = " ".join([_PROBE, *added, _PROBE])
         by_piece = self.encode(Texts.of(pa.array([probe]))).ids.data.view(TOKEN)
@@ -103,12 +146,35 @@ class BatchTokenizer:
         places[found.drop_null().to_numpy()] = pc.indices_nonzero(found.is_valid()).to_numpy()
         new = distinct.filter(places < 0)
         places[places < 0] = len(self._known_pieces) + np.arange(len(new))
-        calls = (new[at : at + _PIECES_PER_CALL] for at in range(0, len(new), _PIECES_PER_CALL))
-        self._known_ids = pa.concat_arrays([self._known_ids, *map(self._encode_each, calls)])
+        self._known_ids = pa.concat_arrays([self._known_ids, self._encode_new(new)])
         self._known_pieces = pa.concat_arrays([self._known_pieces, new])
         ids = self._known_ids.take(places).take(numbered.indices)
         return Encoded(pieces, Texts.of(ids), offsets)
 
+    def _encode_new(self, pieces: pa.Array) -> pa.Array:
+        """The packed ids of each piece, by the shortest way through the library that suits it."""
+        plain = np.zeros(len(pieces), bool)
+        if self._fence_id is not None:
+            matches = pc.match_substring_regex(pieces.view(pa.large_string()), _PLAIN_WORD)
+            plain = matches.to_numpy(zero_copy_only=False)
+        ids = [pa.array([], pa.large_binary())]
+        for encode, chosen in (self._encode_words, plain), (self._encode_each, ~plain):
+            some = pieces.filter(chosen)
+            starts = range(0, len(some), _PIECES_PER_CALL)
+            ids += [encode(some[at : at + _PIECES_PER_CALL]) for at in starts]
+        places = np.where(plain, plain.cumsum(), plain.sum() + (~plain).cumsum()) - 1
+        return pa.concat_arrays(ids).take(places)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """The packed ids of each plain word, from the model alone."""
+        texts = Texts.of(words)
+        fenced = np.insert(texts.data, texts.offsets[1:], _FENCE)
+        spelled, _ = codecs.charmap_decode(fenced, "strict", _BYTE_SPELLINGS)
+        starts = (texts.offsets[:-1] + np.arange(len(texts)))[::_WORDS_PER_RUN].tolist()
+        runs = [spelled[start:end] for start, end in zip(starts, [*starts[1:], None])]
+        found = Tokenizer(self._tokenizer.model).encode_batch_fast(runs, add_special_tokens=False)
+        return _cut_at(np.concatenate([np.array(run.ids, TOKEN) for run in found]), self._fence_id)
+
     @cached_property
     def _separator(self) -> tuple[int, bytes] | None:
         """An added token at which the library cuts a text without touching its neighbours."""
@@ -129,9 +195,8 @@ class BatchTokenizer:
         if self._separator:
             number, spelling = self._separator
             (ids,) = encoded([spelling.join([*texts, b""])])
-            if len(ends := np.flatnonzero(ids == number)) == len(texts):
-                offsets = np.append(0, ends - np.arange(len(ends))) * TOKEN.itemsize
-                return Texts(ids[ids != number].view(np.uint8), offsets).to_arrow()
+            if len(by_piece := _cut_at(ids, number)) == len(texts):
+                return by_piece
         return pa.array([ids.tobytes() for ids in encoded(texts)], pa.large_binary())
 
     def decode(self, packed: Texts) -> pa.Array:

@@ -3,6 +3,7 @@
 import json
 from collections import Counter
 from functools import cache
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,39 @@ def test_encoding_by_piece_equals_the_library(model, texts):
     assert encoded.by_text().to_list() == [packed(model, text) for text in texts]
 
 
+def test_plain_words_go_straight_to_a_byte_level_model():
+    tokenizer = BatchTokenizer(tokenizer_file(MODELS[1]))
+    words = [f" {stem}{'s' * n}" for stem in ("word", "Größe", "слово", "言葉") for n in range(300)]
+    text = "".join([*words[:70], " 3rd", *words[70:], " can't"])
+    with patch.object(tokenizer, "_encode_each", wraps=tokenizer._encode_each) as long_way:
+        encoded = tokenizer.encode(Texts.of(pa.array([text])))
+    assert [call.args[0].to_pylist() for call in long_way.call_args_list] == [[b" 3rd", b" can't"]]
+    assert encoded.by_text().to_list() == [packed(MODELS[1], text)]
+
+
+def test_any_character_within_a_word_is_encoded_as_by_the_library():
+    characters = map(chr, [*range(0xD800), *range(0xE000, 0x10000)])
+    text = "".join(f" a{character}s" for character in characters)
+    encoded = both(MODELS[1])[0].encode(Texts.of(pa.array([text])))
+    assert encoded.by_text().to_list() == [packed(MODELS[1], text)]
+
+
+@pytest.mark.parametrize("change", ["normalizer", "added word", "merge over the fence"])
+def test_words_take_the_long_way_where_the_model_alone_would_differ(tmp_path, change):
+    definition = json.loads(both(MODELS[1])[1].to_str())
+    if change == "normalizer":
+        definition["normalizer"] = {"type": "NFD"}
+    elif change == "added word":
+        definition["added_tokens"][0]["content"] = "ell"
+    else:
+        definition["model"]["vocab"]["oÿ"] = len(definition["model"]["vocab"])
+        definition["model"]["merges"].insert(0, ["o", "ÿ"])
+    library, text = Tokenizer.from_str(json.dumps(definition)), "Say hello über alles"
+    library.save(path := str(tmp_path / "model.json"))
+    ids = BatchTokenizer(path).encode(Texts.of(pa.array([text]))).ids.data.view(TOKEN)
+    assert ids.tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 @pytest.mark.parametrize("model, chunk_bytes", [(MODELS[0], 1024), (MODELS[0], 6), (MODELS[1], 6)])
 def test_repaired_chunks_equal_the_whole_text(spark, model, chunk_bytes):
     documents, path = odd_documents(), tokenizer_file(model)
